@@ -1,7 +1,10 @@
-"""Locality-sensitive signatures of text vectors, computed with NumPy inside the tasks."""
+"""Similarity search's two kernels, which run NumPy on Arrow batches inside the tasks.
+
+Both take hashed n-grams and the bucket weights, as those are a third the size of finished vectors.
+"""
 
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -11,41 +14,72 @@ from pyspark.sql import functions as F
 
 SKETCH_BITS = 256
 
+# All bands choose their draws from one pool, so more bands cost almost no more hashing.
+_POOL_SIZE = 256
+
 # Rows of the random tables. Buckets beyond this number share rows, which only adds candidates.
 _TABLE_ROWS = 2048
 _SEED = 42
 
 
-def signature(vector: Column, n_bands: int, band_size: int) -> Column:
-    """``struct<bands, sketch>`` of a vector that is not null.
+def signature(hashed: Column, idf: Sequence[float], n_bands: int, band_size: int) -> Column:
+    """``struct<bands, sketch>`` of a text whose TF-IDF vector is not zero.
 
     A band combines ``band_size`` weighted MinHash draws, each of which picks a bucket with a
-    chance equal to its squared weight (Moulton and Jiang, 2018), so like vectors tend to share a
-    band. The sketch has one bit per random hyperplane (Charikar, 2002), so the share of bits in
-    which two sketches differ estimates the angle between their vectors.
+    chance in proportion to its squared weight (Moulton and Jiang, 2018), so like vectors tend to
+    share a band. The sketch has one bit per random hyperplane (Charikar, 2002), so the share of
+    bits in which two sketches differ estimates the angle between their vectors.
     """
-    n_draws = n_bands * band_size
+    bucket_weights = np.array(idf)
 
     @F.pandas_udf("bands array<bigint>, sketch array<bigint>")
-    def sign(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         random = np.random.default_rng(_SEED)
-        luck = (1 / random.standard_exponential((_TABLE_ROWS, n_draws))).astype(np.float32)
+        luck = (1 / random.standard_exponential((_TABLE_ROWS, _POOL_SIZE))).astype(np.float32)
         planes = random.standard_normal((_TABLE_ROWS, SKETCH_BITS), dtype=np.float32)
-        mixers = random.integers(1 << 62, size=(n_bands, band_size))
+        band_draws = random.random((n_bands, _POOL_SIZE)).argsort()[:, :band_size]
+        mixers = random.integers(1 << 62, size=band_draws.shape)
 
-        def sign_one(buckets: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            rows, scale = buckets % _TABLE_ROWS, weights.astype(np.float32)[:, None]
-            drawn = buckets[(luck[rows] * scale**2).argmax(axis=0)].reshape(n_bands, band_size)
-            sides = (planes[rows] * scale).sum(axis=0) > 0
-            return ((drawn + 1) * mixers).sum(axis=1), np.packbits(sides).view(np.int64)
+        def sign_one(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            buckets, counts = np.unique(grams, return_counts=True)
+            weights = (counts * bucket_weights[buckets]).astype(np.float32)
+            rows = buckets % _TABLE_ROWS
+            drawn = buckets[(luck[rows] * weights[:, None] ** 2).argmax(axis=0)]
+            bands = ((drawn[band_draws] + 1) * mixers).sum(axis=1)
+            return bands, np.packbits(weights @ planes[rows] > 0).view(np.int64)
 
-        for buckets, weights in batches:
-            yield pd.DataFrame(map(sign_one, buckets, weights), columns=["bands", "sketch"])
+        for batch in batches:
+            yield pd.DataFrame(map(sign_one, batch), columns=["bands", "sketch"])
 
-    return sign(vector["buckets"], vector["weights"])
+    return sign(hashed)
 
 
 def sketch_distance(a: Column, b: Column) -> Column:
     """The number of bits in which two sketches differ."""
     words = range(SKETCH_BITS // 64)
     return reduce(operator.add, (F.bit_count(a[i].bitwiseXOR(b[i])) for i in words))
+
+
+def text_cosine(a: Column, b: Column, idf: Sequence[float]) -> Column:
+    """The cosine of the TF-IDF vectors of two hashed texts, neither of which may be zero.
+
+    With a new pair in every row, nothing can be prepared once, and the built-in array functions
+    take more than ten times as long as this.
+    """
+    bucket_weights = np.array(idf)
+    width = len(bucket_weights)
+
+    @F.pandas_udf("double")
+    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
+        def unit_entries(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+            """The cells in use of the matrix with one unit vector per text, and their values."""
+            text_starts = np.repeat(np.arange(len(texts)) * width, texts.map(len))
+            cells, counts = np.unique(text_starts + np.concatenate(texts.values), return_counts=True)
+            weights = counts * bucket_weights[cells % width]
+            return cells, weights / np.sqrt(np.bincount(cells // width, weights**2))[cells // width]
+
+        (left_cells, left_values), (right_cells, right_values) = map(unit_entries, (left, right))
+        shared, i, j = np.intersect1d(left_cells, right_cells, assume_unique=True, return_indices=True)
+        return pd.Series(np.bincount(shared // width, left_values[i] * right_values[j], len(left)))
+
+    return compare(a, b)

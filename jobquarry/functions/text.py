@@ -42,10 +42,11 @@ def ngrams(tokens: Column, n: int = 2) -> Column:
     """Every ``n`` neighbouring tokens, joined by spaces, in order and with repeats."""
 
     def join_neighbours(row: Column) -> Column:
-        return F.transform(
-            F.slice(row, n, F.size(row)),
-            lambda last, i: F.concat_ws(" ", *(row[i + k] for k in range(n - 1)), last),
-        )
+        def gram(last: Column, start: Column) -> Column:
+            before = (row[start + offset] for offset in range(n - 1))
+            return F.concat(*(part for token in before for part in (token, F.lit(" "))), last)
+
+        return F.transform(F.slice(row, n, F.size(row)), gram)
 
     return let(tokens, join_neighbours)
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from jobquarry.functions.arrays import let, tally, total
 
 
-def _vector(buckets: Column, weights: Column) -> Column:
+def sparse(buckets: Column, weights: Column) -> Column:
+    """The vector that has these weights in these buckets and 0 in all others."""
     return F.struct(buckets.alias("buckets"), weights.alias("weights"))
 
 
@@ -14,7 +15,7 @@ def tfidf(hashed: Column, idf: Column) -> Column:
     """Count hashed n-grams per bucket and weight each count by that entry of the ``idf`` array."""
     return let(
         tally(hashed),
-        lambda tf: _vector(
+        lambda tf: sparse(
             tf["values"], F.zip_with(tf["values"], tf["counts"], lambda bucket, n: n * idf[bucket])
         ),
     )
@@ -27,7 +28,7 @@ def unit(vector: Column) -> Column:
         return let(
             F.sqrt(total(F.transform(v["weights"], lambda w: w * w))),
             lambda length: F.when(
-                length > 0, _vector(v["buckets"], F.transform(v["weights"], lambda w: w / length))
+                length > 0, sparse(v["buckets"], F.transform(v["weights"], lambda w: w / length))
             ),
         )
 

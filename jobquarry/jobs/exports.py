@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobquarry.functions.dates import parse_day
 from jobquarry.operators.history import activity_sketches
-from jobquarry.operators.joins import lookup
+from jobquarry.operators.joins import hot_keys, lookup
 from jobquarry.operators.postings import project_postings
 from jobquarry.schemas import EXPORTED_POSTING, POSTING_KEY, SIGHTING, SIGHTING_FIELDS
 from jobquarry.settings import DEFAULTS, Settings
@@ -89,7 +89,8 @@ def read_posting_tables(spark: SparkSession, path: str) -> DataFrame:
     joined = facts
     for name, id_column, columns in DIMENSIONS:
         schema = ", ".join([f"{id_column} bigint", *(f"{column} string" for column in columns)])
-        joined = lookup(joined, spark.read.schema(schema).parquet(f"{folder}/{name}"), [id_column])
+        dimension = spark.read.schema(schema).parquet(f"{folder}/{name}")
+        joined = lookup(joined, dimension, [id_column], hot=hot_keys(facts, [id_column]))
     return joined.select(*POSTING_KEY, "date", "link", "text", *_IDS)
 
 

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobquarry.functions.arrays import constant, let
-from jobquarry.functions.vectors import dense, dot
-from jobquarry.operators.features import distinct_vectors, with_text_ids
+from jobquarry.functions.vectors import dot, sparse
+from jobquarry.operators.features import distinct_texts, fit_idf, idf_weights, with_text_ids
 from jobquarry.operators.joins import lookup
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.commits import Commits
 from jobquarry.sources.scratch import checkpoint
+from jobquarry.sources.tables import empty_table, literal_table
 
 CENTRES = "cluster int, centre array<double>"
 
@@ -28,7 +33,7 @@ MAX_PASSES = 100
 # Squared distances that differ by less are equal.
 _EPSILON = 1e-12
 
-_VECTORS_PER_PARTITION = 50_000
+_TEXTS_PER_PARTITION = 50_000
 _MIN_PARTITIONS = 8
 _SEED = 42
 
@@ -42,43 +47,53 @@ def cluster_postings(
     weighted point. The means are committed to ``model_dir`` as the table ``centres``.
     """
     spark = features.sparkSession
-    points = checkpoint(distinct_vectors(features, settings))
-    assigned, centres = _settle(points, _fit_centres(points, k, settings.num_features), k)
+    points = checkpoint(_unit_vectors(features, idf_weights(fit_idf(features, settings))))
+    if points.isEmpty():
+        members, centres = empty_table(spark, "text_id binary, cluster int, distance double"), []
+    else:
+        kmeans = KMeans(
+            k=k, weightCol="n_copies", predictionCol="cluster", seed=_SEED, maxIter=MAX_PASSES, tol=0.005
+        )
+        members, centres = _settle(kmeans.fit(points).transform(points), k)
+
     with Commits(spark, model_dir).commit("clusters") as folder:
-        rows = [{"cluster": i, "centre": centre} for i, centre in enumerate(centres.tolist())]
-        table = spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{CENTRES}>>")))
-        table.write.parquet(f"{folder}/centres")
+        rows = [{"cluster": i, "centre": centre.tolist()} for i, centre in enumerate(centres)]
+        literal_table(spark, rows, CENTRES).write.parquet(f"{folder}/centres")
     postings = with_text_ids(features).select(*POSTING_KEY, "text_id")
-    return lookup(postings, assigned, ["text_id"]).drop("text_id")
+    return lookup(checkpoint(postings), members, ["text_id"]).drop("text_id")
 
 
-def _fit_centres(points: DataFrame, k: int, width: int) -> np.ndarray:
-    """Spark's k-means, on a layout that depends on the data alone so that its sampling repeats."""
-    n_points = points.count()
-    if n_points == 0:
-        return np.empty((0, width))
-    padded = F.slice(F.concat(dense(F.col("vector")), F.array_repeat(F.lit(0.0), width)), 1, width)
-    laid_out = (
-        points.repartition(max(_MIN_PARTITIONS, math.ceil(n_points / _VECTORS_PER_PARTITION)), "text_id")
+def _unit_vectors(features: DataFrame, idf: Sequence[float]) -> DataFrame:
+    """``text_id, n_copies, features``, laid out by the data alone so that k-means' sampling repeats."""
+    n_partitions = max(_MIN_PARTITIONS, math.ceil(features.count() / _TEXTS_PER_PARTITION))
+    texts = (
+        distinct_texts(features, idf)
+        .repartition(n_partitions, "text_id")
         .sortWithinPartitions("text_id")
-        .select(array_to_vector(padded).alias("features"), "n_copies")
+        .withColumn("buckets", F.col("hashed").cast("array<string>"))
+    )
+    tfidf = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(list(map(str, range(len(idf)))), "buckets", "counts"),
+            ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+        ]
     )
-    model = KMeans(k=k, weightCol="n_copies", seed=_SEED, maxIter=MAX_PASSES, tol=0.005).fit(laid_out)
-    return np.array(model.clusterCenters())
+    return tfidf.transform(texts).select("text_id", "n_copies", "features")
 
 
-def _settle(points: DataFrame, centres: np.ndarray, k: int) -> tuple[DataFrame, np.ndarray]:
+def _settle(assigned: DataFrame, k: int) -> tuple[DataFrame, list[np.ndarray]]:
     """``text_id, cluster, distance`` and the clusters' exact means.
 
     Spark's k-means stops on the movement of centres and may leave a cluster empty. So this goes on
-    until few postings move, and gives an empty cluster the point that fits its own one worst.
+    until few postings would move, and gives an empty cluster the point that fits its own one worst.
     """
     for _ in range(MAX_PASSES):
-        nearest = let(_distances(centres), lambda each: F.array_position(each, F.array_min(each)) - 1)
-        assigned = checkpoint(points.withColumn("cluster", nearest.cast("int")))
-        in_use, centres = _means(assigned, centres.shape[1])
-        renumbered = (F.array_position(constant(in_use, "array<int>"), F.col("cluster")) - 1).cast("int")
-        measured = checkpoint(
+        mean = Summarizer.mean(F.col("features"), F.col("n_copies").cast("double"))
+        means = dict(assigned.groupBy("cluster").agg(mean).collect())
+        centres = [means[cluster].toArray() for cluster in sorted(means)]
+        renumbered = F.array_position(F.lit(sorted(means)), F.col("cluster")).cast("int") - 1
+        members = checkpoint(
             assigned.withColumns({"cluster": renumbered, "each": _distances(centres)}).select(
                 "text_id",
                 "n_copies",
@@ -88,39 +103,26 @@ def _settle(points: DataFrame, centres: np.ndarray, k: int) -> tuple[DataFrame,
             )
         )
         would_move = F.col("distance") > F.col("least") + _EPSILON
-        moving_share, worst = measured.agg(
+        moving_share, worst = members.agg(
             F.sum(F.when(would_move, F.col("n_copies")).otherwise(0)) / F.sum("n_copies"),
             F.max(F.struct("distance", "text_id")),
         ).first()
-        if worst is not None and len(centres) < k and worst.distance > _EPSILON:
-            outlier = points.where(F.col("text_id") == worst.text_id).withColumn("cluster", F.lit(0))
-            centres = np.vstack([centres, _means(outlier, centres.shape[1])[1]])
-        elif worst is None or moving_share <= MAX_MOVING_SHARE:
-            return measured.select("text_id", "cluster", "distance"), centres
+        if len(centres) < k and worst.distance > _EPSILON:
+            outlier = assigned.where(F.col("text_id") == worst.text_id).first()
+            centres.append(outlier.features.toArray())
+        elif moving_share <= MAX_MOVING_SHARE:
+            return members.select("text_id", "cluster", "distance"), centres
+        nearest = let(_distances(centres), lambda each: F.array_position(each, F.array_min(each)))
+        assigned = assigned.withColumn("cluster", nearest.cast("int"))
     raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
-def _distances(centres: np.ndarray) -> Column:
-    """The squared distance from a unit ``vector`` to each centre."""
+def _distances(centres: Sequence[np.ndarray]) -> Column:
+    """The squared distance from the sparse unit vector ``features`` to each centre."""
+    point = F.unwrap_udt("features")
+    vector = sparse(point["indices"], point["values"])
     entries = [{"at": centre.tolist(), "square": float(centre @ centre)} for centre in centres]
     return F.transform(
         constant(entries, "array<struct<at: array<double>, square: double>>"),
-        lambda centre: F.greatest(1 + centre["square"] - 2 * dot(F.col("vector"), centre["at"]), F.lit(0.0)),
-    )
-
-
-def _means(assigned: DataFrame, width: int) -> tuple[list[int], np.ndarray]:
-    """The clusters in use and the mean vector of each. An extra bucket counts the members."""
-    buckets = F.concat("vector.buckets", F.array(F.lit(width)))
-    weights = F.concat("vector.weights", F.array(F.lit(1.0)))
-    sums = (
-        assigned.select("cluster", "n_copies", F.inline(F.arrays_zip(buckets, weights)).alias("bucket", "weight"))
-        .groupBy("cluster", "bucket")
-        .agg(F.sum(F.col("weight") * F.col("n_copies")))
-        .collect()
+        lambda centre: F.greatest(1 + centre["square"] - 2 * dot(vector, centre["at"]), F.lit(0.0)),
     )
-    in_use = sorted({row.cluster for row in sums})
-    totals = np.zeros((len(in_use), width + 1))
-    for cluster, bucket, value in sums:
-        totals[in_use.index(cluster), bucket] = value
-    return in_use, totals[:, :width] / totals[:, width:]

@@ -17,6 +17,7 @@ from jobquarry.operators.scoring import find_picks
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.scratch import materialize
+from jobquarry.sources.tables import literal_table
 
 WIDTHS = (350, 4096, 262144)
 
@@ -48,7 +49,7 @@ def hash_width_error(
     idf = inverse_frequency(F.col("df"), F.lit(grams.count()), settings.min_doc_freq)
     weights = _unit_weights(listed.union(found), frequencies, idf, widths)
 
-    report = grams.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(widths))).alias("width"))
+    report = literal_table(grams.sparkSession, [{"width": width} for width in widths], "width int")
     for per_width in (_bucket_loads(frequencies, widths), _pair_counts(weights), _errors(weights, widths)):
         report = report.join(F.broadcast(per_width), "width", "left")
     return report.fillna(0).select(

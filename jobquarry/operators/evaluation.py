@@ -7,6 +7,7 @@ from jobquarry.functions.titles import classify_title
 from jobquarry.operators.scoring import compare_with_ideals, mean_score
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.settings import DEFAULTS, Settings
+from jobquarry.sources.tables import literal_table
 
 ALL = "ALL"
 
@@ -30,7 +31,7 @@ def evaluate_score(
     rated = features.join(latest_verdicts(ratings), list(POSTING_KEY))
     candidates = rated.select(*POSTING_KEY, "liked", "hashed")
     scored = mean_score(compare_with_ideals(candidates, features, ideals, settings))
-    total_row = features.sparkSession.range(1, numPartitions=1).select(F.lit(ALL).alias("title_class"))
+    total_row = literal_table(features.sparkSession, [{"title_class": ALL}], "title_class string")
     histogram = (
         scored.select(F.explode(F.array(title_class, F.lit(ALL))).alias("title_class"), "score", "liked")
         .unionByName(total_row, allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
@@ -133,14 +133,24 @@ def _idf_from_uses(uses: DataFrame, settings: Settings) -> DataFrame:
     return packed.select(F.inline("buckets"), "n_postings").withColumn("idf", idf)
 
 
-def idf_weights(model: DataFrame) -> Column:
-    """The model's weights as an array literal indexed by bucket: one number per feature."""
-    return constant([idf for _, idf in sorted(model.select("bucket", "idf").collect())], "array<double>")
+def idf_weights(model: DataFrame) -> list[float]:
+    """The model's weights by bucket: ``num_features`` numbers, whatever the size of the data."""
+    return [idf for _, idf in sorted(model.select("bucket", "idf").collect())]
 
 
-def with_vectors(features: DataFrame, weights: Column) -> DataFrame:
+def with_vectors(features: DataFrame, idf: Sequence[float]) -> DataFrame:
     """Replace ``hashed`` by ``vector``: the TF-IDF vector at length 1, or null if it is zero."""
-    return features.withColumn("vector", unit(tfidf(F.col("hashed"), weights))).drop("hashed")
+    vector = unit(tfidf(F.col("hashed"), _by_bucket(idf)))
+    return features.withColumn("vector", vector).drop("hashed")
+
+
+def tfidf_entries(features: DataFrame, idf: Sequence[float]) -> DataFrame:
+    """The unscaled vectors in long form: ``hashed`` becomes rows of ``bucket, tf, weight``."""
+    entries = hashed_tf(features).select(
+        "*", F.inline(F.arrays_zip("buckets", "counts")).alias("bucket", "tf")
+    )
+    weight = F.col("tf") * _by_bucket(idf)[F.col("bucket")]
+    return entries.drop("buckets", "counts").withColumn("weight", weight)
 
 
 def with_text_ids(features: DataFrame) -> DataFrame:
@@ -148,19 +158,16 @@ def with_text_ids(features: DataFrame) -> DataFrame:
     return features.withColumn("text_id", digest(F.sort_array("hashed")))
 
 
-def distinct_vectors(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``text_id, n_copies, vector`` of each distinct text whose vector is not zero."""
-    weights = idf_weights(fit_idf(features, settings))
-    texts = with_text_ids(features).groupBy("text_id").agg(
-        F.count("*").alias("n_copies"), F.first("hashed").alias("hashed")
+def distinct_texts(features: DataFrame, idf: Sequence[float]) -> DataFrame:
+    """``text_id, n_copies, hashed`` of each distinct text whose vector is not zero."""
+    weights = _by_bucket(idf)
+    usable = features.where(F.exists("hashed", lambda bucket: weights[bucket] > 0))
+    return (
+        with_text_ids(usable)
+        .groupBy("text_id")
+        .agg(F.count("*").alias("n_copies"), F.first("hashed").alias("hashed"))
     )
-    return with_vectors(texts.where(F.exists("hashed", lambda bucket: weights[bucket] > 0)), weights)
 
 
-def tfidf_entries(features: DataFrame, weights: Column) -> DataFrame:
-    """The unscaled vectors in long form: ``hashed`` becomes rows of ``bucket, tf, weight``."""
-    entries = hashed_tf(features).select(
-        "*", F.inline(F.arrays_zip("buckets", "counts")).alias("bucket", "tf")
-    )
-    weight = F.col("tf") * weights[F.col("bucket")]
-    return entries.drop("buckets", "counts").withColumn("weight", weight)
+def _by_bucket(idf: Sequence[float]) -> Column:
+    return constant(list(idf), "array<double>")

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobquarry.operators.joins import lookup
+from jobquarry.operators.joins import hot_keys, lookup
 from jobquarry.sources.scratch import checkpoint
 
 
@@ -25,8 +25,9 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     n_walking, reach = None, 1
     while True:
         onward = reduce(DataFrame.union, finished, walking).toDF("target", "next", "more", "ends")
+        hot = hot_keys(walking, ["target"], n_walking)
         jumped = checkpoint(
-            lookup(walking, onward, ["target"], n_rows=n_walking).select(
+            lookup(walking, onward, ["target"], hot=hot).select(
                 "node",
                 F.coalesce("next", "target").alias("target"),
                 (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"),
@@ -82,7 +83,7 @@ def _measure(graph: DataFrame) -> tuple[int, bool]:
 
 def _with_smallest(edges: DataFrame, n_edges: int) -> DataFrame:
     smallest = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("smallest"))
-    return lookup(edges, smallest, ["node"], "inner", n_edges)
+    return lookup(edges, smallest, ["node"], "inner", hot_keys(edges, ["node"], n_edges))
 
 
 def _large_star(graph: DataFrame, n_ends: int) -> DataFrame:

@@ -101,22 +101,24 @@ def listing_spells(sightings: DataFrame, max_gap_days: int = DEFAULTS.max_age_da
     seen = checkpoint(_dated(sightings).select(*posting_day, "link").distinct())
     in_order = Window.partitionBy(*POSTING_KEY).orderBy("date")
     gap = F.datediff("date", F.lag("date").over(in_order))
-    spell_of_day = (
+    whole_spell = Window.partitionBy(*POSTING_KEY, "spell")
+    extent = {
+        "first_day": F.min("date").over(whole_spell),
+        "last_day": F.max("date").over(whole_spell),
+        "n_days": F.count("*").over(whole_spell),
+    }
+    days = (
         seen.select(*posting_day)
         .distinct()
         .withColumn("is_repost", gap > max_gap_days)
         .select(*posting_day, (F.count_if("is_repost").over(in_order) + 1).alias("spell"))
+        .withColumns(extent)
     )
-    # Links stay out of the window: one posting can have any number of them.
+    # Links stay out of the windows: one posting can have any number of them.
     return (
-        lookup(seen, spell_of_day, posting_day, "inner")
-        .groupBy(*POSTING_KEY, "spell")
-        .agg(
-            F.min("date").alias("first_day"),
-            F.max("date").alias("last_day"),
-            F.count_distinct("date").alias("n_days"),
-            F.count_distinct("link").alias("n_links"),
-        )
+        lookup(seen, days, posting_day, "inner")
+        .groupBy(*POSTING_KEY, "spell", *extent)
+        .agg(F.count_distinct("link").alias("n_links"))
     )
 
 

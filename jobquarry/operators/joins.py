@@ -48,29 +48,34 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow.sparkSession.createDataFrame(head, narrow.schema))
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> list[int]:
+    """The hashes of the keys with very many rows. A known small ``n_rows`` saves the count."""
+    if n_rows is not None and n_rows <= HOT_KEY_ROWS:
+        return []
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+    largest = sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
+    return [row.key for row in largest.take(MAX_HOT_KEYS)]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    n_rows: int | None = None,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key. Null matches null.
 
-    The keys of ``rows`` are counted first, so ``rows`` should be stored or cheap to compute; a
-    known ``n_rows`` that is too small for a hot key saves that pass. The rows of a hot key are
-    salted over all shuffle partitions and its entry is copied to each. The salt is a hash of the
-    row, so a task that is run again sends every row to the same place.
+    The rows of a hot key are salted over all shuffle partitions, and its entry is copied to each.
+    The salt is a hash of the row, so a task that is run again sends every row to the same place.
+    Unless :func:`hot_keys` are passed in, ``rows`` is read once more to find them, so it should be
+    stored or cheap to compute. The keys must have the same types on both sides.
     """
-    fingerprint = F.xxhash64(*keys)
-    hot = []
-    if n_rows is None or n_rows > HOT_KEY_ROWS:
-        sizes = rows.groupBy(fingerprint.alias("key")).count()
-        hot = sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return join_null_safe(rows, table, keys, how)
 
-    is_hot = fingerprint.isin([row.key for row in hot])
+    is_hot = F.xxhash64(*keys).isin(hot)
     ways = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

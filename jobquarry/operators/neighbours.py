@@ -7,20 +7,19 @@ that share a band are compared, and every reported cosine is the true one.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobquarry.functions.arrays import fenced, let
-from jobquarry.functions.signatures import SKETCH_BITS, signature, sketch_distance
-from jobquarry.functions.vectors import dense, dot
-from jobquarry.operators.features import distinct_vectors, with_text_ids
-from jobquarry.operators.joins import lookup
+from jobquarry.functions.arrays import fenced
+from jobquarry.functions.signatures import SKETCH_BITS, signature, sketch_distance, text_cosine
+from jobquarry.operators.features import distinct_texts, with_text_ids, with_vectors
+from jobquarry.operators.joins import hot_keys, lookup
 from jobquarry.operators.ordering import top_rows
 from jobquarry.operators.scoring import score_pairs
 from jobquarry.schemas import POSTING_KEY
-from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.scratch import checkpoint, materialize
 
 OTHER_KEY = tuple(f"other_{name}" for name in POSTING_KEY)
@@ -30,7 +29,7 @@ MISS_RATE = 0.05
 MIN_BANDS = 32
 
 # A band value that more vectors than this share is a crowd, to be met in growing samples.
-CROWD_SIZE = 128
+CROWD_SIZE = 256
 CROWD_GROWTH = 16
 
 # Best matches can be far away, so their bands are short and many.
@@ -43,7 +42,7 @@ CANDIDATES_PER_MATCH = 5
 def similar_postings(
     features: DataFrame,
     probes: DataFrame,
-    settings: Settings = DEFAULTS,
+    idf: Sequence[float],
     min_cosine: float = 0.8,
     k: int = 5,
 ) -> DataFrame:
@@ -58,41 +57,42 @@ def similar_postings(
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
-    index = _index(features, settings, *_banding(features.count(), min_cosine))
+    index = _index(features, idf, *_banding(features.count(), min_cosine))
     asking = _as_probes(index, probes)
     found = [_copies(asking)]
     asking = asking.where(F.col("n_copies") <= k)
 
     for one_in in _crowd_samples(index):
-        sample = index.where(F.pmod(F.xxhash64("text_id"), F.lit(one_in)) == 0)
-        likeliest = top_rows(_candidates(asking, sample, min_cosine), ["probe_id"], ["bits", "text_id"], 2 * k)
-        close = checkpoint(_with_cosines(likeliest, index).where(F.col("cosine") >= min_cosine))
+        met = _candidates(asking, _sample(index, one_in), min_cosine)
+        likeliest = top_rows(met, ["probe_id"], ["bits", "text_id"], 2 * k)
+        close = checkpoint(_with_cosines(likeliest, index, idf).where(F.col("cosine") >= min_cosine))
         served = close.groupBy("probe_id").count().where(F.col("count") >= k)
         found.append(close.join(served, "probe_id", "left_semi"))
         asking = checkpoint(asking.join(served, "probe_id", "left_anti"))
 
-    checked = _with_cosines(_candidates(asking, index, min_cosine), index)
+    checked = _with_cosines(_candidates(asking, index, min_cosine), index, idf)
     found.append(checked.where(F.col("cosine") >= min_cosine))
     return _name_neighbours(reduce(DataFrame.unionByName, found), features, probes, k)
 
 
 def nearest_postings(
-    features: DataFrame, probes: DataFrame, settings: Settings = DEFAULTS, k: int = 20
+    features: DataFrame, probes: DataFrame, idf: Sequence[float], k: int = 20
 ) -> DataFrame:
     """About the ``k`` most similar other postings for each of ``probes``, however far they are.
 
     The columns are those of :func:`similar_postings`. A probe for which the index offers too few
     candidates is compared with every vector, so each gets ``k`` rows if there are that many.
     """
-    index = _index(features, settings, *LOOSE_BANDS)
+    index = _index(features, idf, *LOOSE_BANDS)
     asking = _as_probes(index, probes)
-    checked = checkpoint(_with_cosines(_candidates(asking, index, min_cosine=0.0), index))
+    checked = checkpoint(_with_cosines(_candidates(asking, index, min_cosine=0.0), index, idf))
     served = checked.groupBy("probe_id").count().where(F.col("count") >= CANDIDATES_PER_MATCH * k)
     found = _copies(asking).unionByName(checked.join(served, "probe_id", "left_semi"))
 
-    rest = checkpoint(asking.join(served, "probe_id", "left_anti").select("probe_id", "vector"))
+    rest = checkpoint(asking.join(served, "probe_id", "left_anti").select("probe_id", "hashed"))
     if not rest.isEmpty():
-        scanned = score_pairs(index.select("text_id", "vector"), rest)
+        everything = with_vectors(index.select("text_id", "hashed"), idf)
+        scanned = score_pairs(everything, with_vectors(rest, idf))
         found = found.unionByName(scanned.where(F.col("probe_id") != F.col("text_id")).drop("score"))
     return _name_neighbours(found, features, probes, k)
 
@@ -108,12 +108,12 @@ def _banding(n_vectors: int, min_cosine: float) -> tuple[int, int]:
     return max(MIN_BANDS, math.ceil(math.log(MISS_RATE) / math.log1p(-share_a_band))), band_size
 
 
-def _index(features: DataFrame, settings: Settings, n_bands: int, band_size: int) -> DataFrame:
-    """``text_id, n_copies, vector, bands, sketch`` of each distinct vector that is not zero."""
-    signed = distinct_vectors(features, settings).withColumn(
-        "signature", signature(F.col("vector"), n_bands, band_size)
+def _index(features: DataFrame, idf: Sequence[float], n_bands: int, band_size: int) -> DataFrame:
+    """``text_id, n_copies, hashed, bands, sketch`` of each distinct vector that is not zero."""
+    signed = distinct_texts(features, idf).withColumn(
+        "signature", signature(F.col("hashed"), idf, n_bands, band_size)
     )
-    return materialize(signed.select("text_id", "n_copies", "vector", "signature.*"), "index")
+    return materialize(signed.select("text_id", "n_copies", "hashed", "signature.*"), "index")
 
 
 def _as_probes(index: DataFrame, probes: DataFrame) -> DataFrame:
@@ -126,10 +126,14 @@ def _copies(asking: DataFrame) -> DataFrame:
     return asking.select("probe_id", F.col("probe_id").alias("text_id"), F.lit(1.0).alias("cosine"))
 
 
+def _sample(index: DataFrame, one_in: int) -> DataFrame:
+    return index.where(F.pmod(F.xxhash64("text_id"), F.lit(one_in)) == 0)
+
+
 def _crowd_samples(index: DataFrame) -> list[int]:
     """Sampling intervals, sparsest first, from one that thins the largest crowd to ``CROWD_SIZE``."""
-    bands = index.select(F.explode("bands").alias("band")).groupBy("band").count()
-    largest = bands.agg(F.max("count")).first()[0] or 1
+    bands = _sample(index, CROWD_GROWTH).select(F.explode("bands").alias("band"))
+    largest = CROWD_GROWTH * (bands.groupBy("band").count().agg(F.max("count")).first()[0] or 1)
     steps = math.ceil(math.log(largest / CROWD_SIZE, CROWD_GROWTH))
     return [CROWD_GROWTH**step for step in range(steps, 0, -1)]
 
@@ -153,14 +157,16 @@ def _candidates(asking: DataFrame, index: DataFrame, min_cosine: float) -> DataF
     )
 
 
-def _with_cosines(candidates: DataFrame, index: DataFrame) -> DataFrame:
+def _with_cosines(candidates: DataFrame, index: DataFrame, idf: Sequence[float]) -> DataFrame:
     """``probe_id, text_id, cosine``. Either side can be hot, so both lookups are salted."""
     pairs = checkpoint(candidates.select("probe_id", "text_id"))
-    vectors = index.select("text_id", "vector")
-    halves = lookup(pairs, vectors, ["text_id"], "inner")
-    wholes = lookup(halves, vectors.toDF("probe_id", "probe"), ["probe_id"], "inner")
-    cosine = let(dense(F.col("probe")), lambda probe: dot(F.col("vector"), probe))
-    return wholes.select("probe_id", "text_id", fenced(cosine).alias("cosine"))
+    n_pairs = pairs.count()
+    with_texts = pairs
+    for key, text in (("text_id", "text"), ("probe_id", "probe")):
+        texts = index.select("text_id", "hashed").toDF(key, text)
+        with_texts = lookup(with_texts, texts, [key], "inner", hot_keys(pairs, [key], n_pairs))
+    cosine = text_cosine(F.col("probe"), F.col("text"), idf)
+    return with_texts.select("probe_id", "text_id", fenced(cosine).alias("cosine"))
 
 
 def _name_neighbours(found: DataFrame, features: DataFrame, probes: DataFrame, k: int) -> DataFrame:

@@ -23,29 +23,32 @@ IDEAL_KEY = tuple(f"ideal_{name}" for name in PICK_KEY)
 _UNMATCHED_EXAMPLES = 10
 
 
-def find_picks(postings: DataFrame, picks: DataFrame, carry: Sequence[str]) -> DataFrame:
+def resolve_picks(postings: DataFrame, picks: DataFrame, carry: Sequence[str]) -> DataFrame:
     """The posting that each distinct ``(title, company, state)`` in ``picks`` stands for.
 
     Of a job offered in several towns, that is the one with the smallest ``city``. The result has
-    the pick, ``n_matches``, ``city`` and the ``carry`` columns; picks that match nothing are absent.
+    the pick, ``n_matches``, ``city`` and the ``carry`` columns, which are null without a match.
     """
-    matches = postings.join(picks, list(PICK_KEY), "left_semi")
+    wanted = picks.select(*PICK_KEY)
+    matches = postings.join(wanted, list(PICK_KEY), "left_semi")
     chosen = F.min_by(F.struct("city", *carry), "city")
-    found = matches.groupBy(*PICK_KEY).agg(F.count("*").alias("n_matches"), chosen.alias("chosen"))
-    return found.select(*PICK_KEY, "n_matches", "chosen.*")
+    return (
+        matches.unionByName(wanted, allowMissingColumns=True)
+        .groupBy(*PICK_KEY)
+        .agg(F.count("city").alias("n_matches"), chosen.alias("chosen"))
+        .select(*PICK_KEY, "n_matches", "chosen.*")
+    )
 
 
-def resolve_picks(postings: DataFrame, picks: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """:func:`find_picks`, keeping the picks that match nothing with ``n_matches`` 0."""
-    wanted = picks.select(*PICK_KEY).distinct()
-    resolved = wanted.join(find_picks(postings, picks, carry), list(PICK_KEY), "left")
-    return resolved.fillna({"n_matches": 0})
+def find_picks(postings: DataFrame, picks: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """:func:`resolve_picks` without the picks that match nothing."""
+    return resolve_picks(postings, picks, carry).where(F.col("n_matches") > 0)
 
 
-def ideal_vectors(features: DataFrame, ideals: DataFrame, weights: Column) -> DataFrame:
+def ideal_vectors(features: DataFrame, ideals: DataFrame, idf: Sequence[float]) -> DataFrame:
     """The ``vector`` of each ideal posting, searched among all ``features`` of any age or class.
 
-    An ideal posting that matches nothing is logged as a warning and left out.
+    Ideal postings that match nothing are logged as a warning and left out.
     """
     resolved = checkpoint(resolve_picks(features, ideals, ["hashed"]))
     unmatched = resolved.where(F.col("n_matches") == 0).select(*PICK_KEY)
@@ -53,7 +56,7 @@ def ideal_vectors(features: DataFrame, ideals: DataFrame, weights: Column) -> Da
     if examples:
         count = unmatched.count() if len(examples) == _UNMATCHED_EXAMPLES else len(examples)
         logger.warning("%d ideal posting(s) match no posting and are ignored: %s", count, examples)
-    found = with_vectors(resolved.where(F.col("n_matches") > 0), weights)
+    found = with_vectors(resolved.where(F.col("n_matches") > 0), idf)
     return found.select(*PICK_KEY, "vector").toDF(*IDEAL_KEY, "vector")
 
 
@@ -89,5 +92,5 @@ def compare_with_ideals(
     candidates: DataFrame, features: DataFrame, ideals: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """:func:`score_pairs` for some postings, with weights and ideal postings from all ``features``."""
-    weights = idf_weights(fit_idf(features, settings))
-    return score_pairs(with_vectors(candidates, weights), ideal_vectors(features, ideals, weights))
+    idf = idf_weights(fit_idf(features, settings))
+    return score_pairs(with_vectors(candidates, idf), ideal_vectors(features, ideals, idf))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobquarry.functions.text import words
+from jobquarry.operators.joins import broadcast_if_small
 from jobquarry.operators.ordering import top_rows
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.sources.scratch import checkpoint
@@ -24,7 +25,7 @@ def search_postings(postings: DataFrame, queries: DataFrame, top_n: int = 20) ->
     posting = (*POSTING_KEY, "date")
     matches = checkpoint(
         postings.select(*posting, F.explode(words(F.concat_ws(" ", "title", "text"))).alias("word"))
-        .join(terms, "word")
+        .join(broadcast_if_small(terms), "word")
         .groupBy(*posting, "query", "n_words", "word")
         .count()
         .groupBy(*posting, "query", "n_words")

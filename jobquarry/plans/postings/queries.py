@@ -1,13 +1,12 @@
 """Folding sightings into postings, keeping them stored, and asking questions about them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobquarry.jobs import exports
 from jobquarry.jobs.increments import merge_deliveries
 from jobquarry.operators import history, links, postings, search, summaries
+from jobquarry.plans.inputs import read_postings
 from jobquarry.plans.run import DEFAULT_RUN, Run
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.sources.posting_store import PostingStore
@@ -19,11 +18,6 @@ from jobquarry.streaming.inbox import replay_table
 _CATCH_UP_DAYS = 21
 
 
-def read_postings(spark: SparkSession, data_dir: str, content: Sequence[str] = postings.CONTENT) -> DataFrame:
-    """The postings of the ``sightings`` table, carrying only the content that is asked for."""
-    return postings.dedup_postings(read_table(spark, data_dir, "sightings"), content)
-
-
 def dedup_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """One row per title, company and place, with the first date and the latest link and text."""
     return read_postings(spark, data_dir).drop("last_seen", "n_sightings")

@@ -13,15 +13,14 @@ from jobquarry.operators import evaluation, ranking, scoring
 from jobquarry.operators.joins import join_null_safe
 from jobquarry.operators.ordering import number_rows
 from jobquarry.operators.postings import listed_postings, with_place
-from jobquarry.plans.postings.queries import read_postings
+from jobquarry.plans.inputs import read_features, read_pages, read_postings, read_tables
 from jobquarry.plans.run import DEFAULT_RUN, Run
-from jobquarry.plans.text.queries import read_features
 from jobquarry.schemas import POSTING_KEY
+from jobquarry.sources.commits import Commits
 from jobquarry.sources.region_pages import read_reports
 from jobquarry.sources.scoring_model import ScoringModel
-from jobquarry.sources.commits import Commits
 from jobquarry.sources.sighting_log import write_hourly_lines
-from jobquarry.sources.tables import read_table, spread
+from jobquarry.sources.tables import read_table
 from jobquarry.streaming.inbox import replay_table
 from jobquarry.streaming.scoring import stream_scores
 
@@ -29,8 +28,8 @@ _SHORT_LIST = 20
 
 
 def _ranked(spark: SparkSession, data_dir: str, run: Run, top_n: int | None = None) -> DataFrame:
-    sightings, ideals, stop_words = (
-        read_table(spark, data_dir, name) for name in ("sightings", "ideal_postings", "stop_words")
+    sightings, ideals, stop_words = read_tables(
+        spark, data_dir, "sightings", "ideal_postings", "stop_words"
     )
     return ranking.rank_postings(sightings, ideals, run.day, stop_words, run.settings, top_n)
 
@@ -43,7 +42,7 @@ def resolve_ideal_postings(spark: SparkSession, data_dir: str, run: Run = DEFAUL
 
 def score_pairs(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The cosine and whole-number score of every listed posting against every ideal posting."""
-    features = read_features(spark, data_dir, run)
+    features = read_features(spark, data_dir, run.settings)
     listed = listed_postings(features, run.day, run.settings).select(*POSTING_KEY, "hashed")
     ideals = read_table(spark, data_dir, "ideal_postings")
     return scoring.compare_with_ideals(listed, features, ideals, run.settings)
@@ -65,15 +64,15 @@ def top_postings_per_region(spark: SparkSession, data_dir: str, run: Run = DEFAU
 def best_matches(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each region's listed postings ordered by score alone, best first."""
     ideals = read_table(spark, data_dir, "ideal_postings")
-    scored = ranking.score_listing(read_features(spark, data_dir, run), ideals, run.day, run.settings)
+    scored = ranking.score_listing(read_features(spark, data_dir, run.settings), ideals, run.day, run.settings)
     ordered = number_rows(scored.drop("link"), ["region"], ranking.order_by_score(), "position")
     return ordered.select("region", "position", *POSTING_KEY, "date", "score")
 
 
 def ranking_changes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Today's lists against yesterday's: which postings came, went or moved."""
-    sightings, ideals, stop_words = (
-        read_table(spark, data_dir, name) for name in ("sightings", "ideal_postings", "stop_words")
+    sightings, ideals, stop_words = read_tables(
+        spark, data_dir, "sightings", "ideal_postings", "stop_words"
     )
     return ranking.ranking_changes(sightings, ideals, run.day, stop_words, run.settings)
 
@@ -81,27 +80,27 @@ def ranking_changes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 def rank_for_seekers(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """A short list per region for every job seeker, scored by the seeker's own weighted picks."""
     picks = read_table(spark, data_dir, "seeker_picks")
-    return ranking.rank_for_seekers(read_features(spark, data_dir, run), picks, run.day, run.settings, _SHORT_LIST)
+    return ranking.rank_for_seekers(read_features(spark, data_dir, run.settings), picks, run.day, run.settings, _SHORT_LIST)
 
 
 def rank_without_page_junk(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The ranking without the menu, footer and stock phrases of pages, beside the usual scores."""
-    ideals, stop_words = (read_table(spark, data_dir, name) for name in ("ideal_postings", "stop_words"))
+    ideals, stop_words = read_tables(spark, data_dir, "ideal_postings", "stop_words")
     return ranking.rank_without_junk(read_postings(spark, data_dir), ideals, run.day, stop_words, run.settings)
 
 
 def evaluate_score(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How well the score separates the postings that readers liked from those they did not."""
-    ideals, ratings = (read_table(spark, data_dir, name) for name in ("ideal_postings", "posting_ratings"))
-    return evaluation.evaluate_score(read_features(spark, data_dir, run), ideals, ratings, run.settings)
+    ideals, ratings = read_tables(spark, data_dir, "ideal_postings", "posting_ratings")
+    return evaluation.evaluate_score(read_features(spark, data_dir, run.settings), ideals, ratings, run.settings)
 
 
 def stream_score_new_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Save the log's scoring model, replay the raw lines, and score each new relevant posting."""
     root = run.folder(spark, "score_stream")
-    ideals, stop_words = (read_table(spark, data_dir, name) for name in ("ideal_postings", "stop_words"))
+    ideals, stop_words = read_tables(spark, data_dir, "ideal_postings", "stop_words")
     with Commits(spark, f"{root}/model").commit("model") as folder:
-        model = ScoringModel.fit(read_features(spark, data_dir, run), ideals, folder, run.settings)
+        model = ScoringModel.fit(read_features(spark, data_dir, run.settings), ideals, folder, run.settings)
     for lines in replay_table(spark, data_dir, "log_lines", f"{root}/inbox", "delivered_at"):
         scored = stream_scores(lines, model, root, stop_words, run.settings)
     return scored
@@ -119,7 +118,7 @@ def refresh_site_from_log(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     Gives the published ranking, each row with the trend of its region and its class on its date.
     """
     folders = Folders.under(run.folder(spark, "nightly"))
-    ideals, stop_words = (read_table(spark, data_dir, name) for name in ("ideal_postings", "stop_words"))
+    ideals, stop_words = read_tables(spark, data_dir, "ideal_postings", "stop_words")
     write_hourly_lines(read_table(spark, data_dir, "log_lines"), folders.log)
     release = refresh_site(spark, folders.log, folders.site, run.time, ideals, stop_words, run.settings)
 
@@ -135,12 +134,12 @@ def daily_crawl_and_refresh(spark: SparkSession, data_dir: str, run: Run = DEFAU
     Gives the published ranking; ``crawled`` marks the postings that the crawl has sighted.
     """
     folders = Folders.under(run.folder(spark, "daily"))
-    sightings, pages, searches, ideals, stop_words = (
-        read_table(spark, data_dir, name)
-        for name in ("sightings", "crawl_pages", "searches", "ideal_postings", "stop_words")
+    pages = read_pages(spark, data_dir)
+    sightings, searches, ideals, stop_words = read_tables(
+        spark, data_dir, "sightings", "searches", "ideal_postings", "stop_words"
     )
     import_sightings(sightings, folders, "sightings")
-    release = run_daily(spread(pages, "page_id"), searches, folders, run.time, ideals, stop_words, run.settings)
+    release = run_daily(pages, searches, folders, run.time, ideals, stop_words, run.settings)
 
     crawled = with_place(CrawlLedger(spark, folders).accepted()).select(*POSTING_KEY).distinct()
     marked = join_null_safe(release.ranking(), crawled.withColumn("crawled", F.lit(True)), POSTING_KEY, "left")

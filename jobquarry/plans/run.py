@@ -17,13 +17,13 @@ class Run:
 
     Attributes:
         time: The moment that counts as now. No query reads the clock, so any run can be repeated.
-        first_day: Where reports over the history begin.
+        history_days: How many days, up to the run day, the reports over the history cover.
         settings: Title rules, regions, age limit and the like.
         output_dir: Where to store results. Without it, they last only as long as the application.
     """
 
     time: dt.datetime = dt.datetime(2024, 1, 30, 12, 0)
-    first_day: dt.date = dt.date(2023, 9, 3)
+    history_days: int = 150
     settings: Settings = DEFAULTS
     output_dir: str | None = None
 
@@ -31,6 +31,10 @@ class Run:
     def day(self) -> dt.date:
         return self.time.date()
 
+    @property
+    def first_day(self) -> dt.date:
+        return self.day - dt.timedelta(days=self.history_days - 1)
+
     @property
     def first_fresh_day(self) -> dt.date:
         return self.day - dt.timedelta(days=self.settings.max_age_days)

@@ -11,7 +11,7 @@ from jobquarry.learning import classifiers, clusters
 from jobquarry.operators import collisions, features, neighbours, phrases
 from jobquarry.operators.postings import listed_postings
 from jobquarry.operators.scoring import find_picks
-from jobquarry.plans.postings.queries import read_postings
+from jobquarry.plans.inputs import read_features, read_texts
 from jobquarry.plans.run import DEFAULT_RUN, Run
 from jobquarry.schemas import IDF, PICK_KEY, POSTING_KEY
 from jobquarry.sources.posting_store import PostingStore
@@ -23,32 +23,21 @@ from jobquarry.sources.tables import read_table
 _COMMON_SHARE = Fraction(2, 100)
 
 
-def _texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The postings and the stop words."""
-    postings = read_postings(spark, data_dir).drop("last_seen", "n_sightings")
-    return postings, read_table(spark, data_dir, "stop_words")
-
-
-def read_features(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
-    """The postings with their hashed word pairs, computed once for several uses."""
-    return features.featurize(*_texts(spark, data_dir), run.settings)
-
-
 def posting_bigrams(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each posting's cleaned words without stop words, and the pairs of neighbours among them."""
     bigrams = ngrams(F.col("tokens"), run.settings.ngram)
-    return features.with_tokens(*_texts(spark, data_dir)).select(*POSTING_KEY, "tokens", bigrams.alias("bigrams"))
+    return features.with_tokens(*read_texts(spark, data_dir)).select(*POSTING_KEY, "tokens", bigrams.alias("bigrams"))
 
 
 def hashed_bigram_counts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many of each posting's word pairs fall in each hash bucket."""
-    hashed = features.with_hashed_grams(*_texts(spark, data_dir), run.settings)
+    hashed = features.with_hashed_grams(*read_texts(spark, data_dir), run.settings)
     return features.hashed_tf(hashed).select(*POSTING_KEY, "buckets", "counts")
 
 
 def fit_idf(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The inverse document frequency of every bucket over all postings."""
-    hashed = features.with_hashed_grams(*_texts(spark, data_dir), run.settings)
+    hashed = features.with_hashed_grams(*read_texts(spark, data_dir), run.settings)
     return features.fit_idf(hashed, run.settings)
 
 
@@ -65,57 +54,59 @@ def update_idf(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> Da
 
 def tfidf_vectors(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The TF-IDF vector of every posting, as one row per bucket in use."""
-    hashed = read_features(spark, data_dir, run).select(*POSTING_KEY, "hashed")
+    hashed = read_features(spark, data_dir, run.settings).select(*POSTING_KEY, "hashed")
     return features.tfidf_entries(hashed, features.idf_weights(features.fit_idf(hashed, run.settings)))
 
 
 def class_phrases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The 20 word pairs that most set each title class's postings apart from all others."""
-    return phrases.class_phrases(*_texts(spark, data_dir), run.settings).withColumnRenamed("gram", "bigram")
+    return phrases.class_phrases(*read_texts(spark, data_dir), run.settings).withColumnRenamed("gram", "bigram")
 
 
 def approx_common_bigrams(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The word pairs of at least 2% of all postings, found without counting the vocabulary."""
-    grams = phrases.stored_grams(*_texts(spark, data_dir), run.settings)
+    grams = phrases.stored_grams(*read_texts(spark, data_dir), run.settings)
     return phrases.common_grams(grams, _COMMON_SHARE).withColumnRenamed("gram", "bigram")
 
 
 def hash_width_error(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How far hash collisions distort the similarity at three widths, to help choose one."""
-    grams = phrases.stored_grams(*_texts(spark, data_dir), run.settings)
+    grams = phrases.stored_grams(*read_texts(spark, data_dir), run.settings)
     return collisions.hash_width_error(grams, read_table(spark, data_dir, "ideal_postings"), run.day, run.settings)
 
 
 def approx_similar_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """More like this: for every listed posting, up to five close ones from all history."""
-    hashed = read_features(spark, data_dir, run)
+    hashed = read_features(spark, data_dir, run.settings)
     listed = listed_postings(hashed, run.day, run.settings)
-    return neighbours.similar_postings(hashed, listed, run.settings).drop("rank")
+    idf = features.idf_weights(features.fit_idf(hashed, run.settings))
+    return neighbours.similar_postings(hashed, listed, idf).drop("rank")
 
 
 def approx_best_matches(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """About the 20 postings of all history that are most like each one that a seeker picked."""
-    hashed = read_features(spark, data_dir, run)
+    hashed = read_features(spark, data_dir, run.settings)
     picked = checkpoint(find_picks(hashed, read_table(spark, data_dir, "seeker_picks"), ["hashed"]))
-    matches = neighbours.nearest_postings(hashed, picked, run.settings).drop("city")
+    idf = features.idf_weights(features.fit_idf(hashed, run.settings))
+    matches = neighbours.nearest_postings(hashed, picked, idf).drop("city")
     return matches.toDF(*(f"pick_{name}" for name in PICK_KEY), "rank", *POSTING_KEY, "cosine")
 
 
 def cluster_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """All postings grouped into eight kinds of job by their texts, whatever their titles say."""
-    return clusters.cluster_postings(read_features(spark, data_dir, run), run.folder(spark, "clusters"), run.settings)
+    return clusters.cluster_postings(read_features(spark, data_dir, run.settings), run.folder(spark, "clusters"), run.settings)
 
 
 def learn_title_class(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The title class that each posting's text suggests, to find jobs that the title rules miss."""
-    postings, stop_words = _texts(spark, data_dir)
+    postings, stop_words = read_texts(spark, data_dir)
     model_dir = run.folder(spark, "title_class_model")
     return classifiers.learn_title_class(postings, run.first_fresh_day, model_dir, stop_words, run.settings)
 
 
 def learn_relevance(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The chance that readers like each posting, learned from their ratings."""
-    postings, stop_words = _texts(spark, data_dir)
+    postings, stop_words = read_texts(spark, data_dir)
     ratings = read_table(spark, data_dir, "posting_ratings")
     model_dir = run.folder(spark, "relevance_model")
     return classifiers.learn_relevance(postings, ratings, run.first_fresh_day, model_dir, stop_words)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobquarry.jobs.exports import export_activity
 from jobquarry.operators import history, trends
-from jobquarry.plans.postings.queries import read_postings
+from jobquarry.plans.inputs import read_postings
 from jobquarry.plans.run import DEFAULT_RUN, Run
 from jobquarry.sources.tables import read_table
 from jobquarry.streaming import postings as streaming

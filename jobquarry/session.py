@@ -14,14 +14,28 @@ _CONFIG = {
     # Split a skewed join even where the next step must shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates more classes than the default cache holds, and streams reuse them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Java's own case tables are enough, and ICU's take seconds to load in every JVM.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, files are cheap to open and list, and small inputs should still use every core.
+_LOCAL_CONFIG = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 def get_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("jobquarry").config(map={**_CONFIG, **(config or {})})
+    builder = SparkSession.builder.appName("jobquarry").config(map=_CONFIG)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=_LOCAL_CONFIG)
+    return builder.config(map=dict(config or {})).getOrCreate()

@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from jobquarry.functions.arrays import constant
 from jobquarry.schemas import TABLES
 from jobquarry.sources.files import Files
 
@@ -17,9 +18,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows as part of the plan; ``createDataFrame`` would start Python workers for them."""
+    records = constant(rows, f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
+    return literal_table(spark, [], schema).limit(0)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
