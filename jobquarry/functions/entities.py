@@ -17,7 +17,7 @@ _NAMED = {
 
 # Old names, such as "&copy", that browsers also accept without a semicolon.
 _BARE = {name: text for name, text in html5.items() if not name.endswith(";")}
-_BARE_NAME = "^(?:" + "|".join(sorted(_BARE, key=len, reverse=True)) + ")"
+_BARE_NAME = "^(?=[A-Za-z]{2})(?:" + "|".join(sorted(_BARE, key=len, reverse=True)) + ")"
 
 _NUMBER = r"^#(?:[0-9]+|[xX][0-9a-fA-F]+);?"
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
@@ -70,7 +70,7 @@ def _decode_name(piece: Column) -> Column:
 def _decode_bare_name(piece: Column, pattern: str) -> Column:
     name = F.regexp_extract(piece, pattern, 0)
     character = F.try_element_at(constant(_BARE, "map<string, string>"), name)
-    return F.concat(character, F.substr(piece, F.length(name) + 1))
+    return F.when(name != "", F.concat(character, F.substr(piece, F.length(name) + 1)))
 
 
 def _decode_number(piece: Column) -> Column:

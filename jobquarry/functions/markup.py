@@ -12,10 +12,10 @@ from jobquarry.functions.strings import flatten_whitespace
 
 NAME_END = r"(?![^\s/>])"
 
-_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
+VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
 
 # The rest of a tag, up to the first ">" outside a quoted value.
-TAG_REST = rf"[^>=]*+(?:=\s*+{_VALUE}[^>=]*+)*+"
+TAG_REST = rf"[^>=]*+(?:=\s*+{VALUE}[^>=]*+)*+"
 
 
 def _raw_text_element(name: str) -> str:
@@ -47,7 +47,7 @@ def anchor_tags(html: Column) -> Column:
 def raw_attribute(attributes: Column, name: str) -> Column:
     """An attribute's value as written, less its quotes: null if absent, '' if it has no value."""
     wanted = rf"{name}(?![^\s/=])"
-    other = rf"(?!{wanted})[^\s/][^\s/=]*+(?:\s*+=\s*+{_VALUE})?+"
+    other = rf"(?!{wanted})[^\s/][^\s/=]*+(?:\s*+=\s*+{VALUE})?+"
     value = r"""\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|\S*+)"""
     pattern = rf"(?i)^[\s/]*+(?:{other}[\s/]*+)*+{wanted}(?:{value})?"
     return F.get(F.regexp_extract_all(attributes, F.lit(pattern), 1), 0)

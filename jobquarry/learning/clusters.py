@@ -51,9 +51,9 @@ def cluster_postings(
     if points.isEmpty():
         members, centres = empty_table(spark, "text_id binary, cluster int, distance double"), []
     else:
-        kmeans = KMeans(
-            k=k, weightCol="n_copies", predictionCol="cluster", seed=_SEED, maxIter=MAX_PASSES, tol=0.005
-        )
+        # The block solver fails when there are fewer distinct points than clusters.
+        kmeans = KMeans(k=k, solver="row", seed=_SEED, maxIter=MAX_PASSES, tol=0.005)
+        kmeans.setWeightCol("n_copies").setPredictionCol("cluster")
         members, centres = _settle(kmeans.fit(points).transform(points), k)
 
     with Commits(spark, model_dir).commit("clusters") as folder:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobquarry.functions.entities import decode_entities
-from jobquarry.functions.markup import HIDDEN, NAME_END, TAG, TAG_REST
+from jobquarry.functions.markup import HIDDEN, NAME_END, TAG, TAG_REST, VALUE
 from jobquarry.operators.crawl import pages_of_kind
 from jobquarry.operators.features import remove_terms
 from jobquarry.sources.scratch import materialize
@@ -28,7 +28,9 @@ _BLOCK_ELEMENTS = f"{_OUTLINE_ELEMENTS}|p|div|section|article|main|ul|ol|dl|tabl
 # What boards show in place of a job that is gone.
 _GONE = r"(?i)\b(?:has been (?:filled|withdrawn|removed)|has expired|is no longer (?:available|open))\b"
 
-_NAMED_AS_FRAME = rf"""(?=[^<>]*?\s(?:class|id|role)\s*=\s*(?:["'](?:[^"'<>]*\s)?)?(?:{_FRAME_NAMES})(?![a-z]))"""
+_FRAME_NAME = rf"""(?:["'](?:[^"'<>]*\s)?)?(?:{_FRAME_NAMES})(?![a-z])"""
+_NAMING = rf"\s(?:class|id|role)\s*+=\s*+{_FRAME_NAME}"
+_NAMED_AS_FRAME = rf"(?=(?:(?!{_NAMING})(?:=\s*+{VALUE}|[^<>]))*+{_NAMING})"
 _FRAME = (
     rf"(?is)<({_FRAME_ELEMENTS}|(?:{_CONTAINERS}){NAME_END}{_NAMED_AS_FRAME}){NAME_END}{TAG_REST}"
     rf"[^<]*+(?:<(?!/\1{NAME_END})[^<]*+)*+[^>]*+>?+"

@@ -16,7 +16,7 @@ from jobquarry.schemas import POSTING_KEY
 from jobquarry.settings import DEFAULTS, Regions, Settings
 from jobquarry.sources.scratch import checkpoint
 
-# A sketch has 2^14 registers: at most 8 kB, with a standard error of 0.8%.
+# A sketch has up to 2^14 registers of one byte each, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
 

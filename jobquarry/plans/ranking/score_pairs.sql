@@ -1,12 +1,4 @@
-WITH sparse AS (
-    SELECT [title, company, city, state] AS posting, map(list(bucket), list(weight)) AS weights
-    FROM ${tfidf_vectors}
-    GROUP BY ALL
-    HAVING max(weight) > 0
-),
-vectors AS (
-    SELECT posting, list_transform(range(350), lambda b: coalesce(weights[b::INT], 0)) AS vector FROM sparse
-),
+WITH vectors AS (SELECT posting, vector FROM ${dense_vectors}),
 candidates AS MATERIALIZED (
     SELECT * FROM ${fresh_postings}
     LEFT JOIN vectors ON posting IS NOT DISTINCT FROM [title, company, city, state]

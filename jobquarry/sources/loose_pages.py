@@ -33,6 +33,7 @@ def write_loose_pages(pages: DataFrame, root: str, settings: Settings = DEFAULTS
     Of pages with the same key, the last ``page_id`` wins. A task that is run again writes the same
     bytes to the same paths.
     """
+    Files(pages.sparkSession, root).make_folder(root)
     uri = _arrow_uri(pages.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,10 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
+from jobquarry.plans.sql import statement
 from jobquarry.schemas import TABLES
 
 
@@ -23,6 +25,12 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def unit_vectors(data_dir: str) -> dict[tuple, np.ndarray]:
+    """The TF-IDF vectors that are not zero, at length 1, by posting."""
+    postings = run_sql(statement("dense_vectors"), data_dir)[1]
+    return {row[:4]: np.array(row[-1]) / np.linalg.norm(row[-1]) for row in postings}
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """A table's rows as tuples in a fixed order."""
     return _in_order(df.collect())
