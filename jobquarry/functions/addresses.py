@@ -20,7 +20,7 @@ _SEARCH_FILE = "search-posting"
 _DETAIL_FILE = "job-posting"
 
 ARCHIVE_KEY = (
-    rf"^{_ARCHIVE_ROOT}/\d{{4}}/\d\d/\d\d/\d\d/([^/]+)/([^/]+)/(?:([^/]+)/)?"
+    rf"^{_ARCHIVE_ROOT}/\d{{4}}/\d\d/\d\d/\d\d/([^/]*)/([^/]*)/(?:([^/]*)/)?"
     r"([^/]*)(\d{4}(?:-\d\d){5})\.html\z"
 )
 
@@ -73,10 +73,11 @@ def parse_archive_key(key: Column) -> dict[str, Column]:
     role, location, link_folder, stem, stamp = (
         F.regexp_extract(key, ARCHIVE_KEY, group) for group in range(1, 6)
     )
+    is_search = stem.startswith(_SEARCH_FILE)
     return {
-        "kind": F.when(stem.startswith(_SEARCH_FILE), "search").otherwise("detail"),
+        "kind": F.when(is_search, "search").otherwise("detail"),
         "role": role,
         "location": location,
-        "link_folder": F.nullif(link_folder, F.lit("")),
+        "link_folder": F.when(~is_search, link_folder),
         "fetched_at": parse_file_stamp(stamp),
     }

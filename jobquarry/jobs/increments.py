@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobquarry.operators.features import revise_idf, with_hashed_grams
-from jobquarry.schemas import IDF
+from jobquarry.operators.features import idf_weights, revise_idf, with_hashed_grams, with_vectors
+from jobquarry.operators.postings import listed_postings
+from jobquarry.operators.ranking import rank_in_region
+from jobquarry.operators.scoring import ideal_vectors, mean_score, score_pairs
+from jobquarry.schemas import IDF, PICK_KEY
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.posting_store import PostingStore
 from jobquarry.sources.sighting_log import corrupt_lines, good_lines, parse_lines
@@ -59,3 +64,26 @@ def update_idf(
         revised = revise_idf(model, with_hashed_grams(changes, stop_words, settings), settings)
         revised.write.parquet(f"{merge.folder}/idf")
     return store.commits.read("idf", IDF)
+
+
+def rank_stored(
+    store: PostingStore,
+    ideals: DataFrame,
+    as_of: dt.date,
+    stop_words: DataFrame | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The ranking of the postings in a store that :func:`update_idf` maintains.
+
+    It equals the ranking from the whole log, but with the weights at hand only the listed and the
+    ideal postings are tokenized, so its cost follows the last two weeks instead of all history.
+    """
+    postings = store.read()
+    idf = idf_weights(store.commits.read("idf", IDF))
+    listed = listed_postings(postings, as_of, settings)
+    picked = postings.join(ideals, list(PICK_KEY), "left_semi")
+    pairs = score_pairs(
+        with_vectors(with_hashed_grams(listed, stop_words, settings), idf),
+        ideal_vectors(with_hashed_grams(picked, stop_words, settings), ideals, idf),
+    )
+    return rank_in_region(mean_score(pairs))

@@ -134,7 +134,11 @@ def _fit(train: DataFrame, n_rows: int) -> PipelineModel:
     """Regress ``label`` on which ``terms`` occur. The penalty eases as the evidence grows."""
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
     regression = LogisticRegression(
-        regParam=2 / math.sqrt(n_rows), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        regParam=2 / math.sqrt(n_rows),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-4,
+        aggregationDepth=3,
     )
     return Pipeline(stages=[hashing, regression]).fit(train.select("terms", "label"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobquarry.functions.addresses import absolute_url
@@ -13,7 +13,8 @@ from jobquarry.functions.entities import decode_entities
 from jobquarry.functions.markup import anchor_tags, html_to_text, raw_attribute
 from jobquarry.functions.strings import strip
 from jobquarry.operators.joins import lookup
-from jobquarry.schemas import SEARCH_KEY, SIGHTING_FIELDS
+from jobquarry.operators.postings import with_place
+from jobquarry.schemas import POSTING_KEY, SEARCH_KEY, SIGHTING_FIELDS
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.scratch import materialize
 
@@ -186,6 +187,27 @@ def crawl_health(searches: DataFrame, report: DataFrame) -> DataFrame:
     return expected.join(seen, [*SEARCH_KEY, "day"], "left").fillna(0).withColumn("status", status)
 
 
+def search_yield(searches: DataFrame, search_pages: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Per configured search, its sightings, their postings and those that only it has found."""
+    configured = searches.select(*SEARCH_KEY).distinct()
+    pages = search_pages.select("page_id", *SEARCH_KEY).join(configured, list(SEARCH_KEY))
+    finds = with_place(sightings).select("page_id", *POSTING_KEY).join(pages, "page_id")
+    # After the count, a posting has at most one row per search.
+    n_searches = F.count("*").over(Window.partitionBy(*POSTING_KEY))
+    per_search = (
+        finds.groupBy(*POSTING_KEY, *SEARCH_KEY)
+        .count()
+        .withColumn("is_exclusive", n_searches == 1)
+        .groupBy(*SEARCH_KEY)
+        .agg(
+            F.sum("count").alias("n_sightings"),
+            F.count("*").alias("n_postings"),
+            F.count_if("is_exclusive").alias("n_exclusive"),
+        )
+    )
+    return configured.join(per_search, list(SEARCH_KEY), "left").fillna(0)
+
+
 def missing_sightings(rebuilt: DataFrame, logged: DataFrame) -> DataFrame:
     """One sighting per ``(link, date)`` of ``rebuilt`` that the log lacks; the last card wins."""
     fields = F.struct("title", "company", "location", "text", "page_id")

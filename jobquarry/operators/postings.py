@@ -72,6 +72,19 @@ def dedup_postings(
     return fold_sightings(clean_sightings(sightings), content, keys)
 
 
+def first_seen(sightings: DataFrame, keys: Sequence[str] = POSTING_KEY) -> DataFrame:
+    """The keys and the earliest valid ``date`` of each posting."""
+    return dedup_postings(sightings, [], keys).select(*keys, "date")
+
+
+def latest_sighting(sightings: DataFrame, keys: Sequence[str] = POSTING_KEY) -> DataFrame:
+    """The whole sighting that gives each posting its link and text, with ``city`` and ``state``."""
+    cleaned = clean_sightings(sightings)
+    rest = [name for name in cleaned.columns if name not in (*keys, "date", *CONTENT)]
+    latest = fold_sightings(cleaned, [*CONTENT, *rest], keys)
+    return latest.withColumn("date", F.col("last_seen")).select(cleaned.columns)
+
+
 def postings_then_and_now(sightings: DataFrame, day: dt.date) -> DataFrame:
     """The postings as known before ``day`` (``is_earlier``) and as known now (``is_current``).
 

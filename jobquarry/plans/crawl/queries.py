@@ -72,6 +72,14 @@ def crawl_health(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     return crawl.crawl_health(read_table(spark, data_dir, "searches"), report)
 
 
+def search_yield(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """What each configured search finds that no other does, to tell which are worth crawling."""
+    pages = read_pages(spark, data_dir)
+    searches = read_table(spark, data_dir, "searches")
+    sightings = crawl.ingest_pages(pages, run.settings)
+    return crawl.search_yield(searches, crawl.pages_of_kind(pages, "search"), sightings)
+
+
 def ingest_crawl(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Archive the pages, log their sightings, account for failed cards; gives the new sightings."""
     folders = Folders.under(run.folder(spark, "crawl"))

@@ -23,6 +23,16 @@ def dedup_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
     return read_postings(spark, data_dir).drop("last_seen", "n_sightings")
 
 
+def first_seen(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The day on which each posting first appeared."""
+    return postings.first_seen(read_table(spark, data_dir, "sightings"))
+
+
+def latest_sighting(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The log record behind each posting's link and text, to trace a listing to its delivery."""
+    return postings.latest_sighting(read_table(spark, data_dir, "sightings"))
+
+
 def fresh_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The relevant postings that were first seen lately, with their region."""
     listed = postings.listed_postings(read_postings(spark, data_dir, ["link"]), run.day, run.settings)

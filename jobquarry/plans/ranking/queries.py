@@ -7,6 +7,7 @@ from jobquarry.functions.addresses import title_link
 from jobquarry.functions.titles import classify_title
 from jobquarry.jobs.daily import run_daily
 from jobquarry.jobs.folders import Folders
+from jobquarry.jobs.increments import rank_stored, update_idf
 from jobquarry.jobs.ingest import CrawlLedger, import_sightings
 from jobquarry.jobs.site import publish_pages, refresh_site
 from jobquarry.operators import evaluation, ranking, scoring
@@ -17,9 +18,10 @@ from jobquarry.plans.inputs import read_features, read_pages, read_postings, rea
 from jobquarry.plans.run import DEFAULT_RUN, Run
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.sources.commits import Commits
+from jobquarry.sources.posting_store import PostingStore
 from jobquarry.sources.region_pages import read_reports
 from jobquarry.sources.scoring_model import ScoringModel
-from jobquarry.sources.sighting_log import write_hourly_lines
+from jobquarry.sources.sighting_log import good_lines, parse_lines, write_hourly_lines
 from jobquarry.sources.tables import read_table
 from jobquarry.streaming.inbox import replay_table
 from jobquarry.streaming.scoring import stream_scores
@@ -53,6 +55,18 @@ def rank_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     return _ranked(spark, data_dir, run)
 
 
+def rank_from_stored_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Merge newly delivered lines into stored postings and weights, and rank without a refit."""
+    sightings, lines, ideals, stop_words = read_tables(
+        spark, data_dir, "sightings", "log_lines", "ideal_postings", "stop_words"
+    )
+    store = PostingStore(spark, run.folder(spark, "weights"))
+    if not store.commits.history():
+        update_idf(sightings, store, stop_words, run.settings)
+    update_idf(good_lines(parse_lines(lines)), store, stop_words, run.settings)
+    return rank_stored(store, ideals, run.day, stop_words, run.settings)
+
+
 def top_postings_per_region(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The first 20 ranked postings of each region, with titles as Markdown links."""
     link = title_link(F.col("title"), F.col("link"), run.settings.base_url)

@@ -1,7 +1,7 @@
 """All-or-nothing writes, so that a job can be stopped at any point and run again.
 
 Each folder has one writer at a time. Nothing is ever deleted here: replacing a result means
-committing a newer one, and expiring old ones is left to the store's retention rules.
+committing a newer one, and removing the superseded ones is left to whoever owns the storage.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from jobquarry.sources.tables import empty_table
 
 
 class Commit(NamedTuple):
+    number: int
     label: str
     path: str
 
@@ -38,7 +39,10 @@ class Commits:
     def history(self) -> list[Commit]:
         """The complete commits, oldest first."""
         markers = (name.split(".", 1) for name in self.files.names(f"{self._root}/_commits"))
-        return [Commit(unquote(label), f"{self._root}/{folder}") for folder, label in markers]
+        return [
+            Commit(int(folder.split("-")[0]), unquote(label), f"{self._root}/{folder}")
+            for folder, label in markers
+        ]
 
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self.history())
@@ -60,7 +64,8 @@ class Commits:
     @contextmanager
     def commit(self, label: str) -> Iterator[str]:
         """Yield a new folder to fill. It becomes the current one unless the block raises."""
-        folder = f"{len(self.history()) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        number = max((commit.number for commit in self.history()), default=0) + 1
+        folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         self.files.make_folder(f"{self._root}/{folder}")
         yield f"{self._root}/{folder}"
         self.files.write_text(f"{self._root}/_commits/{folder}.{quote(label, safe='')}", "")
@@ -83,11 +88,9 @@ class Journal:
 
     def recover(self) -> None:
         """Finish the last append. Call this before reading the targets to decide what is new."""
-        files = self._commits.files
         for commit in self._commits.history()[-1:]:
             for name, target in self._targets.items():
-                for file in files.data_files(f"{commit.path}/{name}"):
-                    files.move(f"{commit.path}/{name}/{file}", f"{target}/{file}")
+                self._commits.files.move_table(f"{commit.path}/{name}", target)
 
     @contextmanager
     def append(self, label: str) -> Iterator[dict[str, str]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,8 @@ class Files:
     """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._jvm = spark.sparkContext._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._path = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -25,17 +26,18 @@ class Files:
         return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
+        """The sorted names in a folder, less those that Spark hides; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def data_files(self, table: str) -> Iterator[str]:
+    def table_files(self, table: str) -> Iterator[str]:
         """The relative paths of the files that Spark wrote for a table, in name order."""
         for name in self.names(table):
             if "=" in name:
-                yield from (f"{name}/{rest}" for rest in self.data_files(f"{table}/{name}"))
-            elif not name.startswith(("_", ".")):
+                yield from (f"{name}/{rest}" for rest in self.table_files(f"{table}/{name}"))
+            else:
                 yield name
 
     def make_folder(self, folder: str) -> None:
@@ -50,29 +52,39 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file. It is an error if the file exists."""
-        stream = self._fs.create(self._path(path), False)
-        try:
+        with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder to a path that is still free."""
-        destination = self._path(target)
-        self._fs.mkdirs(destination.getParent())
-        if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
+        """Rename a file or folder to a free path in an existing folder."""
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_table(self, source: str, target: str) -> None:
+        """Add the files of one table to another, partition by partition. It can be resumed."""
+        self.make_folder(target)
+        for name in self.names(source):
+            if "=" in name and self.exists(f"{target}/{name}"):
+                self.move_table(f"{source}/{name}", f"{target}/{name}")
+            else:
+                self.move(f"{source}/{name}", f"{target}/{name}")
+
     def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Create a file from the bytes of others, through a buffer of fixed size."""
-        copy = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-        output = self._fs.create(self._path(target), False)
-        try:
-            for part in map(self._path, parts):
-                source = part.getFileSystem(self._fs.getConf()).open(part)
-                try:
+        """Create a file from parts that were written for this purpose and may be used up.
+
+        HDFS joins them without moving a byte. Other stores copy them through a small buffer.
+        """
+        whole = self._path(target)
+        if self._fs.hasPathCapability(whole, "fs.capability.paths.concat"):
+            siblings = self._gateway.new_array(self._path, len(parts))
+            for number, part in enumerate(parts):
+                self.move(part, f"{target}.{number}")
+                siblings[number] = self._path(f"{target}.{number}")
+            self.write_text(target, "")
+            self._fs.concat(whole, siblings)
+            return
+        copy = getattr(self._gateway.jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(self._fs.create(whole, False)) as output:
+            for part in parts:
+                with closing(self._fs.open(self._path(part))) as source:
                     copy(source, output, _COPY_BUFFER_BYTES)
-                finally:
-                    source.close()
-        finally:
-            output.close()

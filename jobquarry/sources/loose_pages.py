@@ -5,6 +5,7 @@ Spark's own file sources hold the whole listing in one process and skip names th
 here the tasks do the listing as well as the reading, through PyArrow's file systems.
 """
 
+import math
 import posixpath
 import re
 from collections.abc import Iterator
@@ -12,13 +13,15 @@ from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobquarry.functions.addresses import ARCHIVE_KEY, parse_archive_key
+from jobquarry.functions.strings import replace
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.files import Files
 from jobquarry.sources.page_archive import with_archive_keys
+from jobquarry.sources.tables import literal_table
 
 # Folder levels from the root to an hour, and from there to a search page or the folder of a job.
 _LEVELS_TO_HOUR = 5
@@ -26,6 +29,12 @@ _LEVELS_TO_JOB = 3
 
 _FILES_PER_BATCH = 256
 
+# Keys come from crawled addresses. One that is no safe path is filed here, in hexadecimal.
+_ENCODED_FOLDER = "encoded/"
+_MAX_NAME_BYTES = 255
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def write_loose_pages(pages: DataFrame, root: str, settings: Settings = DEFAULTS) -> int:
     """Write each page that has content to ``root/<archive key>``; return the number of files.
@@ -36,14 +45,12 @@ def write_loose_pages(pages: DataFrame, root: str, settings: Settings = DEFAULTS
     Files(pages.sparkSession, root).make_folder(root)
     uri = _arrow_uri(pages.sparkSession, root)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         store, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for key, html in zip(*batch.to_pydict().values()):
-                if posixpath.normpath(key) != key:
-                    raise ValueError(f"the archive key {key!r} is no plain relative path")
-                store.create_dir(posixpath.dirname(f"{base}/{key}"))
-                with store.open_output_stream(f"{base}/{key}") as file:
+            for path, html in zip(*batch.to_pydict().values()):
+                store.create_dir(posixpath.dirname(f"{base}/{path}"))
+                with store.open_output_stream(f"{base}/{path}") as file:
                     file.write(html.encode())
             yield pa.record_batch({"n": [batch.num_rows]})
 
@@ -51,43 +58,46 @@ def write_loose_pages(pages: DataFrame, root: str, settings: Settings = DEFAULTS
         with_archive_keys(pages.where(F.col("html") != ""), settings)
         .groupBy("archive_key")
         .agg(F.max_by("html", "page_id").alias("html"))
+        .select(_path_of(F.col("archive_key")).alias("path"), "html")
     )
     return files.mapInArrow(write, "n bigint").agg(F.sum("n")).first()[0] or 0
 
 
 def scan_loose_pages(spark: SparkSession, root: str) -> DataFrame:
-    """``archive_key, kind, role, location, link_folder, fetched_at, html`` of each archived file."""
+    """``archive_key, kind, role, location, link_folder, fetched_at, html`` of each page's file."""
     uri = _arrow_uri(spark, root)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         store, base = fs.FileSystem.from_uri(uri)
 
-        def content(key: str) -> str:
-            with store.open_input_stream(f"{base}/{key}") as file:
+        def content(path: str) -> str:
+            with store.open_input_stream(f"{base}/{path}") as file:
                 return file.read().decode(errors="replace")
 
         for batch in batches:
             for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                keys = batch["path"].slice(start, _FILES_PER_BATCH).to_pylist()
-                yield pa.record_batch({"archive_key": keys, "html": [content(key) for key in keys]})
+                some = batch.slice(start, _FILES_PER_BATCH)
+                html = [content(path) for path in some["path"].to_pylist()]
+                yield pa.record_batch({"archive_key": some["archive_key"], "html": html})
 
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
+    top = literal_table(spark, [{"path": "", "is_folder": True}], "path string, is_folder boolean")
     hours = _descend(top, uri, _LEVELS_TO_HOUR).repartition(n_tasks, "path")
     jobs = _descend(hours, uri, _LEVELS_TO_JOB).repartition(n_tasks, "path")
-    files = _descend(jobs, uri, 1).where(~F.col("is_folder") & F.col("path").rlike(ARCHIVE_KEY))
-    fields = parse_archive_key(F.col("archive_key"))
-    pages = files.mapInArrow(read, "archive_key string, html string")
-    return pages.withColumns(fields).select("archive_key", *fields, "html")
+    key = F.col("archive_key")
+    files = _descend(jobs, uri, math.inf).withColumn("archive_key", _key_of(F.col("path")))
+    pages = files.where(key.rlike(ARCHIVE_KEY)).mapInArrow(read, "archive_key string, html string")
+    fields = parse_archive_key(key)
+    return pages.withColumns(fields).select(key, *fields, "html")
 
 
-def _descend(entries: DataFrame, uri: str, levels: int) -> DataFrame:
+def _descend(entries: DataFrame, uri: str, levels: float) -> DataFrame:
     """Replace each folder in ``path, is_folder`` by what lies ``levels`` below it; files stay."""
 
-    def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_below(batches: Batches) -> Batches:
         store, base = fs.FileSystem.from_uri(uri)
 
-        def walk(path: str, is_folder: bool, depth: int) -> Iterator[dict]:
+        def walk(path: str, is_folder: bool, depth: float) -> Iterator[dict]:
             if depth == 0 or not is_folder:
                 yield {"path": path, "is_folder": is_folder}
                 return
@@ -103,7 +113,22 @@ def _descend(entries: DataFrame, uri: str, levels: int) -> DataFrame:
         while chunk := list(islice(found, _FILES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk)
 
-    return entries.mapInArrow(list_below, "path string, is_folder boolean")
+    return entries.mapInArrow(list_below, entries.schema)
+
+
+def _path_of(key: Column) -> Column:
+    def is_unsafe(name: Column) -> Column:
+        too_long = F.octet_length(name) > _MAX_NAME_BYTES
+        return too_long | name.isin("", ".", "..") | name.contains("\0")
+
+    names = F.regexp_extract_all(F.hex(key), F.lit(f".{{1,{_MAX_NAME_BYTES}}}"), 0)
+    encoded = F.concat(F.lit(_ENCODED_FOLDER), F.array_join(names, "/"))
+    return F.when(F.exists(F.split(key, "/"), is_unsafe), encoded).otherwise(key)
+
+
+def _key_of(path: Column) -> Column:
+    digits = replace(F.substr(path, F.lit(len(_ENCODED_FOLDER) + 1)), "/", "")
+    return F.when(path.startswith(_ENCODED_FOLDER), F.unhex(digits).cast("string")).otherwise(path)
 
 
 def _arrow_uri(spark: SparkSession, path: str) -> str:

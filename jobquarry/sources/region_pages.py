@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from jobquarry.operators.reports import page_head, page_tail, region_reports
 from jobquarry.settings import DEFAULTS
 from jobquarry.sources.files import Files
-from jobquarry.sources.scratch import scratch_folder
 
 ROWS_PER_PART = 20_000
 
@@ -25,8 +24,9 @@ def write_reports(
     Tasks render and sort the rows in parts of a fixed length, so no task holds a whole region.
     A page is then the bytes of its head, its parts in order and its tail.
     """
-    spark = ranked.sparkSession
-    scratch = scratch_folder(spark, "pages")
+    files = Files(ranked.sparkSession, folder)
+    pieces = f"{folder}/_pieces"
+    files.make_temporary_folder(pieces)
     part = F.format_string("%012d", F.floor(F.col("rank") / ROWS_PER_PART))
     (
         region_reports(ranked, base_url)
@@ -35,20 +35,18 @@ def write_reports(
         .sortWithinPartitions("region", "part", "rank")
         .drop("rank")
         .write.partitionBy("region", "part")
-        .text(f"{scratch}/rows", compression="none")
+        .text(f"{pieces}/rows", compression="none")
     )
 
-    pieces, site = Files(spark, scratch), Files(spark, folder)
     parts = defaultdict(list)
-    for file in pieces.data_files(f"{scratch}/rows"):
+    for file in files.table_files(f"{pieces}/rows"):
         region = unquote(file.split("/")[0].removeprefix("region="))
-        parts[region].append(f"{scratch}/rows/{file}")
-
-    site.make_folder(folder)
-    pieces.write_text(f"{scratch}/tail", page_tail(updated_at))
+        parts[region].append(f"{pieces}/rows/{file}")
     for number, (region, rows) in enumerate(parts.items()):
-        pieces.write_text(f"{scratch}/head-{number}", page_head(region))
-        site.concatenate([f"{scratch}/head-{number}", *rows, f"{scratch}/tail"], f"{folder}/{region}.html")
+        head, tail = f"{pieces}/head-{number}", f"{pieces}/tail-{number}"
+        files.write_text(head, page_head(region))
+        files.write_text(tail, page_tail(updated_at))
+        files.concatenate([head, *rows, tail], f"{folder}/{region}.html")
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

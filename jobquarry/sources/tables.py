@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from jobquarry.functions.arrays import constant
@@ -42,7 +42,7 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(scan: DataFrame, id_column: str) -> DataFrame:
+def spread(scan: DataFrame, key: Column | str) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work.
 
     Text compresses so well that a file too small to split can hold seconds of parsing. A scan
@@ -51,7 +51,7 @@ def spread(scan: DataFrame, id_column: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() * 2 > cores:
         return scan
-    return scan.repartition(cores, id_column)
+    return scan.repartition(cores, key)
 
 
 def split_by_time(table: DataFrame, time_column: str, n: int) -> list[DataFrame]:

@@ -6,10 +6,11 @@ import uuid
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobquarry.schemas import TABLES
 from jobquarry.sources.files import Files
-from jobquarry.sources.tables import read_table, split_by_time
+from jobquarry.sources.tables import read_table, split_by_time, spread
 
 
 def read_inbox(
@@ -55,6 +56,6 @@ def replay_table(
     for number, rows in enumerate(stretches):
         delivery, unfinished = f"{inbox}/replay-{number}", f"{inbox}/_{uuid.uuid4().hex}"
         if not files.exists(delivery):
-            rows.write.parquet(unfinished)
+            spread(rows, F.col(time_column).cast("date")).write.parquet(unfinished)
             files.move(unfinished, delivery)
         yield read_inbox(spark, inbox, table)

@@ -92,11 +92,27 @@ def test_loose_pages_load_from_files_alone_and_strays_are_skipped(spark, tmp_pat
     ]
 
 
-def test_a_page_cannot_be_filed_outside_its_folder(spark, tmp_path):
-    pages = table(spark, "crawl_pages", [search_page(1, "x", role="../../../../../.."), detail_page(2, "/a", "x")])
-    with pytest.raises(Exception, match="no plain relative path"):
-        loose_pages.write_loose_pages(pages, str(tmp_path / "archive"))
-    assert [path.name for path in tmp_path.iterdir()] == ["archive"]
+def test_keys_that_are_no_safe_paths_stay_inside_the_archive_and_come_back(spark, tmp_path):
+    links = ["..", "", "/" + "é" * 200, "/nul\0"]
+    records = [detail_page(i, link, link + "!") for i, link in enumerate(links)]
+    pages = table(spark, "crawl_pages", [*records, search_page(9, "x", role="..", location="_")])
+    assert loose_pages.write_loose_pages(pages, str(tmp_path)) == 5
+    assert [path.name for path in tmp_path.iterdir()] == ["encoded"]
+    assert_same_rows(
+        loose_pages.scan_loose_pages(spark, str(tmp_path)).select("archive_key", "html"),
+        page_archive.with_archive_keys(pages).select("archive_key", "html"),
+    )
+
+
+def test_a_store_that_can_join_files_itself_is_left_to_do_so(spark, tmp_path):
+    files = Files(spark, str(tmp_path))
+    # Without its checksum layer, the local file system offers the same operation as HDFS.
+    files._fs = files._fs.getRawFileSystem()
+    for name in "abc":
+        files.write_text(f"{tmp_path}/parts/{name}", name)
+    files.concatenate([f"{tmp_path}/parts/{name}" for name in "cab"], f"{tmp_path}/whole")
+    assert (tmp_path / "whole").read_text() == "cab"
+    assert files.names(f"{tmp_path}/parts") == []
 
 
 def test_a_page_made_from_many_parts_is_one_document_in_rank_order(spark, tmp_path, monkeypatch):
