@@ -1,6 +1,7 @@
 """Graph algorithms whose number of passes grows with the logarithm of the longest path.
 
-Every pass is checkpointed, so the plans stay short and a lost executor costs at most one pass.
+Every pass is written to shared storage, so the plans stay short and a lost executor costs at most
+one pass.
 """
 
 from __future__ import annotations
@@ -11,7 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobquarry.operators.joins import hot_keys, lookup
-from jobquarry.sources.scratch import checkpoint
+from jobquarry.sources.scratch import materialize
+
+
+def _save(table: DataFrame) -> DataFrame:
+    """Not ``checkpoint``: that keeps Spark's size estimate, which every self-join would square."""
+    return materialize(table, "graph")
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
@@ -20,13 +26,13 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     ``end`` and ``hops`` are null for a node whose chain runs into a loop. Each pass lets every
     unfinished node jump to where its target has got, which doubles the distance covered.
     """
-    walking = checkpoint(steps.withColumns({"hops": F.lit(1).cast("long"), "done": F.lit(False)}))
+    walking = _save(steps.withColumns({"hops": F.lit(1).cast("long"), "done": F.lit(False)}))
     finished: list[DataFrame] = []
     n_walking, reach = None, 1
     while True:
         onward = reduce(DataFrame.union, finished, walking).toDF("target", "next", "more", "ends")
         hot = hot_keys(walking, ["target"], n_walking)
-        jumped = checkpoint(
+        jumped = _save(
             lookup(walking, onward, ["target"], hot=hot).select(
                 "node",
                 F.coalesce("next", "target").alias("target"),
@@ -59,12 +65,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     oriented = edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("other")
     )
-    graph = checkpoint(oriented.distinct())
+    graph = _save(oriented.distinct())
     while True:
         n_ends, is_stars = _measure(graph)
         if is_stars:
             return graph.toDF("node", "root")
-        graph = checkpoint(_small_star(checkpoint(_large_star(graph, n_ends)), n_ends))
+        graph = _save(_small_star(_save(_large_star(graph, n_ends)), n_ends))
 
 
 def _both_ways(graph: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def group_postings_by_link(sightings: DataFrame) -> DataFrame:
     """Each posting's ``group_link, n_postings, group_date``.
 
     Postings that ever shared a link, directly or through others, are one job under changing names.
-    The graph's nodes are links, so the many postings with a single link add no edge to it.
+    A posting enters the graph as its smallest link, with an edge to each other link that it shares.
+    So most postings add no edge at all, and a link that millions have is still just one node.
     """
     seen = checkpoint(
         clean_sightings(sightings)
@@ -59,7 +60,9 @@ def group_postings_by_link(sightings: DataFrame) -> DataFrame:
         )
     )
     relinked = postings.where(F.col("n_links") > 1).select(*POSTING_KEY, "node")
-    roots = connected_components(lookup(seen, relinked, POSTING_KEY, "inner").select("link", "node"))
+    edges = lookup(seen, relinked, POSTING_KEY, "inner").select("link", "node")
+    shared = seen.groupBy("link").count().where(F.col("count") > 1).select("link")
+    roots = connected_components(lookup(edges, shared, ["link"], "inner", hot_keys(seen, ["link"])))
     members = checkpoint(
         lookup(postings, roots, ["node"]).select(
             *POSTING_KEY, "date", F.coalesce("root", "node").alias("group_link")

@@ -29,9 +29,9 @@ def roots(edges: list[tuple]) -> list[tuple]:
 
 @pytest.fixture
 def passes(monkeypatch) -> list:
-    """Grows by one for each table that an algorithm checkpoints."""
-    calls, checkpoint = [], graphs.checkpoint
-    monkeypatch.setattr(graphs, "checkpoint", lambda df: calls.append(df) or checkpoint(df))
+    """Grows by one for each table that an algorithm stores."""
+    calls, save = [], graphs._save
+    monkeypatch.setattr(graphs, "_save", lambda df: calls.append(df) or save(df))
     return calls
 
 

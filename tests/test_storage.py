@@ -140,7 +140,7 @@ def test_a_commit_that_fails_is_never_seen(spark, tmp_path):
     with pytest.raises(Stopped), commits.commit("second") as folder:
         spark.range(5).write.parquet(f"{folder}/table")
         raise Stopped
-    assert commits.history() == [("a/b.c: d", first)]
+    assert commits.history() == [(1, "a/b.c: d", first)]
     assert rows(commits.read("table", "id bigint")) == [(0,)]
 
 
