@@ -17,7 +17,7 @@ from jobquarry.jobs.folders import Folders
 from jobquarry.jobs.ingest import ingest_crawl, recover_log
 from jobquarry.jobs.site import refresh_site
 from jobquarry.plans.catalog import QUERIES
-from jobquarry.plans.inputs import read_pages, read_tables
+from jobquarry.plans.inputs import Inputs
 from jobquarry.plans.run import Run
 from jobquarry.session import get_session
 from jobquarry.settings import DEFAULTS, Settings
@@ -27,16 +27,14 @@ from jobquarry.streaming.landing import stream_sightings
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest the configured searches' pages, refresh the site and print the folder to serve."""
-    searches, ideals, stop_words = read_tables(
-        spark, args.data, "searches", "ideal_postings", "stop_words"
-    )
+    data = Inputs(spark, args.data)
     release = run_daily(
-        read_pages(spark, args.data),
-        searches,
+        data.pages,
+        data.searches,
         Folders.under(args.root),
         args.now,
-        ideals,
-        stop_words,
+        data.ideals,
+        data.stop_words,
         args.settings,
         dt.timedelta(minutes=args.retry_minutes),
     )
@@ -45,14 +43,17 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive crawled pages and append their sightings to the log."""
-    appended = ingest_crawl(read_pages(spark, args.data), Folders.under(args.root), args.settings)
+    pages = Inputs(spark, args.data).pages
+    appended = ingest_crawl(pages, Folders.under(args.root), args.settings)
     print(f"{appended.count()} sightings appended")
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Analyse a JSON-lines log, publish trends and region pages and print the folder to serve."""
-    ideals, stop_words = read_tables(spark, args.data, "ideal_postings", "stop_words")
-    release = refresh_site(spark, args.log, args.site, args.now, ideals, stop_words, args.settings)
+    data = Inputs(spark, args.data)
+    release = refresh_site(
+        spark, args.log, args.site, args.now, data.ideals, data.stop_words, args.settings
+    )
     print(release.pages)
 
 

@@ -19,7 +19,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def fenced(value: Column) -> Column:
-    """The same value as a generator, so that later filters reuse it instead of computing it again."""
+    """The value as a generator, so that later filters reuse it instead of computing it again."""
     return F.explode(F.array(value))
 
 
@@ -39,7 +39,7 @@ def total(numbers: Column) -> Column:
 
 
 def tally(items: Column) -> Column:
-    """``struct<values, counts>``: the distinct items in ascending order and how often each occurs."""
+    """``struct<values, counts>``: the distinct items, ascending, and how often each occurs."""
 
     def count_runs(ordered: Column) -> Column:
         starts = F.array_compact(

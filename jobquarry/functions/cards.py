@@ -16,6 +16,7 @@ _LOCATION_TAGS = ('<span itemprop="addressLocality">', '<span class="location">'
 _CARD_START = f'{JOB_ATTRIBUTE}="{JOB_MARKER}"'
 _LOCATION_TAG = "(?=<)(?:" + "|".join(_LOCATION_TAGS) + ")"
 _NEXT_CARD = rf"(?s)\G(?>.*?{_CARD_START})((?>.*?{_LOCATION_TAG})[^<]*+)(?=<)"
+_COMPANY = rf"(?s)^(?>.*?{_COMPANY_TAG})[^>]*+>(.*?)</span>"
 
 
 def card_markup(html: Column) -> Column:
@@ -33,7 +34,7 @@ def card_title(card: Column) -> Column:
 
 def card_company(card: Column) -> Column:
     """The text of the card's first company span, or ''."""
-    return _without_tags(F.regexp_extract(card, rf"(?s)^(?>.*?{_COMPANY_TAG})[^>]*+>(.*?)</span>", 1))
+    return _without_tags(F.regexp_extract(card, _COMPANY, 1))
 
 
 def card_location(card: Column) -> Column:

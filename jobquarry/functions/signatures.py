@@ -73,13 +73,13 @@ def text_cosine(a: Column, b: Column, idf: Sequence[float]) -> Column:
     def compare(left: pd.Series, right: pd.Series) -> pd.Series:
         def unit_entries(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
             """The cells in use of the matrix with one unit vector per text, and their values."""
-            text_starts = np.repeat(np.arange(len(texts)) * width, texts.map(len))
-            cells, counts = np.unique(text_starts + np.concatenate(texts.values), return_counts=True)
+            offsets = np.repeat(np.arange(len(texts)) * width, texts.map(len))
+            cells, counts = np.unique(offsets + np.concatenate(texts.values), return_counts=True)
             weights = counts * bucket_weights[cells % width]
             return cells, weights / np.sqrt(np.bincount(cells // width, weights**2))[cells // width]
 
-        (left_cells, left_values), (right_cells, right_values) = map(unit_entries, (left, right))
-        shared, i, j = np.intersect1d(left_cells, right_cells, assume_unique=True, return_indices=True)
-        return pd.Series(np.bincount(shared // width, left_values[i] * right_values[j], len(left)))
+        (cells, values), (other_cells, other_values) = unit_entries(left), unit_entries(right)
+        shared, i, j = np.intersect1d(cells, other_cells, assume_unique=True, return_indices=True)
+        return pd.Series(np.bincount(shared // width, values[i] * other_values[j], len(left)))
 
     return compare(a, b)

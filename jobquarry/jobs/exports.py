@@ -24,7 +24,7 @@ DIMENSIONS = (
     ("places", "place_id", ("city", "state")),
 )
 _IDS = tuple(id_column for _, id_column, _ in DIMENSIONS)
-_FACTS = ", ".join([*(f"{name} bigint" for name in _IDS), "date date", "link string", "text string"])
+_FACTS = "company_id bigint, title_id bigint, place_id bigint, date date, link string, text string"
 
 
 class IntegrityError(RuntimeError):

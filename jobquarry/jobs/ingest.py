@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobquarry.jobs.folders import Folders
 from jobquarry.operators import crawl
-from jobquarry.schemas import SEARCH_KEY
+from jobquarry.schemas import ACCEPTED_CARD, PAGE_REPORT, REJECTED_CARD, SEARCH_KEY
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.commits import Journal
 from jobquarry.sources.files import Files
@@ -20,9 +20,7 @@ from jobquarry.sources.tables import read_or_empty, store
 
 logger = logging.getLogger(__name__)
 
-_CARD = "page_id bigint, pos int, title string, company string, location string"
-LINKED_CARD = f"{_CARD}, day date, anchor_pos int, href string"
-SEARCH_PAGE = "page_id bigint, role string, location string, day date"
+_TABLES = ("log", "accepted", "rejects", "report")
 
 
 class CrawlLedger:
@@ -34,20 +32,19 @@ class CrawlLedger:
     def __init__(self, spark: SparkSession, folders: Folders) -> None:
         self._spark = spark
         self._folders = folders
-        targets = {name: getattr(folders, name) for name in ("log", "accepted", "rejects", "report")}
+        targets = {name: getattr(folders, name) for name in _TABLES}
         Files(spark, folders.log).make_folder(folders.log)
         self.journal = Journal(spark, folders.journal, targets)
         self.journal.recover()
 
     def accepted(self) -> DataFrame:
-        return read_or_empty(self._spark, self._folders.accepted, f"{_CARD}, link string, date string")
+        return read_or_empty(self._spark, self._folders.accepted, ACCEPTED_CARD)
 
     def rejects(self) -> DataFrame:
-        return read_or_empty(self._spark, self._folders.rejects, f"{LINKED_CARD}, reason string")
+        return read_or_empty(self._spark, self._folders.rejects, REJECTED_CARD)
 
     def report(self) -> DataFrame:
-        schema = f"{SEARCH_PAGE}, n_cards bigint, n_failed bigint"
-        return read_or_empty(self._spark, self._folders.report, schema)
+        return read_or_empty(self._spark, self._folders.report, PAGE_REPORT)
 
     def pending(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``page_id`` is not that of a search page already ingested."""
@@ -93,14 +90,15 @@ def recover_log(spark: SparkSession, folders: Folders, settings: Settings = DEFA
     """Rebuild sightings from the archive, append those that the log lacks and return them."""
     ledger = CrawlLedger(spark, folders)
     rebuilt = crawl.ingest_pages(scan_pages(spark, folders.archive), settings)
-    missing = materialize(crawl.missing_sightings(rebuilt, scan_sightings(spark, folders.log)), "missing")
+    logged = scan_sightings(spark, folders.log)
+    missing = materialize(crawl.missing_sightings(rebuilt, logged), "missing")
     with ledger.journal.append("recovery") as paths:
         write_sightings(missing, paths["log"])
     return missing
 
 
 def import_sightings(sightings: DataFrame, folders: Folders, name: str) -> None:
-    """Append sightings from elsewhere, such as an older log, unless ``name`` was imported before."""
+    """Append sightings from elsewhere, such as an older log, once per ``name``."""
     journal = CrawlLedger(sightings.sparkSession, folders).journal
     if not journal.has(f"import-{name}"):
         with journal.append(f"import-{name}") as paths:

@@ -83,8 +83,10 @@ def refresh_site(
     and are set aside afterwards.
     """
     is_corrupt = F.col("raw").isNotNull()
-    lines = parse_lines(scan_lines(spark, log_dir)).withColumn("file", F.when(is_corrupt, F.col("file")))
-    folded = featurize(dedup_postings(lines, keys=[*POSTING_KEY, "file", "raw"]), stop_words, settings)
+    lines = parse_lines(scan_lines(spark, log_dir))
+    traced = lines.withColumn("file", F.when(is_corrupt, F.col("file")))
+    distinct = dedup_postings(traced, keys=[*POSTING_KEY, "file", "raw"])
+    folded = featurize(distinct, stop_words, settings)
     corrupt = folded.where(is_corrupt).select("file", "raw", F.col("n_sightings").alias("n_lines"))
     features = folded.where(~is_corrupt).select(*POSTING_KEY, "date", "link", "hashed")
 
@@ -94,6 +96,7 @@ def refresh_site(
         model = ScoringModel.fit(features, ideals, release.model, settings)
         for by in ("region", "title_class"):
             posting_trends(model.postings, by, settings).write.parquet(f"{folder}/{by}_trends")
-        ranked = rank_in_region(model.score(listed_postings(features, run_time.date(), settings)))
-        write_reports(store(ranked, f"{folder}/ranking"), release.pages, run_time, settings.base_url)
+        scored = model.score(listed_postings(features, run_time.date(), settings))
+        ranked = store(rank_in_region(scored), f"{folder}/ranking")
+        write_reports(ranked, release.pages, run_time, settings.base_url)
     return release

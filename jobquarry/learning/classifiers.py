@@ -65,8 +65,9 @@ def learn_title_class(
     train = examples.where(F.col("split") == "train")
     sizes = dict(train.groupBy("title_class").count().collect())
     if not sizes:
-        unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return examples.drop("terms").withColumns(unknown)
+        return examples.drop("terms").withColumns(
+            {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        )
 
     classes = F.lit(sorted(sizes))
     label = F.array_position(classes, F.col("title_class")) - 1
@@ -79,8 +80,14 @@ def learn_title_class(
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
     is_right = (F.col("predicted") == F.col("title_class")).cast("int")
-    n_test, accuracy = predictions.where(F.col("split") == "test").agg(F.count("*"), F.avg(is_right)).first()
-    metrics = {"classes": sorted(sizes), "n_train": sum(sizes.values()), "n_test": n_test, "test_accuracy": accuracy}
+    test = predictions.where(F.col("split") == "test")
+    n_test, accuracy = test.agg(F.count("*"), F.avg(is_right)).first()
+    metrics = {
+        "classes": sorted(sizes),
+        "n_train": sum(sizes.values()),
+        "n_test": n_test,
+        "test_accuracy": accuracy,
+    }
     _save(postings.sparkSession, model, metrics, model_dir)
     return predictions
 
@@ -92,7 +99,7 @@ def learn_relevance(
     model_dir: str,
     stop_words: DataFrame | None = None,
 ) -> DataFrame:
-    """Each posting's verdict ``liked``, its ``split``, and the ``probability`` that a reader likes it.
+    """Each posting's verdict ``liked``, its ``split``, and the ``probability`` of a like.
 
     The probability is null unless the training postings have both verdicts.
     """
@@ -101,7 +108,9 @@ def learn_relevance(
         .when(F.col("rated_at").cast("date") < F.lit(test_from), "train")
         .otherwise("test")
     )
-    title_words = F.transform(words(F.coalesce("title", F.lit(""))), lambda word: F.concat(F.lit("title:"), word))
+    title_words = F.transform(
+        words(F.coalesce("title", F.lit(""))), lambda word: F.concat(F.lit("title:"), word)
+    )
     terms = F.array_union("tokens", title_words)
     examples = materialize(
         with_tokens(postings, stop_words)
@@ -117,7 +126,8 @@ def learn_relevance(
         return examples.drop("terms").withColumn("probability", F.lit(None).cast("double"))
 
     model = _fit(train, sum(sizes.values()))
-    predictions = model.transform(labelled).withColumn("probability", vector_to_array(F.col("probability"))[1])
+    chance_of_like = vector_to_array(F.col("probability"))[1]
+    predictions = model.transform(labelled).withColumn("probability", chance_of_like)
     test = predictions.where(F.col("split") == "test")
     test_sizes = dict(test.groupBy("liked").count().collect())
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
@@ -132,7 +142,9 @@ def learn_relevance(
 
 def _fit(train: DataFrame, n_rows: int) -> PipelineModel:
     """Regress ``label`` on which ``terms`` occur. The penalty eases as the evidence grows."""
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=WORD_FEATURES, binary=True
+    )
     regression = LogisticRegression(
         regParam=2 / math.sqrt(n_rows),
         standardization=False,

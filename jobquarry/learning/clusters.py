@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobquarry.functions.arrays import constant, let
 from jobquarry.functions.vectors import dot, sparse
-from jobquarry.operators.features import distinct_texts, fit_idf, idf_weights, with_text_ids
+from jobquarry.operators.features import distinct_texts, fit_weights, with_text_ids
 from jobquarry.operators.joins import lookup
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.settings import DEFAULTS, Settings
@@ -47,7 +47,7 @@ def cluster_postings(
     weighted point. The means are committed to ``model_dir`` as the table ``centres``.
     """
     spark = features.sparkSession
-    points = checkpoint(_unit_vectors(features, idf_weights(fit_idf(features, settings))))
+    points = checkpoint(_unit_vectors(features, fit_weights(features, settings)))
     if points.isEmpty():
         members, centres = empty_table(spark, "text_id binary, cluster int, distance double"), []
     else:
@@ -64,7 +64,7 @@ def cluster_postings(
 
 
 def _unit_vectors(features: DataFrame, idf: Sequence[float]) -> DataFrame:
-    """``text_id, n_copies, features``, laid out by the data alone so that k-means' sampling repeats."""
+    """``text_id, n_copies, features`` in a layout fixed by the data, so that sampling repeats."""
     n_partitions = max(_MIN_PARTITIONS, math.ceil(features.count() / _TEXTS_PER_PARTITION))
     texts = (
         distinct_texts(features, idf)
@@ -74,8 +74,12 @@ def _unit_vectors(features: DataFrame, idf: Sequence[float]) -> DataFrame:
     )
     tfidf = PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(list(map(str, range(len(idf)))), "buckets", "counts"),
-            ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="weights"),
+            CountVectorizerModel.from_vocabulary(
+                list(map(str, range(len(idf)))), "buckets", "counts"
+            ),
+            ElementwiseProduct(
+                scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="weights"
+            ),
             Normalizer(inputCol="weights", outputCol="features"),
         ]
     )

@@ -32,7 +32,7 @@ def hash_width_error(
     settings: Settings = DEFAULTS,
     widths: Sequence[int] = WIDTHS,
 ) -> DataFrame:
-    """Per width, how full the buckets get and how far the listing's cosines are from the exact ones.
+    """Per width, how full the buckets get and how far the listing's cosines are off.
 
     The exact vocabulary grows with the data, so all weights stay in tables and are joined by term.
     """
@@ -43,14 +43,15 @@ def hash_width_error(
         .agg(F.count("*").alias("df")),
         "frequencies",
     )
-    compared = [digest(F.array(*POSTING_KEY)).alias("posting"), "grams"]
-    listed = listed_postings(grams, as_of, settings).select(*compared, F.lit(False).alias("is_ideal"))
-    found = find_picks(grams, ideals, ["grams"]).select(*compared, F.lit(True))
+    text = [digest(F.array(*POSTING_KEY)).alias("posting"), "grams"]
+    listed = listed_postings(grams, as_of, settings).select(*text, F.lit(False).alias("is_ideal"))
+    found = find_picks(grams, ideals, ["grams"]).select(*text, F.lit(True))
     idf = inverse_frequency(F.col("df"), F.lit(grams.count()), settings.min_doc_freq)
     weights = _unit_weights(listed.union(found), frequencies, idf, widths)
 
     report = literal_table(grams.sparkSession, [{"width": width} for width in widths], "width int")
-    for per_width in (_bucket_loads(frequencies, widths), _pair_counts(weights), _errors(weights, widths)):
+    measures = [_bucket_loads(frequencies, widths), _pair_counts(weights), _errors(weights, widths)]
+    for per_width in measures:
         report = report.join(F.broadcast(per_width), "width", "left")
     return report.fillna(0).select(
         "width",
@@ -100,13 +101,16 @@ def _unit_weights(
         .count(),
         "counts",
     )
-    weighted = lookup(counts, frequencies, ["width", "term"], "inner").withColumn("weight", F.col("count") * idf)
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*vector)))
-    return materialize(weighted.select(*vector, "term", F.try_divide("weight", length).alias("weight")), "weights")
+    weight = F.col("count") * idf
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*vector)))
+    scaled = lookup(counts, frequencies, ["width", "term"], "inner").select(
+        *vector, "term", F.try_divide(weight, length).alias("weight")
+    )
+    return materialize(scaled, "weights")
 
 
 def _pair_counts(weights: DataFrame) -> DataFrame:
-    usable = weights.where(F.col("weight").isNotNull()).select("width", "posting", "is_ideal").distinct()
+    usable = weights.dropna().select("width", "posting", "is_ideal").distinct()
     return usable.groupBy("width").agg(
         (F.count_if("is_ideal") * F.count_if(~F.col("is_ideal"))).alias("n_pairs")
     )

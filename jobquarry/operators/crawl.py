@@ -74,6 +74,7 @@ def align_links(
     """
     fields = ["pos", *(name for name in cards.columns if name not in ("page_id", "pos"))]
     prefix = F.substring("title", 1, prefix_len).alias("prefix")
+    titled_anchor = F.when(F.col("prefix").isNotNull(), F.col("anchor"))
     queues = (
         cards.select("page_id", prefix, F.struct(*fields).alias("card"))
         .unionByName(
@@ -83,7 +84,7 @@ def align_links(
         .groupBy("page_id", "prefix")
         .agg(
             F.sort_array(F.collect_list("card")).alias("card"),
-            F.sort_array(F.collect_list(F.when(F.isnotnull("prefix"), F.col("anchor")))).alias("anchor"),
+            F.sort_array(F.collect_list(titled_anchor)).alias("anchor"),
         )
     )
     return (
@@ -100,7 +101,7 @@ def linked_cards(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def detail_texts(pages: DataFrame) -> DataFrame:
-    """``page_id, url, day, fetched_at, text`` of every detail page that was fetched successfully."""
+    """``page_id, url, day, fetched_at, text`` of every detail page whose fetch succeeded."""
     fetched = pages_of_kind(pages, "detail").where(F.col("html").isNotNull())
     text = html_to_text(F.col("html"))
     return fetched.select("page_id", "url", "day", "fetched_at", text.alias("text"))
@@ -136,7 +137,7 @@ def card_outcomes(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def assemble_sightings(outcomes: DataFrame, link_len: int = DEFAULTS.link_len) -> DataFrame:
-    """``page_id, pos`` and the six fields of each good card, dated by its crawl and not by the clock."""
+    """``page_id, pos`` and the six fields of each good card, dated by the day of its crawl."""
     fields = {"link": F.substring("href", 1, link_len), "date": day_stamp(F.col("day"))}
     good = outcomes.where(F.col("outcome") == OK)
     return good.withColumns(fields).select("page_id", "pos", *SIGHTING_FIELDS)
@@ -149,7 +150,8 @@ def ingest_pages(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def rejected_cards(outcomes: DataFrame) -> DataFrame:
     """The cards that failed, each with its first ``reason``."""
-    return outcomes.where(F.col("outcome") != OK).withColumnRenamed("outcome", "reason").drop("text")
+    failed = outcomes.where(F.col("outcome") != OK)
+    return failed.withColumnRenamed("outcome", "reason").drop("text")
 
 
 def count_rejects(outcomes: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def page_report(search_pages: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def crawl_health(searches: DataFrame, report: DataFrame) -> DataFrame:
-    """Pages, cards, failures and a ``status`` per configured search and day of a :func:`page_report`.
+    """Pages, cards, failures and a ``status`` per configured search and day of a page report.
 
     ``missing`` points at the crawler; ``empty`` and ``broken`` point at changed markup.
     """

@@ -23,10 +23,15 @@ _FRAME_NAMES = (
 
 # Elements that start a new block of text. Headings and list items give a description its outline.
 _OUTLINE_ELEMENTS = "h[1-6]|li|dt|dd"
-_BLOCK_ELEMENTS = f"{_OUTLINE_ELEMENTS}|p|div|section|article|main|ul|ol|dl|table|tr|td|th|br|hr|pre|blockquote|body"
+_BLOCK_ELEMENTS = (
+    f"{_OUTLINE_ELEMENTS}|p|div|section|article|main|ul|ol|dl|"
+    "table|tr|td|th|br|hr|pre|blockquote|body"
+)
 
 # What boards show in place of a job that is gone.
-_GONE = r"(?i)\b(?:has been (?:filled|withdrawn|removed)|has expired|is no longer (?:available|open))\b"
+_GONE = (
+    r"(?i)\b(?:has been (?:filled|withdrawn|removed)|has expired|is no longer (?:available|open))\b"
+)
 
 _FRAME_NAME = rf"""(?:["'](?:[^"'<>]*\s)?)?(?:{_FRAME_NAMES})(?![a-z])"""
 _NAMING = rf"\s(?:class|id|role)\s*+=\s*+{_FRAME_NAME}"
@@ -54,7 +59,9 @@ def text_blocks(html: Column) -> Column:
     return F.filter(F.transform(pieces, block), lambda piece: piece["text"] != "")
 
 
-def extract_descriptions(pages: DataFrame, notice_share: float = 0.02, min_sources: int = 3) -> DataFrame:
+def extract_descriptions(
+    pages: DataFrame, notice_share: float = 0.02, min_sources: int = 3
+) -> DataFrame:
     """``page_id, url, description, n_notices`` of every detail page, one block of text per line.
 
     Menus, banners and footers are recognised by their markup. Notices that look like ordinary

@@ -15,8 +15,8 @@ ALL = "ALL"
 def latest_verdicts(ratings: DataFrame) -> DataFrame:
     """Per rated posting, ``liked`` and ``rated_at`` of its last rating that gave a verdict."""
     last = F.max_by(F.struct("liked", "rated_at"), F.struct("rated_at", "rating_id"))
-    verdicts = ratings.where(F.col("liked").isNotNull()).groupBy(*POSTING_KEY).agg(last.alias("last"))
-    return verdicts.select(*POSTING_KEY, "last.*")
+    verdicts = ratings.where(F.col("liked").isNotNull())
+    return verdicts.groupBy(*POSTING_KEY).agg(last.alias("last")).select(*POSTING_KEY, "last.*")
 
 
 def evaluate_score(
@@ -33,7 +33,7 @@ def evaluate_score(
     scored = mean_score(compare_with_ideals(candidates, features, ideals, settings))
     total_row = literal_table(features.sparkSession, [{"title_class": ALL}], "title_class string")
     histogram = (
-        scored.select(F.explode(F.array(title_class, F.lit(ALL))).alias("title_class"), "score", "liked")
+        scored.withColumn("title_class", F.explode(F.array(title_class, F.lit(ALL))))
         .unionByName(total_row, allowMissingColumns=True)
         .groupBy("title_class", "score")
         .agg(F.count_if("liked").alias("likes"), F.count_if(~F.col("liked")).alias("dislikes"))

@@ -25,20 +25,23 @@ def remove_terms(
     terms: DataFrame,
     term_of: Callable[[Column], Column] = lambda item: item,
 ) -> DataFrame:
-    """Drop the items of an array column that the one-column table ``terms`` lists, keeping order."""
+    """Drop from an array column the items that the one-column table ``terms`` lists."""
     terms = terms.toDF("_term").dropna()
     listed = [row[0] for row in terms.take(MAX_INLINE_TERMS + 1)]
     if len(listed) <= MAX_INLINE_TERMS:
         return df.withColumn(column, F.filter(column, lambda item: ~term_of(item).isin(listed)))
 
     stored = materialize(df.withColumn("_digest", digest(F.col(column))), "terms")
+    own_terms = F.array_distinct(F.transform(column, term_of))
     found = (
-        stored.select("_digest", F.explode(F.array_distinct(F.transform(column, term_of))).alias("_term"))
+        stored.select("_digest", F.explode(own_terms).alias("_term"))
         .join(terms, "_term", "left_semi")
         .groupBy("_digest")
         .agg(F.collect_set("_term").alias("_found"))
     )
-    kept = F.filter(column, lambda item: ~F.array_contains("_found", term_of(item)).eqNullSafe(True))
+    kept = F.filter(
+        column, lambda item: ~F.array_contains("_found", term_of(item)).eqNullSafe(True)
+    )
     return lookup(stored, found, ["_digest"]).withColumn(column, kept).drop("_digest", "_found")
 
 
@@ -138,6 +141,11 @@ def idf_weights(model: DataFrame) -> list[float]:
     return [idf for _, idf in sorted(model.select("bucket", "idf").collect())]
 
 
+def fit_weights(features: DataFrame, settings: Settings = DEFAULTS) -> list[float]:
+    """The weights of a model fitted on these postings."""
+    return idf_weights(fit_idf(features, settings))
+
+
 def with_vectors(features: DataFrame, idf: Sequence[float]) -> DataFrame:
     """Replace ``hashed`` by ``vector``: the TF-IDF vector at length 1, or null if it is zero."""
     vector = unit(tfidf(F.col("hashed"), _by_bucket(idf)))

@@ -26,6 +26,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     ``end`` and ``hops`` are null for a node whose chain runs into a loop. Each pass lets every
     unfinished node jump to where its target has got, which doubles the distance covered.
     """
+    done, target, hops = F.col("done"), F.col("target"), F.col("hops")
     walking = _save(steps.withColumns({"hops": F.lit(1).cast("long"), "done": F.lit(False)}))
     finished: list[DataFrame] = []
     n_walking, reach = None, 1
@@ -36,21 +37,20 @@ def follow_chains(steps: DataFrame) -> DataFrame:
             lookup(walking, onward, ["target"], hot=hot).select(
                 "node",
                 F.coalesce("next", "target").alias("target"),
-                (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"),
+                (hops + F.coalesce("more", F.lit(0))).alias("hops"),
                 F.coalesce("ends", F.lit(True)).alias("done"),
             )
         )
-        done = F.col("done")
         finished.append(jumped.where(done))
         walking = jumped.where(~done)
-        n_walking, longest = jumped.agg(F.count_if(~done), F.max(F.when(done, F.col("hops")))).first()
+        n_walking, longest = jumped.agg(F.count_if(~done), F.max(F.when(done, hops))).first()
         # All chains of up to `reach` hops have ended. A longer one would contain one of exactly
         # that length, so without such a chain only loops are left.
         if n_walking == 0 or longest != reach:
             break
         reach = 2 * reach + 1
     return reduce(DataFrame.union, finished, walking).select(
-        "node", F.when(done, F.col("target")).alias("end"), F.when(done, F.col("hops")).alias("hops")
+        "node", F.when(done, target).alias("end"), F.when(done, hops).alias("hops")
     )
 
 

@@ -96,7 +96,8 @@ def apply_each(
     parameter = F.struct(*parameters.columns)
     as_json = F.to_json(parameter)
     short_enough = F.octet_length(as_json) <= MAX_INLINE_BYTES // MAX_INLINE_ROWS
-    head = [row[0] for row in parameters.select(F.when(short_enough, as_json)).take(MAX_INLINE_ROWS + 1)]
+    shippable = parameters.select(F.when(short_enough, as_json))
+    head = [row[0] for row in shippable.take(MAX_INLINE_ROWS + 1)]
     if len(head) <= MAX_INLINE_ROWS and None not in head:
         literal = F.from_json(F.lit(f"[{','.join(head)}]"), ArrayType(parameters.schema))
         return rows.select("*", F.inline_outer(F.transform(literal, result)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobquarry.functions.addresses import absolute_url
 from jobquarry.operators.graphs import connected_components, follow_chains
-from jobquarry.operators.joins import lookup
+from jobquarry.operators.joins import hot_keys, lookup
 from jobquarry.operators.postings import clean_sightings
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.settings import DEFAULTS
@@ -56,7 +56,9 @@ def group_postings_by_link(sightings: DataFrame) -> DataFrame:
     )
     postings = checkpoint(
         seen.groupBy(*POSTING_KEY).agg(
-            F.min("link").alias("node"), F.count("link").alias("n_links"), F.min("date").alias("date")
+            F.min("link").alias("node"),
+            F.count("link").alias("n_links"),
+            F.min("date").alias("date"),
         )
     )
     relinked = postings.where(F.col("n_links") > 1).select(*POSTING_KEY, "node")

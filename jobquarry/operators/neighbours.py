@@ -61,17 +61,18 @@ def similar_postings(
     asking = _as_probes(index, probes)
     found = [_copies(asking)]
     asking = asking.where(F.col("n_copies") <= k)
+    is_close = F.col("cosine") >= min_cosine
 
     for one_in in _crowd_samples(index):
         met = _candidates(asking, _sample(index, one_in), min_cosine)
         likeliest = top_rows(met, ["probe_id"], ["bits", "text_id"], 2 * k)
-        close = checkpoint(_with_cosines(likeliest, index, idf).where(F.col("cosine") >= min_cosine))
+        close = checkpoint(_with_cosines(likeliest, index, idf).where(is_close))
         served = close.groupBy("probe_id").count().where(F.col("count") >= k)
         found.append(close.join(served, "probe_id", "left_semi"))
         asking = checkpoint(asking.join(served, "probe_id", "left_anti"))
 
     checked = _with_cosines(_candidates(asking, index, min_cosine), index, idf)
-    found.append(checked.where(F.col("cosine") >= min_cosine))
+    found.append(checked.where(is_close))
     return _name_neighbours(reduce(DataFrame.unionByName, found), features, probes, k)
 
 
@@ -92,8 +93,8 @@ def nearest_postings(
     rest = checkpoint(asking.join(served, "probe_id", "left_anti").select("probe_id", "hashed"))
     if not rest.isEmpty():
         everything = with_vectors(index.select("text_id", "hashed"), idf)
-        scanned = score_pairs(everything, with_vectors(rest, idf))
-        found = found.unionByName(scanned.where(F.col("probe_id") != F.col("text_id")).drop("score"))
+        scanned = score_pairs(everything, with_vectors(rest, idf)).drop("score")
+        found = found.unionByName(scanned.where(F.col("probe_id") != F.col("text_id")))
     return _name_neighbours(found, features, probes, k)
 
 
@@ -118,7 +119,8 @@ def _index(features: DataFrame, idf: Sequence[float], n_bands: int, band_size: i
 
 def _as_probes(index: DataFrame, probes: DataFrame) -> DataFrame:
     asked = with_text_ids(probes).select("text_id").distinct()
-    return checkpoint(index.join(asked, "text_id", "left_semi").withColumnRenamed("text_id", "probe_id"))
+    entries = index.join(asked, "text_id", "left_semi")
+    return checkpoint(entries.withColumnRenamed("text_id", "probe_id"))
 
 
 def _copies(asking: DataFrame) -> DataFrame:
@@ -131,7 +133,7 @@ def _sample(index: DataFrame, one_in: int) -> DataFrame:
 
 
 def _crowd_samples(index: DataFrame) -> list[int]:
-    """Sampling intervals, sparsest first, from one that thins the largest crowd to ``CROWD_SIZE``."""
+    """Sampling intervals, starting with one that thins the largest crowd to ``CROWD_SIZE``."""
     bands = _sample(index, CROWD_GROWTH).select(F.explode("bands").alias("band"))
     largest = CROWD_GROWTH * (bands.groupBy("band").count().agg(F.max("count")).first()[0] or 1)
     steps = math.ceil(math.log(largest / CROWD_SIZE, CROWD_GROWTH))
@@ -179,16 +181,14 @@ def _name_neighbours(found: DataFrame, features: DataFrame, probes: DataFrame, k
     holders = with_text_ids(features).select("text_id", F.struct(*POSTING_KEY).alias("other"))
     named = lookup(vectors, top_rows(holders, ["text_id"], ["other"], k + 1), ["text_id"], "inner")
     everyone = F.sort_array(F.collect_list(F.struct("cosine", "other")), asc=False)
-    lists = named.groupBy(F.col("probe_id").alias("text_id")).agg(F.slice(everyone, 1, k + 1).alias("best"))
+    lists = named.groupBy(F.col("probe_id").alias("text_id")).agg(
+        F.slice(everyone, 1, k + 1).alias("best")
+    )
 
     others = F.filter("best", lambda entry: entry["other"] != F.struct(*POSTING_KEY))
     return (
         lookup(with_text_ids(probes).select(*POSTING_KEY, "text_id"), lists, ["text_id"], "inner")
         .select(*POSTING_KEY, F.posexplode(F.slice(others, 1, k)).alias("position", "entry"))
-        .select(
-            *POSTING_KEY,
-            (F.col("position") + 1).cast("long").alias("rank"),
-            *(F.col(f"entry.other.{name}").alias(alias) for name, alias in zip(POSTING_KEY, OTHER_KEY)),
-            "entry.cosine",
-        )
+        .select(*POSTING_KEY, F.col("position").cast("long") + 1, "entry.other.*", "entry.cosine")
+        .toDF(*POSTING_KEY, "rank", *OTHER_KEY, "cosine")
     )

@@ -24,7 +24,7 @@ SIEVE_WIDTH = 1 << 17
 def stored_grams(
     postings: DataFrame, stop_words: DataFrame | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """``with_grams`` for several passes. Only the tokens are stored, as they compress far better."""
+    """``with_grams`` for several passes. Only the tokens are stored, as they compress better."""
     tokenized = materialize(with_tokens(postings, stop_words), "tokens")
     return tokenized.withColumn("grams", ngrams(F.col("tokens"), settings.ngram)).drop("tokens")
 
@@ -63,7 +63,7 @@ def class_phrases(
     settings: Settings = DEFAULTS,
     top_n: int = 20,
 ) -> DataFrame:
-    """Per title class, the n-grams whose share of its postings most exceeds their share elsewhere."""
+    """Per title class, the n-grams whose share of its postings most exceeds that elsewhere."""
     title_class = classify_title(F.col("title"), settings.title_rules)
     classed = postings.select(title_class.alias("title_class"), "text")
     sizes = dict(classed.groupBy("title_class").count().collect())
@@ -77,11 +77,12 @@ def class_phrases(
             F.lit(max(sum(sizes.values()) - inside, 1)).cast("long").alias("all_outside"),
         )
 
+    per_class = F.array(*map(class_counts, settings.title_rules))
     counts = (
         with_grams(classed, stop_words, settings)
         .select("title_class", F.explode(F.array_distinct("grams")).alias("gram"))
         .groupBy("gram")
-        .agg(F.count("*").alias("n"), F.array(*map(class_counts, settings.title_rules)).alias("each"))
+        .agg(F.count("*").alias("n"), per_class.alias("each"))
         .select("gram", "n", F.inline("each"))
         .where(F.col("n_inside") > 0)
         .withColumn("n_outside", F.col("n") - F.col("n_inside"))

@@ -116,7 +116,9 @@ def postings_then_and_now(sightings: DataFrame, day: dt.date) -> DataFrame:
     before, since = F.col("before"), F.col("since")
     versions = F.array(
         F.when(before.isNotNull(), version("date_then", before, True, since.isNull())),
-        F.when(since.isNotNull(), version("date_now", F.greatest(before, since), False, F.lit(True))),
+        F.when(
+            since.isNotNull(), version("date_now", F.greatest(before, since), False, F.lit(True))
+        ),
     )
     return folded.select(*POSTING_KEY, F.inline(F.array_compact(versions)))
 
@@ -166,6 +168,8 @@ def relevant_postings(postings: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return assign_regions(filter_titles(postings, settings.title_rules), settings.regions)
 
 
-def listed_postings(postings: DataFrame, as_of: dt.date, settings: Settings = DEFAULTS) -> DataFrame:
+def listed_postings(
+    postings: DataFrame, as_of: dt.date, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The relevant postings that are fresh on ``as_of``: those that the region pages list."""
     return filter_recent(relevant_postings(postings, settings), as_of, settings.max_age_days)

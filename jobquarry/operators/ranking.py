@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobquarry.functions.text import hash_grams
-from jobquarry.operators.features import featurize, fit_idf, idf_weights, remove_terms, with_vectors
+from jobquarry.operators.features import featurize, fit_weights, remove_terms, with_vectors
 from jobquarry.operators.joins import join_null_safe, lookup
 from jobquarry.operators.ordering import SortOrder, top_rows
 from jobquarry.operators.phrases import common_grams, stored_grams
@@ -76,7 +76,7 @@ def rank_for_seekers(
         .agg(F.max(F.coalesce("weight", F.lit(1))).alias("weight"))
         .where(F.col("weight") > 0)
     )
-    weights = idf_weights(fit_idf(features, settings))
+    weights = fit_weights(features, settings)
     picked = with_vectors(find_picks(features, picks, ["hashed"]), weights)
     tastes = lookup(weighted, picked, PICK_KEY, "inner").select("seeker_id", "weight", "vector")
 
@@ -94,7 +94,7 @@ def rank_for_seekers(
 
 
 def _newest_days(listed: DataFrame, n: int) -> DataFrame:
-    """Drop the days that have ``n`` newer postings above them; no score can lift those to the top."""
+    """Drop the days that have ``n`` newer postings above them, which no score can overtake."""
     per_day = listed.groupBy("region", "date").count()
     newest_first = Window.partitionBy("region").orderBy(F.desc("date"))
     above = F.sum("count").over(newest_first) - F.col("count")
@@ -120,7 +120,7 @@ def rank_without_junk(
 
     Those are menus, footers and stock phrases. ``old_score`` is the score with them left in.
     """
-    grams = stored_grams(postings.select(*POSTING_KEY, "date", "link", "text"), stop_words, settings)
+    grams = stored_grams(postings, stop_words, settings)
     junk = common_grams(grams, junk_share, inclusive=False).select("gram")
     hashed = hash_grams(F.col("grams"), settings.num_features)
     shortened = remove_terms(grams.withColumn("with_junk", hashed), "grams", junk)

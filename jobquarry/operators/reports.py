@@ -54,7 +54,9 @@ def region_reports(ranked: DataFrame, base_url: str = DEFAULTS.base_url) -> Data
     rank, date, score = (
         F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("rank", "date", "score")
     )
-    anchor = F.concat(F.lit(f'<a href="{html.escape(base_url)}'), link, F.lit('">'), title, F.lit("</a>"))
+    anchor = F.concat(
+        F.lit(f'<a href="{html.escape(base_url)}'), link, F.lit('">'), title, F.lit("</a>")
+    )
     cells = F.concat_ws("</td><td>", rank, anchor, company, date, city, state, score)
     markup = F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>"))
     return ranked.select("region", "rank", markup.alias("markup"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobquarry.functions.arrays import let
 from jobquarry.functions.vectors import dense, dot, percent_score
-from jobquarry.operators.features import fit_idf, idf_weights, with_vectors
+from jobquarry.operators.features import fit_weights, with_vectors
 from jobquarry.operators.joins import apply_each
 from jobquarry.schemas import PICK_KEY
 from jobquarry.settings import DEFAULTS, Settings
@@ -83,7 +83,7 @@ def score_pairs(candidates: DataFrame, ideals: DataFrame) -> DataFrame:
 
 
 def mean_score(pairs: DataFrame) -> DataFrame:
-    """One row per candidate of :func:`score_pairs`, with the plain mean of its whole-number scores."""
+    """One row per candidate of :func:`score_pairs`, with the plain mean of its scores."""
     own = [name for name in pairs.columns if name not in (*IDEAL_KEY, "cosine", "score")]
     return pairs.groupBy(*own).agg(F.avg("score").alias("score"))
 
@@ -91,6 +91,6 @@ def mean_score(pairs: DataFrame) -> DataFrame:
 def compare_with_ideals(
     candidates: DataFrame, features: DataFrame, ideals: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """:func:`score_pairs` for some postings, with weights and ideal postings from all ``features``."""
-    idf = idf_weights(fit_idf(features, settings))
+    """:func:`score_pairs` for some postings, with weights and ideals from all ``features``."""
+    idf = fit_weights(features, settings)
     return score_pairs(with_vectors(candidates, idf), ideal_vectors(features, ideals, idf))

@@ -49,7 +49,7 @@ def count_by_region(postings: DataFrame, regions: Regions = REGIONS) -> DataFram
 
 
 def listing_funnel(postings: DataFrame, as_of: dt.date, settings: Settings = DEFAULTS) -> DataFrame:
-    """``stage, name, n, n_lost``: what survives each step from the log to the pages, in one pass."""
+    """``stage, name, n, n_lost``: what survives each step from the log to the pages."""
     relevant = is_relevant(F.col("title"), settings.title_rules)
     in_region = relevant & region_of(F.col("state"), settings.regions).isNotNull()
     totals = postings.agg(
@@ -122,7 +122,8 @@ def log_quality(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     # Repeats are told by a digest of the record, so that no text is shuffled.
     records = (
         with_place(sightings)
-        .withColumns({"day": F.col("delivered_at").cast("date"), "crawl_day": parse_day(F.col("date"))})
+        .withColumn("day", F.col("delivered_at").cast("date"))
+        .withColumn("crawl_day", parse_day(F.col("date")))
         .withColumns({"digest": digest(F.array(*SIGHTING_FIELDS)), **flaws})
         .groupBy("day", "digest", *flaws)
         .agg(F.count("*").alias("copies"))

@@ -118,8 +118,10 @@ def _history(value: str, in_order: WindowSpec, span: int) -> Column:
 
 
 def _weighted_mean(history: Column, decay: Column) -> Column:
-    """Averages the offsets from the newest value, so that a constant series stays exactly constant."""
+    """Averages the offsets from the newest value, so a constant series stays exactly constant."""
     newest = F.element_at(history, -1)
-    offsets = F.aggregate(history, F.lit(0.0), lambda older, value: older * decay + (value - newest))
+    offsets = F.aggregate(
+        history, F.lit(0.0), lambda older, value: older * decay + (value - newest)
+    )
     total_weight = (1 - F.pow(decay, F.size(history))) / (1 - decay)
     return newest + offsets / total_weight

@@ -11,12 +11,12 @@ from jobquarry.jobs import ingest
 from jobquarry.jobs.folders import Folders
 from jobquarry.operators import crawl
 from jobquarry.operators.descriptions import extract_descriptions
-from jobquarry.plans.inputs import read_pages
+from jobquarry.plans.inputs import Inputs
 from jobquarry.plans.run import DEFAULT_RUN, Run
 from jobquarry.sources import page_archive
 from jobquarry.sources.commits import Commits
 from jobquarry.sources.loose_pages import scan_loose_pages, write_loose_pages
-from jobquarry.sources.tables import read_table, store
+from jobquarry.sources.tables import store
 from jobquarry.streaming.crawl import CrawlStream
 from jobquarry.streaming.inbox import replay_table
 
@@ -24,66 +24,68 @@ from jobquarry.streaming.inbox import replay_table
 def search_urls(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The address that the crawler requests for each configured search."""
     url = search_url(F.col("role"), F.col("location"), run.settings.base_url)
-    return read_table(spark, data_dir, "searches").distinct().withColumn("url", url)
+    return Inputs(spark, data_dir).searches.distinct().withColumn("url", url)
 
 
 def page_anchors(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The links of every page in document order, marking those that lead to a job."""
-    return crawl.extract_anchors(read_pages(spark, data_dir))
+    return crawl.extract_anchors(Inputs(spark, data_dir).pages)
 
 
 def search_cards(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Title, company and location of every result card on the search pages."""
-    return crawl.extract_cards(read_pages(spark, data_dir)).drop("day")
+    return crawl.extract_cards(Inputs(spark, data_dir).pages).drop("day")
 
 
 def card_links(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each card's job link, matched by title even where titles repeat or are shortened."""
-    cards = crawl.linked_cards(read_pages(spark, data_dir), run.settings)
+    cards = crawl.linked_cards(Inputs(spark, data_dir).pages, run.settings)
     return cards.select("page_id", "pos", "title", "anchor_pos", "href")
 
 
 def card_outcomes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each card's detail page, and whether the card becomes a sighting or why it fails."""
-    outcomes = crawl.card_outcomes(read_pages(spark, data_dir), run.settings)
+    outcomes = crawl.card_outcomes(Inputs(spark, data_dir).pages, run.settings)
     return outcomes.select("page_id", "pos", "detail_page_id", "outcome")
 
 
 def detail_page_text(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The one-line text of each detail page, as a sighting stores it."""
-    details = crawl.pages_of_kind(read_pages(spark, data_dir), "detail")
+    details = crawl.pages_of_kind(Inputs(spark, data_dir).pages, "detail")
     return details.select("page_id", html_to_text(F.col("html")).alias("text"))
 
 
-def extract_job_description(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def extract_job_description(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """The description of the position on each detail page, without menus, notices and footers."""
-    return extract_descriptions(read_pages(spark, data_dir))
+    return extract_descriptions(Inputs(spark, data_dir).pages)
 
 
 def crawl_rejects(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The number of failed cards per search page and reason."""
-    return crawl.count_rejects(crawl.card_outcomes(read_pages(spark, data_dir), run.settings))
+    return crawl.count_rejects(crawl.card_outcomes(Inputs(spark, data_dir).pages, run.settings))
 
 
 def crawl_health(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Pages, cards and failures per configured search and day, to spot outages and new markup."""
-    pages = read_pages(spark, data_dir)
-    report = crawl.page_report(crawl.pages_of_kind(pages, "search"), crawl.card_outcomes(pages, run.settings))
-    return crawl.crawl_health(read_table(spark, data_dir, "searches"), report)
+    data = Inputs(spark, data_dir)
+    outcomes = crawl.card_outcomes(data.pages, run.settings)
+    report = crawl.page_report(crawl.pages_of_kind(data.pages, "search"), outcomes)
+    return crawl.crawl_health(data.searches, report)
 
 
 def search_yield(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """What each configured search finds that no other does, to tell which are worth crawling."""
-    pages = read_pages(spark, data_dir)
-    searches = read_table(spark, data_dir, "searches")
-    sightings = crawl.ingest_pages(pages, run.settings)
-    return crawl.search_yield(searches, crawl.pages_of_kind(pages, "search"), sightings)
+    data = Inputs(spark, data_dir)
+    sightings = crawl.ingest_pages(data.pages, run.settings)
+    return crawl.search_yield(data.searches, crawl.pages_of_kind(data.pages, "search"), sightings)
 
 
 def ingest_crawl(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Archive the pages, log their sightings, account for failed cards; gives the new sightings."""
     folders = Folders.under(run.folder(spark, "crawl"))
-    return ingest.ingest_crawl(read_pages(spark, data_dir), folders, run.settings)
+    return ingest.ingest_crawl(Inputs(spark, data_dir).pages, folders, run.settings)
 
 
 def stream_crawl_ingest(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -98,7 +100,7 @@ def stream_crawl_ingest(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
 def archive_pages(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Archive every raw page, and list the key, size and checksum of what the archive holds."""
     archive = run.folder(spark, "archive")
-    page_archive.archive_pages(read_table(spark, data_dir, "crawl_pages"), archive, run.settings)
+    page_archive.archive_pages(Inputs(spark, data_dir).table("crawl_pages"), archive, run.settings)
     return page_archive.scan_pages(spark, archive).select(
         "page_id",
         "kind",
@@ -109,16 +111,19 @@ def archive_pages(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 
 
 def load_loose_pages(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Export the pages as one HTML file per archive key, then load those files into a page table."""
+    """Export the pages as one HTML file per archive key, then load the files into a table."""
     root = run.folder(spark, "loose_pages")
-    write_loose_pages(read_pages(spark, data_dir), f"{root}/files", run.settings)
+    write_loose_pages(Inputs(spark, data_dir).table("crawl_pages"), f"{root}/files", run.settings)
     with Commits(spark, f"{root}/table").commit("load") as folder:
         return store(scan_loose_pages(spark, f"{root}/files"), f"{folder}/pages")
 
 
-def recover_log_from_archive(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def recover_log_from_archive(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Rebuild sightings from the page archive and append those that never reached the log."""
+    data = Inputs(spark, data_dir)
     folders = Folders.under(run.folder(spark, "recovery"))
-    ingest.import_sightings(read_table(spark, data_dir, "sightings"), folders, "sightings")
-    page_archive.archive_pages(read_table(spark, data_dir, "crawl_pages"), folders.archive, run.settings)
+    ingest.import_sightings(data.sightings, folders, "sightings")
+    page_archive.archive_pages(data.table("crawl_pages"), folders.archive, run.settings)
     return ingest.recover_log(spark, folders, run.settings)

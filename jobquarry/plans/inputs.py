@@ -1,6 +1,8 @@
-"""The starting points that many queries share."""
+"""The input tables, and the first steps that many queries share."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,28 +12,49 @@ from jobquarry.settings import Settings
 from jobquarry.sources.tables import read_table, spread
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+@dataclass(frozen=True)
+class Inputs:
+    """The tables in ``data_dir``. Only those that are used need to exist."""
 
+    spark: SparkSession
+    data_dir: str
 
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crawled pages, ready to be parsed on every core."""
-    return spread(read_table(spark, data_dir, "crawl_pages"), "page_id")
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
 
+    @cached_property
+    def sightings(self) -> DataFrame:
+        return self.table("sightings")
 
-def read_postings(
-    spark: SparkSession, data_dir: str, content: Sequence[str] = CONTENT
-) -> DataFrame:
-    """The postings of the ``sightings`` table, carrying only the content that is asked for."""
-    return dedup_postings(read_table(spark, data_dir, "sightings"), content)
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self.table("log_lines")
 
+    @cached_property
+    def pages(self) -> DataFrame:
+        """The crawled pages, ready to be parsed on every core."""
+        return spread(self.table("crawl_pages"), "page_id")
 
-def read_texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The postings with their texts, and the stop words."""
-    postings = read_postings(spark, data_dir).drop("last_seen", "n_sightings")
-    return postings, read_table(spark, data_dir, "stop_words")
+    @cached_property
+    def searches(self) -> DataFrame:
+        return self.table("searches")
 
+    @cached_property
+    def ideals(self) -> DataFrame:
+        return self.table("ideal_postings")
 
-def read_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The postings with their hashed word pairs, computed once for several uses."""
-    return featurize(*read_texts(spark, data_dir), settings)
+    @cached_property
+    def stop_words(self) -> DataFrame:
+        return self.table("stop_words")
+
+    def postings(self, content: Sequence[str] = ()) -> DataFrame:
+        """The postings of the sightings, carrying only the content that is asked for."""
+        return dedup_postings(self.sightings, content)
+
+    def texts(self) -> DataFrame:
+        """The postings with their first date and their latest link and text."""
+        return self.postings(CONTENT).drop("last_seen", "n_sightings")
+
+    def features(self, settings: Settings) -> DataFrame:
+        """The postings with their hashed word pairs, computed once for several uses."""
+        return featurize(self.texts(), self.stop_words, settings)

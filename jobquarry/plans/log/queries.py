@@ -5,28 +5,30 @@ from pyspark.sql import DataFrame, SparkSession
 from jobquarry.jobs.exports import compact_log
 from jobquarry.operators import summaries
 from jobquarry.operators.postings import assign_job_ids
+from jobquarry.plans.inputs import Inputs
 from jobquarry.plans.run import DEFAULT_RUN, Run
+from jobquarry.sources import sighting_log
 from jobquarry.sources.commits import Commits
-from jobquarry.sources.sighting_log import corrupt_lines, parse_lines, scan_daily_log, write_sightings
-from jobquarry.sources.tables import read_table, split_by_time, spread
+from jobquarry.sources.tables import split_by_time, spread
 from jobquarry.streaming.inbox import replay_table
 from jobquarry.streaming.landing import scan_landed, stream_sightings
 
 
 def read_sighting_log(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every raw line as a sighting or as corrupt; the corrupt ones are also put in quarantine."""
-    parsed = parse_lines(spread(read_table(spark, data_dir, "log_lines"), "line_id").drop("delivered_at"))
+    lines = spread(Inputs(spark, data_dir).lines, "line_id")
+    parsed = sighting_log.parse_lines(lines.drop("delivered_at"))
     with Commits(spark, run.folder(spark, "quarantine")).commit("log_lines") as folder:
-        corrupt_lines(parsed).write.parquet(f"{folder}/lines")
+        sighting_log.corrupt_lines(parsed).write.parquet(f"{folder}/lines")
     return parsed
 
 
 def append_sighting_log(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Append the sightings to a JSON-lines log, earlier deliveries first, and give what it holds."""
+    """Append the sightings to a JSON-lines log, earlier deliveries first, and read it back."""
     log = run.folder(spark, "log")
-    for delivered in split_by_time(read_table(spark, data_dir, "sightings"), "delivered_at", 2):
-        write_sightings(delivered, log)
-    return scan_daily_log(spark, log)
+    for delivered in split_by_time(Inputs(spark, data_dir).sightings, "delivered_at", 2):
+        sighting_log.write_sightings(delivered, log)
+    return sighting_log.scan_daily_log(spark, log)
 
 
 def land_sighting_stream(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -39,24 +41,24 @@ def land_sighting_stream(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
 
 def compact_sighting_log(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Rewrite the log as Parquet by crawl day, folding records that were delivered repeatedly."""
-    return compact_log(read_table(spark, data_dir, "sightings"), run.folder(spark, "compact_log"))
+    return compact_log(Inputs(spark, data_dir).sightings, run.folder(spark, "compact_log"))
 
 
 def log_quality_by_day(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Per delivery day: repeats, missing fields, bad or late dates, unusable places and texts."""
-    return summaries.log_quality(read_table(spark, data_dir, "sightings"), run.settings)
+    return summaries.log_quality(Inputs(spark, data_dir).sightings, run.settings)
 
 
 def number_sightings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every sighting with a gapless id in date order."""
-    return assign_job_ids(read_table(spark, data_dir, "sightings"))
+    return assign_job_ids(Inputs(spark, data_dir).sightings)
 
 
 def normalize_locations(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each spelling of a location with its city, state, region and number of sightings."""
-    return summaries.location_spellings(read_table(spark, data_dir, "sightings"), run.settings)
+    return summaries.location_spellings(Inputs(spark, data_dir).sightings, run.settings)
 
 
 def classify_titles(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each job title with its class, its relevance and its number of sightings."""
-    return summaries.title_classes(read_table(spark, data_dir, "sightings"), run.settings)
+    return summaries.title_classes(Inputs(spark, data_dir).sightings, run.settings)

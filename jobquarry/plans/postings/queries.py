@@ -1,16 +1,13 @@
 """Folding sightings into postings, keeping them stored, and asking questions about them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobquarry.jobs import exports
 from jobquarry.jobs.increments import merge_deliveries
 from jobquarry.operators import history, links, postings, search, summaries
-from jobquarry.plans.inputs import read_postings
+from jobquarry.plans.inputs import Inputs
 from jobquarry.plans.run import DEFAULT_RUN, Run
-from jobquarry.schemas import POSTING_KEY
 from jobquarry.sources.posting_store import PostingStore
-from jobquarry.sources.tables import read_table
 from jobquarry.streaming import postings as streaming
 from jobquarry.streaming.inbox import replay_table
 
@@ -20,85 +17,89 @@ _CATCH_UP_DAYS = 21
 
 def dedup_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """One row per title, company and place, with the first date and the latest link and text."""
-    return read_postings(spark, data_dir).drop("last_seen", "n_sightings")
+    return Inputs(spark, data_dir).texts()
 
 
 def first_seen(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The day on which each posting first appeared."""
-    return postings.first_seen(read_table(spark, data_dir, "sightings"))
+    return postings.first_seen(Inputs(spark, data_dir).sightings)
 
 
 def latest_sighting(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The log record behind each posting's link and text, to trace a listing to its delivery."""
-    return postings.latest_sighting(read_table(spark, data_dir, "sightings"))
+    return postings.latest_sighting(Inputs(spark, data_dir).sightings)
 
 
 def fresh_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The relevant postings that were first seen lately, with their region."""
-    listed = postings.listed_postings(read_postings(spark, data_dir, ["link"]), run.day, run.settings)
-    return listed.select("region", *POSTING_KEY, "date", "link")
+    linked = Inputs(spark, data_dir).postings(["link"])
+    listed = postings.listed_postings(linked, run.day, run.settings)
+    return listed.select("region", "title", "company", "city", "state", "date", "link")
 
 
 def fresh_counts_by_region(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many postings each region's page lists."""
-    listed = postings.listed_postings(read_postings(spark, data_dir, []), run.day, run.settings)
+    listed = postings.listed_postings(Inputs(spark, data_dir).postings(), run.day, run.settings)
     return summaries.count_by_region(listed, run.settings.regions)
 
 
 def listing_funnel(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many records survive each stage between the raw log and the published lists."""
-    return summaries.listing_funnel(read_postings(spark, data_dir, []), run.day, run.settings)
+    return summaries.listing_funnel(Inputs(spark, data_dir).postings(), run.day, run.settings)
 
 
 def posting_cube(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Postings, employers and sightings by every combination of region, title class and month."""
-    return summaries.posting_cube(read_postings(spark, data_dir, []), run.settings)
+    return summaries.posting_cube(Inputs(spark, data_dir).postings(), run.settings)
 
 
 def top_employers(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The ten employers with the most relevant postings in each region."""
-    return summaries.top_employers(read_postings(spark, data_dir, []), run.day, run.settings)
+    return summaries.top_employers(Inputs(spark, data_dir).postings(), run.day, run.settings)
 
 
 def listing_spells(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each posting's spells on the board: how long jobs stay open and which are posted again."""
-    return history.listing_spells(read_table(spark, data_dir, "sightings"), run.settings.max_age_days)
+    return history.listing_spells(Inputs(spark, data_dir).sightings, run.settings.max_age_days)
 
 
 def search_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The 20 postings of all history that best match the words of each configured role."""
-    roles = read_table(spark, data_dir, "searches").select(F.col("role").alias("query"))
-    return search.search_postings(read_postings(spark, data_dir), roles).withColumnRenamed("query", "role")
+    data = Inputs(spark, data_dir)
+    roles = data.searches.withColumnRenamed("role", "query")
+    return search.search_postings(data.texts(), roles).withColumnRenamed("query", "role")
 
 
 def resolve_final_urls(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The lasting address at the end of the redirects behind each posting's board link."""
-    redirects = read_table(spark, data_dir, "link_redirects")
-    return links.resolve_final_urls(read_postings(spark, data_dir, ["link"]), redirects, run.settings.base_url)
+    data = Inputs(spark, data_dir)
+    redirects = data.table("link_redirects")
+    return links.resolve_final_urls(data.postings(["link"]), redirects, run.settings.base_url)
 
 
 def group_postings_by_link(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Postings that shared links reveal to be one job, and when that job really first appeared."""
-    return links.group_postings_by_link(read_table(spark, data_dir, "sightings"))
+    return links.group_postings_by_link(Inputs(spark, data_dir).sightings)
 
 
 def export_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Store the eight-column postings table, each row with the id of its latest sighting."""
-    return exports.export_postings(read_table(spark, data_dir, "sightings"), run.folder(spark, "export"))
+    return exports.export_postings(Inputs(spark, data_dir).sightings, run.folder(spark, "export"))
 
 
 def split_posting_tables(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Store the postings in third normal form and give the four tables joined back."""
     path = run.folder(spark, "normal_form")
-    exports.split_posting_tables(read_postings(spark, data_dir), path)
+    exports.split_posting_tables(Inputs(spark, data_dir).texts(), path)
     return exports.read_posting_tables(spark, path)
 
 
 def upsert_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Store the postings of the log, then merge the newly delivered lines in, batch by batch."""
+    data = Inputs(spark, data_dir)
     store = PostingStore(spark, run.folder(spark, "postings"))
-    store.merge("sightings", read_table(spark, data_dir, "sightings"))
-    merge_deliveries(read_table(spark, data_dir, "log_lines"), store, _CATCH_UP_DAYS)
+    store.merge("sightings", data.sightings)
+    merge_deliveries(data.lines, store, _CATCH_UP_DAYS)
     return store.read().drop("n_sightings")
 
 

@@ -11,10 +11,10 @@ from jobquarry.jobs.increments import rank_stored, update_idf
 from jobquarry.jobs.ingest import CrawlLedger, import_sightings
 from jobquarry.jobs.site import publish_pages, refresh_site
 from jobquarry.operators import evaluation, ranking, scoring
-from jobquarry.operators.joins import join_null_safe
+from jobquarry.operators.joins import broadcast_if_small, join_null_safe
 from jobquarry.operators.ordering import number_rows
 from jobquarry.operators.postings import listed_postings, with_place
-from jobquarry.plans.inputs import read_features, read_pages, read_postings, read_tables
+from jobquarry.plans.inputs import Inputs
 from jobquarry.plans.run import DEFAULT_RUN, Run
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.sources.commits import Commits
@@ -22,107 +22,116 @@ from jobquarry.sources.posting_store import PostingStore
 from jobquarry.sources.region_pages import read_reports
 from jobquarry.sources.scoring_model import ScoringModel
 from jobquarry.sources.sighting_log import good_lines, parse_lines, write_hourly_lines
-from jobquarry.sources.tables import read_table
 from jobquarry.streaming.inbox import replay_table
 from jobquarry.streaming.scoring import stream_scores
 
 _SHORT_LIST = 20
 
 
-def _ranked(spark: SparkSession, data_dir: str, run: Run, top_n: int | None = None) -> DataFrame:
-    sightings, ideals, stop_words = read_tables(
-        spark, data_dir, "sightings", "ideal_postings", "stop_words"
-    )
-    return ranking.rank_postings(sightings, ideals, run.day, stop_words, run.settings, top_n)
-
-
 def resolve_ideal_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The posting that each ideal title, company and state stands for, or that there is none."""
-    ideals = read_table(spark, data_dir, "ideal_postings")
-    return scoring.resolve_picks(read_postings(spark, data_dir, ["link"]), ideals, ["date", "link"])
+    data = Inputs(spark, data_dir)
+    return scoring.resolve_picks(data.postings(["link"]), data.ideals, ["date", "link"])
 
 
 def score_pairs(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The cosine and whole-number score of every listed posting against every ideal posting."""
-    features = read_features(spark, data_dir, run.settings)
+    data = Inputs(spark, data_dir)
+    features = data.features(run.settings)
     listed = listed_postings(features, run.day, run.settings).select(*POSTING_KEY, "hashed")
-    ideals = read_table(spark, data_dir, "ideal_postings")
-    return scoring.compare_with_ideals(listed, features, ideals, run.settings)
+    pairs = scoring.compare_with_ideals(listed, features, data.ideals, run.settings)
+    return pairs.where(F.col("score").isNotNull())
 
 
 def rank_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Each region's fresh, relevant postings, newest first, scored by likeness to the ideal ones."""
-    return _ranked(spark, data_dir, run)
+    """Each region's fresh, relevant postings, newest first, scored by likeness to the ideals."""
+    data = Inputs(spark, data_dir)
+    return ranking.rank_postings(
+        data.sightings, data.ideals, run.day, data.stop_words, run.settings
+    )
 
 
-def rank_from_stored_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def rank_from_stored_postings(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Merge newly delivered lines into stored postings and weights, and rank without a refit."""
-    sightings, lines, ideals, stop_words = read_tables(
-        spark, data_dir, "sightings", "log_lines", "ideal_postings", "stop_words"
-    )
+    data = Inputs(spark, data_dir)
     store = PostingStore(spark, run.folder(spark, "weights"))
     if not store.commits.history():
-        update_idf(sightings, store, stop_words, run.settings)
-    update_idf(good_lines(parse_lines(lines)), store, stop_words, run.settings)
-    return rank_stored(store, ideals, run.day, stop_words, run.settings)
+        update_idf(data.sightings, store, data.stop_words, run.settings)
+    update_idf(good_lines(parse_lines(data.lines)), store, data.stop_words, run.settings)
+    return rank_stored(store, data.ideals, run.day, data.stop_words, run.settings)
 
 
-def top_postings_per_region(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def top_postings_per_region(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """The first 20 ranked postings of each region, with titles as Markdown links."""
+    data = Inputs(spark, data_dir)
+    ranked = ranking.rank_postings(
+        data.sightings, data.ideals, run.day, data.stop_words, run.settings, _SHORT_LIST
+    )
     link = title_link(F.col("title"), F.col("link"), run.settings.base_url)
-    return _ranked(spark, data_dir, run, _SHORT_LIST).select(
+    return ranked.select(
         "region", "rank", link.alias("title_link"), "company", "date", "city", "state", "score"
     )
 
 
 def best_matches(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each region's listed postings ordered by score alone, best first."""
-    ideals = read_table(spark, data_dir, "ideal_postings")
-    scored = ranking.score_listing(read_features(spark, data_dir, run.settings), ideals, run.day, run.settings)
+    data = Inputs(spark, data_dir)
+    scored = ranking.score_listing(data.features(run.settings), data.ideals, run.day, run.settings)
     ordered = number_rows(scored.drop("link"), ["region"], ranking.order_by_score(), "position")
     return ordered.select("region", "position", *POSTING_KEY, "date", "score")
 
 
 def ranking_changes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Today's lists against yesterday's: which postings came, went or moved."""
-    sightings, ideals, stop_words = read_tables(
-        spark, data_dir, "sightings", "ideal_postings", "stop_words"
+    data = Inputs(spark, data_dir)
+    return ranking.ranking_changes(
+        data.sightings, data.ideals, run.day, data.stop_words, run.settings
     )
-    return ranking.ranking_changes(sightings, ideals, run.day, stop_words, run.settings)
 
 
 def rank_for_seekers(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """A short list per region for every job seeker, scored by the seeker's own weighted picks."""
-    picks = read_table(spark, data_dir, "seeker_picks")
-    return ranking.rank_for_seekers(read_features(spark, data_dir, run.settings), picks, run.day, run.settings, _SHORT_LIST)
+    data = Inputs(spark, data_dir)
+    features, picks = data.features(run.settings), data.table("seeker_picks")
+    return ranking.rank_for_seekers(features, picks, run.day, run.settings, _SHORT_LIST)
 
 
 def rank_without_page_junk(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The ranking without the menu, footer and stock phrases of pages, beside the usual scores."""
-    ideals, stop_words = read_tables(spark, data_dir, "ideal_postings", "stop_words")
-    return ranking.rank_without_junk(read_postings(spark, data_dir), ideals, run.day, stop_words, run.settings)
+    data = Inputs(spark, data_dir)
+    return ranking.rank_without_junk(
+        data.texts(), data.ideals, run.day, data.stop_words, run.settings
+    )
 
 
 def evaluate_score(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How well the score separates the postings that readers liked from those they did not."""
-    ideals, ratings = read_tables(spark, data_dir, "ideal_postings", "posting_ratings")
-    return evaluation.evaluate_score(read_features(spark, data_dir, run.settings), ideals, ratings, run.settings)
+    data = Inputs(spark, data_dir)
+    features, ratings = data.features(run.settings), data.table("posting_ratings")
+    return evaluation.evaluate_score(features, data.ideals, ratings, run.settings)
 
 
-def stream_score_new_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def stream_score_new_postings(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Save the log's scoring model, replay the raw lines, and score each new relevant posting."""
+    data = Inputs(spark, data_dir)
     root = run.folder(spark, "score_stream")
-    ideals, stop_words = read_tables(spark, data_dir, "ideal_postings", "stop_words")
     with Commits(spark, f"{root}/model").commit("model") as folder:
-        model = ScoringModel.fit(read_features(spark, data_dir, run.settings), ideals, folder, run.settings)
+        model = ScoringModel.fit(data.features(run.settings), data.ideals, folder, run.settings)
     for lines in replay_table(spark, data_dir, "log_lines", f"{root}/inbox", "delivered_at"):
-        scored = stream_scores(lines, model, root, stop_words, run.settings)
+        scored = stream_scores(lines, model, root, data.stop_words, run.settings)
     return scored
 
 
 def publish_region_reports(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Publish one HTML page per region and give the table rows as the pages print them."""
-    release = publish_pages(_ranked(spark, data_dir, run), run.folder(spark, "site"), run.time, run.settings)
+    ranked = rank_postings(spark, data_dir, run)
+    release = publish_pages(ranked, run.folder(spark, "site"), run.time, run.settings)
     return read_reports(spark, release.pages)
 
 
@@ -131,30 +140,36 @@ def refresh_site_from_log(spark: SparkSession, data_dir: str, run: Run = DEFAULT
 
     Gives the published ranking, each row with the trend of its region and its class on its date.
     """
+    data = Inputs(spark, data_dir)
     folders = Folders.under(run.folder(spark, "nightly"))
-    ideals, stop_words = read_tables(spark, data_dir, "ideal_postings", "stop_words")
-    write_hourly_lines(read_table(spark, data_dir, "log_lines"), folders.log)
-    release = refresh_site(spark, folders.log, folders.site, run.time, ideals, stop_words, run.settings)
+    write_hourly_lines(data.lines, folders.log)
+    release = refresh_site(
+        spark, folders.log, folders.site, run.time, data.ideals, data.stop_words, run.settings
+    )
 
-    rows = release.ranking().withColumn("title_class", classify_title(F.col("title"), run.settings.title_rules))
+    title_class = classify_title(F.col("title"), run.settings.title_rules)
+    rows = release.ranking().withColumn("title_class", title_class)
     for by, name in (("region", "region_ewma"), ("title_class", "class_ewma")):
-        rows = rows.join(release.trends(by).drop("n").toDF("date", by, name), ["date", by])
+        trend = release.trends(by).select("date", "series", "ewma").toDF("date", by, name)
+        rows = rows.join(broadcast_if_small(trend), ["date", by])
     return rows.select(*ranking.RANKING_COLUMNS, "region_ewma", "class_ewma")
 
 
-def daily_crawl_and_refresh(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def daily_crawl_and_refresh(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """The daily run on a log that starts as the ``sightings`` table.
 
     Gives the published ranking; ``crawled`` marks the postings that the crawl has sighted.
     """
+    data = Inputs(spark, data_dir)
     folders = Folders.under(run.folder(spark, "daily"))
-    pages = read_pages(spark, data_dir)
-    sightings, searches, ideals, stop_words = read_tables(
-        spark, data_dir, "sightings", "searches", "ideal_postings", "stop_words"
+    import_sightings(data.sightings, folders, "sightings")
+    release = run_daily(
+        data.pages, data.searches, folders, run.time, data.ideals, data.stop_words, run.settings
     )
-    import_sightings(sightings, folders, "sightings")
-    release = run_daily(pages, searches, folders, run.time, ideals, stop_words, run.settings)
 
-    crawled = with_place(CrawlLedger(spark, folders).accepted()).select(*POSTING_KEY).distinct()
-    marked = join_null_safe(release.ranking(), crawled.withColumn("crawled", F.lit(True)), POSTING_KEY, "left")
+    accepted = with_place(CrawlLedger(spark, folders).accepted())
+    crawled = accepted.select(*POSTING_KEY, F.lit(True).alias("crawled")).distinct()
+    marked = join_null_safe(release.ranking(), crawled, POSTING_KEY, "left")
     return marked.fillna({"crawled": False})

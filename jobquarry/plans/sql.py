@@ -1,7 +1,7 @@
 """Loads the DuckDB statements that lie beside the queries.
 
 In a ``.sql`` file, ``${name}`` stands for the statement in ``name.sql``, in parentheses.
-``${name old=new}`` does the same but uses ``new.sql`` wherever that statement would use ``old.sql``.
+``${name old=new}`` does the same, with ``new.sql`` wherever that statement would use ``old.sql``.
 """
 
 import re

@@ -11,13 +11,12 @@ from jobquarry.learning import classifiers, clusters
 from jobquarry.operators import collisions, features, neighbours, phrases
 from jobquarry.operators.postings import listed_postings
 from jobquarry.operators.scoring import find_picks
-from jobquarry.plans.inputs import read_features, read_texts
+from jobquarry.plans.inputs import Inputs
 from jobquarry.plans.run import DEFAULT_RUN, Run
 from jobquarry.schemas import IDF, PICK_KEY, POSTING_KEY
 from jobquarry.sources.posting_store import PostingStore
 from jobquarry.sources.scratch import checkpoint
 from jobquarry.sources.sighting_log import good_lines, parse_lines
-from jobquarry.sources.tables import read_table
 
 # A word pair that this share of all postings has is a candidate for page junk.
 _COMMON_SHARE = Fraction(2, 100)
@@ -25,88 +24,104 @@ _COMMON_SHARE = Fraction(2, 100)
 
 def posting_bigrams(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each posting's cleaned words without stop words, and the pairs of neighbours among them."""
+    data = Inputs(spark, data_dir)
+    tokenized = features.with_tokens(data.texts(), data.stop_words)
     bigrams = ngrams(F.col("tokens"), run.settings.ngram)
-    return features.with_tokens(*read_texts(spark, data_dir)).select(*POSTING_KEY, "tokens", bigrams.alias("bigrams"))
+    return tokenized.select(*POSTING_KEY, "tokens", bigrams.alias("bigrams"))
 
 
 def hashed_bigram_counts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many of each posting's word pairs fall in each hash bucket."""
-    hashed = features.with_hashed_grams(*read_texts(spark, data_dir), run.settings)
+    data = Inputs(spark, data_dir)
+    hashed = features.with_hashed_grams(data.texts(), data.stop_words, run.settings)
     return features.hashed_tf(hashed).select(*POSTING_KEY, "buckets", "counts")
 
 
 def fit_idf(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The inverse document frequency of every bucket over all postings."""
-    hashed = features.with_hashed_grams(*read_texts(spark, data_dir), run.settings)
+    data = Inputs(spark, data_dir)
+    hashed = features.with_hashed_grams(data.texts(), data.stop_words, run.settings)
     return features.fit_idf(hashed, run.settings)
 
 
 def update_idf(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Store the log's bucket weights, then update them from the newly delivered lines alone."""
-    stop_words = read_table(spark, data_dir, "stop_words")
+    data = Inputs(spark, data_dir)
     store = PostingStore(spark, run.folder(spark, "weights"))
     if not store.commits.history():
-        increments.update_idf(read_table(spark, data_dir, "sightings"), store, stop_words, run.settings)
+        increments.update_idf(data.sightings, store, data.stop_words, run.settings)
     old = store.commits.read("idf", IDF).select("bucket", F.col("df").alias("old_df"))
-    delivered = good_lines(parse_lines(read_table(spark, data_dir, "log_lines")))
-    return old.join(increments.update_idf(delivered, store, stop_words, run.settings), "bucket")
+    delivered = good_lines(parse_lines(data.lines))
+    new = increments.update_idf(delivered, store, data.stop_words, run.settings)
+    return old.join(new, "bucket")
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The TF-IDF vector of every posting, as one row per bucket in use."""
-    hashed = read_features(spark, data_dir, run.settings).select(*POSTING_KEY, "hashed")
-    return features.tfidf_entries(hashed, features.idf_weights(features.fit_idf(hashed, run.settings)))
+    hashed = Inputs(spark, data_dir).features(run.settings).select(*POSTING_KEY, "hashed")
+    return features.tfidf_entries(hashed, features.fit_weights(hashed, run.settings))
 
 
 def class_phrases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The 20 word pairs that most set each title class's postings apart from all others."""
-    return phrases.class_phrases(*read_texts(spark, data_dir), run.settings).withColumnRenamed("gram", "bigram")
+    data = Inputs(spark, data_dir)
+    best = phrases.class_phrases(data.texts(), data.stop_words, run.settings)
+    return best.withColumnRenamed("gram", "bigram")
 
 
 def approx_common_bigrams(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The word pairs of at least 2% of all postings, found without counting the vocabulary."""
-    grams = phrases.stored_grams(*read_texts(spark, data_dir), run.settings)
+    data = Inputs(spark, data_dir)
+    grams = phrases.stored_grams(data.texts().select("text"), data.stop_words, run.settings)
     return phrases.common_grams(grams, _COMMON_SHARE).withColumnRenamed("gram", "bigram")
 
 
 def hash_width_error(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How far hash collisions distort the similarity at three widths, to help choose one."""
-    grams = phrases.stored_grams(*read_texts(spark, data_dir), run.settings)
-    return collisions.hash_width_error(grams, read_table(spark, data_dir, "ideal_postings"), run.day, run.settings)
+    data = Inputs(spark, data_dir)
+    grams = phrases.stored_grams(data.texts(), data.stop_words, run.settings)
+    return collisions.hash_width_error(grams, data.ideals, run.day, run.settings)
 
 
-def approx_similar_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def approx_similar_postings(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """More like this: for every listed posting, up to five close ones from all history."""
-    hashed = read_features(spark, data_dir, run.settings)
+    hashed = Inputs(spark, data_dir).features(run.settings)
     listed = listed_postings(hashed, run.day, run.settings)
-    idf = features.idf_weights(features.fit_idf(hashed, run.settings))
+    idf = features.fit_weights(hashed, run.settings)
     return neighbours.similar_postings(hashed, listed, idf).drop("rank")
 
 
 def approx_best_matches(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """About the 20 postings of all history that are most like each one that a seeker picked."""
-    hashed = read_features(spark, data_dir, run.settings)
-    picked = checkpoint(find_picks(hashed, read_table(spark, data_dir, "seeker_picks"), ["hashed"]))
-    idf = features.idf_weights(features.fit_idf(hashed, run.settings))
+    data = Inputs(spark, data_dir)
+    hashed = data.features(run.settings)
+    picked = checkpoint(find_picks(hashed, data.table("seeker_picks"), ["hashed"]))
+    idf = features.fit_weights(hashed, run.settings)
     matches = neighbours.nearest_postings(hashed, picked, idf).drop("city")
     return matches.toDF(*(f"pick_{name}" for name in PICK_KEY), "rank", *POSTING_KEY, "cosine")
 
 
 def cluster_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """All postings grouped into eight kinds of job by their texts, whatever their titles say."""
-    return clusters.cluster_postings(read_features(spark, data_dir, run.settings), run.folder(spark, "clusters"), run.settings)
+    hashed = Inputs(spark, data_dir).features(run.settings)
+    return clusters.cluster_postings(hashed, run.folder(spark, "clusters"), run.settings)
 
 
 def learn_title_class(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The title class that each posting's text suggests, to find jobs that the title rules miss."""
-    postings, stop_words = read_texts(spark, data_dir)
+    data = Inputs(spark, data_dir)
     model_dir = run.folder(spark, "title_class_model")
-    return classifiers.learn_title_class(postings, run.first_fresh_day, model_dir, stop_words, run.settings)
+    return classifiers.learn_title_class(
+        data.texts(), run.first_fresh_day, model_dir, data.stop_words, run.settings
+    )
 
 
 def learn_relevance(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The chance that readers like each posting, learned from their ratings."""
-    postings, stop_words = read_texts(spark, data_dir)
-    ratings = read_table(spark, data_dir, "posting_ratings")
+    data = Inputs(spark, data_dir)
     model_dir = run.folder(spark, "relevance_model")
-    return classifiers.learn_relevance(postings, ratings, run.first_fresh_day, model_dir, stop_words)
+    return classifiers.learn_relevance(
+        data.texts(), data.table("posting_ratings"), run.first_fresh_day, model_dir, data.stop_words
+    )

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from jobquarry.jobs.exports import export_activity
 from jobquarry.operators import history, trends
-from jobquarry.plans.inputs import read_postings
+from jobquarry.plans.inputs import Inputs
 from jobquarry.plans.run import DEFAULT_RUN, Run
-from jobquarry.sources.tables import read_table
 from jobquarry.streaming import postings as streaming
 from jobquarry.streaming.inbox import replay_table
 
@@ -18,22 +17,24 @@ def _as_count_columns(wide: DataFrame) -> DataFrame:
 
 def daily_counts_by_region(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """New relevant postings, with one row per day and one column per region."""
-    return _as_count_columns(trends.daily_by_region(read_postings(spark, data_dir, []), run.settings))
+    postings = Inputs(spark, data_dir).postings()
+    return _as_count_columns(trends.daily_by_region(postings, run.settings))
 
 
 def daily_counts_by_class(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """New relevant postings, with one row per day and one column per title class."""
-    return _as_count_columns(trends.daily_by_class(read_postings(spark, data_dir, []), run.settings))
+    postings = Inputs(spark, data_dir).postings()
+    return _as_count_columns(trends.daily_by_class(postings, run.settings))
 
 
 def region_trends(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Chart data: new relevant postings per day and region, exponentially smoothed."""
-    return trends.posting_trends(read_postings(spark, data_dir, []), "region", run.settings)
+    return trends.posting_trends(Inputs(spark, data_dir).postings(), "region", run.settings)
 
 
 def title_class_trends(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Chart data: new relevant postings per day and title class, exponentially smoothed."""
-    return trends.posting_trends(read_postings(spark, data_dir, []), "title_class", run.settings)
+    return trends.posting_trends(Inputs(spark, data_dir).postings(), "title_class", run.settings)
 
 
 def stream_region_trends(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -46,22 +47,23 @@ def stream_region_trends(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
 
 def fit_smoothing_span(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How well each span from 2 to 28 forecasts a region's next count, and which does best."""
-    counts = trends.daily_by_region(read_postings(spark, data_dir, []), run.settings)
+    counts = trends.daily_by_region(Inputs(spark, data_dir).postings(), run.settings)
     return trends.compare_spans(trends.trend_series(counts.where(F.col("date") <= F.lit(run.day))))
 
 
 def restate_daily_counts(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How late deliveries changed each day's count of new postings after it was first published."""
-    return history.restate_daily_counts(read_table(spark, data_dir, "sightings"), run.settings)
+    return history.restate_daily_counts(Inputs(spark, data_dir).sightings, run.settings)
 
 
 def backfill_listing_sizes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many postings each region's page would have listed on every day of the history."""
-    return history.listing_sizes(read_table(spark, data_dir, "sightings"), run.first_day, run.day, run.settings)
+    sightings = Inputs(spark, data_dir).sightings
+    return history.listing_sizes(sightings, run.first_day, run.day, run.settings)
 
 
 def approx_active_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Postings on the board per region in the two weeks up to each day, from stored sketches."""
-    sightings = read_table(spark, data_dir, "sightings")
+    sightings = Inputs(spark, data_dir).sightings
     sketches = export_activity(sightings, run.folder(spark, "activity"), run.settings)
     return history.estimate_active(sketches, run.first_day, run.day, run.settings)

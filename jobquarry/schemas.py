@@ -25,6 +25,14 @@ RANKING = (
     "city string, state string, link string, score double"
 )
 
+_CARD = "page_id bigint, pos int, title string, company string, location string"
+LINKED_CARD = f"{_CARD}, day date, anchor_pos int, href string"
+ACCEPTED_CARD = f"{_CARD}, link string, date string"
+REJECTED_CARD = f"{LINKED_CARD}, reason string"
+SEARCH_PAGE = "page_id bigint, role string, location string, day date"
+PAGE_REPORT = f"{SEARCH_PAGE}, n_cards bigint, n_failed bigint"
+DETAIL_TEXT = "page_id bigint, url string, day date, fetched_at timestamp_ntz, text string"
+
 IDF = "bucket int, df bigint, n_postings bigint, idf double"
 VECTOR = "struct<buckets: array<int>, weights: array<double>>"
 TREND = "date date, series string, n bigint, ewma double"

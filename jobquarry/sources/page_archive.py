@@ -1,4 +1,4 @@
-"""The archive of raw pages: a Parquet table in hourly folders, from which crawls can be replayed."""
+"""The archive of raw pages: a Parquet table in hourly folders, for replaying crawls."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ def archive_pages(pages: DataFrame, path: str, settings: Settings = DEFAULTS) ->
     same_hours = F.concat_ws("/", *HOUR_PARTS).between(first, last)
     known = scan_pages(pages.sparkSession, path).where(same_hours).select("page_id")
     new = with_archive_keys(pages.join(known, "page_id", "left_anti"), settings)
-    partitioned_writer(new.withColumns(hour_parts(fetched)), *HOUR_PARTS).parquet(path, mode="append")
+    filed = new.withColumns(hour_parts(fetched))
+    partitioned_writer(filed, *HOUR_PARTS).parquet(path, mode="append")
 
 
 def scan_pages(spark: SparkSession, path: str) -> DataFrame:

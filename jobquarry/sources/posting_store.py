@@ -40,8 +40,8 @@ class PostingStore:
         self._spark = spark
         self._content = content
         self._max_changes = max_changes
-        columns = [POSTING_NAME, "date date", "last_seen date", *(f"{name} string" for name in content)]
-        self._schema = ", ".join([*columns, "n_sightings bigint"])
+        texts = "".join(f"{name} string, " for name in content)
+        self._schema = f"{POSTING_NAME}, date date, last_seen date, {texts}n_sightings bigint"
 
     def read(self) -> DataFrame:
         """The current postings."""
@@ -63,9 +63,11 @@ class PostingStore:
                 yield Merge(self._overlay([]), store(arrived, f"{folder}/full"), folder)
                 return
             arrived = materialize(arrived, "arrived")
-            touched = join_null_safe(self._scan(layers), arrived.select(*POSTING_KEY), POSTING_KEY, "left_semi")
+            keys = arrived.select(*POSTING_KEY)
+            touched = join_null_safe(self._scan(layers), keys, POSTING_KEY, "left_semi")
             before = checkpoint(_newest(touched))
-            after = store(merge_postings(before.unionByName(arrived), self._content), f"{folder}/changes")
+            merged = merge_postings(before.unionByName(arrived), self._content)
+            after = store(merged, f"{folder}/changes")
             if len(layers) > self._max_changes:
                 self._overlay([*layers, f"{folder}/changes"]).write.parquet(f"{folder}/full")
             yield Merge(before, after, folder)

@@ -26,7 +26,7 @@ class ScoringModel:
     def fit(
         cls, features: DataFrame, ideals: DataFrame, folder: str, settings: Settings = DEFAULTS
     ) -> ScoringModel:
-        """Fit the weights, find the ideal postings and save both with the list of known postings."""
+        """Fit the weights, find the ideal postings, and save both with the known postings."""
         weights = idf_weights(store(fit_idf(features, settings), f"{folder}/idf"))
         ideal_vectors(features, ideals, weights).write.parquet(f"{folder}/ideals")
         features.select(*POSTING_KEY, "date", "link").write.parquet(f"{folder}/postings")

@@ -13,20 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobquarry.jobs.folders import Folders
-from jobquarry.jobs.ingest import LINKED_CARD, SEARCH_PAGE, CrawlLedger
+from jobquarry.jobs.ingest import CrawlLedger
 from jobquarry.operators.crawl import detail_texts, linked_cards, pages_of_kind
-from jobquarry.schemas import SEARCH_KEY, SIGHTING
+from jobquarry.schemas import DETAIL_TEXT, LINKED_CARD, SEARCH_KEY, SEARCH_PAGE, SIGHTING
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.commits import Journal
 from jobquarry.sources.scratch import checkpoint
 from jobquarry.sources.tables import empty_table, partitioned_writer, read_or_empty
 from jobquarry.streaming.inbox import process_available
 
-_WAITING = {
-    "search_pages": SEARCH_PAGE,
-    "cards": LINKED_CARD,
-    "details": "page_id bigint, url string, fetched_at timestamp_ntz, text string, day date",
-}
+_WAITING = {"search_pages": SEARCH_PAGE, "cards": LINKED_CARD, "details": DETAIL_TEXT}
 
 
 class CrawlStream:
@@ -43,11 +39,11 @@ class CrawlStream:
         self._journal = Journal(spark, f"{state_dir}/journal", targets)
 
     def process(self, pages: DataFrame) -> DataFrame:
-        """Take in the pages that have arrived, settle the days that are over, return their sightings."""
+        """Take in the pages that have arrived, then :meth:`settle` the days that are over."""
         self._journal.recover()
         process_available(pages, f"{self._state_dir}/checkpoint", self._hold)
-        days = self._waiting("search_pages").select("day").union(self._waiting("details").select("day"))
-        newest = days.agg(F.max("day")).first()[0]
+        searches, details = self._waiting("search_pages"), self._waiting("details")
+        newest = searches.select("day").union(details.select("day")).agg(F.max("day")).first()[0]
         return self.settle(before=newest)
 
     def settle(self, before: dt.date | None = None) -> DataFrame:
@@ -67,7 +63,7 @@ class CrawlStream:
         details = self._waiting("details").where(same_days)
         return ledger.settle(search_pages, cards, details, self._settings)
 
-    def _hold(self, pages: DataFrame, batch: str) -> None:
+    def _hold(self, batch: str, pages: DataFrame) -> None:
         if self._journal.has(batch):
             return
         parsed = {

@@ -24,15 +24,15 @@ def read_inbox(
 
 
 def process_available(
-    stream: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame, str], None]
+    stream: DataFrame, checkpoint_dir: str, handle: Callable[[str, DataFrame], None]
 ) -> None:
-    """Call ``handle(rows, batch name)`` for all that has arrived since the last call, then stop.
+    """Call ``handle(batch name, rows)`` for all that has arrived since the last call, then stop.
 
     After a stop, Spark offers the unfinished batch again under the same name. A handler that
     commits its work under that name, and skips names it has committed, runs exactly once.
     """
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"batch-{number}"))
+        stream.writeStream.foreachBatch(lambda rows, number: handle(f"batch-{number}", rows))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -44,7 +44,12 @@ def process_available(
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, inbox: str, time_column: str, n_deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    inbox: str,
+    time_column: str,
+    n_deliveries: int = 3,
 ) -> Iterator[DataFrame]:
     """Deliver a stored table to an inbox in time order, yielding the stream after each delivery.
 

@@ -8,7 +8,9 @@ from jobquarry.schemas import HOUR_FOLDERS, SIGHTING, SIGHTING_FIELDS
 from jobquarry.sources.sighting_log import corrupt_lines, good_lines, parse_lines
 
 
-def stream_sightings(lines: DataFrame, log_dir: str, quarantine_dir: str, checkpoint_dir: str) -> None:
+def stream_sightings(
+    lines: DataFrame, log_dir: str, quarantine_dir: str, checkpoint_dir: str
+) -> None:
     """Append a stream's good lines to hourly JSON folders and its corrupt lines to a quarantine.
 
     There is no state and no watermark, so no line is ever too late. Spark's file sink makes the
@@ -17,17 +19,16 @@ def stream_sightings(lines: DataFrame, log_dir: str, quarantine_dir: str, checkp
     """
     parsed = parse_lines(lines)
     records = good_lines(parsed).withColumns(hour_parts(F.col("delivered_at"))).drop("delivered_at")
-    writers = {
-        "log": records.writeStream.format("json")
-        .partitionBy(*HOUR_PARTS)
-        .options(path=log_dir, ignoreNullFields=False),
-        "quarantine": corrupt_lines(parsed).writeStream.format("parquet").options(path=quarantine_dir),
+    hourly = records.writeStream.partitionBy(*HOUR_PARTS).option("ignoreNullFields", False)
+    sinks = {
+        "log": (hourly.format("json"), log_dir),
+        "quarantine": (corrupt_lines(parsed).writeStream.format("parquet"), quarantine_dir),
     }
     queries = []
     try:
-        for name, writer in writers.items():
-            writer = writer.option("checkpointLocation", f"{checkpoint_dir}/{name}")
-            queries.append(writer.trigger(availableNow=True).start())
+        for name, (writer, path) in sinks.items():
+            resumable = writer.option("checkpointLocation", f"{checkpoint_dir}/{name}")
+            queries.append(resumable.trigger(availableNow=True).start(path))
         for query in queries:
             query.awaitTermination()
     finally:
@@ -36,6 +37,6 @@ def stream_sightings(lines: DataFrame, log_dir: str, quarantine_dir: str, checkp
 
 
 def scan_landed(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The landed records: ``line_id``, the hourly ``folder`` that holds each, and the six fields."""
+    """The landed records: ``line_id``, the hourly ``folder`` of each, and the six fields."""
     landed = spark.read.schema(f"line_id bigint, {SIGHTING}, {HOUR_FOLDERS}").json(log_dir)
     return landed.select("line_id", F.concat_ws("/", *HOUR_PARTS).alias("folder"), *SIGHTING_FIELDS)

@@ -19,11 +19,13 @@ from jobquarry.streaming.inbox import process_available
 def stream_postings(sightings: DataFrame, folder: str) -> DataFrame:
     """Merge the sightings that have arrived into the postings kept in ``folder``; return these."""
     store = PostingStore(sightings.sparkSession, f"{folder}/postings")
-    process_available(sightings, f"{folder}/checkpoint", lambda rows, batch: store.merge(batch, rows))
+    process_available(sightings, f"{folder}/checkpoint", store.merge)
     return store.read()
 
 
-def stream_region_trends(sightings: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_region_trends(
+    sightings: DataFrame, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Bring the smoothed daily counts per region in ``folder`` up to date, and return them.
 
     Each batch takes the postings that it touches off their old first day and puts them on their
@@ -35,7 +37,7 @@ def stream_region_trends(sightings: DataFrame, folder: str, settings: Settings =
     def votes(postings: DataFrame, n: int) -> DataFrame:
         return relevant_postings(postings, settings).select("date", "region", F.lit(n))
 
-    def publish(rows: DataFrame, batch: str) -> None:
+    def publish(batch: str, rows: DataFrame) -> None:
         if store.commits.has(batch):
             return
         published = store.commits.read("trends", TREND).select("date", "series", "n")

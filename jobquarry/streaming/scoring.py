@@ -41,7 +41,7 @@ def stream_scores(
     def scored_so_far() -> DataFrame:
         return read_or_empty(spark, targets["scored"], _SCORED)
 
-    def score(rows: DataFrame, batch: str) -> None:
+    def score(batch: str, rows: DataFrame) -> None:
         if journal.has(batch):
             return
         parsed = parse_lines(rows)

@@ -92,7 +92,8 @@ def _pages() -> list[tuple]:
             card("", "/job/5"),
             card("Statistician", "/job/tomorrow"),
             card("Programmer", "/job/failed"),
-            f'<a href="/job/1" title="{LONG_TITLE} whole" data-tn-element="jobTitle">{LONG_TITLE}...</a>',
+            f'<a href="/job/1" title="{LONG_TITLE} whole" data-tn-element="jobTitle">',
+            f"{LONG_TITLE}...</a>",
             '<span class="company" itemprop="x">\n<span>\nAcme</span></span>',
             '<span itemprop="addressLocality"></span>',
             '<a data-tn-element="jobTitle" href="/job/6" title="Swallows the next">x</a>',
@@ -104,14 +105,18 @@ def _pages() -> list[tuple]:
     )
     return [
         search_page(1, results),
-        search_page(2, card("Data Scientist", "/job/1", "Other") + '<a href="/cut', "2024-01-28T23:59:59.5"),
+        search_page(
+            2, card("Data Scientist", "/job/1", "Other") + '<a href="/cut', "2024-01-28T23:59:59.5"
+        ),
         search_page(3, None, "2024-01-25T06:00"),
         search_page(4, "", "2024-01-26T06:00"),
         search_page(5, card("ML Lead", "/job/1"), role=".NET+Dev", location="Élan,_NV"),
         search_page(6, card("ML Lead", "/job/9"), "2024-03-10T02:30"),
         detail_page(20, "/job/1", "<p>early</p>", "2024-01-28T01:00"),
         detail_page(12, "/job/1", "<p>tied, lower id</p>"),
-        detail_page(13, "/job/1", "<p>Big data\r\n&amp;lt; a < b</p><STYLE>p > a {}</STYLE >models"),
+        detail_page(
+            13, "/job/1", "<p>Big data\r\n&amp;lt; a < b</p><STYLE>p > a {}</STYLE >models"
+        ),
         detail_page(14, "/job/1", None, "2024-01-28T22:00"),
         detail_page(15, "/job/2", "<p title='>'>churn models<!-- never closed"),
         detail_page(16, "/job/3", ""),
@@ -129,7 +134,11 @@ def _redirects() -> list[tuple]:
     chain = [f"{BOARD}/job/{i}" for i in range(40)]
     loop = [f"{BOARD}/job/{i}" for i in (*range(40, 60), 50)]
     return [
-        *((url, target, late) for path in (chain, loop) for url, target in itertools.pairwise(path)),
+        *(
+            (url, target, late)
+            for path in (chain, loop)
+            for url, target in itertools.pairwise(path)
+        ),
         *((f"{BOARD}/job/{i}", "https://gone.example.com", late) for i in range(70, 120)),
         *((f"{BOARD}/job/{i}", f"{BOARD}/job/{i}", late) for i in range(120, 130)),
         *((f"{BOARD}/job/{i}", None, late) for i in range(35, 70)),
@@ -160,7 +169,7 @@ def awkward_tables() -> dict[str, list]:
         '{"title": "ML Lead"} trailing',
         '{"title": "ML Lead"}{"title": "twice"}',
         "{'title': 'ML Lead'}",
-        '  {"Title": "x", "title": "ML \\u00e9",\r"company": 7, "location": "Vela, WA", "date": true} ',
+        '  {"Title": "x", "title": "ML \\u00e9",\r"company": 7, "location": ",WA", "date": true} ',
     ]
     contents = _sightings(rng, 120) + sightings[:20] + unusual_lines * 2
     ideals = [
@@ -184,11 +193,15 @@ def awkward_tables() -> dict[str, list]:
     ]
     return {
         "sightings": sightings,
-        "log_lines": [log_line(i, line, rng.choice(DELIVERIES[1:])) for i, line in enumerate(contents)],
+        "log_lines": [
+            log_line(i, line, rng.choice(DELIVERIES[1:])) for i, line in enumerate(contents)
+        ],
         "crawl_pages": _pages(),
         "link_redirects": _redirects() * 2,
         "posting_ratings": ratings + ratings[:30],
-        "searches": [("data_science", "Vela,_WA")] * 2 + [("Big_DATA_big", "Élan,_NV"), ("%s_1", "%"), ("_7", "")],
+        "searches": [("data_science", "Vela,_WA")] * 2 + [
+            ("Big_DATA_big", "Élan,_NV"), ("%s_1", "%"), ("_7", "")
+        ],
         "ideal_postings": ideals,
         "seeker_picks": [
             (1, *ideals[0], None),

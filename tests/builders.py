@@ -30,7 +30,9 @@ def table(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
     return spark.createDataFrame(arrow_table(schema, rows), TABLES.get(schema, schema))
 
 
-def evaluate(spark: SparkSession, column: Column, values: Iterable, data_type: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, column: Column, values: Iterable, data_type: str = "string"
+) -> list:
     """The results of an expression over the column ``x``, in the order of its values."""
     inputs = table(spark, f"x {data_type}", [(value,) for value in values])
     return [row[0] for row in inputs.select(column).collect()]
@@ -49,7 +51,9 @@ def sighting(
     return {**fields, "delivered_at": dt.datetime.fromisoformat(delivered)}
 
 
-def log_line(line_id: int, content: dict | str | None, delivered: str = "2024-01-26T08:00") -> tuple:
+def log_line(
+    line_id: int, content: dict | str | None, delivered: str = "2024-01-26T08:00"
+) -> tuple:
     """A raw line; a sighting is written as JSON."""
     if isinstance(content, dict):
         content = json.dumps({name: content[name] for name in SIGHTING_FIELDS})
@@ -74,7 +78,9 @@ def search_page(
     return page_id, "search", f"{BOARD}/results", role, location, time, html
 
 
-def detail_page(page_id: int, link: str, html: str | None, fetched: str = "2024-01-28T07:00") -> tuple:
+def detail_page(
+    page_id: int, link: str, html: str | None, fetched: str = "2024-01-28T07:00"
+) -> tuple:
     time = dt.datetime.fromisoformat(fetched)
     return page_id, "detail", BOARD + link, "data_science", "Vela,_WA", time, html
 

@@ -36,10 +36,14 @@ def rows(df: DataFrame) -> list[tuple]:
     return _in_order(df.collect())
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]
+) -> None:
     """Equal rows, equally often; floats may differ by a billionth."""
     left, right = (
-        rows(table) if isinstance(table, DataFrame) else _in_order(table) for table in (actual, expected)
+        rows(table) if isinstance(table, DataFrame) else _in_order(table) for table in (
+            actual, expected
+        )
     )
     for a, b in zip(left, right):
         assert len(a) == len(b) and all(map(_same, a, b)), f"{a!r:.600} != {b!r:.600}"

@@ -10,7 +10,7 @@ from jobquarry.session import get_session
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     config = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving shows up any code that lets the session's zone move a time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -33,7 +33,7 @@ def medium_dir() -> str:
 
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs behave like large ones: nothing is broadcast and no partitions are merged."""
+    """Treat small inputs like large ones: broadcast nothing and merge no partitions."""
     changes = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -37,7 +37,9 @@ def test_equal_titles_take_their_links_in_turn(spark):
     long = "x" * 50
     titles = ["A", "A", "B", None, "A", long + "..."]
     links = [(None, "/0"), ("B", "/1"), ("A", "/2"), ("A", "/3"), (long + " whole", "/4")]
-    cards = table(spark, "page_id int, pos int, title string", [(1, *pair) for pair in enumerate(titles)])
+    cards = table(
+        spark, "page_id int, pos int, title string", [(1, *pair) for pair in enumerate(titles)]
+    )
     anchors = table(
         spark,
         "page_id int, pos int, title string, href string",
@@ -49,8 +51,14 @@ def test_equal_titles_take_their_links_in_turn(spark):
 
 def test_a_card_fails_for_its_first_reason_and_all_cards_are_accounted_for(spark):
     unlinked = card("Clerk", "/job/1").replace('title="Clerk"', "")
-    html = card("", "/job/1", "") + card("A", "/job/1", "") + unlinked + card("B", "/none") + card("C", "/job/1")
-    pages = table(spark, "crawl_pages", [search_page(1, html), search_page(2, None), detail_page(3, "/job/1", "x")])
+    html = card("", "/job/1", "") + card("A", "/job/1", "") + unlinked + card("B", "/none") + card(
+        "C", "/job/1"
+    )
+    pages = table(
+        spark,
+        "crawl_pages",
+        [search_page(1, html), search_page(2, None), detail_page(3, "/job/1", "x")],
+    )
     outcomes = crawl.card_outcomes(pages)
     assert rows(outcomes.select("pos", "detail_page_id", "outcome")) == [
         (0, None, "no_title"),
@@ -76,9 +84,13 @@ def test_a_long_link_is_looked_up_whole_and_stored_cut(spark):
     assert rows(sightings) == [(1, 0, "A", "Acme", "Vela, WA", link[:250], "2024-01-28", "right")]
 
 
-def test_a_sponsored_job_on_every_page_neither_multiplies_nor_loses_cards(spark, like_a_cluster, monkeypatch):
+def test_a_sponsored_job_on_every_page_neither_multiplies_nor_loses_cards(
+    spark, like_a_cluster, monkeypatch
+):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
-    pages = [search_page(i, card("Sponsored", "/ad") + card("Own", f"/job/{i}")) for i in range(100)]
+    pages = [
+        search_page(i, card("Sponsored", "/ad") + card("Own", f"/job/{i}")) for i in range(100)
+    ]
     pages += [detail_page(100 + i, "/ad", f"fetch {i}") for i in range(100)]
     sightings = crawl.ingest_pages(table(spark, "crawl_pages", pages))
     assert rows(sightings.groupBy("text").agg(F.count("*"), F.count_distinct("page_id"))) == [
@@ -90,19 +102,27 @@ def job_page(employer: str, intro: str, extra: str = "") -> str:
     return (
         f"<html><head><title>Careers at {employer}</title><script>'<p>no</p>'</script></head><body>"
         "<NAV><ul><li>Home</li></ul></NAV><div data-a='1 > 0' class='top cookie-bar'>Cookies!</div>"
-        f"<div class='address'><p>{intro}</p></div><h2>The job</h2><li>Paid <b>leave</b> &amp; lunch.</li>"
+        f"<div class='address'><p>{intro}</p></div>"
+        "<h2>The job</h2><li>Paid <b>leave</b> &amp; lunch.</li>"
         f"{extra}<footer>Save this job.</footer></body></html>"
     )
 
 
 def test_descriptions_lose_frames_and_learned_notices_but_keep_shared_perks(spark, monkeypatch):
-    htmls = [job_page(name, f"We are {name}.", f"<p>Listed {len(name)} days ago</p>") for name in ("A", "Be", "Cee")]
+    htmls = [
+        job_page(name, f"We are {name}.", f"<p>Listed {len(name)} days ago</p>")
+        for name in ("A", "Be", "Cee")
+    ]
     htmls += [job_page("Big", "We advertise a lot.")] * 20
     htmls += ["<p>Sorry, this job has been filled.</p>", "", None, "<p>Cut off<nav>Home"]
-    pages = table(spark, "crawl_pages", [detail_page(i, f"/job/{i}", html) for i, html in enumerate(htmls)])
+    pages = table(
+        spark, "crawl_pages", [detail_page(i, f"/job/{i}", html) for i, html in enumerate(htmls)]
+    )
     perks = "\nThe job\nPaid leave & lunch."
     expected = [(f"We are {name}.{perks}", 1) for name in ("A", "Be", "Cee")]
-    expected += [(f"We advertise a lot.{perks}", 0)] * 20 + [("", 1), ("", 0), (None, None), ("Cut off", 0)]
+    expected += [(f"We advertise a lot.{perks}", 0)] * 20 + [
+        ("", 1), ("", 0), (None, None), ("Cut off", 0)
+    ]
     for limit in (features.MAX_INLINE_TERMS, 0):
         monkeypatch.setattr(features, "MAX_INLINE_TERMS", limit)
         found = extract_descriptions(pages).orderBy("page_id").select("description", "n_notices")
@@ -112,8 +132,19 @@ def test_descriptions_lose_frames_and_learned_notices_but_keep_shared_perks(spar
 def test_crawled_descriptions_keep_the_job_and_nothing_else(spark, medium_dir):
     pages = read_table(spark, medium_dir, "crawl_pages")
     found = extract_descriptions(pages).join(pages.where("html IS NOT NULL"), "page_id").collect()
-    furniture = ["Careers at", "Sign in", "cookies", "Save this job", "©", "days ago", "still looking", "Sorry"]
-    assert [row.page_id for row in found if any(text in row.description for text in furniture)] == []
+    furniture = [
+        "Careers at",
+        "Sign in",
+        "cookies",
+        "Save this job",
+        "©",
+        "days ago",
+        "still looking",
+        "Sorry",
+    ]
+    assert [
+        row.page_id for row in found if any(text in row.description for text in furniture)
+    ] == []
     complete = [row for row in found if "<h2>" in row.html and "</footer>" in row.html]
     assert len(complete) > 500
     for row in complete:

@@ -24,7 +24,9 @@ from tests.compare import assert_same_rows, rows
 
 def random_texts(n: int) -> list[str]:
     rng = random.Random(1)
-    pieces = ["the", "Of", "big", "DATA", "team", " ", " ", "  ", "!", "3+", "é", "\n", "\N{KELVIN SIGN}"]
+    pieces = [
+        "the", "Of", "big", "DATA", "team", " ", " ", "  ", "!", "3+", "é", "\n", "\N{KELVIN SIGN}"
+    ]
     generated = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(n)]
     return [t for t in TEXTS if t is not None] + generated
 
@@ -54,7 +56,9 @@ def test_grams_agree_with_spark_ml(texts, n):
         NGram(n=n, inputCol="tokens", outputCol="grams"),
     ):
         expected = stage.transform(expected)
-    assert_same_rows(features.with_grams(texts, settings=Settings(ngram=n)), expected.select("id", "grams"))
+    assert_same_rows(
+        features.with_grams(texts, settings=Settings(ngram=n)), expected.select("id", "grams")
+    )
 
 
 def test_a_stop_list_too_long_to_inline_gives_the_same_tokens(spark, texts, monkeypatch):
@@ -81,9 +85,15 @@ def test_tally_counts_like_a_counter(spark):
 def test_idf_agrees_with_spark_ml(texts, min_doc_freq):
     settings = Settings(num_features=40, min_doc_freq=min_doc_freq)
     hashed = features.with_hashed_grams(texts, settings=settings)
-    present = F.transform(F.sequence(F.lit(0), F.lit(39)), lambda b: F.array_contains("hashed", b).cast("double"))
-    expected = IDF(minDocFreq=min_doc_freq, inputCol="tf").fit(hashed.select(array_to_vector(present).alias("tf")))
-    assert features.idf_weights(features.fit_idf(hashed, settings)) == pytest.approx(list(expected.idf))
+    present = F.transform(
+        F.sequence(F.lit(0), F.lit(39)), lambda b: F.array_contains("hashed", b).cast("double")
+    )
+    expected = IDF(minDocFreq=min_doc_freq, inputCol="tf").fit(
+        hashed.select(array_to_vector(present).alias("tf"))
+    )
+    assert features.idf_weights(features.fit_idf(hashed, settings)) == pytest.approx(
+        list(expected.idf)
+    )
 
 
 def test_revising_the_weights_equals_fitting_them_again(texts):
@@ -99,18 +109,29 @@ def test_cosine_agrees_with_numpy(spark):
     pairs = rng.random((60, 2, 12)) * (rng.random((60, 2, 12)) < 0.2)
 
     def sparse(weights: np.ndarray) -> dict:
-        return {"buckets": np.flatnonzero(weights).tolist(), "weights": weights[weights > 0].tolist()}
+        return {
+            "buckets": np.flatnonzero(weights).tolist(), "weights": weights[weights > 0].tolist()
+        }
 
     values = [{"a": sparse(a), "b": sparse(b)} for a, b in pairs]
-    found = evaluate(spark, vectors.cosine(F.col("x.a"), F.col("x.b")), values, f"struct<a: {VECTOR}, b: {VECTOR}>")
-    expected = [a @ b / math.sqrt((a @ a) * (b @ b)) if a.any() and b.any() else None for a, b in pairs]
+    found = evaluate(
+        spark,
+        vectors.cosine(F.col("x.a"), F.col("x.b")),
+        values,
+        f"struct<a: {VECTOR}, b: {VECTOR}>",
+    )
+    expected = [
+        a @ b / math.sqrt((a @ a) * (b @ b)) if a.any() and b.any() else None for a, b in pairs
+    ]
     assert None in expected
     assert found == pytest.approx(expected)
 
 
 def test_scores_are_truncated_but_survive_float_error(spark):
     cosines = [0.709, 0.29, 0.9999999999999998, 0.999999, 0.0, None]
-    assert evaluate(spark, vectors.percent_score(F.col("x")), cosines, "double") == [70, 29, 100, 99, 0, 0]
+    assert evaluate(
+        spark, vectors.percent_score(F.col("x")), cosines, "double"
+    ) == [70, 29, 100, 99, 0, 0]
 
 
 def test_a_very_long_text_is_processed_whole_in_linear_time(spark):

@@ -32,7 +32,9 @@ def test_locations_need_exactly_one_comma_and_lose_their_digits(spark):
 
 def test_regions_match_states_exactly(spark):
     check(spark, places.region_of, {"NJ": "NY", "NY": "NY", "OR": "OR", "wa": None, None: None})
-    check(spark, lambda state: places.region_of(state, {"South": ["TX"]}), {"TX": "South", "WA": None})
+    check(
+        spark, lambda state: places.region_of(state, {"South": ["TX"]}), {"TX": "South", "WA": None}
+    )
 
 
 def test_the_first_title_rule_wins_and_case_matters(spark):
@@ -77,7 +79,9 @@ def test_flattening_keeps_runs(spark):
 
 
 def test_search_url_encodes_only_spaces_and_commas(spark):
-    (url,) = evaluate(spark, addresses.search_url(F.lit("data_science"), F.col("x"), BOARD), ["El_Río,_WA"])
+    (url,) = evaluate(
+        spark, addresses.search_url(F.lit("data_science"), F.col("x"), BOARD), ["El_Río,_WA"]
+    )
     assert url.startswith(f"{BOARD}/jobs?as_and=data+science&")
     assert "&l=El+Río%2C+WA&" in url
 

@@ -46,7 +46,9 @@ def test_chains_of_any_length_end_and_loops_are_recognised(spark, passes, length
 def test_chains_that_converge_on_one_page(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     rng = random.Random(6)
-    successors = {i: rng.choice([0, rng.randrange(330), rng.randrange(330)]) for i in range(1, 300)} | {0: 999}
+    successors = {
+        i: rng.choice([0, rng.randrange(330), rng.randrange(330)]) for i in range(1, 300)
+    } | {0: 999}
     found = graphs.follow_chains(table(spark, "node int, target int", successors.items()))
     assert_same_rows(found, [walk(successors, node) for node in successors])
 

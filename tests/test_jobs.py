@@ -19,7 +19,16 @@ from jobquarry.sources.files import Files
 from jobquarry.sources.page_archive import archive_pages, scan_pages
 from jobquarry.sources.posting_store import PostingStore
 from jobquarry.sources.sighting_log import scan_sightings, write_hourly_lines
-from tests.builders import NOON, arrow_table, card, detail_page, log_line, search_page, sighting, table
+from tests.builders import (
+    NOON,
+    arrow_table,
+    card,
+    detail_page,
+    log_line,
+    search_page,
+    sighting,
+    table,
+)
 from tests.compare import assert_same_rows, rows
 from tests.faults import Stopped, stop_at
 
@@ -84,13 +93,19 @@ def test_a_stage_that_fails_twice_fails_the_run_before_the_analysis(spark, folde
 
 def test_the_nightly_analysis_sets_corrupt_lines_aside_and_writes_full_trends(spark, folders):
     # The two cut-off lines are made up.
-    contents = [sighting(), sighting("ML Lead", date="2023-05-01"), '{"title": "ML', '{"title": "ML', ""]
-    write_hourly_lines(table(spark, "log_lines", [log_line(*pair) for pair in enumerate(contents)]), folders.log)
+    contents = [
+        sighting(), sighting("ML Lead", date="2023-05-01"), '{"title": "ML', '{"title": "ML', ""
+    ]
+    write_hourly_lines(
+        table(spark, "log_lines", [log_line(*pair) for pair in enumerate(contents)]), folders.log
+    )
     ideals = table(spark, "ideal_postings", INPUTS["ideal_postings"])
     release = site.refresh_site(spark, folders.log, folders.site, NOON, ideals)
     assert rows(release.quarantine().drop("file")) == [('{"title": "ML', 2)]
     assert (release.trends("region").count(), release.trends("title_class").count()) == (8, 14)
-    assert rows(spark.read.parquet(f"{release.model}/idf").select("n_postings").distinct()) == [(2,)]
+    assert rows(
+        spark.read.parquet(f"{release.model}/idf").select("n_postings").distinct()
+    ) == [(2,)]
 
 
 def test_recovery_adds_only_what_is_missing_even_after_a_stop(spark, folders):
@@ -111,7 +126,9 @@ def test_merging_deliveries_resumes_and_notices_a_day_that_has_grown(spark, tmp_
     with stop_at(Files, "write_text", call=2), pytest.raises(Stopped):
         increments.merge_deliveries(table(spark, "log_lines", lines[:-1]), store)
     assert rows(store.read().select("company")) == [("0",)]
-    assert rows(store.commits.read("quarantine", "line_id bigint, raw string")) == [(9, "made-up garbage")]
+    assert rows(
+        store.commits.read("quarantine", "line_id bigint, raw string")
+    ) == [(9, "made-up garbage")]
 
     for available, new_days in ((lines[:-1], days[1:3]), (lines, days[3:]), (lines, [])):
         merged = increments.merge_deliveries(table(spark, "log_lines", available), store)
@@ -120,7 +137,9 @@ def test_merging_deliveries_resumes_and_notices_a_day_that_has_grown(spark, tmp_
 
 
 def test_updating_weights_twice_equals_fitting_them_once(spark, tmp_path):
-    old = table(spark, "sightings", [sighting(), sighting(company="Kept", text="drive delivery vans")])
+    old = table(
+        spark, "sightings", [sighting(), sighting(company="Kept", text="drive delivery vans")]
+    )
     news = [
         sighting(date="2024-01-26", text="weigh survey answers"),
         sighting(company="Kept", date="2024-01-01", text="an older text"),
@@ -138,14 +157,18 @@ def test_a_compaction_that_loses_records_does_not_replace_the_table(spark, tmp_p
     log = table(spark, "sightings", [sighting(), sighting(), sighting(date=None)])
     good = rows(exports.compact_log(log, str(tmp_path)))
     assert rows(exports.compact_log(log, str(tmp_path))) == good
-    monkeypatch.setattr(exports, "partitioned_writer", lambda df, day: df.dropna().write.partitionBy(day))
+    monkeypatch.setattr(
+        exports, "partitioned_writer", lambda df, day: df.dropna().write.partitionBy(day)
+    )
     with pytest.raises(exports.IntegrityError, match="2 of 3"):
         exports.compact_log(log, str(tmp_path))
     assert Commits(spark, str(tmp_path)).read("sightings", exports.COMPACT_LOG).count() == 2
 
 
 def test_colliding_ids_are_never_published(spark, tmp_path, monkeypatch):
-    postings = dedup_postings(table(spark, "sightings", [sighting(company="A"), sighting(company="B")]))
+    postings = dedup_postings(
+        table(spark, "sightings", [sighting(company="A"), sighting(company="B")])
+    )
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(1).cast("long"))
     with pytest.raises(exports.IntegrityError, match="company_id 1 has 2 rows"):
         exports.split_posting_tables(postings, str(tmp_path))
@@ -157,7 +180,9 @@ def test_the_command_line_runs_jobs_and_queries(spark, tmp_path, capsys, monkeyp
     for name, records in INPUTS.items():
         pq.write_table(arrow_table(name, records), tmp_path / f"{name}.parquet")
     (tmp_path / "settings.json").write_text(json.dumps({"regions": {"Northwest": ["WA", "OR"]}}))
-    options = [f"--data={tmp_path}", f"--settings={tmp_path}/settings.json", "--now=2024-01-30T06:15"]
+    options = [
+        f"--data={tmp_path}", f"--settings={tmp_path}/settings.json", "--now=2024-01-30T06:15"
+    ]
 
     cli.main(["daily", f"--root={tmp_path}/lake", *options])
     (page,) = Path(capsys.readouterr().out.strip()).glob("*.html")

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from jobquarry.learning import classifiers, clusters
 from jobquarry.operators.postings import dedup_postings
-from jobquarry.plans.inputs import read_features, read_texts
+from jobquarry.plans.inputs import Inputs
 from jobquarry.plans.run import Run
 from jobquarry.plans.sql import statement
 from jobquarry.plans.text import queries
 from jobquarry.schemas import POSTING_NAME
 from jobquarry.settings import DEFAULTS
 from jobquarry.sources.commits import Commits
-from jobquarry.sources.tables import read_table
 from tests.builders import sighting, table
 from tests.compare import assert_same_rows, rows, run_sql, unit_vectors
 
@@ -27,36 +26,54 @@ CUT_OFF = dt.date(2024, 1, 16)
 
 def saved(spark, model_dir: Path) -> tuple[PipelineModel, dict]:
     folder = Commits(spark, str(model_dir)).current()
-    return PipelineModel.load(f"{folder}/model"), json.loads(Path(folder, "metrics.json").read_text())
+    return PipelineModel.load(f"{folder}/model"), json.loads(
+        Path(folder, "metrics.json").read_text()
+    )
 
 
 def test_clusters_settle_around_their_stored_means(spark, medium_dir, tmp_path):
     vectors = unit_vectors(medium_dir)
     found = queries.cluster_postings(spark, medium_dir, Run(output_dir=str(tmp_path))).collect()
-    assert all((row.cluster is None) == (row.distance is None) == (row[:4] not in vectors) for row in found)
+    assert all(
+        (row.cluster is None) == (row.distance is None) == (row[:4] not in vectors) for row in found
+    )
 
     members = [row for row in found if row.cluster is not None]
-    points, own = np.array([vectors[row[:4]] for row in members]), np.array([row.cluster for row in members])
+    points, own = np.array([vectors[row[:4]] for row in members]), np.array(
+        [row.cluster for row in members]
+    )
     means = np.array([points[own == cluster].mean(axis=0) for cluster in range(8)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
-    assert [row.distance for row in members] == pytest.approx(distances[np.arange(len(own)), own], abs=1e-9)
+    assert [row.distance for row in members] == pytest.approx(
+        distances[np.arange(len(own)), own], abs=1e-9
+    )
     assert (distances.argmin(axis=1) == own).mean() >= 0.99
-    assert sum(row.distance for row in members) <= 0.95 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert sum(row.distance for row in members) <= 0.95 * (
+        (points - points.mean(axis=0)) ** 2
+    ).sum()
 
     stored = Commits(spark, str(tmp_path / "clusters")).read("centres", clusters.CENTRES)
     assert np.allclose([centre for _, centre in rows(stored)], means)
 
 
-def test_clusters_do_not_depend_on_the_order_or_partitioning_of_the_input(spark, small_dir, tmp_path):
-    features = read_features(spark, small_dir, DEFAULTS)
+def test_clusters_do_not_depend_on_the_order_or_partitioning_of_the_input(
+    spark, small_dir, tmp_path
+):
+    features = Inputs(spark, small_dir).features(DEFAULTS)
     shuffled = features.repartition(3).sortWithinPartitions(F.desc("link"))
-    assert_same_rows(*(clusters.cluster_postings(layout, str(tmp_path)) for layout in (features, shuffled)))
+    assert_same_rows(
+        *(clusters.cluster_postings(layout, str(tmp_path)) for layout in (features, shuffled))
+    )
 
 
 def test_all_clusters_are_used_even_when_copies_dominate(spark, tmp_path):
-    texts = [[0] * (1 + i % 60) for i in range(600)] + [[0] * 50 + [i] for i in range(1, 8)] + [[]] * 300
+    texts = [
+        [0] * (1 + i % 60) for i in range(600)
+    ] + [[0] * 50 + [i] for i in range(1, 8)] + [[]] * 300
     postings = [(str(i), None, "Vela", "WA", text) for i, text in enumerate(texts)]
-    found = clusters.cluster_postings(table(spark, f"{POSTING_NAME}, hashed array<int>", postings), str(tmp_path))
+    found = clusters.cluster_postings(
+        table(spark, f"{POSTING_NAME}, hashed array<int>", postings), str(tmp_path)
+    )
     sizes = dict(found.groupBy("cluster").count().collect())
     assert sizes.pop(None) == 300
     assert sorted(sizes) == list(range(8)) and sorted(sizes.values()) == [1] * 7 + [600]
@@ -68,11 +85,17 @@ def test_title_classes_are_predicted_for_later_postings(spark, medium_dir, tmp_p
     model, metrics = saved(spark, tmp_path / "title_class_model")
     assert metrics["test_accuracy"] == pytest.approx(accuracy) and accuracy >= 0.75
     assert model.stages[-1].numClasses == len(metrics["classes"]) == 7
-    assert all(row.predicted in metrics["classes"] and 1 / 7 <= row.confidence <= 1 for row in found)
+    assert all(
+        row.predicted in metrics["classes"] and 1 / 7 <= row.confidence <= 1 for row in found
+    )
 
 
 def test_a_single_training_class_is_predicted_for_all(spark, tmp_path):
-    log = [sighting(date="2024-01-15"), sighting("ML Lead", date="2024-01-16"), sighting("AI Lead", date=None)]
+    log = [
+        sighting(date="2024-01-15"),
+        sighting("ML Lead", date="2024-01-16"),
+        sighting("AI Lead", date=None),
+    ]
     postings = dedup_postings(table(spark, "sightings", [*log, sighting("Clerk", text=None)]))
     found = classifiers.learn_title_class(postings, CUT_OFF, str(tmp_path))
     assert rows(found.select("title", "split", "predicted", "confidence")) == [
@@ -86,25 +109,32 @@ def test_a_single_training_class_is_predicted_for_all(spark, tmp_path):
 def test_relevance_separates_postings_that_were_rated_later(spark, medium_dir, tmp_path):
     found = queries.learn_relevance(spark, medium_dir, Run(output_dir=str(tmp_path))).collect()
     rated = run_sql(statement("rated_postings"), medium_dir)[1]
-    assert_same_rows([row[:5] for row in found if row.split != "unlabelled"], [(*row[:4], row[-1]) for row in rated])
+    assert_same_rows(
+        [row[:5] for row in found if row.split != "unlabelled"],
+        [(*row[:4], row[-1]) for row in rated],
+    )
 
     liked, disliked = (
         np.array([row.probability for row in found if row.split == "test" and row.liked is verdict])
         for verdict in (True, False)
     )
     auc = (np.sign(liked[:, None] - disliked).mean() + 1) / 2
-    assert saved(spark, tmp_path / "relevance_model")[1]["test_auc"] == pytest.approx(auc) and auc >= 0.7
+    assert saved(
+        spark, tmp_path / "relevance_model"
+    )[1]["test_auc"] == pytest.approx(auc) and auc >= 0.7
     assert all(0 <= row.probability <= 1 for row in found)
 
 
 def test_later_verdicts_never_reach_the_model(spark, small_dir, tmp_path):
-    postings, stop_words = read_texts(spark, small_dir)
-    ratings = read_table(spark, small_dir, "posting_ratings")
+    data = Inputs(spark, small_dir)
+    postings, ratings, stop_words = data.texts(), data.table("posting_ratings"), data.stop_words
     is_later = F.col("rated_at").cast("date") >= F.lit(CUT_OFF)
 
     def probabilities(verdict):
         changed = ratings.withColumn("liked", verdict)
-        return classifiers.learn_relevance(postings, changed, CUT_OFF, str(tmp_path), stop_words).drop("liked")
+        return classifiers.learn_relevance(
+            postings, changed, CUT_OFF, str(tmp_path), stop_words
+        ).drop("liked")
 
     assert_same_rows(probabilities(F.col("liked")), probabilities(F.col("liked") != is_later))
     assert rows(probabilities(is_later).select("probability").distinct()) == [(None,)]

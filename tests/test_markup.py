@@ -43,9 +43,13 @@ FRAGMENTS = [
     "</a>",
 ]
 
-pages = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=30, max_size=30)
+pages = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=30, max_size=30
+)
 few_batches = settings(
-    max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(
+        HealthCheck
+    )
 )
 
 
@@ -70,7 +74,9 @@ class Reading(HTMLParser):
 @few_batches
 @given(pages)
 def test_text_agrees_with_the_standard_parser(spark, batch):
-    assert evaluate(spark, html_to_text(F.col("x")), batch) == [Reading(page).text for page in batch]
+    assert evaluate(spark, html_to_text(F.col("x")), batch) == [
+        Reading(page).text for page in batch
+    ]
 
 
 @few_batches
@@ -88,7 +94,9 @@ def test_anchors_agree_with_the_standard_parser(spark, batch):
 def test_unfinished_markup_runs_to_the_end(spark):
     # Made-up pages that were cut off.
     cut_off = ["a<!-- b", "a<script>b</p>", "a<style", "a<p title='b>c", "a<a href=/b"]
-    assert evaluate(spark, html_to_text(F.col("x")), [*cut_off, "a<", None]) == [*"aaaaa", "a<", None]
+    assert evaluate(
+        spark, html_to_text(F.col("x")), [*cut_off, "a<", None]
+    ) == [*"aaaaa", "a<", None]
     assert evaluate(spark, anchor_tags(F.col("x")), cut_off) == [[]] * 5
 
 
@@ -96,13 +104,17 @@ def test_every_entity_decodes_as_in_the_standard_library(spark):
     named = [f"x&{name} y" for name in html5]
     codes = [0, 9, 65, *range(128, 160), 0xD800, 0xFEFF, 0x1F680, 0x110000, 10**30]
     numeric = [form.format(code) for code in codes for form in ("&#{};", "&#x{:x};z", "&#000{} ")]
-    odd = ["&", "&&amp;", "&;", "&#;", "&#x;", "&notit;", "&nosuchname;", "&amp;amp;", "a & b; c", ""]
+    odd = [
+        "&", "&&amp;", "&;", "&#;", "&#x;", "&notit;", "&nosuchname;", "&amp;amp;", "a & b; c", ""
+    ]
     texts = named + numeric + odd
     assert evaluate(spark, decode_entities(F.col("x")), texts) == list(map(html.unescape, texts))
 
 
 def test_query_parameters_in_attributes_are_not_taken_for_entities(spark):
-    decoded = evaluate(spark, decode_entities(F.col("x"), in_attribute=True), ["?a&copy=1&region&amp;&copy"])
+    decoded = evaluate(
+        spark, decode_entities(F.col("x"), in_attribute=True), ["?a&copy=1&region&amp;&copy"]
+    )
     assert decoded == ["?a&copy=1&region&©"]
 
 
@@ -114,7 +126,18 @@ def test_escaping_is_undone_by_decoding(spark):
 
 @pytest.mark.parametrize(
     "piece",
-    ["<", "<a ", "<p x='", "<!--", "<script>", "<div ", "<nav>", "&", " a=b", 'data-tn-element="jobTitle"'],
+    [
+        "<",
+        "<a ",
+        "<p x='",
+        "<!--",
+        "<script>",
+        "<div ",
+        "<nav>",
+        "&",
+        " a=b",
+        'data-tn-element="jobTitle"',
+    ],
 )
 def test_hostile_pages_take_linear_time(spark, piece):
     # A made-up page that would take minutes, or overflow the stack, if a pattern backtracked.
@@ -127,5 +150,7 @@ def test_hostile_pages_take_linear_time(spark, piece):
         F.size(text_blocks(x)),
     )
     started = time.monotonic()
-    evaluate(spark, everything, [page, page + '</a><span class="location">x<', f"<a {piece * 200_000}>"])
+    evaluate(
+        spark, everything, [page, page + '</a><span class="location">x<', f"<a {piece * 200_000}>"]
+    )
     assert time.monotonic() - started < 30

@@ -59,17 +59,23 @@ def test_crowds_of_copies_are_served_without_comparing_them_all(spark, monkeypat
     texts = [original + rng.choices(range(350), k=3) for _ in range(1500)] + [other] * 500
     for _ in range(100):
         lone = rng.choices(range(350), k=100)
-        texts += [lone, lone[:85] + rng.choices(range(350), k=15), rng.choices(range(350), k=100), []]
+        texts += [
+            lone, lone[:85] + rng.choices(range(350), k=15), rng.choices(range(350), k=100), []
+        ]
 
     compared, with_cosines = [], neighbours._with_cosines
     monkeypatch.setattr(
-        neighbours, "_with_cosines", lambda pairs, *rest: compared.append(pairs.count()) or with_cosines(pairs, *rest)
+        neighbours, "_with_cosines", lambda pairs, *rest: compared.append(
+            pairs.count()
+        ) or with_cosines(pairs, *rest)
     )
     postings = hashed_postings(spark, texts)
     found = neighbours.similar_postings(postings, postings, FLAT_WEIGHTS).collect()
 
     true = cosines(texts)
-    assert [row.cosine for row in found] == pytest.approx([true[int(row.title), int(row.other_title)] for row in found])
+    assert [row.cosine for row in found] == pytest.approx(
+        [true[int(row.title), int(row.other_title)] for row in found]
+    )
     assert len(found) >= np.minimum((true >= 0.8).sum(axis=1), 5).sum() - 10
     assert sum(compared) < 20 * len(texts)
 
@@ -77,6 +83,10 @@ def test_crowds_of_copies_are_served_without_comparing_them_all(spark, monkeypat
 def test_a_probe_with_few_candidates_gets_every_other_usable_posting(spark):
     texts = [[1, 2], [1, 2], [1, 1, 2, 2], [2, 3], [7], []]
     postings = hashed_postings(spark, texts)
-    found = neighbours.nearest_postings(postings, postings.where("title IN ('0', '5')"), FLAT_WEIGHTS).collect()
+    found = neighbours.nearest_postings(
+        postings, postings.where("title IN ('0', '5')"), FLAT_WEIGHTS
+    ).collect()
     assert {row.title for row in found} == {"0"}
-    assert {row.other_title: row.cosine for row in found} == pytest.approx({"1": 1, "2": 1, "3": 0.5, "4": 0})
+    assert {row.other_title: row.cosine for row in found} == pytest.approx(
+        {"1": 1, "2": 1, "3": 0.5, "4": 0}
+    )

@@ -4,11 +4,10 @@ import re
 
 import pytest
 
-from jobquarry.operators import ranking, scoring
+from jobquarry.operators import ranking
 from jobquarry.operators.features import with_hashed_grams
 from jobquarry.plans.catalog import QUERIES
-from jobquarry.plans.inputs import read_texts
-from jobquarry.sources.tables import read_table
+from jobquarry.plans.inputs import Inputs
 from tests.builders import TODAY
 
 PYTHON_OR_PRODUCT = re.compile("EvalPython|InPandas|InArrow|Cartesian|NestedLoop")
@@ -29,7 +28,13 @@ def count(node: str, text: str) -> int:
 
 @pytest.mark.parametrize(
     "name",
-    ["region_trends", "fresh_postings", "posting_cube", "resolve_ideal_postings", "backfill_listing_sizes"],
+    [
+        "region_trends",
+        "fresh_postings",
+        "posting_cube",
+        "resolve_ideal_postings",
+        "backfill_listing_sizes",
+    ],
 )
 def test_queries_that_need_no_text_do_not_read_it(plan, name):
     schemas = re.findall("ReadSchema: (.*)", plan(name))
@@ -37,7 +42,9 @@ def test_queries_that_need_no_text_do_not_read_it(plan, name):
 
 
 def test_title_rules_reach_the_scan(plan):
-    assert re.search(r"PushedFilters: .*StringContains\(title,Machine Learn\)", plan("region_trends"))
+    assert re.search(
+        r"PushedFilters: .*StringContains\(title,Machine Learn\)", plan("region_trends")
+    )
 
 
 def test_features_take_one_shuffle_with_postings_folded_before_it(plan):
@@ -46,10 +53,10 @@ def test_features_take_one_shuffle_with_postings_folded_before_it(plan):
     assert text.count("Alpha}(?:") == 1, "the text must be cleaned once"
 
 
-def test_scoring_needs_neither_python_nor_a_product_nor_a_window(spark, small_dir, plan, monkeypatch):
-    monkeypatch.setattr(scoring, "checkpoint", lambda df: df)
-    ideals = read_table(spark, small_dir, "ideal_postings")
-    text = plan(ranking.score_listing(with_hashed_grams(*read_texts(spark, small_dir)), ideals, TODAY))
+def test_scoring_needs_neither_python_nor_a_product_nor_a_window(spark, small_dir, plan):
+    data = Inputs(spark, small_dir)
+    features = with_hashed_grams(data.texts(), data.stop_words)
+    text = plan(ranking.score_listing(features, data.ideals, TODAY))
     assert not PYTHON_OR_PRODUCT.search(text) and "Join" not in text
     assert count("Window", text + plan("rank_postings")) == 0
 
@@ -59,7 +66,9 @@ def test_short_lists_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"row_number\(\), 20, Partial", plan(name))
 
 
-@pytest.mark.parametrize("name", ["card_links", "detail_page_text", "crawl_health", "title_class_trends"])
+@pytest.mark.parametrize(
+    "name", ["card_links", "detail_page_text", "crawl_health", "title_class_trends"]
+)
 def test_extraction_and_trends_stay_in_the_jvm(plan, name):
     assert not PYTHON_OR_PRODUCT.search(plan(name))
 

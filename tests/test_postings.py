@@ -30,12 +30,16 @@ def test_a_posting_has_its_first_date_and_its_latest_content(spark):
 
 def test_order_partitioning_and_repeats_do_not_matter(awkward):
     shuffled = awkward.union(awkward).orderBy(F.xxhash64("link", "date")).repartition(5)
-    assert_same_rows(*(postings.dedup_postings(log).drop("n_sightings") for log in (awkward, shuffled)))
+    assert_same_rows(
+        *(postings.dedup_postings(log).drop("n_sightings") for log in (awkward, shuffled))
+    )
 
 
 def test_postings_of_parts_merge_into_the_postings_of_the_whole(awkward):
     early = F.col("delivered_at") < F.lit("2024-01-20").cast("timestamp_ntz")
-    parts = postings.dedup_postings(awkward.where(early)).union(postings.dedup_postings(awkward.where(~early)))
+    parts = postings.dedup_postings(awkward.where(early)).union(
+        postings.dedup_postings(awkward.where(~early))
+    )
     assert_same_rows(postings.merge_postings(parts), postings.dedup_postings(awkward))
 
 
@@ -56,20 +60,29 @@ def test_both_states_of_the_postings_come_from_one_pass(awkward):
     earlier = awkward.where(F.col("delivered_at").cast("date") < F.lit(TODAY))
     columns = [*POSTING_KEY, "date", "link", "text"]
     for flag, log in (("is_earlier", earlier), ("is_current", awkward)):
-        assert_same_rows(versions.where(flag).select(columns), postings.dedup_postings(log).select(columns))
+        assert_same_rows(
+            versions.where(flag).select(columns), postings.dedup_postings(log).select(columns)
+        )
 
 
 def test_freshness_counts_from_the_first_sighting_and_admits_the_future(spark):
-    log = [sighting(company=date, date=date) for date in ("2024-01-15", "2024-01-16", "2024-01-31", "bad")]
+    log = [
+        sighting(company=date, date=date)
+        for date in ("2024-01-15", "2024-01-16", "2024-01-31", "bad")
+    ]
     log += [sighting(company="reposted", date=date) for date in ("2023-12-01", "2024-01-29")]
-    listed = postings.listed_postings(postings.dedup_postings(table(spark, "sightings", log)), TODAY)
+    listed = postings.listed_postings(
+        postings.dedup_postings(table(spark, "sightings", log)), TODAY
+    )
     assert rows(listed.select("company")) == [("2024-01-16",), ("2024-01-31",)]
 
 
 def test_a_gap_of_fourteen_days_continues_a_spell_and_fifteen_do_not(spark):
     seen = [("2024-01-01", "a"), ("2024-01-01", "b"), ("2024-01-15", "a"), ("2024-01-30", None)]
     log = table(spark, "sightings", [sighting(date=date, link=link) for date, link in seen])
-    assert rows(history.listing_spells(log).select("spell", "n_days", "n_links")) == [(1, 2, 2), (2, 1, 0)]
+    assert rows(
+        history.listing_spells(log).select("spell", "n_days", "n_links")
+    ) == [(1, 2, 2), (2, 1, 0)]
 
 
 def test_a_late_older_sighting_takes_a_posting_off_its_page_and_its_day(spark):
@@ -81,7 +94,9 @@ def test_a_late_older_sighting_takes_a_posting_off_its_page_and_its_day(spark):
             sighting(date="2024-01-02", delivered="2024-01-27T08:00"),
         ],
     )
-    sizes = history.listing_sizes(log, dt.date(2024, 1, 24), dt.date(2024, 1, 27)).where("region = 'WA'")
+    sizes = history.listing_sizes(
+        log, dt.date(2024, 1, 24), dt.date(2024, 1, 27)
+    ).where("region = 'WA'")
     assert [row[2:] for row in rows(sizes)] == [(0, 0), (1, 1), (1, 0), (0, 0)]
     assert_same_rows(
         history.restate_daily_counts(log),

@@ -24,7 +24,10 @@ LOG = [
 
 def rank(spark, ideals, **options):
     log, picks = table(spark, "sightings", LOG), table(spark, "ideal_postings", ideals)
-    return rows(ranking.rank_postings(log, picks, TODAY, **options).select("region", "rank", "company", "score"))
+    return rows(
+        ranking.rank_postings(log, picks, TODAY, **options)
+        .select("region", "rank", "company", "score")
+    )
 
 
 def test_newest_first_then_best_with_an_ideal_of_any_age_class_or_state(spark):
@@ -38,15 +41,21 @@ def test_newest_first_then_best_with_an_ideal_of_any_age_class_or_state(spark):
 
 
 def test_unmatched_ideals_are_reported_and_leave_the_scores_null(spark, caplog):
-    assert rank(spark, [("Clerk", "Nobody", "TX")], top_n=1) == [("NY", 1, "Jersey", None), ("WA", 1, "Newer", None)]
+    assert rank(spark, [("Clerk", "Nobody", "TX")], top_n=1) == [
+        ("NY", 1, "Jersey", None), ("WA", 1, "Newer", None)
+    ]
     assert "1 ideal posting(s) match no posting" in caplog.text and "Nobody" in caplog.text
 
 
 def test_settings_choose_what_is_listed(spark):
     settings = Settings(
-        title_rules={"OFFICE": ["Clerk"]}, regions={"South": ["TX"]}, max_age_days=400, num_features=1 << 18
+        title_rules={
+            "OFFICE": ["Clerk"]
+        }, regions={"South": ["TX"]}, max_age_days=400, num_features=1 << 18
     )
-    assert rank(spark, [("Data Scientist", "Copy", "WA")], settings=settings) == [("South", 1, "Ideal", 100.0)]
+    assert rank(
+        spark, [("Data Scientist", "Copy", "WA")], settings=settings
+    ) == [("South", 1, "Ideal", 100.0)]
 
 
 def test_scores_are_truncated_before_they_are_averaged(spark):
@@ -54,7 +63,11 @@ def test_scores_are_truncated_before_they_are_averaged(spark):
         return {"buckets": [0, 5], "weights": [cosine, math.sqrt(1 - cosine**2)]}
 
     candidates = table(spark, f"id int, vector {VECTOR}", [(1, at_cosine(1.0))])
-    ideals = table(spark, f"ideal_title string, vector {VECTOR}", [("a", at_cosine(0.709)), ("b", at_cosine(0.019))])
+    ideals = table(
+        spark,
+        f"ideal_title string, vector {VECTOR}",
+        [("a", at_cosine(0.709)), ("b", at_cosine(0.019))],
+    )
     assert rows(scoring.mean_score(scoring.score_pairs(candidates, ideals))) == [(1, 35.5)]
 
 
@@ -66,7 +79,9 @@ def test_a_pick_in_several_towns_stands_for_the_smallest(spark):
     assert rows(resolved) == [("A", "B", "OR", 0, None, None), ("A", "B", "WA", 3, "Vela", "VELA")]
 
 
-def test_results_hold_when_no_table_is_small_enough_to_ship(spark, small_dir, like_a_cluster, monkeypatch):
+def test_results_hold_when_no_table_is_small_enough_to_ship(
+    spark, small_dir, like_a_cluster, monkeypatch
+):
     for name in ("MAX_INLINE_ROWS", "MAX_BROADCAST_ROWS", "HOT_KEY_ROWS"):
         monkeypatch.setattr(joins, name, 2)
     monkeypatch.setattr(features, "MAX_INLINE_TERMS", 2)

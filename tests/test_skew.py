@@ -25,8 +25,12 @@ def skewed(spark) -> DataFrame:
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, monkeypatch, how):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
-    names = spark.range(-1, 500).select(F.nullif("id", F.lit(-1)).alias("key"), F.hex("id").alias("name"))
-    assert_same_rows(joins.lookup(skewed, names, ["key"], how), joins.join_null_safe(skewed, names, ["key"], how))
+    names = spark.range(-1, 500).select(
+        F.nullif("id", F.lit(-1)).alias("key"), F.hex("id").alias("name")
+    )
+    assert_same_rows(
+        joins.lookup(skewed, names, ["key"], how), joins.join_null_safe(skewed, names, ["key"], how)
+    )
 
 
 def test_lookup_spreads_a_hot_key(spark, skewed, monkeypatch):
@@ -43,7 +47,9 @@ def test_a_table_is_broadcast_only_if_it_proves_small(spark, monkeypatch):
     assert_same_rows(joins.broadcast_if_small(spark.range(10)), spark.range(10))
 
 
-@pytest.mark.parametrize("limit", [("MAX_INLINE_ROWS", 256), ("MAX_INLINE_ROWS", 3), ("MAX_INLINE_BYTES", 0)])
+@pytest.mark.parametrize(
+    "limit", [("MAX_INLINE_ROWS", 256), ("MAX_INLINE_ROWS", 3), ("MAX_INLINE_BYTES", 0)]
+)
 def test_apply_each_gives_the_same_rows_inlined_or_in_blocks(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, *limit)
     factors = spark.range(10).toDF("factor")
@@ -53,21 +59,29 @@ def test_apply_each_gives_the_same_rows_inlined_or_in_blocks(spark, monkeypatch,
 
     expected = [(i, i * factor) for i in range(30) for factor in range(10)]
     assert_same_rows(joins.apply_each(spark.range(30), factors, multiply), expected)
-    assert rows(joins.apply_each(spark.range(2), factors.limit(0), multiply)) == [(0, None), (1, None)]
+    assert rows(
+        joins.apply_each(spark.range(2), factors.limit(0), multiply)
+    ) == [(0, None), (1, None)]
 
 
 def test_numbering_equals_a_window(skewed):
     order = [F.xxhash64("id").desc()]
-    expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    expected = skewed.withColumn(
+        "n", F.row_number().over(Window.partitionBy("key").orderBy(*order))
+    )
     assert_same_rows(ordering.number_rows(skewed, ["key"], order, "n"), expected)
     for n in (3, 1500):
-        assert_same_rows(ordering.top_rows(skewed, ["key"], order, n), expected.where(F.col("n") <= n))
+        assert_same_rows(
+            ordering.top_rows(skewed, ["key"], order, n), expected.where(F.col("n") <= n)
+        )
 
 
 def test_numbering_splits_even_a_mass_of_equal_rows(skewed, monkeypatch):
     slices = []
     store = ordering.materialize
-    monkeypatch.setattr(ordering, "materialize", lambda df, label: slices.append(df) or store(df, label))
+    monkeypatch.setattr(
+        ordering, "materialize", lambda df, label: slices.append(df) or store(df, label)
+    )
     numbered = ordering.number_rows(skewed.select("key"), [], ["key"], "n").orderBy("n").collect()
     assert [row.n for row in numbered] == list(range(1, 8001))
     assert [row.key for row in numbered] == [row.key for row in skewed.orderBy("key").collect()]

@@ -4,11 +4,9 @@ import datetime as dt
 import json
 import random
 import re
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from jobquarry.operators.postings import dedup_postings
 from jobquarry.schemas import RANKING, SIGHTING_FIELDS
@@ -65,7 +63,9 @@ def test_the_log_holds_plain_utf8_records_in_day_folders(spark, tmp_path):
 
 def test_hourly_logs_are_read_with_or_without_names_in_their_folders(spark, tmp_path):
     line = log_line(1, sighting(), "2024-01-26T08:30")
-    sighting_log.write_hourly_lines(table(spark, "log_lines", [line, log_line(2, None)]), str(tmp_path))
+    sighting_log.write_hourly_lines(
+        table(spark, "log_lines", [line, log_line(2, None)]), str(tmp_path)
+    )
     (file,) = tmp_path.glob("year=2024/month=01/day=26/hour=08/*.txt")
     assert sorted(file.read_text().splitlines()) == ["", line[2]]
     (tmp_path / "2023/12/01/06").mkdir(parents=True)
@@ -118,13 +118,18 @@ def test_a_store_that_can_join_files_itself_is_left_to_do_so(spark, tmp_path):
 def test_a_page_made_from_many_parts_is_one_document_in_rank_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(region_pages, "ROWS_PER_PART", 10)
     ranks = random.Random(11).sample(range(1, 121), 120)
-    listing = [("Bay + Coast", rank, "<script>é", None, TODAY, "Vela", "CA", '"x', None) for rank in ranks]
+    listing = [
+        ("Bay + Coast", rank, "<script>é", None, TODAY, "Vela", "CA", '"x', None) for rank in ranks
+    ]
     region_pages.write_reports(table(spark, RANKING, listing), str(tmp_path), NOON)
 
     page = (tmp_path / "Bay + Coast.html").read_text(encoding="utf-8")
-    assert page.startswith("<!DOCTYPE html>") and page.endswith("</html>\n") and "<script>" not in page
+    assert page.startswith(
+        "<!DOCTYPE html>"
+    ) and page.endswith("</html>\n") and "<script>" not in page
     assert list(map(int, re.findall(r"<tr><td>(\d+)", page))) == list(range(1, 121))
-    assert rows(region_pages.read_reports(spark, str(tmp_path)).select("region", "title_cell", "footer").distinct()) == [
+    printed = region_pages.read_reports(spark, str(tmp_path))
+    assert rows(printed.select("region", "title_cell", "footer").distinct()) == [
         (
             "Bay + Coast",
             '<a href="https://jobs.example.com&quot;x">&lt;script&gt;é</a>',
@@ -174,7 +179,9 @@ def test_the_store_follows_batches_in_any_order_through_stops_and_rewrites(spark
 def test_a_merge_writes_only_the_postings_it_touches(spark, tmp_path):
     store = PostingStore(spark, str(tmp_path))
     store.merge("history", table(spark, "sightings", [sighting(company=str(i)) for i in range(50)]))
-    with store.merging("news", table(spark, "sightings", [sighting(company="7"), sighting()])) as merge:
+    with store.merging(
+        "news", table(spark, "sightings", [sighting(company="7"), sighting()])
+    ) as merge:
         assert (merge.before.count(), merge.after.count()) == (1, 2)
     assert store.read().count() == 51
 

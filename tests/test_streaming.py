@@ -46,13 +46,17 @@ def forget_last_batch(checkpoint) -> None:
 
 def test_lines_land_once_in_their_hour_and_corrupt_ones_are_kept_aside(spark, deliver, tmp_path):
     paths = [str(tmp_path / name) for name in ("log", "quarantine", "checkpoint")]
-    lines = deliver("log_lines", log_line(1, sighting()), log_line(2, "made-up garbage"), log_line(3, " "))
+    lines = deliver(
+        "log_lines", log_line(1, sighting()), log_line(2, "made-up garbage"), log_line(3, " ")
+    )
     stream_sightings(lines, *paths)
     for query in ("log", "quarantine"):
         forget_last_batch(tmp_path / "checkpoint" / query)
     stream_sightings(deliver("log_lines", log_line(4, sighting(), "2023-03-12T02:30")), *paths)
 
-    assert rows(scan_landed(spark, paths[0]).select("line_id", "folder")) == [(1, "2024/01/26/08"), (4, "2023/03/12/02")]
+    assert rows(scan_landed(spark, paths[0]).select("line_id", "folder")) == [
+        (1, "2024/01/26/08"), (4, "2023/03/12/02")
+    ]
     assert rows(spark.read.parquet(paths[1]).select("line_id", "raw")) == [(2, "made-up garbage")]
     assert scan_sightings(spark, paths[0]).count() == 2
 
@@ -61,7 +65,9 @@ def test_postings_take_late_sightings_and_count_each_once_across_crashes(deliver
     def state(stream) -> list[tuple]:
         return rows(stream_postings(stream, str(tmp_path)).select("date", "link", "n_sightings"))
 
-    assert state(deliver("sightings", sighting(), sighting())) == [(dt.date(2024, 1, 25), "/job/1", 2)]
+    assert state(deliver("sightings", sighting(), sighting())) == [
+        (dt.date(2024, 1, 25), "/job/1", 2)
+    ]
     stream = deliver("sightings", sighting(date="2020-01-01", link="/old"))
     with stop_at(Files, "write_text"), pytest.raises(StreamingQueryException):
         state(stream)
@@ -72,24 +78,37 @@ def test_postings_take_late_sightings_and_count_each_once_across_crashes(deliver
 
 def test_a_late_sighting_moves_a_posting_and_its_day_leaves_the_axis(deliver, tmp_path):
     def trend(stream) -> list[tuple]:
-        found = stream_region_trends(stream, str(tmp_path)).where("series = 'WA'").orderBy("date").collect()
+        found = (
+            stream_region_trends(stream, str(tmp_path))
+            .where("series = 'WA'")
+            .orderBy("date")
+            .collect()
+        )
         return [(row.date.day, row.n, round(row.ewma, 6)) for row in found]
 
-    assert trend(deliver("sightings", sighting(), sighting(company="B", date="2024-01-20"))) == [(20, 1, 1), (25, 1, 1)]
-    stream = deliver("sightings", sighting(date="2024-01-20"), sighting(location="Dune, NJ", date="2024-01-27"))
+    assert trend(
+        deliver("sightings", sighting(), sighting(company="B", date="2024-01-20"))
+    ) == [(20, 1, 1), (25, 1, 1)]
+    stream = deliver(
+        "sightings", sighting(date="2024-01-20"), sighting(location="Dune, NJ", date="2024-01-27")
+    )
     assert trend(stream) == [(20, 2, 2), (27, 0, round(6 / 7, 6))]
     forget_last_batch(tmp_path / "checkpoint")
     assert trend(stream) == [(20, 2, 2), (27, 0, round(6 / 7, 6))]
 
 
 def test_a_new_posting_is_scored_once_by_its_first_line(spark, deliver, tmp_path):
-    known = dedup_postings(table(spark, "sightings", [sighting(), sighting(company=None, text="drive vans")]))
+    known = dedup_postings(
+        table(spark, "sightings", [sighting(), sighting(company=None, text="drive vans")])
+    )
     ideals = table(spark, "ideal_postings", [("Data Scientist", "Acme", "WA")])
     ScoringModel.fit(featurize(known), ideals, str(tmp_path / "model"))
 
     def scored(stream) -> list[tuple]:
         model = ScoringModel(spark, str(tmp_path / "model"))
-        return rows(stream_scores(stream, model, str(tmp_path)).select("company", "line_id", "score"))
+        return rows(
+            stream_scores(stream, model, str(tmp_path)).select("company", "line_id", "score")
+        )
 
     stream = deliver(
         "log_lines",
@@ -100,7 +119,11 @@ def test_a_new_posting_is_scored_once_by_its_first_line(spark, deliver, tmp_path
     )
     with stop_at(Files, "move", call=2), pytest.raises(StreamingQueryException):
         scored(stream)
-    deliver("log_lines", log_line(5, sighting(company="New")), log_line(6, sighting(company="Mute", text=None)))
+    deliver(
+        "log_lines",
+        log_line(5, sighting(company="New")),
+        log_line(6, sighting(company="Mute", text=None)),
+    )
     assert scored(stream) == [("Mute", 6, 0.0), ("New", 2, 100.0)]
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
 
@@ -112,7 +135,9 @@ def test_cards_wait_for_the_last_fetch_of_their_day(spark, deliver, tmp_path):
         return CrawlStream(spark, folders, str(tmp_path / "state"))
 
     cards = card("Before", "/before") + card("After", "/after") + card("Tomorrow", "/tomorrow")
-    deliver("crawl_pages", detail_page(1, "/before", "early", "2024-01-28T05:00"), search_page(2, cards))
+    deliver(
+        "crawl_pages", detail_page(1, "/before", "early", "2024-01-28T05:00"), search_page(2, cards)
+    )
     assert job().process(deliver("crawl_pages", detail_page(3, "/after", "first"))).isEmpty()
 
     stream = deliver(
@@ -123,8 +148,12 @@ def test_cards_wait_for_the_last_fetch_of_their_day(spark, deliver, tmp_path):
     )
     with stop_at(Files, "move", call=2), pytest.raises(StreamingQueryException):
         job().process(stream)
-    assert rows(job().process(stream).select("title", "text")) == [("After", "last"), ("Before", "early")]
+    assert rows(job().process(stream).select("title", "text")) == [
+        ("After", "last"), ("Before", "early")
+    ]
     assert rows(job().settle().select("page_id", "text")) == [(6, "next day")]
     assert job().settle().isEmpty()
     assert scan_sightings(spark, folders.log).count() == 3
-    assert rows(CrawlLedger(spark, folders).rejects().select("page_id", "pos", "reason")) == [(2, 2, "no_detail")]
+    assert rows(
+        CrawlLedger(spark, folders).rejects().select("page_id", "pos", "reason")
+    ) == [(2, 2, "no_detail")]

@@ -18,15 +18,32 @@ from tests.compare import rows, run_sql
 @pytest.mark.parametrize("span", [1, 2, 7, 28])
 def test_ewma_agrees_with_pandas_on_a_series_of_many_years(spark, span):
     counts = np.random.default_rng(5).integers(0, 10_000, 3_000)
-    series = table(spark, "series string, step int, n bigint", [("a", *pair) for pair in enumerate(counts.tolist())])
-    found = [row.ewma for row in trends.ewma(series, ["series"], "step", "n", span).orderBy("step").collect()]
+    series = table(
+        spark,
+        "series string, step int, n bigint",
+        [("a", *pair) for pair in enumerate(counts.tolist())],
+    )
+    found = [
+        row.ewma
+        for row in trends.ewma(series, ["series"], "step", "n", span).orderBy("step").collect()
+    ]
     assert found == pytest.approx(pd.Series(counts).ewm(span=span).mean().tolist(), abs=1e-9, rel=0)
 
 
 def test_days_without_postings_cause_no_decay_and_absent_series_are_zero(spark):
-    days = [("2023-01-01", "Vela, WA", 3), ("2023-06-01", "Dune, NJ", 1), ("2024-01-01", "Vela, WA", 5)]
-    log = [sighting(company=f"{day} {i}", location=place, date=day) for day, place, n in days for i in range(n)]
-    found = trends.posting_trends(dedup_postings(table(spark, "sightings", log)), "region").orderBy("date").collect()
+    days = [
+        ("2023-01-01", "Vela, WA", 3), ("2023-06-01", "Dune, NJ", 1), ("2024-01-01", "Vela, WA", 5)
+    ]
+    log = [
+        sighting(company=f"{day} {i}", location=place, date=day)
+        for day, place, n in days
+        for i in range(n)
+    ]
+    found = (
+        trends.posting_trends(dedup_postings(table(spark, "sightings", log)), "region")
+        .orderBy("date")
+        .collect()
+    )
     assert [row.ewma for row in found if row.series == "WA"] == pytest.approx([3, 9 / 7, 107 / 37])
     assert [row.n for row in found if row.series == "NY"] == [0, 1, 0]
     assert [row.ewma for row in found if row.series == "CA"] == [0, 0, 0]
@@ -35,10 +52,14 @@ def test_days_without_postings_cause_no_decay_and_absent_series_are_zero(spark):
 def test_the_best_span_is_short_for_a_trend_long_for_noise_and_the_smallest_on_a_tie(spark):
     shapes = {"rising": range(60), "noisy": [5] + [0, 10] * 30, "flat": [0] * 60, "single": [4]}
     series = [
-        (TODAY + dt.timedelta(days=i), name, n) for name, counts in shapes.items() for i, n in enumerate(counts)
+        (
+            TODAY + dt.timedelta(days=i), name, n
+        ) for name, counts in shapes.items() for i, n in enumerate(counts)
     ]
     spans = trends.compare_spans(table(spark, "date date, series string, n bigint", series))
-    assert rows(spans.where("best").select("series", "span")) == [("flat", 2), ("noisy", 28), ("rising", 2)]
+    assert rows(spans.where("best").select("series", "span")) == [
+        ("flat", 2), ("noisy", 28), ("rising", 2)
+    ]
 
 
 def test_a_constant_series_is_forecast_exactly_by_every_span(spark):
