@@ -33,26 +33,17 @@ def digest(items: Column) -> Column:
     return F.unhex(F.substring(F.sha2(F.to_json(items), 256), 1, 32))
 
 
-def total(numbers: Column) -> Column:
-    """The sum of an array of doubles."""
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
-
-
 def tally(items: Column) -> Column:
     """``struct<values, counts>``: the distinct items, ascending, and how often each occurs."""
 
     def count_runs(ordered: Column) -> Column:
-        starts = F.array_compact(
-            F.transform(ordered, lambda item, i: F.when(~item.eqNullSafe(F.get(ordered, i - 1)), i))
+        borders = F.filter(
+            F.sequence(F.lit(0), F.size(ordered)),
+            lambda i: ~F.get(ordered, i).eqNullSafe(F.get(ordered, i - 1)),
         )
-        return let(
-            starts,
-            lambda at: F.struct(
-                F.transform(at, lambda start: ordered[start]).alias("values"),
-                F.transform(
-                    at, lambda start, run: F.coalesce(F.get(at, run + 1), F.size(ordered)) - start
-                ).alias("counts"),
-            ),
+        counts = let(
+            borders, lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda end, i: end - at[i])
         )
+        return F.struct(F.array_distinct(ordered).alias("values"), counts.alias("counts"))
 
     return let(F.sort_array(items), count_runs)

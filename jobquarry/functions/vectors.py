@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobquarry.functions.arrays import let, tally, total
+from jobquarry.functions.arrays import let, tally
 
 
 def sparse(buckets: Column, weights: Column) -> Column:
@@ -26,7 +26,7 @@ def unit(vector: Column) -> Column:
 
     def scale(v: Column) -> Column:
         return let(
-            F.sqrt(total(F.transform(v["weights"], lambda w: w * w))),
+            F.sqrt(F.aggregate(v["weights"], F.lit(0.0), lambda total, w: total + w * w)),
             lambda length: F.when(
                 length > 0, sparse(v["buckets"], F.transform(v["weights"], lambda w: w / length))
             ),
@@ -59,7 +59,7 @@ def dot(vector: Column, dense_vector: Column) -> Column:
         vector["weights"],
         lambda bucket, weight: weight * F.coalesce(F.get(dense_vector, bucket), F.lit(0.0)),
     )
-    return F.when(dense_vector.isNotNull(), total(products))
+    return F.when(dense_vector.isNotNull(), F.aggregate(products, F.lit(0.0), lambda a, b: a + b))
 
 
 def cosine(a: Column, b: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobquarry.operators.features import idf_weights, revise_idf, with_hashed_grams, with_vectors
+from jobquarry.operators.joins import broadcast_if_small
 from jobquarry.operators.postings import listed_postings
 from jobquarry.operators.ranking import rank_in_region
 from jobquarry.operators.scoring import ideal_vectors, mean_score, score_pairs
@@ -81,7 +82,7 @@ def rank_stored(
     postings = store.read()
     idf = idf_weights(store.commits.read("idf", IDF))
     listed = listed_postings(postings, as_of, settings)
-    picked = postings.join(ideals, list(PICK_KEY), "left_semi")
+    picked = postings.join(broadcast_if_small(ideals), list(PICK_KEY), "left_semi")
     pairs = score_pairs(
         with_vectors(with_hashed_grams(listed, stop_words, settings), idf),
         ideal_vectors(with_hashed_grams(picked, stop_words, settings), ideals, idf),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jobquarry.jobs.folders import Folders
 from jobquarry.operators import crawl
+from jobquarry.operators.joins import broadcast_if_small
 from jobquarry.schemas import ACCEPTED_CARD, PAGE_REPORT, REJECTED_CARD, SEARCH_KEY
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.commits import Journal
@@ -81,7 +82,8 @@ def ingest_crawl(
     ledger = CrawlLedger(pages.sparkSession, folders)
     search_pages = ledger.pending(crawl.pages_of_kind(pages, "search"))
     if searches is not None:
-        search_pages = search_pages.join(searches, list(SEARCH_KEY), "left_semi")
+        configured = broadcast_if_small(searches)
+        search_pages = search_pages.join(configured, list(SEARCH_KEY), "left_semi")
     cards = materialize(crawl.linked_cards(search_pages, settings), "cards")
     return ledger.settle(search_pages, cards, crawl.detail_texts(pages), settings)
 

@@ -51,10 +51,7 @@ def cluster_postings(
     if points.isEmpty():
         members, centres = empty_table(spark, "text_id binary, cluster int, distance double"), []
     else:
-        # The block solver fails when there are fewer distinct points than clusters.
-        kmeans = KMeans(k=k, solver="row", seed=_SEED, maxIter=MAX_PASSES, tol=0.005)
-        kmeans.setWeightCol("n_copies").setPredictionCol("cluster")
-        members, centres = _settle(kmeans.fit(points).transform(points), k)
+        members, centres = _settle(_kmeans(k).fit(points).transform(points), k)
 
     with Commits(spark, model_dir).commit("clusters") as folder:
         rows = [{"cluster": i, "centre": centre.tolist()} for i, centre in enumerate(centres)]
@@ -63,6 +60,23 @@ def cluster_postings(
     return lookup(checkpoint(postings), members, ["text_id"]).drop("text_id")
 
 
+def _kmeans(k: int) -> KMeans:
+    """Random starts, as spread-out ones waste clusters on freak texts such as error pages.
+
+    The row solver, unlike the default one, copes with fewer distinct points than clusters.
+    """
+    return KMeans(
+        k=k,
+        initMode="random",
+        solver="row",
+        weightCol="n_copies",
+        predictionCol="cluster",
+        seed=_SEED,
+        maxIter=MAX_PASSES,
+        tol=0.005,
+    )
+
+
 def _unit_vectors(features: DataFrame, idf: Sequence[float]) -> DataFrame:
     """``text_id, n_copies, features`` in a layout fixed by the data, so that sampling repeats."""
     n_partitions = max(_MIN_PARTITIONS, math.ceil(features.count() / _TEXTS_PER_PARTITION))

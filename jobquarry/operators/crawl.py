@@ -12,7 +12,7 @@ from jobquarry.functions.dates import day_stamp
 from jobquarry.functions.entities import decode_entities
 from jobquarry.functions.markup import anchor_tags, html_to_text, raw_attribute
 from jobquarry.functions.strings import strip
-from jobquarry.operators.joins import lookup
+from jobquarry.operators.joins import broadcast_if_small, lookup
 from jobquarry.operators.postings import with_place
 from jobquarry.schemas import POSTING_KEY, SEARCH_KEY, SIGHTING_FIELDS
 from jobquarry.settings import DEFAULTS, Settings
@@ -192,7 +192,9 @@ def crawl_health(searches: DataFrame, report: DataFrame) -> DataFrame:
 def search_yield(searches: DataFrame, search_pages: DataFrame, sightings: DataFrame) -> DataFrame:
     """Per configured search, its sightings, their postings and those that only it has found."""
     configured = searches.select(*SEARCH_KEY).distinct()
-    pages = search_pages.select("page_id", *SEARCH_KEY).join(configured, list(SEARCH_KEY))
+    pages = search_pages.select("page_id", *SEARCH_KEY).join(
+        broadcast_if_small(configured), list(SEARCH_KEY)
+    )
     finds = with_place(sightings).select("page_id", *POSTING_KEY).join(pages, "page_id")
     # After the count, a posting has at most one row per search.
     n_searches = F.count("*").over(Window.partitionBy(*POSTING_KEY))

@@ -29,8 +29,10 @@ MISS_RATE = 0.05
 MIN_BANDS = 32
 
 # A band value that more vectors than this share is a crowd, to be met in growing samples.
+# Its members share most of their bands, so the first sample uses only a few.
 CROWD_SIZE = 256
 CROWD_GROWTH = 16
+CROWD_BANDS = 4
 
 # Best matches can be far away, so their bands are short and many.
 LOOSE_BANDS = (96, 3)
@@ -63,8 +65,8 @@ def similar_postings(
     asking = asking.where(F.col("n_copies") <= k)
     is_close = F.col("cosine") >= min_cosine
 
-    for one_in in _crowd_samples(index):
-        met = _candidates(asking, _sample(index, one_in), min_cosine)
+    for sample in _crowd_samples(index):
+        met = _candidates(asking, sample, min_cosine)
         likeliest = top_rows(met, ["probe_id"], ["bits", "text_id"], 2 * k)
         close = checkpoint(_with_cosines(likeliest, index, idf).where(is_close))
         served = close.groupBy("probe_id").count().where(F.col("count") >= k)
@@ -128,16 +130,17 @@ def _copies(asking: DataFrame) -> DataFrame:
     return asking.select("probe_id", F.col("probe_id").alias("text_id"), F.lit(1.0).alias("cosine"))
 
 
-def _sample(index: DataFrame, one_in: int) -> DataFrame:
-    return index.where(F.pmod(F.xxhash64("text_id"), F.lit(one_in)) == 0)
-
-
-def _crowd_samples(index: DataFrame) -> list[int]:
-    """Sampling intervals, starting with one that thins the largest crowd to ``CROWD_SIZE``."""
-    bands = _sample(index, CROWD_GROWTH).select(F.explode("bands").alias("band"))
-    largest = CROWD_GROWTH * (bands.groupBy("band").count().agg(F.max("count")).first()[0] or 1)
-    steps = math.ceil(math.log(largest / CROWD_SIZE, CROWD_GROWTH))
-    return [CROWD_GROWTH**step for step in range(steps, 0, -1)]
+def _crowd_samples(index: DataFrame) -> list[DataFrame]:
+    """Growing samples of the index. The first thins the largest crowd to ``CROWD_SIZE``."""
+    few_bands = index.withColumn("bands", F.slice("bands", 1, CROWD_BANDS))
+    crowds = few_bands.select(F.explode("bands").alias("band")).groupBy("band").count()
+    largest = crowds.agg(F.max("count")).first()[0] or 1
+    n_samples = math.ceil(math.log(largest / CROWD_SIZE, CROWD_GROWTH))
+    lot = F.xxhash64("text_id")
+    return [
+        (few_bands if step == n_samples else index).where(lot % CROWD_GROWTH**step == 0)
+        for step in range(n_samples, 0, -1)
+    ]
 
 
 def _candidates(asking: DataFrame, index: DataFrame, min_cosine: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobquarry.operators.joins import broadcast_if_small, join_null_safe
-from jobquarry.sources.scratch import materialize
+from jobquarry.sources.scratch import checkpoint
 
 SortOrder = Sequence[Column | str]
 
@@ -18,10 +18,10 @@ def number_rows(df: DataFrame, within: Sequence[str], order: SortOrder, name: st
 
     A ``row_number`` window would sort each group in one task. Here all rows are range-partitioned
     into sorted slices and numbered inside their slice; a group's run in a slice is then shifted
-    by the sizes of its runs in earlier slices. The slices are stored first because their borders
+    by the sizes of its runs in earlier slices. The slices are checkpointed because their borders
     come from sampling and would differ if they were computed twice.
     """
-    slices = materialize(
+    slices = checkpoint(
         # The source partition breaks ties, so that a mass of equal rows is split as well.
         df.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*within, *order, "_source")
@@ -30,8 +30,7 @@ def number_rows(df: DataFrame, within: Sequence[str], order: SortOrder, name: st
             *df.columns,
             F.spark_partition_id().alias("_slice"),
             F.monotonically_increasing_id().alias("_serial"),
-        ),
-        "slices",
+        )
     )
     runs = slices.groupBy(*within, "_slice").agg(
         F.count("*").alias("_size"), F.min("_serial").alias("_first")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobquarry.functions.arrays import let
 from jobquarry.functions.vectors import dense, dot, percent_score
 from jobquarry.operators.features import fit_weights, with_vectors
-from jobquarry.operators.joins import apply_each
+from jobquarry.operators.joins import apply_each, broadcast_if_small
 from jobquarry.schemas import PICK_KEY
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.scratch import checkpoint
@@ -30,7 +30,7 @@ def resolve_picks(postings: DataFrame, picks: DataFrame, carry: Sequence[str]) -
     the pick, ``n_matches``, ``city`` and the ``carry`` columns, which are null without a match.
     """
     wanted = picks.select(*PICK_KEY)
-    matches = postings.join(wanted, list(PICK_KEY), "left_semi")
+    matches = postings.join(broadcast_if_small(wanted), list(PICK_KEY), "left_semi")
     chosen = F.min_by(F.struct("city", *carry), "city")
     return (
         matches.unionByName(wanted, allowMissingColumns=True)

@@ -51,7 +51,7 @@ def test_settings_choose_what_is_listed(spark):
     settings = Settings(
         title_rules={
             "OFFICE": ["Clerk"]
-        }, regions={"South": ["TX"]}, max_age_days=400, num_features=1 << 18
+        }, regions={"South": ["TX"]}, max_age_days=400, num_features=4096
     )
     assert rank(
         spark, [("Data Scientist", "Copy", "WA")], settings=settings

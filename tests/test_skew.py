@@ -77,11 +77,8 @@ def test_numbering_equals_a_window(skewed):
 
 
 def test_numbering_splits_even_a_mass_of_equal_rows(skewed, monkeypatch):
-    slices = []
-    store = ordering.materialize
-    monkeypatch.setattr(
-        ordering, "materialize", lambda df, label: slices.append(df) or store(df, label)
-    )
+    slices, checkpoint = [], ordering.checkpoint
+    monkeypatch.setattr(ordering, "checkpoint", lambda df: slices.append(df) or checkpoint(df))
     numbered = ordering.number_rows(skewed.select("key"), [], ["key"], "n").orderBy("n").collect()
     assert [row.n for row in numbered] == list(range(1, 8001))
     assert [row.key for row in numbered] == [row.key for row in skewed.orderBy("key").collect()]
