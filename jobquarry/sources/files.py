@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,12 +44,22 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a new folder that is removed when the application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
+    def temporary_folder(self, parent: str, prefix: str) -> str:
+        """A new folder in ``parent`` that is removed when the application ends."""
+        folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def working_folder(self, parent: str) -> Iterator[str]:
+        """A new hidden folder in ``parent`` that is removed when the block ends."""
+        folder = f"{parent}/_{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file. It is an error if the file exists."""
@@ -61,13 +72,16 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
     def move_table(self, source: str, target: str) -> None:
-        """Add the files of one table to another, partition by partition. It can be resumed."""
+        """Add the files of one table to another, partition by partition.
+
+        It can be resumed: Spark's file names are unique, so one that the target has was moved.
+        """
         self.make_folder(target)
         for name in self.names(source):
-            if "=" in name and self.exists(f"{target}/{name}"):
-                self.move_table(f"{source}/{name}", f"{target}/{name}")
-            else:
+            if not self.exists(f"{target}/{name}"):
                 self.move(f"{source}/{name}", f"{target}/{name}")
+            elif "=" in name:
+                self.move_table(f"{source}/{name}", f"{target}/{name}")
 
     def concatenate(self, parts: Sequence[str], target: str) -> None:
         """Create a file from parts that were written for this purpose and may be used up.

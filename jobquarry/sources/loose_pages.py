@@ -80,9 +80,10 @@ def scan_loose_pages(spark: SparkSession, root: str) -> DataFrame:
                 html = [content(path) for path in some["path"].to_pylist()]
                 yield pa.record_batch({"archive_key": some["archive_key"], "html": html})
 
+    n_cores = spark.sparkContext.defaultParallelism
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     top = literal_table(spark, [{"path": "", "is_folder": True}], "path string, is_folder boolean")
-    hours = _descend(top, uri, _LEVELS_TO_HOUR).repartition(n_tasks, "path")
+    hours = _descend(top, uri, _LEVELS_TO_HOUR).repartition(n_cores, "path")
     jobs = _descend(hours, uri, _LEVELS_TO_JOB).repartition(n_tasks, "path")
     key = F.col("archive_key")
     files = _descend(jobs, uri, math.inf).withColumn("archive_key", _key_of(F.col("path")))

@@ -7,6 +7,7 @@ from jobquarry.functions.addresses import archive_key
 from jobquarry.functions.dates import HOUR_PARTS, hour_folder, hour_parts
 from jobquarry.schemas import HOUR_FOLDERS, TABLES
 from jobquarry.settings import DEFAULTS, Settings
+from jobquarry.sources.commits import Journal
 from jobquarry.sources.tables import partitioned_writer, read_or_empty
 
 _SCHEMA = f"{TABLES['crawl_pages']}, archive_key string, {HOUR_FOLDERS}"
@@ -26,10 +27,12 @@ def archive_pages(pages: DataFrame, path: str, settings: Settings = DEFAULTS) ->
     fetched = F.col("fetched_at")
     first, last = pages.agg(hour_folder(F.min(fetched)), hour_folder(F.max(fetched))).first()
     same_hours = F.concat_ws("/", *HOUR_PARTS).between(first, last)
-    known = scan_pages(pages.sparkSession, path).where(same_hours).select("page_id")
-    new = with_archive_keys(pages.join(known, "page_id", "left_anti"), settings)
-    filed = new.withColumns(hour_parts(fetched))
-    partitioned_writer(filed, *HOUR_PARTS).parquet(path, mode="append")
+    journal = Journal(pages.sparkSession, f"{path}/_journal", {"pages": path})
+    with journal.append("pages") as paths:
+        known = scan_pages(pages.sparkSession, path).where(same_hours).select("page_id")
+        new = with_archive_keys(pages.join(known, "page_id", "left_anti"), settings)
+        filed = new.withColumns(hour_parts(fetched))
+        partitioned_writer(filed, *HOUR_PARTS).parquet(paths["pages"])
 
 
 def scan_pages(spark: SparkSession, path: str) -> DataFrame:

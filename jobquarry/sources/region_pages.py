@@ -25,28 +25,25 @@ def write_reports(
     A page is then the bytes of its head, its parts in order and its tail.
     """
     files = Files(ranked.sparkSession, folder)
-    pieces = f"{folder}/_pieces"
-    files.make_temporary_folder(pieces)
-    part = F.format_string("%012d", F.floor(F.col("rank") / ROWS_PER_PART))
-    (
-        region_reports(ranked, base_url)
-        .withColumn("part", part)
-        .repartition("region", "part")
-        .sortWithinPartitions("region", "part", "rank")
-        .drop("rank")
-        .write.partitionBy("region", "part")
-        .text(f"{pieces}/rows", compression="none")
-    )
+    with files.working_folder(folder) as pieces:
+        _write_parts(region_reports(ranked, base_url), f"{pieces}/rows")
+        parts = defaultdict(list)
+        for file in files.table_files(f"{pieces}/rows"):
+            region = unquote(file.split("/")[0].removeprefix("region="))
+            parts[region].append(f"{pieces}/rows/{file}")
+        for number, (region, rows) in enumerate(parts.items()):
+            head, tail = f"{pieces}/head-{number}", f"{pieces}/tail-{number}"
+            files.write_text(head, page_head(region))
+            files.write_text(tail, page_tail(updated_at))
+            files.concatenate([head, *rows, tail], f"{folder}/{region}.html")
 
-    parts = defaultdict(list)
-    for file in files.table_files(f"{pieces}/rows"):
-        region = unquote(file.split("/")[0].removeprefix("region="))
-        parts[region].append(f"{pieces}/rows/{file}")
-    for number, (region, rows) in enumerate(parts.items()):
-        head, tail = f"{pieces}/head-{number}", f"{pieces}/tail-{number}"
-        files.write_text(head, page_head(region))
-        files.write_text(tail, page_tail(updated_at))
-        files.concatenate([head, *rows, tail], f"{folder}/{region}.html")
+
+def _write_parts(rows: DataFrame, path: str) -> None:
+    """One file per region and run of ranks, in folders whose names sort in rank order."""
+    part = F.format_string("%012d", F.floor(F.col("rank") / ROWS_PER_PART))
+    parts = rows.withColumn("part", part).repartition("region", "part")
+    in_order = parts.sortWithinPartitions("region", "part", "rank").drop("rank")
+    in_order.write.partitionBy("region", "part").text(path, compression="none")
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

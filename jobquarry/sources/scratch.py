@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/jobquarry-{label}-{uuid.uuid4().hex}"
-    Files(spark, folder).make_temporary_folder(folder)
-    return folder
+    shared = shared_folder(spark).rstrip("/")
+    return Files(spark, shared).temporary_folder(shared, f"jobquarry-{label}-")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -51,7 +51,7 @@ DATES = [
 TEXTS = [
     "Menu Home. 3+ years of the big data pipelines and data science. Apply now",
     "Menu Home. Build churn models, big data models and Résumé parsers. Apply now",
-    "Menu Home. survey weights survey weights and sample size estimates. Apply now",
+    "Menu Home. poll weights poll weights and sample size estimates. Apply now",
     'quote " back\\slash \r\n line \N{LINE SEPARATOR} \N{KELVIN SIGN}elvin İstanbul 数据 \x00 nul',
     "the of and",
     "word",
@@ -120,7 +120,7 @@ def _pages() -> list[tuple]:
         detail_page(14, "/job/1", None, "2024-01-28T22:00"),
         detail_page(15, "/job/2", "<p title='>'>churn models<!-- never closed"),
         detail_page(16, "/job/3", ""),
-        detail_page(17, "/job/4?a=1&b=2", "survey weights &#x1F680;<script>never closed"),
+        detail_page(17, "/job/4?a=1&b=2", "poll weights &#x1F680;<script>never closed"),
         detail_page(18, LONG_LINK, 'sponsored big data<a href="never closed>'),
         detail_page(19, "/job/tomorrow", "too late", "2024-01-29T00:00"),
         detail_page(21, "/job/failed", None),

@@ -1,7 +1,7 @@
 """Stopping a job at a chosen point, as a crash would."""
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest import mock
 
@@ -11,12 +11,17 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
-    """Make the given call of a function raise instead of running. The call must be reached."""
+def stop_at(
+    owner: object, name: str, call: int = 1, when: Callable[..., bool] = lambda *args: True
+) -> Iterator[None]:
+    """Make one call of a function raise instead of running. That call must be reached.
+
+    Only the calls whose arguments satisfy ``when`` are counted.
+    """
     original, calls = getattr(owner, name), itertools.count(1)
 
     def stopping(*args, **kwargs):
-        if next(calls) == call:
+        if when(*args) and next(calls) == call:
             raise Stopped(f"stopped in {name}")
         return original(*args, **kwargs)
 

@@ -38,7 +38,7 @@ INPUTS = {
         search_page(2, card("Statistician", "/job/2", location="Dune, NJ"), "2024-01-16T06:00"),
         search_page(3, card("Programmer", "/job/1"), role="not_configured"),
         detail_page(4, "/job/1", "build churn models"),
-        detail_page(5, "/job/2", "weigh survey answers", "2024-01-16T07:00"),
+        detail_page(5, "/job/2", "weigh poll answers", "2024-01-16T07:00"),
     ],
     "searches": [("data_science", "Vela,_WA")] * 2 + [("never", "crawled")],
     "ideal_postings": [("ML Lead", "Acme", "WA")],
@@ -65,10 +65,18 @@ def page_names(release: site.Release) -> list[str]:
     return sorted(path.name for path in Path(release.pages).glob("*.html"))
 
 
-@pytest.mark.parametrize("step, call", [("write_text", 1), ("move", 2)])
-def test_a_stopped_ingestion_is_completed_by_the_retry(spark, folders, step, call):
-    with stop_at(Files, step, call):
-        release = run_daily(spark, folders)
+def test_a_run_that_keeps_being_stopped_ends_like_an_unbroken_one(spark, folders):
+    # First the archive and then the log are stopped with their files committed but not yet moved.
+    with (
+        stop_at(Files, "move", when=lambda files, source, target: folders.archive in target),
+        stop_at(Files, "move", when=lambda files, source, target: "day=2024-01-28" in target),
+        pytest.raises(Stopped),
+    ):
+        run_daily(spark, folders)
+    assert logged(spark, folders) == LOGGED[-1:]
+    assert Commits(spark, folders.site).history() == []
+
+    release = run_daily(spark, folders)
     ledger = ingest.CrawlLedger(spark, folders)
     assert logged(spark, folders) == LOGGED
     assert scan_pages(spark, folders.archive).count() == 5
@@ -78,7 +86,9 @@ def test_a_stopped_ingestion_is_completed_by_the_retry(spark, folders, step, cal
 
 
 def test_the_next_run_appends_nothing_twice_and_leaves_no_stale_page(spark, folders):
-    assert page_names(run_daily(spark, folders)) == ["NY.html", "WA.html"]
+    # Each run also has one stage fail once, which its retry makes good.
+    with stop_at(Files, "write_text", when=lambda files, path, text: folders.journal in path):
+        assert page_names(run_daily(spark, folders)) == ["NY.html", "WA.html"]
     with stop_at(Files, "concatenate"):
         run_daily(spark, folders, NOON + dt.timedelta(days=1))
     assert page_names(site.Release.current(spark, folders.site)) == ["WA.html"]
@@ -141,7 +151,7 @@ def test_updating_weights_twice_equals_fitting_them_once(spark, tmp_path):
         spark, "sightings", [sighting(), sighting(company="Kept", text="drive delivery vans")]
     )
     news = [
-        sighting(date="2024-01-26", text="weigh survey answers"),
+        sighting(date="2024-01-26", text="weigh poll answers"),
         sighting(company="Kept", date="2024-01-01", text="an older text"),
         sighting(company="New", text=None),
     ]
