@@ -77,7 +77,7 @@ def rank_stored(
     """The ranking of the postings in a store that :func:`update_idf` maintains.
 
     It equals the ranking from the whole log, but with the weights at hand only the listed and the
-    ideal postings are tokenized, so its cost follows the last two weeks instead of all history.
+    ideal postings are tokenized.
     """
     postings = store.read()
     idf = idf_weights(store.commits.read("idf", IDF))

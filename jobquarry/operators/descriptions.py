@@ -36,14 +36,17 @@ _GONE = (
 _FRAME_NAME = rf"""(?:["'](?:[^"'<>]*\s)?)?(?:{_FRAME_NAMES})(?![a-z])"""
 _NAMING = rf"\s(?:class|id|role)\s*+=\s*+{_FRAME_NAME}"
 _NAMED_AS_FRAME = rf"(?=(?:(?!{_NAMING})(?:=\s*+{VALUE}|[^<>]))*+{_NAMING})"
-_FRAME = (
-    rf"(?is)<({_FRAME_ELEMENTS}|(?:{_CONTAINERS}){NAME_END}{_NAMED_AS_FRAME}){NAME_END}{TAG_REST}"
-    rf"[^<]*+(?:<(?!/\1{NAME_END})[^<]*+)*+[^>]*+>?+"
-)
+_FRAME_START = rf"<({_FRAME_ELEMENTS}|(?:{_CONTAINERS}){NAME_END}{_NAMED_AS_FRAME}){NAME_END}"
 _BLOCK_TAG = f"/?(?:{_BLOCK_ELEMENTS}){NAME_END}"
 _BLOCK = rf"(?is)(?:<{TAG})?+[^<]*+(?:<(?!{_BLOCK_TAG})(?:{TAG})?+[^<]*+)*+"
 
 
+def _rest_of_element(depth: int = 8) -> str:
+    """A pattern from the name in group 1 to its end tag, past ``depth`` levels of namesakes."""
+    nested = rf"<\1{NAME_END}{_rest_of_element(depth - 1)}|" if depth else ""
+    return rf"{TAG_REST}(?<!/)[^<]*+(?:(?:{nested}<(?!/\1{NAME_END}))[^<]*+)*+[^>]*+>?+"
+
+
 def text_blocks(html: Column) -> Column:
     """``array<struct<text, in_outline>>``: the blocks of text outside a page's frame."""
 
@@ -54,7 +57,8 @@ def text_blocks(html: Column) -> Column:
             markup.rlike(f"(?i)^<(?:{_OUTLINE_ELEMENTS}){NAME_END}").alias("in_outline"),
         )
 
-    content = F.regexp_replace(F.regexp_replace(html, f"(?is)<{HIDDEN}", ""), _FRAME, "<br>")
+    visible = F.regexp_replace(html, f"(?is)<{HIDDEN}", "")
+    content = F.regexp_replace(visible, f"(?is){_FRAME_START}{_rest_of_element()}", "<br>")
     pieces = F.regexp_extract_all(content, F.lit(_BLOCK), 0)
     return F.filter(F.transform(pieces, block), lambda piece: piece["text"] != "")
 

@@ -33,9 +33,9 @@ def remove_terms(
 
     stored = materialize(df.withColumn("_digest", digest(F.col(column))), "terms")
     own_terms = F.array_distinct(F.transform(column, term_of))
+    occurrences = stored.select("_digest", F.explode(own_terms).alias("_term"))
     found = (
-        stored.select("_digest", F.explode(own_terms).alias("_term"))
-        .join(terms, "_term", "left_semi")
+        lookup(occurrences, terms, ["_term"], "left_semi")
         .groupBy("_digest")
         .agg(F.collect_set("_term").alias("_found"))
     )

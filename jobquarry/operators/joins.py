@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from jobquarry.functions.arrays import constant
 from jobquarry.sources.scratch import checkpoint
 
 # A key with more rows than this is split over many tasks.
@@ -17,7 +18,10 @@ HOT_KEY_ROWS = 20_000
 # Only the largest hot keys are split. Any other key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
-MAX_BROADCAST_ROWS = 200_000
+# Salts land on partitions by hash, so it takes several per partition to load them evenly.
+SALTS_PER_PARTITION = 4
+
+MAX_BROADCAST_ROWS = 50_000
 
 # A table within both limits travels inside the query plan instead of being joined.
 MAX_INLINE_ROWS = 256
@@ -41,20 +45,20 @@ def join_null_safe(
 
 
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Mark a table of short rows for broadcast if it proves to have few; otherwise leave it."""
+    """Mark a table of short rows for broadcast if it proves to have few, else for a shuffle."""
     head = narrow.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS:
-        return narrow
+        return narrow.hint("merge")
     return F.broadcast(narrow.sparkSession.createDataFrame(head, narrow.schema))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> list[int]:
-    """The hashes of the keys with very many rows. A known small ``n_rows`` saves the count."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> dict[int, int]:
+    """The row counts of the hot keys, by their hash. A known small ``n_rows`` saves the count."""
     if n_rows is not None and n_rows <= HOT_KEY_ROWS:
-        return []
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+        return {}
+    sizes = rows.groupBy(F.xxhash64(*keys)).count()
     largest = sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
-    return [row.key for row in largest.take(MAX_HOT_KEYS)]
+    return dict(largest.take(MAX_HOT_KEYS))
 
 
 def lookup(
@@ -62,12 +66,12 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    hot: list[int] | None = None,
+    hot: dict[int, int] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key. Null matches null.
 
-    The rows of a hot key are salted over all shuffle partitions, and its entry is copied to each.
-    The salt is a hash of the row, so a task that is run again sends every row to the same place.
+    Hot keys share a fixed number of salts by their size, and their entries are copied once per
+    salt. A row's salt is its hash, so a task that is run again sends it to the same place.
     Unless :func:`hot_keys` are passed in, ``rows`` is read once more to find them, so it should be
     stored or cheap to compute. The keys must have the same types on both sides.
     """
@@ -75,8 +79,10 @@ def lookup(
     if not hot:
         return join_null_safe(rows, table, keys, how)
 
-    is_hot = F.xxhash64(*keys).isin(hot)
-    ways = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
+    rows_per_salt = sum(hot.values()) / (SALTS_PER_PARTITION * shuffle_partitions(rows))
+    n_salts = {key: math.ceil(n / rows_per_salt) for key, n in hot.items()}
+    by_hash = constant(n_salts, "map<string, int>").cast("map<bigint, int>")
+    ways = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return join_null_safe(salted, copied, [*keys, "_salt"], how).drop("_salt")
@@ -107,7 +113,7 @@ def apply_each(
     n_bands = shuffle_partitions(rows)
     banded = _tile(rows, own=("_band", n_bands), every=("_block", n_blocks))
     blocked = _tile(stored, own=("_block", n_blocks), every=("_band", n_bands))
-    return banded.join(blocked, ["_band", "_block"]).select(
+    return banded.join(blocked.hint("merge"), ["_band", "_block"]).select(
         *rows.columns, F.inline(F.array(result(F.col("_parameter"))))
     )
 

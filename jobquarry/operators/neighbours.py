@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobquarry.functions.arrays import fenced
 from jobquarry.functions.signatures import SKETCH_BITS, signature, sketch_distance, text_cosine
 from jobquarry.operators.features import distinct_texts, with_text_ids, with_vectors
-from jobquarry.operators.joins import hot_keys, lookup
+from jobquarry.operators.joins import broadcast_if_small, hot_keys, lookup
 from jobquarry.operators.ordering import top_rows
 from jobquarry.operators.scoring import score_pairs
 from jobquarry.schemas import POSTING_KEY
@@ -153,9 +153,10 @@ def _candidates(asking: DataFrame, index: DataFrame, min_cosine: float) -> DataF
     max_bits = SKETCH_BITS * flip + 3 * math.sqrt(SKETCH_BITS * flip * (1 - flip))
     band = F.explode("bands").alias("band")
     bits = sketch_distance(F.col("probe_sketch"), F.col("sketch"))
+    wanted = asking.select("probe_id", F.col("sketch").alias("probe_sketch"), band)
     return (
-        asking.select("probe_id", F.col("sketch").alias("probe_sketch"), band)
-        .join(index.select("text_id", "sketch", band), "band")
+        index.select("text_id", "sketch", band)
+        .join(broadcast_if_small(wanted), "band")
         .where((bits <= max_bits) & (F.col("probe_id") != F.col("text_id")))
         .select("probe_id", "text_id", bits.alias("bits"))
         .distinct()

@@ -101,7 +101,8 @@ def test_a_sponsored_job_on_every_page_neither_multiplies_nor_loses_cards(
 def job_page(employer: str, intro: str, extra: str = "") -> str:
     return (
         f"<html><head><title>Careers at {employer}</title><script>'<p>no</p>'</script></head><body>"
-        "<NAV><ul><li>Home</li></ul></NAV><div data-a='1 > 0' class='top cookie-bar'>Cookies!</div>"
+        "<NAV><ul><li>Home</li></ul></NAV><div data-a='1 > 0' class='top cookie-bar'>"
+        "<div><div>Cookies!</div>Accept</div>or not</div><svg class='logo'/>"
         f"<div class='address'><p>{intro}</p></div>"
         "<h2>The job</h2><li>Paid <b>leave</b> &amp; lunch.</li>"
         f"{extra}<footer>Save this job.</footer></body></html>"

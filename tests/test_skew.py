@@ -40,11 +40,12 @@ def test_lookup_spreads_a_hot_key(spark, skewed, monkeypatch):
     assert largest_share(joins.lookup(skewed, names, ["key"])) < 0.25
 
 
-def test_a_table_is_broadcast_only_if_it_proves_small(spark, monkeypatch):
+@pytest.mark.parametrize("n_rows, strategy", [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_if_it_proves_small(spark, monkeypatch, capsys, n_rows, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
-    large = spark.range(11)
-    assert joins.broadcast_if_small(large) is large
-    assert_same_rows(joins.broadcast_if_small(spark.range(10)), spark.range(10))
+    joined = spark.range(100).join(joins.broadcast_if_small(spark.range(n_rows)), "id")
+    joined.explain()
+    assert strategy in capsys.readouterr().out and joined.count() == n_rows
 
 
 @pytest.mark.parametrize(
