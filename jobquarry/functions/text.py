@@ -56,6 +56,6 @@ def bucket_of(gram: Column, width: int | Column) -> Column:
     return F.pmod(F.hash(gram), F.lit(width))
 
 
-def hash_grams(grams: Column, width: int) -> Column:
+def hash_grams(grams: Column, width: int | Column) -> Column:
     """The bucket of each n-gram, with repeats."""
     return F.transform(grams, lambda gram: bucket_of(gram, width))

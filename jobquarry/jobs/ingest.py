@@ -13,10 +13,9 @@ from jobquarry.operators.joins import broadcast_if_small
 from jobquarry.schemas import ACCEPTED_CARD, PAGE_REPORT, REJECTED_CARD, SEARCH_KEY
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.commits import Journal
-from jobquarry.sources.files import Files
 from jobquarry.sources.page_archive import archive_pages, scan_pages
 from jobquarry.sources.scratch import materialize
-from jobquarry.sources.sighting_log import scan_sightings, write_sightings
+from jobquarry.sources.sighting_log import claim_log, scan_sightings, write_sightings
 from jobquarry.sources.tables import read_or_empty, store
 
 logger = logging.getLogger(__name__)
@@ -34,7 +33,7 @@ class CrawlLedger:
         self._spark = spark
         self._folders = folders
         targets = {name: getattr(folders, name) for name in _TABLES}
-        Files(spark, folders.log).make_folder(folders.log)
+        claim_log(spark, folders.log, for_stream=False)
         self.journal = Journal(spark, folders.journal, targets)
         self.journal.recover()
 

@@ -11,8 +11,8 @@ import json
 import logging
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -53,19 +53,18 @@ def learn_title_class(
         .when(F.col("date") < F.lit(test_from), "train")
         .otherwise("test")
     )
-    examples = materialize(
+    examples = _examples(
         with_tokens(postings, stop_words).select(
             *POSTING_KEY,
             title_class.alias("title_class"),
             split.alias("split"),
-            F.array_distinct("tokens").alias("terms"),
-        ),
-        "examples",
+            F.col("tokens").alias("terms"),
+        )
     )
     train = examples.where(F.col("split") == "train")
     sizes = dict(train.groupBy("title_class").count().collect())
     if not sizes:
-        return examples.drop("terms").withColumns(
+        return examples.drop("features").withColumns(
             {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         )
 
@@ -111,19 +110,18 @@ def learn_relevance(
     title_words = F.transform(
         words(F.coalesce("title", F.lit(""))), lambda word: F.concat(F.lit("title:"), word)
     )
-    terms = F.array_union("tokens", title_words)
-    examples = materialize(
+    terms = F.concat("tokens", title_words)
+    examples = _examples(
         with_tokens(postings, stop_words)
         .select(*POSTING_KEY, terms.alias("terms"))
         .join(latest_verdicts(ratings), list(POSTING_KEY), "left")
-        .select(*POSTING_KEY, "liked", split.alias("split"), "terms"),
-        "examples",
+        .select(*POSTING_KEY, "liked", split.alias("split"), "terms")
     )
     labelled = examples.withColumn("label", F.col("liked").cast("double"))
     train = labelled.where(F.col("split") == "train")
     sizes = dict(train.groupBy("liked").count().collect())
     if len(sizes) < 2:
-        return examples.drop("terms").withColumn("probability", F.lit(None).cast("double"))
+        return examples.drop("features").withColumn("probability", F.lit(None).cast("double"))
 
     model = _fit(train, sum(sizes.values()))
     chance_of_like = vector_to_array(F.col("probability"))[1]
@@ -140,11 +138,17 @@ def learn_relevance(
     return predictions.select(*POSTING_KEY, "liked", "split", "probability")
 
 
-def _fit(train: DataFrame, n_rows: int) -> PipelineModel:
-    """Regress ``label`` on which ``terms`` occur. The penalty eases as the evidence grows."""
-    hashing = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=WORD_FEATURES, binary=True
-    )
+def _hashing() -> HashingTF:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
+
+
+def _examples(postings: DataFrame) -> DataFrame:
+    """Replace ``terms`` by ``features``, which say whether each occurs, and store the result."""
+    return materialize(_hashing().transform(postings).drop("terms"), "examples")
+
+
+def _fit(train: DataFrame, n_rows: int) -> LogisticRegressionModel:
+    """Regress ``label`` on ``features``. The penalty eases as the evidence grows."""
     regression = LogisticRegression(
         regParam=2 / math.sqrt(n_rows),
         standardization=False,
@@ -152,12 +156,14 @@ def _fit(train: DataFrame, n_rows: int) -> PipelineModel:
         tol=1e-4,
         aggregationDepth=3,
     )
-    return Pipeline(stages=[hashing, regression]).fit(train.select("terms", "label"))
+    return regression.fit(train)
 
 
-def _save(spark: SparkSession, model: PipelineModel, metrics: dict, model_dir: str) -> None:
+def _save(
+    spark: SparkSession, model: LogisticRegressionModel, metrics: dict, model_dir: str
+) -> None:
     commits = Commits(spark, model_dir)
     with commits.commit("model") as folder:
-        model.save(f"{folder}/model")
+        PipelineModel([_hashing(), model]).save(f"{folder}/model")
         commits.files.write_text(f"{folder}/metrics.json", json.dumps(metrics))
     logger.info("saved a model to %s: %s", folder, metrics)

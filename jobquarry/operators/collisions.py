@@ -1,4 +1,8 @@
-"""How much hashing n-grams into a fixed number of buckets distorts the similarity."""
+"""How much hashing n-grams into a fixed number of buckets distorts the similarity.
+
+A *term* is a bucket or, for the yardstick, the n-gram itself. The yardstick's vocabulary grows with
+the data, so all weights stay in tables and are joined by term.
+"""
 
 from __future__ import annotations
 
@@ -8,22 +12,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobquarry.functions.arrays import digest
+from jobquarry.functions.arrays import digest, let, tally
 from jobquarry.functions.text import bucket_of, hash_grams
 from jobquarry.operators.features import inverse_frequency
-from jobquarry.operators.joins import lookup
+from jobquarry.operators.joins import broadcast_if_small, lookup
 from jobquarry.operators.postings import listed_postings
 from jobquarry.operators.scoring import find_picks
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.settings import DEFAULTS, Settings
-from jobquarry.sources.scratch import materialize
+from jobquarry.sources.scratch import checkpoint, materialize
 from jobquarry.sources.tables import literal_table
 
 WIDTHS = (350, 4096, 262144)
 
-# Stands for the yardstick, in which every distinct n-gram is a term of its own.
+# The width that stands for the yardstick.
 _EXACT = 0
 
+_TERM = ["width", "term"]
+
 
 def hash_width_error(
     grams: DataFrame,
@@ -32,52 +38,52 @@ def hash_width_error(
     settings: Settings = DEFAULTS,
     widths: Sequence[int] = WIDTHS,
 ) -> DataFrame:
-    """Per width, how full the buckets get and how far the listing's cosines are off.
-
-    The exact vocabulary grows with the data, so all weights stay in tables and are joined by term.
-    """
-    frequencies = materialize(
-        grams.select(_terms_per_width(widths))
-        .select("width", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("width", "term")
-        .agg(F.count("*").alias("df")),
-        "frequencies",
-    )
-    text = [digest(F.array(*POSTING_KEY)).alias("posting"), "grams"]
-    listed = listed_postings(grams, as_of, settings).select(*text, F.lit(False).alias("is_ideal"))
-    found = find_picks(grams, ideals, ["grams"]).select(*text, F.lit(True))
-    idf = inverse_frequency(F.col("df"), F.lit(grams.count()), settings.min_doc_freq)
-    weights = _unit_weights(listed.union(found), frequencies, idf, widths)
+    """Per width, how full the buckets get and how far the listing's cosines are off."""
+    idf = inverse_frequency(F.col("count"), F.lit(grams.count()), settings.min_doc_freq)
+    terms = materialize(_postings_per_term(grams, widths).select(*_TERM, idf.alias("idf")), "terms")
+    ideal = _unit_weights(_term_counts(find_picks(grams, ideals, ["grams"]), widths), terms)
+    listed = _term_counts(listed_postings(grams, as_of, settings), widths)
+    n_ideals = ideal.groupBy("width").agg(F.count_distinct("ideal").alias("n_ideals"))
 
     report = literal_table(grams.sparkSession, [{"width": width} for width in widths], "width int")
-    measures = [_bucket_loads(frequencies, widths), _pair_counts(weights), _errors(weights, widths)]
-    for per_width in measures:
+    for per_width in (_bucket_loads(terms, widths), n_ideals, _errors(listed, ideal, terms)):
         report = report.join(F.broadcast(per_width), "width", "left")
+    n_pairs = F.col("n_listed") * F.col("n_ideals")
     return report.fillna(0).select(
         "width",
         "n_bigrams",
         "n_buckets",
         "max_load",
-        "n_pairs",
-        F.try_divide("total_error", "n_pairs").alias("mean_error"),
-        F.when(F.col("n_pairs") > 0, F.col("max_error")).alias("max_error"),
+        n_pairs.alias("n_pairs"),
+        F.try_divide("total_error", n_pairs).alias("mean_error"),
+        F.when(n_pairs > 0, F.col("max_error")).alias("max_error"),
     )
 
 
-def _terms_per_width(widths: Sequence[int]) -> Column:
-    grams = F.col("grams")
-    terms = {width: hash_grams(grams, width).cast("array<string>") for width in widths}
-    rows = [
-        F.struct(F.lit(width).alias("width"), column.alias("terms"))
-        for width, column in {_EXACT: grams, **terms}.items()
-    ]
-    return F.inline(F.array(*rows))
+def _each_width(widths: Sequence[int]) -> Column:
+    return F.explode(F.lit(list(widths))).alias("width")
+
+
+def _postings_per_term(grams: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Buckets are counted apart from n-grams, as numbers are much cheaper to group than text."""
+
+    def count(some_widths: Sequence[int], terms: Column) -> DataFrame:
+        return (
+            grams.select("grams", _each_width(some_widths))
+            .select("width", F.explode(F.array_distinct(terms)).alias("term"))
+            .groupBy(*_TERM)
+            .count()
+            .withColumn("term", F.col("term").cast("string"))
+        )
+
+    buckets = hash_grams(F.col("grams"), F.col("width"))
+    return count([_EXACT], F.col("grams")).union(count(widths, buckets))
 
 
-def _bucket_loads(frequencies: DataFrame, widths: Sequence[int]) -> DataFrame:
-    vocabulary = frequencies.where(F.col("width") == _EXACT)
+def _bucket_loads(terms: DataFrame, widths: Sequence[int]) -> DataFrame:
     return (
-        vocabulary.select("term", F.explode(F.lit(list(widths))).alias("width"))
+        terms.where(F.col("width") == _EXACT)
+        .select("term", _each_width(widths))
         .groupBy("width", bucket_of(F.col("term"), F.col("width")))
         .count()
         .groupBy("width")
@@ -89,52 +95,50 @@ def _bucket_loads(frequencies: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
-def _unit_weights(
-    postings: DataFrame, frequencies: DataFrame, idf: Column, widths: Sequence[int]
-) -> DataFrame:
-    """Each posting's term weights per width, scaled to length 1; null in a zero vector."""
-    vector = ("posting", "is_ideal", "width")
-    counts = materialize(
-        postings.select("posting", "is_ideal", _terms_per_width(widths))
-        .select(*vector, F.explode("terms").alias("term"))
-        .groupBy(*vector, "term")
-        .count(),
-        "counts",
-    )
-    weight = F.col("count") * idf
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*vector)))
-    scaled = lookup(counts, frequencies, ["width", "term"], "inner").select(
-        *vector, "term", F.try_divide(weight, length).alias("weight")
+def _term_counts(postings: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """``posting, width, term, tf``."""
+    grams, width = F.col("grams"), F.col("width")
+    terms = F.when(width == _EXACT, grams).otherwise(hash_grams(grams, width).cast("array<string>"))
+    entries = let(tally(terms), lambda tf: F.arrays_zip(tf["values"], tf["counts"]))
+    posting = digest(F.array(*POSTING_KEY)).alias("posting")
+    return postings.select(posting, grams, _each_width([_EXACT, *widths])).select(
+        "posting", width, F.inline(entries).alias("term", "tf")
     )
-    return materialize(scaled, "weights")
 
 
-def _pair_counts(weights: DataFrame) -> DataFrame:
-    usable = weights.dropna().select("width", "posting", "is_ideal").distinct()
-    return usable.groupBy("width").agg(
-        (F.count_if("is_ideal") * F.count_if(~F.col("is_ideal"))).alias("n_pairs")
+def _unit_weights(counts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``width, term, idf, ideal, weight`` of the vectors that can be scaled to length 1."""
+    weight = F.col("tf") * F.col("idf")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("posting", "width")))
+    scaled = terms.join(broadcast_if_small(counts), _TERM).select(
+        *_TERM, "idf", F.col("posting").alias("ideal"), F.try_divide(weight, length).alias("weight")
     )
+    return checkpoint(scaled.dropna())
 
 
-def _errors(weights: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Only pairs that share a bucket are formed; for all others, both cosines are 0."""
-    ideal = weights.where("is_ideal").select(
-        "width", "term", F.col("posting").alias("ideal"), F.col("weight").alias("ideal_weight")
-    )
-
-    def cosine(width: int) -> Column:
-        return F.sum(F.when(F.col("width") == width, F.col("weight") * F.col("ideal_weight")))
+def _errors(listed: DataFrame, ideal: DataFrame, terms: DataFrame) -> DataFrame:
+    """``width, n_listed, total_error, max_error`` over the listed vectors that are not zero.
 
-    exact = F.coalesce(cosine(_EXACT), F.lit(0.0))
-    errors = [
-        F.struct(F.lit(width).alias("width"), F.abs(cosine(width) - exact).alias("error"))
-        for width in widths
-    ]
+    One join gives a posting's dot products with the ideal postings and, under a null ideal, with
+    itself. Pairs that share no bucket never meet; both their cosines are 0, and so is the error.
+    """
+    partners = ideal.unionByName(terms, allowMissingColumns=True)
+    own_weight = F.col("tf") * F.col("idf")
+    dots = (
+        lookup(listed, partners, _TERM, "inner")
+        .groupBy("posting", "ideal", "width")
+        .agg(F.sum(own_weight * F.coalesce("weight", own_weight)).alias("dot"))
+    )
+    dot, cosine, with_itself = F.col("dot"), F.col("cosine"), F.col("ideal").isNull()
+    square = F.max(F.when(with_itself, dot)).over(Window.partitionBy("posting", "width"))
+    exact = F.max(F.when(F.col("width") == _EXACT, cosine).otherwise(0.0))
     return (
-        lookup(weights.where(~F.col("is_ideal")), ideal, ["width", "term"], "inner")
-        .groupBy("posting", "ideal")
-        .agg(F.array(*errors).alias("errors"))
-        .select(F.inline("errors"))
+        dots.withColumn("cosine", F.when(~with_itself, F.try_divide(dot, F.sqrt(square))))
+        .withColumn("error", F.abs(cosine - exact.over(Window.partitionBy("posting", "ideal"))))
         .groupBy("width")
-        .agg(F.sum("error").alias("total_error"), F.max("error").alias("max_error"))
+        .agg(
+            F.count_if(with_itself & (dot > 0)).alias("n_listed"),
+            F.sum("error").alias("total_error"),
+            F.max("error").alias("max_error"),
+        )
     )

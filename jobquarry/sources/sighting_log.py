@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobquarry.functions.arrays import fenced
 from jobquarry.functions.dates import HOUR_PARTS, hour_parts, parse_day
 from jobquarry.schemas import SIGHTING, SIGHTING_FIELDS
+from jobquarry.sources.files import Files
 from jobquarry.sources.tables import partitioned_writer
 
 _ENVELOPE = f"records array<struct<{SIGHTING}>>, error string"
@@ -62,11 +63,24 @@ def scan_sightings(spark: SparkSession, path: str) -> DataFrame:
     return good_lines(parse_lines(scan_lines(spark, path))).drop("file")
 
 
+def claim_log(spark: SparkSession, path: str, for_stream: bool) -> None:
+    """Make a log's folder, refusing one that the other kind of writer has used.
+
+    In a stream's folder, Spark reads only the stream's files and would silently skip all others.
+    """
+    files = Files(spark, path)
+    streamed = files.exists(f"{path}/_spark_metadata")
+    if streamed != for_stream and (streamed or files.names(path)):
+        raise ValueError(f"streams and batch jobs cannot share the log folder {path}")
+    files.make_folder(path)
+
+
 def write_sightings(sightings: DataFrame, path: str) -> None:
     """Append the six fields as UTF-8 JSON lines, in one ``day=`` folder per crawl day.
 
     Records without a valid date go to the folder of the null day.
     """
+    claim_log(sightings.sparkSession, path, for_stream=False)
     records = sightings.select(*SIGHTING_FIELDS, parse_day(F.col("date")).alias("day"))
     partitioned_writer(records, "day").json(path, mode="append", ignoreNullFields=False)
 
@@ -78,5 +92,6 @@ def scan_daily_log(spark: SparkSession, path: str) -> DataFrame:
 
 def write_hourly_lines(lines: DataFrame, path: str) -> None:
     """Append each ``line`` unchanged to the folder of the hour of its ``delivered_at``."""
+    claim_log(lines.sparkSession, path, for_stream=False)
     filed = lines.withColumns(hour_parts(F.col("delivered_at"))).select("line", *HOUR_PARTS)
     partitioned_writer(filed, *HOUR_PARTS).mode("append").text(path, lineSep="\n")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobquarry.functions.dates import HOUR_PARTS, hour_parts
 from jobquarry.schemas import HOUR_FOLDERS, SIGHTING, SIGHTING_FIELDS
-from jobquarry.sources.sighting_log import corrupt_lines, good_lines, parse_lines
+from jobquarry.sources.sighting_log import claim_log, corrupt_lines, good_lines, parse_lines
 
 
 def stream_sightings(
@@ -14,9 +14,9 @@ def stream_sightings(
     """Append a stream's good lines to hourly JSON folders and its corrupt lines to a quarantine.
 
     There is no state and no watermark, so no line is ever too late. Spark's file sink makes the
-    appends exactly-once by listing its files in the folder; readers see only those, so nothing
-    else may write to ``log_dir``.
+    appends exactly-once.
     """
+    claim_log(lines.sparkSession, log_dir, for_stream=True)
     parsed = parse_lines(lines)
     records = good_lines(parsed).withColumns(hour_parts(F.col("delivered_at"))).drop("delivered_at")
     hourly = records.writeStream.partitionBy(*HOUR_PARTS).option("ignoreNullFields", False)

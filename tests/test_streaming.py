@@ -13,7 +13,7 @@ from jobquarry.operators.features import featurize
 from jobquarry.operators.postings import dedup_postings
 from jobquarry.sources.files import Files
 from jobquarry.sources.scoring_model import ScoringModel
-from jobquarry.sources.sighting_log import scan_sightings
+from jobquarry.sources.sighting_log import scan_sightings, write_sightings
 from jobquarry.streaming.crawl import CrawlStream
 from jobquarry.streaming.inbox import read_inbox
 from jobquarry.streaming.landing import scan_landed, stream_sightings
@@ -61,6 +61,17 @@ def test_lines_land_once_in_their_hour_and_corrupt_ones_are_kept_aside(spark, de
     assert scan_sightings(spark, paths[0]).count() == 2
 
 
+def test_streams_and_batch_jobs_cannot_hide_each_others_records(spark, deliver, tmp_path):
+    batch, lines = table(spark, "sightings", [sighting()]), deliver("log_lines")
+    others = [str(tmp_path / name) for name in ("quarantine", "checkpoint")]
+    write_sightings(batch, str(tmp_path / "batched"))
+    with pytest.raises(ValueError, match="cannot share"):
+        stream_sightings(lines, str(tmp_path / "batched"), *others)
+    stream_sightings(lines, str(tmp_path / "streamed"), *others)
+    with pytest.raises(ValueError, match="cannot share"):
+        write_sightings(batch, str(tmp_path / "streamed"))
+
+
 def test_postings_take_late_sightings_and_count_each_once_across_crashes(deliver, tmp_path):
     def state(stream) -> list[tuple]:
         return rows(stream_postings(stream, str(tmp_path)).select("date", "link", "n_sightings"))
