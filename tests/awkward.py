@@ -34,6 +34,7 @@ LOCATIONS = [
     None,
 ]
 DATES = [
+    "0001-01-01",
     "2023-08-01",
     "2023-12-31",
     "2024-01-15",
@@ -41,6 +42,7 @@ DATES = [
     "2024-01-29",
     "2024-01-30",
     "2024-02-20",
+    "9999-12-31",
     "2023-02-29",
     "2024-1-20",
     "2024-01-20\n",

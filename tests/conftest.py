@@ -12,6 +12,9 @@ def spark() -> Iterator[SparkSession]:
     config = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Tiny jobs repay neither the optimizing compiler nor a full record of their plans.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving shows up any code that lets the session's zone move a time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -143,9 +143,7 @@ def test_crawled_descriptions_keep_the_job_and_nothing_else(spark, medium_dir):
         "still looking",
         "Sorry",
     ]
-    assert [
-        row.page_id for row in found if any(text in row.description for text in furniture)
-    ] == []
+    assert {text for row in found for text in furniture if text in row.description} == set()
     complete = [row for row in found if "<h2>" in row.html and "</footer>" in row.html]
     assert len(complete) > 500
     for row in complete:

@@ -129,9 +129,8 @@ def test_cosine_agrees_with_numpy(spark):
 
 def test_scores_are_truncated_but_survive_float_error(spark):
     cosines = [0.709, 0.29, 0.9999999999999998, 0.999999, 0.0, None]
-    assert evaluate(
-        spark, vectors.percent_score(F.col("x")), cosines, "double"
-    ) == [70, 29, 100, 99, 0, 0]
+    found = evaluate(spark, vectors.percent_score(F.col("x")), cosines, "double")
+    assert found == [70, 29, 100, 99, 0, 0]
 
 
 def test_a_very_long_text_is_processed_whole_in_linear_time(spark):

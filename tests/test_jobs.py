@@ -19,6 +19,7 @@ from jobquarry.sources.files import Files
 from jobquarry.sources.page_archive import archive_pages, scan_pages
 from jobquarry.sources.posting_store import PostingStore
 from jobquarry.sources.sighting_log import scan_sightings, write_hourly_lines
+from tests.awkward import awkward_tables
 from tests.builders import (
     NOON,
     arrow_table,
@@ -113,9 +114,8 @@ def test_the_nightly_analysis_sets_corrupt_lines_aside_and_writes_full_trends(sp
     release = site.refresh_site(spark, folders.log, folders.site, NOON, ideals)
     assert rows(release.quarantine().drop("file")) == [('{"title": "ML', 2)]
     assert (release.trends("region").count(), release.trends("title_class").count()) == (8, 14)
-    assert rows(
-        spark.read.parquet(f"{release.model}/idf").select("n_postings").distinct()
-    ) == [(2,)]
+    found = spark.read.parquet(f"{release.model}/idf").select("n_postings").distinct()
+    assert rows(found) == [(2,)]
 
 
 def test_recovery_adds_only_what_is_missing_even_after_a_stop(spark, folders):
@@ -136,9 +136,8 @@ def test_merging_deliveries_resumes_and_notices_a_day_that_has_grown(spark, tmp_
     with stop_at(Files, "write_text", call=2), pytest.raises(Stopped):
         increments.merge_deliveries(table(spark, "log_lines", lines[:-1]), store)
     assert rows(store.read().select("company")) == [("0",)]
-    assert rows(
-        store.commits.read("quarantine", "line_id bigint, raw string")
-    ) == [(9, "made-up garbage")]
+    found = store.commits.read("quarantine", "line_id bigint, raw string")
+    assert rows(found) == [(9, "made-up garbage")]
 
     for available, new_days in ((lines[:-1], days[1:3]), (lines, days[3:]), (lines, [])):
         merged = increments.merge_deliveries(table(spark, "log_lines", available), store)
@@ -175,6 +174,17 @@ def test_a_compaction_that_loses_records_does_not_replace_the_table(spark, tmp_p
     assert Commits(spark, str(tmp_path)).read("sightings", exports.COMPACT_LOG).count() == 2
 
 
+def test_ids_match_values_one_to_one_and_only_null_names_lack_one(spark, tmp_path):
+    postings = dedup_postings(table(spark, "sightings", awkward_tables()["sightings"]))
+    exports.split_posting_tables(postings, str(tmp_path))
+    joined = exports.read_posting_tables(spark, str(tmp_path)).collect()
+    for _, id_column, columns in exports.DIMENSIONS:
+        pairs = {(row[id_column], tuple(row[name] for name in columns)) for row in joined}
+        ids, values = map(set, zip(*pairs))
+        assert len(pairs) == len(ids) == len(values)
+        assert all((key is None) == (value == (None,)) for key, value in pairs)
+
+
 def test_colliding_ids_are_never_published(spark, tmp_path, monkeypatch):
     postings = dedup_postings(
         table(spark, "sightings", [sighting(company="A"), sighting(company="B")])

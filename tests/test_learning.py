@@ -48,9 +48,8 @@ def test_clusters_settle_around_their_stored_means(spark, medium_dir, tmp_path):
         distances[np.arange(len(own)), own], abs=1e-9
     )
     assert (distances.argmin(axis=1) == own).mean() >= 0.99
-    assert sum(row.distance for row in members) <= 0.95 * (
-        (points - points.mean(axis=0)) ** 2
-    ).sum()
+    around_one_centre = ((points - points.mean(axis=0)) ** 2).sum()
+    assert sum(row.distance for row in members) <= 0.95 * around_one_centre
 
     stored = Commits(spark, str(tmp_path / "clusters")).read("centres", clusters.CENTRES)
     assert np.allclose([centre for _, centre in rows(stored)], means)
@@ -132,9 +131,8 @@ def test_later_verdicts_never_reach_the_model(spark, small_dir, tmp_path):
 
     def probabilities(verdict):
         changed = ratings.withColumn("liked", verdict)
-        return classifiers.learn_relevance(
-            postings, changed, CUT_OFF, str(tmp_path), stop_words
-        ).drop("liked")
+        found = classifiers.learn_relevance(postings, changed, CUT_OFF, str(tmp_path), stop_words)
+        return found.drop("liked")
 
     assert_same_rows(probabilities(F.col("liked")), probabilities(F.col("liked") != is_later))
     assert rows(probabilities(is_later).select("probability").distinct()) == [(None,)]

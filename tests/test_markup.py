@@ -94,9 +94,8 @@ def test_anchors_agree_with_the_standard_parser(spark, batch):
 def test_unfinished_markup_runs_to_the_end(spark):
     # Made-up pages that were cut off.
     cut_off = ["a<!-- b", "a<script>b</p>", "a<style", "a<p title='b>c", "a<a href=/b"]
-    assert evaluate(
-        spark, html_to_text(F.col("x")), [*cut_off, "a<", None]
-    ) == [*"aaaaa", "a<", None]
+    found = evaluate(spark, html_to_text(F.col("x")), [*cut_off, "a<", None])
+    assert found == [*"aaaaa", "a<", None]
     assert evaluate(spark, anchor_tags(F.col("x")), cut_off) == [[]] * 5
 
 

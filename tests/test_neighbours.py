@@ -83,9 +83,8 @@ def test_crowds_of_copies_are_served_without_comparing_them_all(spark, monkeypat
 def test_a_probe_with_few_candidates_gets_every_other_usable_posting(spark):
     texts = [[1, 2], [1, 2], [1, 1, 2, 2], [2, 3], [7], []]
     postings = hashed_postings(spark, texts)
-    found = neighbours.nearest_postings(
-        postings, postings.where("title IN ('0', '5')"), FLAT_WEIGHTS
-    ).collect()
+    probes = postings.where("title IN ('0', '5')")
+    found = neighbours.nearest_postings(postings, probes, FLAT_WEIGHTS).collect()
     assert {row.title for row in found} == {"0"}
     assert {row.other_title: row.cosine for row in found} == pytest.approx(
         {"1": 1, "2": 1, "3": 0.5, "4": 0}

@@ -80,9 +80,8 @@ def test_freshness_counts_from_the_first_sighting_and_admits_the_future(spark):
 def test_a_gap_of_fourteen_days_continues_a_spell_and_fifteen_do_not(spark):
     seen = [("2024-01-01", "a"), ("2024-01-01", "b"), ("2024-01-15", "a"), ("2024-01-30", None)]
     log = table(spark, "sightings", [sighting(date=date, link=link) for date, link in seen])
-    assert rows(
-        history.listing_spells(log).select("spell", "n_days", "n_links")
-    ) == [(1, 2, 2), (2, 1, 0)]
+    found = history.listing_spells(log).select("spell", "n_days", "n_links")
+    assert rows(found) == [(1, 2, 2), (2, 1, 0)]
 
 
 def test_a_late_older_sighting_takes_a_posting_off_its_page_and_its_day(spark):
@@ -94,10 +93,9 @@ def test_a_late_older_sighting_takes_a_posting_off_its_page_and_its_day(spark):
             sighting(date="2024-01-02", delivered="2024-01-27T08:00"),
         ],
     )
-    sizes = history.listing_sizes(
-        log, dt.date(2024, 1, 24), dt.date(2024, 1, 27)
-    ).where("region = 'WA'")
-    assert [row[2:] for row in rows(sizes)] == [(0, 0), (1, 1), (1, 0), (0, 0)]
+    sizes = history.listing_sizes(log, dt.date(2024, 1, 24), dt.date(2024, 1, 27))
+    listed_and_added = [row[2:] for row in rows(sizes.where("region = 'WA'"))]
+    assert listed_and_added == [(0, 0), (1, 1), (1, 0), (0, 0)]
     assert_same_rows(
         history.restate_daily_counts(log),
         [(dt.date(2024, 1, 2), "WA", 0, 1, 1), (dt.date(2024, 1, 25), "WA", 1, 0, -1)],

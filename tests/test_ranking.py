@@ -49,13 +49,13 @@ def test_unmatched_ideals_are_reported_and_leave_the_scores_null(spark, caplog):
 
 def test_settings_choose_what_is_listed(spark):
     settings = Settings(
-        title_rules={
-            "OFFICE": ["Clerk"]
-        }, regions={"South": ["TX"]}, max_age_days=400, num_features=4096
+        title_rules={"OFFICE": ["Clerk"]},
+        regions={"South": ["TX"]},
+        max_age_days=400,
+        num_features=4096,
     )
-    assert rank(
-        spark, [("Data Scientist", "Copy", "WA")], settings=settings
-    ) == [("South", 1, "Ideal", 100.0)]
+    found = rank(spark, [("Data Scientist", "Copy", "WA")], settings=settings)
+    assert found == [("South", 1, "Ideal", 100.0)]
 
 
 def test_scores_are_truncated_before_they_are_averaged(spark):

@@ -60,9 +60,8 @@ def test_apply_each_gives_the_same_rows_inlined_or_in_blocks(spark, monkeypatch,
 
     expected = [(i, i * factor) for i in range(30) for factor in range(10)]
     assert_same_rows(joins.apply_each(spark.range(30), factors, multiply), expected)
-    assert rows(
-        joins.apply_each(spark.range(2), factors.limit(0), multiply)
-    ) == [(0, None), (1, None)]
+    found = joins.apply_each(spark.range(2), factors.limit(0), multiply)
+    assert rows(found) == [(0, None), (1, None)]
 
 
 def test_numbering_equals_a_window(skewed):

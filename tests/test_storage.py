@@ -124,9 +124,8 @@ def test_a_page_made_from_many_parts_is_one_document_in_rank_order(spark, tmp_pa
     region_pages.write_reports(table(spark, RANKING, listing), str(tmp_path), NOON)
 
     page = (tmp_path / "Bay + Coast.html").read_text(encoding="utf-8")
-    assert page.startswith(
-        "<!DOCTYPE html>"
-    ) and page.endswith("</html>\n") and "<script>" not in page
+    assert page.startswith("<!DOCTYPE html>") and page.endswith("</html>\n")
+    assert "<script>" not in page
     assert list(map(int, re.findall(r"<tr><td>(\d+)", page))) == list(range(1, 121))
     printed = region_pages.read_reports(spark, str(tmp_path))
     assert rows(printed.select("region", "title_cell", "footer").distinct()) == [

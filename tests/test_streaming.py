@@ -97,9 +97,8 @@ def test_a_late_sighting_moves_a_posting_and_its_day_leaves_the_axis(deliver, tm
         )
         return [(row.date.day, row.n, round(row.ewma, 6)) for row in found]
 
-    assert trend(
-        deliver("sightings", sighting(), sighting(company="B", date="2024-01-20"))
-    ) == [(20, 1, 1), (25, 1, 1)]
+    stream = deliver("sightings", sighting(), sighting(company="B", date="2024-01-20"))
+    assert trend(stream) == [(20, 1, 1), (25, 1, 1)]
     stream = deliver(
         "sightings", sighting(date="2024-01-20"), sighting(location="Dune, NJ", date="2024-01-27")
     )
@@ -165,6 +164,5 @@ def test_cards_wait_for_the_last_fetch_of_their_day(spark, deliver, tmp_path):
     assert rows(job().settle().select("page_id", "text")) == [(6, "next day")]
     assert job().settle().isEmpty()
     assert scan_sightings(spark, folders.log).count() == 3
-    assert rows(
-        CrawlLedger(spark, folders).rejects().select("page_id", "pos", "reason")
-    ) == [(2, 2, "no_detail")]
+    found = CrawlLedger(spark, folders).rejects().select("page_id", "pos", "reason")
+    assert rows(found) == [(2, 2, "no_detail")]

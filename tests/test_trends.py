@@ -52,9 +52,9 @@ def test_days_without_postings_cause_no_decay_and_absent_series_are_zero(spark):
 def test_the_best_span_is_short_for_a_trend_long_for_noise_and_the_smallest_on_a_tie(spark):
     shapes = {"rising": range(60), "noisy": [5] + [0, 10] * 30, "flat": [0] * 60, "single": [4]}
     series = [
-        (
-            TODAY + dt.timedelta(days=i), name, n
-        ) for name, counts in shapes.items() for i, n in enumerate(counts)
+        (TODAY + dt.timedelta(days=i), name, n)
+        for name, counts in shapes.items()
+        for i, n in enumerate(counts)
     ]
     spans = trends.compare_spans(table(spark, "date date, series string, n bigint", series))
     assert rows(spans.where("best").select("series", "span")) == [
