@@ -1,25 +1,29 @@
+import multiprocessing
 import os
 from collections.abc import Iterator
+from multiprocessing.pool import AsyncResult
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from jobquarry.session import get_session
+from jobquarry.schemas import TABLES
+from tests.awkward import awkward_tables
+from tests.builders import arrow_table
+from tests.runner import run_queries, start_session
+
+
+def needs_outcomes(item: pytest.Item) -> bool:
+    return "outcomes" in item.fixturenames
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=needs_outcomes)
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    config = {
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        # Tiny jobs repay neither the optimizing compiler nor a full record of their plans.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.ui.explainMode": "simple",
-        # A zone with daylight saving shows up any code that lets the session's zone move a time.
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    session = get_session("local[*]", config)
-    session.sparkContext.setLogLevel("ERROR")
+    session = start_session()
     yield session
     session.stop()
 
@@ -34,6 +38,43 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def data_dirs(spark, small_dir, tmp_path_factory) -> dict[str, str]:
+    """Folders with complete sets of input tables, by kind."""
+    awkward, nobody = awkward_tables(), ("Clerk", "Nobody", "WA")
+    built = {
+        "awkward": awkward,
+        "empty": dict.fromkeys(TABLES, []),
+        "unmatched": {**awkward, "ideal_postings": [nobody], "seeker_picks": [(1, *nobody, 1)]},
+    }
+    folders = {"ordinary": small_dir}
+    for kind, tables in built.items():
+        folder = tmp_path_factory.mktemp(kind)
+        for name, rows in tables.items():
+            pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+        folders[kind] = str(folder)
+    return folders
+
+
+@pytest.fixture(scope="session")
+def outcomes(request, data_dirs) -> Iterator[AsyncResult]:
+    """The outcomes of the named queries that the selected tests ask for by ``name`` and ``kind``.
+
+    Small Spark jobs leave most cores idle, so a second process computes these during the other
+    tests, out of reach of the faults that those inject. The tests that need them come last.
+    """
+    wanted = [item.callspec.params for item in request.session.items if needs_outcomes(item)]
+    cases = [(case["name"], data_dirs[case["kind"]]) for case in wanted]
+    with multiprocessing.get_context("spawn").Pool(1) as process:
+        yield process.apply_async(run_queries, [cases])
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_queries_early(request) -> None:
+    if any(map(needs_outcomes, request.session.items)):
+        request.getfixturevalue("outcomes")
+
+
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
     """Treat small inputs like large ones: broadcast nothing and merge no partitions."""
