@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobquarry.operators.joins import hot_keys, lookup
-from jobquarry.sources.scratch import materialize
+from jobquarry.sources.scratch import keeps_only_result, materialize
 
 
 def _save(table: DataFrame) -> DataFrame:
@@ -20,6 +20,7 @@ def _save(table: DataFrame) -> DataFrame:
     return materialize(table, "graph")
 
 
+@keeps_only_result
 def follow_chains(steps: DataFrame) -> DataFrame:
     """``node, end, hops`` for a table ``node, target`` that gives each node one successor.
 
@@ -54,6 +55,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, root`` for an undirected graph given as two columns; roots themselves have no row.
 

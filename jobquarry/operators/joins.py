@@ -12,16 +12,16 @@ from pyspark.sql.types import ArrayType
 from jobquarry.functions.arrays import constant
 from jobquarry.sources.scratch import checkpoint
 
-# A key with more rows than this is split over many tasks.
+# Keys are counted in hash slots, so many per shuffle partition. Only slots with more than
+# HOT_KEY_ROWS rows are split.
+SLOTS_PER_PARTITION = 32
 HOT_KEY_ROWS = 20_000
 
-# Only the largest hot keys are split. Any other key holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-
 # Salts land on partitions by hash, so it takes several per partition to load them evenly.
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 8
 
-MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 # A table within both limits travels inside the query plan instead of being joined.
 MAX_INLINE_ROWS = 256
@@ -44,21 +44,30 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Mark a table of short rows for broadcast if it proves to have few, else for a shuffle."""
-    head = narrow.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return narrow.hint("merge")
-    return F.broadcast(narrow.sparkSession.createDataFrame(head, narrow.schema))
+def measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, computed once, and whether its rows and bytes are few enough to broadcast."""
+    stored = checkpoint(table)
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    n_rows, n_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
+    return stored, n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it proves small. Otherwise Spark chooses how to join it."""
+    stored, is_small = measured(table)
+    return F.broadcast(stored) if is_small else stored
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> dict[int, int]:
-    """The row counts of the hot keys, by their hash. A known small ``n_rows`` saves the count."""
+    """Over how many salts to split each overfull slot. A known small ``n_rows`` saves the count.
+
+    The size of the cluster bounds the number of slots, so any number of keys can be hot.
+    """
     if n_rows is not None and n_rows <= HOT_KEY_ROWS:
         return {}
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    largest = sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
-    return dict(largest.take(MAX_HOT_KEYS))
+    sizes = dict(rows.groupBy(_slot(rows, keys)).count().collect())
+    fair = sum(sizes.values()) / (SALTS_PER_PARTITION * shuffle_partitions(rows))
+    return {slot: math.ceil(n / fair) for slot, n in sizes.items() if n > max(fair, HOT_KEY_ROWS)}
 
 
 def lookup(
@@ -70,24 +79,29 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key. Null matches null.
 
-    Hot keys share a fixed number of salts by their size, and their entries are copied once per
-    salt. A row's salt is its hash, so a task that is run again sends it to the same place.
-    Unless :func:`hot_keys` are passed in, ``rows`` is read once more to find them, so it should be
-    stored or cheap to compute. The keys must have the same types on both sides.
+    The rows of hot keys are salted, and their entries are copied once per salt. A salt comes from
+    the row and the partition that it lies in: equal rows are spread as widely as they were before,
+    and a task that is run again sends each to the same place. Unless :func:`hot_keys` are passed
+    in, ``rows`` is read once more to find them, so it should be stored or cheap to compute. The
+    keys must have the same types on both sides.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return join_null_safe(rows, table, keys, how)
 
-    rows_per_salt = sum(hot.values()) / (SALTS_PER_PARTITION * shuffle_partitions(rows))
-    n_salts = {key: math.ceil(n / rows_per_salt) for key, n in hot.items()}
-    by_hash = constant(n_salts, "map<string, int>").cast("map<bigint, int>")
-    ways = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways).cast("int"))
+    n_salts = constant([hot.get(slot, 1) for slot in range(max(hot) + 1)], "array<int>")
+    ways = F.coalesce(F.get(n_salts, _slot(rows, keys)), F.lit(1))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
+    salted = rows.withColumn("_salt", F.when(ways > 1, salt).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return join_null_safe(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _slot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    n_slots = SLOTS_PER_PARTITION * shuffle_partitions(rows)
+    return F.pmod(F.xxhash64(*keys), F.lit(n_slots)).cast("int")
+
+
 def apply_each(
     rows: DataFrame, parameters: DataFrame, result: Callable[[Column], Column]
 ) -> DataFrame:

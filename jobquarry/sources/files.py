@@ -44,11 +44,12 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
-    def temporary_folder(self, parent: str, prefix: str) -> str:
-        """A new folder in ``parent`` that is removed when the application ends."""
+    def new_folder(self, parent: str, prefix: str, temporary: bool = False) -> str:
+        """A new folder in ``parent``. A temporary one is removed when the application ends."""
         folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self.make_folder(folder)
-        self._fs.deleteOnExit(self._path(folder))
+        if temporary:
+            self._fs.deleteOnExit(self._path(folder))
         return folder
 
     @contextmanager

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobquarry.sources.files import Files
 from jobquarry.sources.tables import store
 
+_scope: ContextVar[str | None] = ContextVar("scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -24,9 +30,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
+    """A new, empty folder on shared storage that lasts until its scope or the application ends."""
+    scope = _scope.get()
+    parent = scope or shared_folder(spark).rstrip("/")
+    return Files(spark, parent).new_folder(parent, f"jobquarry-{label}-", temporary=not scope)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block when it ends."""
     shared = shared_folder(spark).rstrip("/")
-    return Files(spark, shared).temporary_folder(shared, f"jobquarry-{label}-")
+    with Files(spark, shared).working_folder(shared) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and then remove the tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(table: DataFrame, *args, **kwargs) -> DataFrame:
+        path = f"{scratch_folder(table.sparkSession, operator.__name__)}/table"
+        with scratch_scope(table.sparkSession):
+            return store(operator(table, *args, **kwargs), path)
+
+    return run
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -40,6 +40,18 @@ def test_lookup_spreads_a_hot_key(spark, skewed, monkeypatch):
     assert largest_share(joins.lookup(skewed, names, ["key"])) < 0.25
 
 
+def test_lookup_spreads_equal_rows(spark):
+    equal = spark.range(100_000, numPartitions=32).select((F.col("id") % 1).alias("key"))
+    names = spark.range(500).select(F.col("id").alias("key"), F.hex("id").alias("name"))
+    assert largest_share(joins.lookup(equal, names, ["key"])) < 0.35
+
+
+def test_a_few_wide_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    assert joins.measured(spark.range(3))[1]
+    assert not joins.measured(spark.range(3).withColumn("text", F.repeat(F.lit("x"), 400)))[1]
+
+
 @pytest.mark.parametrize("n_rows, strategy", [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
 def test_a_table_is_broadcast_only_if_it_proves_small(spark, monkeypatch, capsys, n_rows, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
