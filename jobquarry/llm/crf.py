@@ -165,7 +165,9 @@ def train_crf(
     return Crf(kinds, features, shaped, transitions)
 
 
-def _gold_states(tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
+def _gold_states(
+    tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: Sequence[str]
+) -> np.ndarray:
     """The state of each token. A token is in a span if they overlap."""
     bounds = tokens.words.bounds
     rows = expand(np.diff(bounds))[0]

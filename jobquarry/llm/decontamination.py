@@ -48,9 +48,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     test = materialize(_test_fingerprints(benchmark, window), "test")
     scanned = materialize(_scan(keyed_texts(docs), test), "scanned")
     training = scanned.select(*DOC_KEY, F.inline("fingerprints"))
-    hits = materialize(
-        lookup(training, test.select("fingerprint").distinct(), ["fingerprint"], "left_semi"), "hits"
-    )
+    known = test.select("fingerprint").distinct()
+    hits = materialize(lookup(training, known, ["fingerprint"], "left_semi"), "hits")
     test_windows = _extend(test).groupBy("words").agg(F.collect_set("item_id").alias("item_ids"))
     reach = F.struct("start", (F.col("start") + F.col("width")).alias("end"))
     found = (

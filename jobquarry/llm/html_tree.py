@@ -45,7 +45,7 @@ _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a
 
 
 class Element(NamedTuple):
-    """``shows_text`` and ``keeps_space`` are inherited, as visibility and white-space are in CSS."""
+    """``shows_text`` and ``keeps_space`` are inherited, like CSS visibility and white-space."""
 
     tag: str
     attributes: dict[str, str | None]

@@ -152,11 +152,12 @@ def _reduced_rows(
     shared = hashes[kept[np.argsort(rows[kept] << 8 | levels[kept], kind="stable")]]
     shared_bounds = np.searchsorted(kept, bounds)
     owner, index = expand(n_rarest)
+    rarest = shared[shared_bounds[owner] + index].view(np.int64)
     digests = np.column_stack([row_sums(hashes, bounds), row_sums(mix(hashes), bounds)])
     return {
         "n_shingles": sizes,
         "digest": as_blobs(digests.ravel(), 2 * np.arange(len(bounds))),
-        "rarest": as_lists(shared[shared_bounds[owner] + index].view(np.int64), bounds_of(n_rarest)),
+        "rarest": as_lists(rarest, bounds_of(n_rarest)),
         "n_core": n_decisive(2 * threshold / (1 + threshold)),
         "n_shared": n_shared,
         "shared": as_blobs(shared, shared_bounds),

@@ -124,10 +124,7 @@ def _multiply(tiles: DataFrame, members: DataFrame, threshold: Fraction) -> Data
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                _tile_links(_Block.of(heavy), _Block.of(light) if light.is_valid else None, threshold)
-                for light, heavy in zip(*batch.columns)
-            ]
+            found = [_tile_links(light, heavy, threshold) for light, heavy in zip(*batch.columns)]
             yield pa.record_batch(list(np.hstack(found)), names=["node", "root", "n_links"])
 
     blocks = members.groupBy("block").agg(
@@ -181,9 +178,10 @@ def _overlaps(a: _Block, b: _Block) -> np.ndarray:
     return overlaps
 
 
-def _tile_links(a: _Block, other: _Block | None, threshold: Fraction) -> np.ndarray:
+def _tile_links(light: pa.ListScalar, heavy: pa.ListScalar, threshold: Fraction) -> np.ndarray:
     """The linked nodes of a tile, the least node that each reaches in it, and their link counts."""
-    b = other or a
+    a = _Block.of(heavy)
+    b = _Block.of(light) if light.is_valid else a
     overlaps = _overlaps(a, b)
     unions = a.sizes[:, None] + b.sizes - overlaps
     linked = overlaps * threshold.denominator >= unions * threshold.numerator
@@ -191,7 +189,8 @@ def _tile_links(a: _Block, other: _Block | None, threshold: Fraction) -> np.ndar
         np.fill_diagonal(linked, False)
         nodes, n_links, (left, right) = a.nodes, linked @ a.copies, np.nonzero(np.triu(linked))
     else:
-        nodes, n_links = np.append(a.nodes, b.nodes), np.append(linked @ b.copies, a.copies @ linked)
+        nodes = np.append(a.nodes, b.nodes)
+        n_links = np.append(linked @ b.copies, a.copies @ linked)
         left, right = np.nonzero(linked)
         right = right + len(a.nodes)
     ordered = np.sort(nodes)

@@ -40,8 +40,7 @@ class LabelModel:
         """The probability that an item is good, given the array of its votes."""
         log_odds = F.lit(_logit(self.good_share))
         for rule, weight in enumerate(self._weights()):
-            vote = votes[rule]
-            log_odds += F.when(vote == GOOD, weight[GOOD]).when(vote == BAD, weight[BAD]).otherwise(0)
+            log_odds += F.lit([weight[BAD], weight[ABSTAIN], weight[GOOD]])[votes[rule] - BAD]
         return 1 / (1 + F.exp(-log_odds))
 
     def posteriors(self, patterns: Sequence[Sequence[int]]) -> list[float]:
@@ -74,7 +73,8 @@ def fit_counts(
 
     def accuracy(items: list[float], rule: int, right: int, prior: float) -> float:
         cast = [(votes[rule], n) for votes, n in zip(counts, items) if votes[rule] != ABSTAIN]
-        return _smoothed(sum(n for vote, n in cast if vote == right), sum(n for _, n in cast), prior)
+        n_right = sum(n for vote, n in cast if vote == right)
+        return _smoothed(n_right, sum(n for _, n in cast), prior)
 
     for _ in range(max_iterations):
         good = [p * n for p, n in zip(model.posteriors(list(counts)), counts.values())]
@@ -82,9 +82,7 @@ def fit_counts(
         share = _smoothed(sum(good), sum(counts.values()), PRIOR_GOOD_SHARE)
         on_good = [accuracy(good, rule, GOOD, PRIOR_ON_GOOD) for rule in range(n_rules)]
         # A rule may turn out to be useless, but its votes are never read the other way round.
-        on_bad = [
-            max(accuracy(bad, rule, BAD, PRIOR_ON_BAD), 1 - on_good[rule]) for rule in range(n_rules)
-        ]
+        on_bad = [max(accuracy(bad, i, BAD, PRIOR_ON_BAD), 1 - p) for i, p in enumerate(on_good)]
         before = (model.good_share, *model.on_good, *model.on_bad)
         change = max(abs(a - b) for a, b in zip(before, (share, *on_good, *on_bad)))
         model = LabelModel(share, tuple(on_good), tuple(on_bad), change < tolerance)

@@ -56,7 +56,8 @@ def find_pii(docs: DataFrame, tagger: Crf, redact: bool = False) -> DataFrame:
             spans = _spans(batch["text"], tagger)
             found = {"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN_TYPE))}
             if redact:
-                found["text"] = pa.array(map(_masked, batch["text"].to_pylist(), spans), pa.string())
+                masked = map(_masked, batch["text"].to_pylist(), spans)
+                found["text"] = pa.array(masked, pa.string())
             yield pa.record_batch(found)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

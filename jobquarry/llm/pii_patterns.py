@@ -33,6 +33,8 @@ def is_plausible(kind: str, value: str) -> bool:
     """Whether a value passes the check of its kind, if that has one."""
     numbers = re.findall("[0-9]+", value)
     digits = "".join(numbers)
+    if kind == "email":
+        return "." in value
     if kind == "ip":
         return ":" in value or all(int(n.lstrip("0")[:4] or 0) <= 255 for n in numbers)
     if kind == "card":

@@ -148,18 +148,19 @@ def _repeat_words(words: Column) -> Column:
     def count(hashes: Column) -> Column:
         numbered = F.transform(hashes, lambda value, i: F.shiftleft(value.cast("long"), 32) + i)
         suspects = _repeated(numbered, lambda entry: F.shiftright(entry, 32))
-        spelled = F.transform(suspects, lambda entry: spell(entry.bitwiseAND(0x7FFFFFFF).cast("int")))
+        spelled = F.transform(suspects, spell)
         starts = F.sort_array(_repeated(spelled, lambda entry: entry["words"])["start"])
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(let(starts, covered))
 
-    def spell(start: Column) -> Column:
+    def spell(entry: Column) -> Column:
+        start = entry.bitwiseAND(0x7FFFFFFF).cast("int")
         window = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
         return F.struct(window.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda s, i: F.least(s - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(fresh, F.lit(0), lambda total, n: total + n)
+        gaps = F.transform(starts, lambda start, i: start - F.get(starts, i - 1))
+        return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     hashed = let(F.transform(words, lambda word: F.hash(word)), windows)
     return F.when(F.size(words) > REPEAT_WINDOW, let(hashed, count)).otherwise(0)

@@ -52,7 +52,8 @@ def count_tokens(
             counted = batch.select(passed).append_column("n_tokens", totals.imag.astype(np.int64))
             yield counted.append_column("log_prob", 0.0 - totals.real)
 
-    schema = docs.select(passed).schema.toNullable().add("n_tokens", "long").add("log_prob", "double")
+    schema = docs.select(passed).schema.toNullable()
+    schema.add("n_tokens", "long").add("log_prob", "double")
     return docs.select(*passed, text_or_empty().alias("text")).mapInArrow(count, schema)
 
 

@@ -86,7 +86,7 @@ def page_outcomes(
     """
 
     def longest(paragraphs: Column) -> Column:
-        sized = F.transform(paragraphs, lambda text: F.struct(F.octet_length(text), text.alias("it")))
+        sized = F.transform(paragraphs, lambda it: F.struct(F.octet_length(it), it.alias("it")))
         return F.array_max(sized)["it"]
 
     def key(paragraph: str) -> Column:

@@ -14,7 +14,9 @@ LAYOUTS = {
     "<h1>A</h1><p>b\n  <b>c</b>d<br>e<p>f</p><div>g</div><div>h</div>": "A\n\nb cd\ne\n\nf\n\ng\nh",
     "<p><b>one<br><p>two</p>three</p>four": "one\n\ntwo\n\nthree\n\nfour",
     "a<br><br>b &amp; c&nbsp;&#233; 1 < 2 &lt;p&gt;": "a\n\nb & c é 1 < 2 <p>",
-    "<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>f": "- a\n  9. b\n     c\n  10. d\n- e\n\nf",
+    "<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>f": (
+        "- a\n  9. b\n     c\n  10. d\n- e\n\nf"
+    ),
     "<ul><li></li><li>a</ul>": "- a",
     "<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>": "a\n  b\nc\n\n  d",
     "<pre>\nif a:\n\n    <b>b  c</b></pre>d": "if a:\n\n    b  c\n\nd",
@@ -25,7 +27,7 @@ LAYOUTS = {
         "T\na  c  d\nb\n   long one"
     ),
     "<table><td>a<td><table><td>b<td>c<tr><td>d</table></table>": "a  b  c\n   d",
-    "<td>a</td><span style='display:block'>b</span><div style='display: inline'>c</div>d": "a\nb\ncd",
+    "<td>a</td><i style='display:block'>b</i><div style='display: inline'>c</div>d": "a\nb\ncd",
     "<b><p>a</b>b</p>c": "ab\n\nc",
     "<select><option>a<option>b</select>": "a\nb",
 }

@@ -46,7 +46,7 @@ def test_bins_are_valid_and_nearly_full(spark, monkeypatch):
     monkeypatch.setattr(packing, "LANE_PIECES", 1000)
     rng = random.Random(1)
     sources, clusters = ["a", "a", "b", "c", None], [None, *range(60)]
-    rows = [(i, rng.randint(1, 150), rng.choice(sources), rng.choice(clusters)) for i in range(3000)]
+    rows = [(i, rng.randint(1, 150), *map(rng.choice, (sources, clusters))) for i in range(3000)]
     items = table(spark, rows, ITEMS)
     packed = pack_sequences(items, 100, max_sources=2, apart=[("a", "b")]).collect()
 

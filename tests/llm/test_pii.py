@@ -77,8 +77,9 @@ def test_gradients_match_the_slope_of_the_likelihood():
     def likelihood() -> float:
         total = 0.0
         for a, b in pairwise(bounds):
-            scores = [path_score(p, emissions[a:b], transitions) for p in product(range(3), repeat=b - a)]
-            total += path_score(gold[a:b], emissions[a:b], transitions) - np.logaddexp.reduce(scores)
+            paths = [gold[a:b], *product(range(3), repeat=b - a)]
+            scores = [path_score(path, emissions[a:b], transitions) for path in paths]
+            total += scores[0] - np.logaddexp.reduce(scores[1:])
         return total
 
     gradients, before = crf._gradients(emissions, bounds, transitions, gold), likelihood()

@@ -16,7 +16,7 @@ CLEAN = [prose(_RNG) for _ in range(24)]
 
 
 def full_rows(spark, rows):
-    filled = [(doc_id, text, None, doc_id and "web", text and len(text) or None) for doc_id, text in rows]
+    filled = [(n, text, None, n and "web", len(text) if text else None) for n, text in rows]
     return table(spark, filled, TABLES["documents"])
 
 
@@ -70,5 +70,6 @@ KEPT = {
 def test_stages_take_odd_rows_and_empty_tables(spark, data_dir, name, stage):
     rows = [(doc_id, f"{text}\nmore" if doc_id == 9007 else text) for doc_id, text in odd_rows()]
     result = stage(spark, full_rows(spark, rows), data_dir)
-    assert (result.where("start = 0") if "bin_id" in result.columns else result).count() == KEPT[name]
+    per_document = result.where("start = 0") if "bin_id" in result.columns else result
+    assert per_document.count() == KEPT[name]
     assert stage(spark, full_rows(spark, []), data_dir).collect() == []

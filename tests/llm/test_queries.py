@@ -27,7 +27,7 @@ def test_query_agrees_with_its_statement(spark, medium_dir, name):
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, medium_dir):
     judged = queries.document_quality(spark, medium_dir).where(~F.col("base_failed"))
     labelled = judged.join(read_corpus(spark, medium_dir, "labels"), "doc_id")
-    assert labelled.agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.95
+    assert labelled.where("kept = (quality = 1)").count() > 0.95 * labelled.count()
 
 
 def test_the_manifest_describes_every_text(spark, small_dir):

@@ -35,10 +35,12 @@ def test_shards_are_even_and_growth_fills_only_the_new_one():
 def test_slots_have_no_gaps_and_rows_are_kept(spark):
     docs = documents(spark, [*((i, "text") for i in range(300)), *odd_rows()])
     placed = assign_shards(docs, 7)
-    assert_same_rows(placed.drop("slot"), docs.drop("shard", "slot").select("*", shard_of("doc_id", 7)))
+    expected = docs.drop("shard", "slot").select("*", shard_of("doc_id", 7))
+    assert_same_rows(placed.drop("slot"), expected)
     for (slots,) in placed.groupBy("shard").agg(F.collect_list("slot")).drop("shard").collect():
         assert sorted(slots) == list(range(len(slots)))
-    assert {row[0] for row in moved_rows(docs, 7, 9).select(shard_of("doc_id", 9)).collect()} == {7, 8}
+    targets = moved_rows(docs, 7, 9).select(shard_of("doc_id", 9))
+    assert_same_rows(targets.distinct(), [(7,), (8,)])
 
 
 def test_written_shards_read_back_whole(spark, tmp_path):

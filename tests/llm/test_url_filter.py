@@ -5,6 +5,7 @@ import pytest
 
 from jobquarry.llm.queries import URL_RULES
 from jobquarry.llm.reputation import prior_strength
+from jobquarry.llm.tables import TABLES
 from jobquarry.llm.url_filter import filter_urls, page_outcomes
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, table
@@ -69,7 +70,7 @@ def test_the_strength_of_the_prior_is_recovered(spark, strength):
 
 def test_pages_inherit_the_labels_of_the_documents_that_they_show(spark):
     docs = documents(spark, [(1, "x\nspam & more spam"), (2, "a fine text"), (3, None)])
-    labels = table(spark, [(1, 0, 0), (2, 1, 0), (3, 0, 1)], "doc_id bigint, quality int, toxic int")
+    labels = table(spark, [(1, 0, 0), (2, 1, 0), (3, 0, 1)], TABLES["labels"])
     shown = [("a", "<p>spam &amp; more spam<p>y"), ("b", "<b>a fine text</b>"), ("c", None)]
     outcomes = page_outcomes(table(spark, shown, "url string, html string"), docs, labels, 5)
     assert_same_rows(outcomes, [("a", True), ("b", False)])
