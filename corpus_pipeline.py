@@ -37,7 +37,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     line_nos, text = F.col("result.line_nos"), F.col("text")
     shortened = F.col("doc").withField("text", text)
     if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+        n_chars = F.length(text).cast(docs.schema["n_chars"].dataType)
+        shortened = shortened.withField("n_chars", n_chars)
     return (
         attach(docs, per_document(repeated_lines(docs)))
         .withColumn("text", fenced(drop_lines(F.col("doc.text"), line_nos)))
