@@ -14,42 +14,39 @@ from pyspark.sql import functions as F
 
 SKETCH_BITS = 256
 
-# All bands choose their draws from one pool, so more bands cost almost no more hashing.
-_POOL_SIZE = 256
-
-# Rows of the random tables. Buckets beyond this number share rows, which only adds candidates.
-_TABLE_ROWS = 2048
+# A key spells out this many draws, each of which names a column in this many bits. Buckets beyond
+# that number share columns, which only blurs the order.
+_DRAWS_PER_KEY = 7
+_DRAW_BITS = 9
 _SEED = 42
 
 
-def signature(hashed: Column, idf: Sequence[float], n_bands: int, band_size: int) -> Column:
-    """``struct<bands, sketch>`` of a text whose TF-IDF vector is not zero.
+def signature(hashed: Column, idf: Sequence[float], n_keys: int) -> Column:
+    """``struct<keys, sketch>`` of a text whose TF-IDF vector is not zero.
 
-    A band combines ``band_size`` weighted MinHash draws, each of which picks a bucket with a
-    chance in proportion to its squared weight (Moulton and Jiang, 2018), so like vectors tend to
-    share a band. The sketch has one bit per random hyperplane (Charikar, 2002), so the share of
-    bits in which two sketches differ estimates the angle between their vectors.
+    A key lists weighted MinHash draws, each of which picks a bucket with a chance in proportion to
+    its squared weight (Moulton and Jiang, 2018), so like vectors tend to have keys that begin
+    alike. The sketch has one bit per random hyperplane (Charikar, 2002), so the share of bits in
+    which two sketches differ estimates the angle between their vectors.
     """
     bucket_weights = np.array(idf)
+    width = min(len(idf), 1 << _DRAW_BITS)
 
-    @F.pandas_udf("bands array<bigint>, sketch array<bigint>")
+    @F.pandas_udf("keys array<bigint>, sketch array<bigint>")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         random = np.random.default_rng(_SEED)
-        luck = (1 / random.standard_exponential((_TABLE_ROWS, _POOL_SIZE))).astype(np.float32)
-        planes = random.standard_normal((_TABLE_ROWS, SKETCH_BITS), dtype=np.float32)
-        band_draws = random.random((n_bands, _POOL_SIZE)).argsort()[:, :band_size]
-        mixers = random.integers(1 << 62, size=band_draws.shape)
-
-        def sign_one(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            buckets, counts = np.unique(grams, return_counts=True)
-            weights = (counts * bucket_weights[buckets]).astype(np.float32)
-            rows = buckets % _TABLE_ROWS
-            drawn = buckets[(luck[rows] * weights[:, None] ** 2).argmax(axis=0)]
-            bands = ((drawn[band_draws] + 1) * mixers).sum(axis=1)
-            return bands, np.packbits(weights @ planes[rows] > 0).view(np.int64)
-
-        for batch in batches:
-            yield pd.DataFrame(map(sign_one, batch), columns=["bands", "sketch"])
+        luck = 1 / random.standard_exponential((n_keys, _DRAWS_PER_KEY, width), np.float32)
+        planes = random.standard_normal((width, SKETCH_BITS), dtype=np.float32)
+        for texts in batches:
+            buckets = np.concatenate(texts.values)
+            cells = np.repeat(np.arange(len(texts)) * width, texts.map(len)) + buckets % width
+            sums = np.bincount(cells, bucket_weights[buckets], len(texts) * width)
+            vectors = sums.reshape(-1, width).astype(np.float32)
+            squares, keys = vectors**2, np.zeros((n_keys, len(texts)), np.int64)
+            for key, draw in np.ndindex(luck.shape[:2]):
+                keys[key] = keys[key] << _DRAW_BITS | (squares * luck[key, draw]).argmax(axis=1)
+            sketches = np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
+            yield pd.DataFrame({"keys": list(keys.T), "sketch": list(sketches)})
 
     return sign(hashed)
 

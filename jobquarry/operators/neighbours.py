@@ -1,45 +1,32 @@
-"""Finding like postings by locality-sensitive hashing instead of by scoring every pair.
+"""Finding like postings in a forest of locality-sensitive orders instead of scoring every pair.
 
-Equal vectors are folded first, so any number of copies of a text cost as much as one. Only vectors
-that share a band are compared, and every reported cosine is the true one.
+In each of several trees, all vectors are sorted by a key that like vectors tend to begin alike
+(Bawa et al., 2005). A probe meets only a fixed number of vectors to either side of it in each tree.
+So its work depends neither on the size of the history nor on any crowd of near copies, and no key
+can be hot. Equal vectors are folded first, and every reported cosine is the true one.
+
+In a larger history more strangers stand between two like vectors. Close pairs are hardly affected;
+raise ``n_trees`` to keep finding as many of the distant ones.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobquarry.functions.arrays import fenced
 from jobquarry.functions.signatures import SKETCH_BITS, signature, sketch_distance, text_cosine
-from jobquarry.operators.features import distinct_texts, with_text_ids, with_vectors
-from jobquarry.operators.joins import broadcast_if_small, hot_keys, lookup
-from jobquarry.operators.ordering import top_rows
-from jobquarry.operators.scoring import score_pairs
+from jobquarry.operators.features import distinct_texts, with_text_ids
+from jobquarry.operators.joins import hot_keys, lookup
+from jobquarry.operators.ordering import number_rows, top_rows
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.sources.scratch import checkpoint, materialize
 
 OTHER_KEY = tuple(f"other_{name}" for name in POSTING_KEY)
 
-# The accepted chance of missing a pair right at the threshold; closer pairs are missed far less.
-MISS_RATE = 0.05
-MIN_BANDS = 32
-
-# A band value that more vectors than this share is a crowd, to be met in growing samples.
-# Its members share most of their bands, so the first sample uses only a few.
-CROWD_SIZE = 256
-CROWD_GROWTH = 16
-CROWD_BANDS = 4
-
-# Best matches can be far away, so their bands are short and many.
-LOOSE_BANDS = (96, 3)
-
-# A query with fewer candidates than this per wanted match is answered by a full scan instead.
-CANDIDATES_PER_MATCH = 5
-
 
 def similar_postings(
     features: DataFrame,
@@ -47,35 +34,27 @@ def similar_postings(
     idf: Sequence[float],
     min_cosine: float = 0.8,
     k: int = 5,
+    n_trees: int = 32,
+    checks_per_match: int = 3,
 ) -> DataFrame:
     """Up to ``k`` other postings with at least ``min_cosine`` for each of ``probes``.
 
     ``probes`` are rows of ``features``. The result has the posting's key, ``rank``, the
     neighbour's key under ``OTHER_KEY`` and ``cosine``.
 
-    A mass of near copies would make the band join quadratic. So probes first meet small samples
-    of the index, in which the members of such a crowd already find their ``k`` neighbours. Only
-    the probes that are still short meet the whole index, and all their candidates are checked.
+    A probe meets ``k`` vectors to either side in each tree. Their sketches pick the likeliest
+    ``k * checks_per_match``, and only the texts of those are fetched and compared.
     """
-    if not 0 < min_cosine < 1:
-        raise ValueError("min_cosine must lie between 0 and 1")
-    index = _index(features, idf, *_banding(features.count(), min_cosine))
-    asking = _as_probes(index, probes)
-    found = [_copies(asking)]
-    asking = asking.where(F.col("n_copies") <= k)
-    is_close = F.col("cosine") >= min_cosine
-
-    for sample in _crowd_samples(index):
-        met = _candidates(asking, sample, min_cosine)
-        likeliest = top_rows(met, ["probe_id"], ["bits", "text_id"], 2 * k)
-        close = checkpoint(_with_cosines(likeliest, index, idf).where(is_close))
-        served = close.groupBy("probe_id").count().where(F.col("count") >= k)
-        found.append(close.join(served, "probe_id", "left_semi"))
-        asking = checkpoint(asking.join(served, "probe_id", "left_anti"))
-
-    checked = _with_cosines(_candidates(asking, index, min_cosine), index, idf)
-    found.append(checked.where(is_close))
-    return _name_neighbours(reduce(DataFrame.unionByName, found), features, probes, k)
+    if not 0 <= min_cosine < 1:
+        raise ValueError("min_cosine must be at least 0 and below 1")
+    index = _index(features, probes, idf, n_trees)
+    flip = math.acos(min_cosine) / math.pi
+    max_bits = SKETCH_BITS * flip + 3 * math.sqrt(SKETCH_BITS * flip * (1 - flip))
+    met = _meetings(index, k, max_bits if min_cosine else SKETCH_BITS)
+    likeliest = top_rows(met, ["probe_id"], ["bits", "text_id"], k * checks_per_match)
+    close = _with_cosines(likeliest, index, idf).where(F.col("cosine") >= min_cosine)
+    copies = index.where("is_probe").select("text_id", "text_id", F.lit(1.0))
+    return _name_neighbours(close.union(copies), features, probes, k)
 
 
 def nearest_postings(
@@ -83,82 +62,40 @@ def nearest_postings(
 ) -> DataFrame:
     """About the ``k`` most similar other postings for each of ``probes``, however far they are.
 
-    The columns are those of :func:`similar_postings`. A probe for which the index offers too few
-    candidates is compared with every vector, so each gets ``k`` rows if there are that many.
-    """
-    index = _index(features, idf, *LOOSE_BANDS)
-    asking = _as_probes(index, probes)
-    checked = checkpoint(_with_cosines(_candidates(asking, index, min_cosine=0.0), index, idf))
-    served = checked.groupBy("probe_id").count().where(F.col("count") >= CANDIDATES_PER_MATCH * k)
-    found = _copies(asking).unionByName(checked.join(served, "probe_id", "left_semi"))
-
-    rest = checkpoint(asking.join(served, "probe_id", "left_anti").select("probe_id", "hashed"))
-    if not rest.isEmpty():
-        everything = with_vectors(index.select("text_id", "hashed"), idf)
-        scanned = score_pairs(everything, with_vectors(rest, idf)).drop("score")
-        found = found.unionByName(scanned.where(F.col("probe_id") != F.col("text_id")))
-    return _name_neighbours(found, features, probes, k)
-
-
-def _banding(n_vectors: int, min_cosine: float) -> tuple[int, int]:
-    """The number of bands and the draws in each.
-
-    Unrelated postings agree in less than one draw in eight, so bands grow with the logarithm of
-    the data to keep chance meetings rare. Postings at a cosine of c agree in about c^2.5 of draws.
+    Each probe gets ``k`` rows if there are that many. Sketches tell distant vectors apart less well
+    than close ones, so more are checked than in :func:`similar_postings`.
     """
-    band_size = max(3, math.ceil(math.log(max(n_vectors, 1), 8)))
-    share_a_band = min_cosine ** (2.5 * band_size)
-    return max(MIN_BANDS, math.ceil(math.log(MISS_RATE) / math.log1p(-share_a_band))), band_size
+    return similar_postings(features, probes, idf, 0.0, k, checks_per_match=10)
 
 
-def _index(features: DataFrame, idf: Sequence[float], n_bands: int, band_size: int) -> DataFrame:
-    """``text_id, n_copies, hashed, bands, sketch`` of each distinct vector that is not zero."""
-    signed = distinct_texts(features, idf).withColumn(
-        "signature", signature(F.col("hashed"), idf, n_bands, band_size)
+def _index(features: DataFrame, probes: DataFrame, idf: Sequence[float], n_trees: int) -> DataFrame:
+    """``text_id, hashed, is_probe, keys, sketch`` of each distinct vector that is not zero."""
+    asked = with_text_ids(probes).select("text_id", F.lit(True).alias("is_probe")).distinct()
+    signed = distinct_texts(features, idf).join(asked, "text_id", "left").withColumn(
+        "signature", signature(F.col("hashed"), idf, n_trees)
     )
-    return materialize(signed.select("text_id", "n_copies", "hashed", "signature.*"), "index")
+    return materialize(signed.select("text_id", "hashed", "is_probe", "signature.*"), "index")
 
 
-def _as_probes(index: DataFrame, probes: DataFrame) -> DataFrame:
-    asked = with_text_ids(probes).select("text_id").distinct()
-    entries = index.join(asked, "text_id", "left_semi")
-    return checkpoint(entries.withColumnRenamed("text_id", "probe_id"))
-
-
-def _copies(asking: DataFrame) -> DataFrame:
-    """Each probe paired with its own vector, which other postings may share."""
-    return asking.select("probe_id", F.col("probe_id").alias("text_id"), F.lit(1.0).alias("cosine"))
-
-
-def _crowd_samples(index: DataFrame) -> list[DataFrame]:
-    """Growing samples of the index. The first thins the largest crowd to ``CROWD_SIZE``."""
-    few_bands = index.withColumn("bands", F.slice("bands", 1, CROWD_BANDS))
-    crowds = few_bands.select(F.explode("bands").alias("band")).groupBy("band").count()
-    largest = crowds.agg(F.max("count")).first()[0] or 1
-    n_samples = math.ceil(math.log(largest / CROWD_SIZE, CROWD_GROWTH))
-    lot = F.xxhash64("text_id")
-    return [
-        (few_bands if step == n_samples else index).where(lot % CROWD_GROWTH**step == 0)
-        for step in range(n_samples, 0, -1)
-    ]
-
-
-def _candidates(asking: DataFrame, index: DataFrame, min_cosine: float) -> DataFrame:
-    """``probe_id, text_id, bits`` of different vectors that share a band.
-
-    Pairs whose sketches differ by three standard deviations more than ``min_cosine`` allows are
-    dropped inside the join, before any vector is moved.
-    """
-    flip = math.acos(min_cosine) / math.pi
-    max_bits = SKETCH_BITS * flip + 3 * math.sqrt(SKETCH_BITS * flip * (1 - flip))
-    band = F.explode("bands").alias("band")
-    bits = sketch_distance(F.col("probe_sketch"), F.col("sketch"))
-    wanted = asking.select("probe_id", F.col("sketch").alias("probe_sketch"), band)
+def _meetings(index: DataFrame, reach: int, max_bits: float) -> DataFrame:
+    """``probe_id, text_id, bits`` of the vectors within ``reach`` places of a probe in any tree."""
+    keys = F.posexplode("keys").alias("tree", "key")
+    leaves = index.select("text_id", "is_probe", "sketch", keys)
+    # Equal keys stand in another order in every tree.
+    order = ["key", F.xxhash64("tree", "text_id")]
+    placed = number_rows(leaves, ["tree"], order, "place").withColumn(
+        "cell", F.floor(F.col("place") / reach)
+    )
+    probing = placed.where("is_probe").select(
+        "tree",
+        F.struct("text_id", "sketch", "place").alias("probe"),
+        F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1)).alias("cell"),
+    )
+    bits = sketch_distance(F.col("probe.sketch"), F.col("sketch"))
     return (
-        index.select("text_id", "sketch", band)
-        .join(broadcast_if_small(wanted), "band")
-        .where((bits <= max_bits) & (F.col("probe_id") != F.col("text_id")))
-        .select("probe_id", "text_id", bits.alias("bits"))
+        placed.join(probing, ["tree", "cell"])
+        .where(F.abs(F.col("place") - F.col("probe.place")).between(1, reach) & (bits <= max_bits))
+        .select(F.col("probe.text_id").alias("probe_id"), "text_id", bits.alias("bits"))
         .distinct()
     )
 

@@ -53,7 +53,35 @@ def test_best_matches_come_close_to_the_true_ones(spark, medium_dir):
     assert min(ratios) >= 0.8 and 0.93 <= np.mean(ratios) and max(ratios) <= 1 + 1e-9
 
 
-def test_crowds_of_copies_are_served_without_comparing_them_all(spark, monkeypatch):
+@pytest.fixture
+def work(monkeypatch) -> Counter:
+    """Counts the pairs whose sketches are ``met`` and those whose texts are ``compared``."""
+    counts, meetings, with_cosines = Counter(), neighbours._meetings, neighbours._with_cosines
+
+    def meet(*args):
+        pairs = meetings(*args)
+        counts["met"] += pairs.count()
+        return pairs
+
+    def compare(pairs, *args):
+        counts["compared"] += pairs.count()
+        return with_cosines(pairs, *args)
+
+    monkeypatch.setattr(neighbours, "_meetings", meet)
+    monkeypatch.setattr(neighbours, "_with_cosines", compare)
+    return counts
+
+
+def test_a_crowd_just_below_the_threshold_costs_linear_work(spark, work):
+    rng = random.Random(4)
+    texts = [[*range(30), *rng.sample(range(30, 350), 10)] for _ in range(5000)]
+    postings = hashed_postings(spark, texts)
+    found = neighbours.similar_postings(postings, postings, FLAT_WEIGHTS).collect()
+    assert all(row.cosine >= 0.8 for row in found)
+    assert work["met"] <= 320 * len(texts) and work["compared"] <= 15 * len(texts)
+
+
+def test_crowds_of_copies_are_served_without_comparing_them_all(spark, work):
     rng = random.Random(9)
     original, other = (rng.choices(range(350), k=100) for _ in range(2))
     texts = [original + rng.choices(range(350), k=3) for _ in range(1500)] + [other] * 500
@@ -63,12 +91,6 @@ def test_crowds_of_copies_are_served_without_comparing_them_all(spark, monkeypat
             lone, lone[:85] + rng.choices(range(350), k=15), rng.choices(range(350), k=100), []
         ]
 
-    compared, with_cosines = [], neighbours._with_cosines
-    monkeypatch.setattr(
-        neighbours, "_with_cosines", lambda pairs, *rest: compared.append(
-            pairs.count()
-        ) or with_cosines(pairs, *rest)
-    )
     postings = hashed_postings(spark, texts)
     found = neighbours.similar_postings(postings, postings, FLAT_WEIGHTS).collect()
 
@@ -77,7 +99,7 @@ def test_crowds_of_copies_are_served_without_comparing_them_all(spark, monkeypat
         [true[int(row.title), int(row.other_title)] for row in found]
     )
     assert len(found) >= np.minimum((true >= 0.8).sum(axis=1), 5).sum() - 10
-    assert sum(compared) < 20 * len(texts)
+    assert work["compared"] < 20 * len(texts)
 
 
 def test_a_probe_with_few_candidates_gets_every_other_usable_posting(spark):
