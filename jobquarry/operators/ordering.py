@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobquarry.functions.arrays import constant
 from jobquarry.operators.joins import broadcast_if_small, join_null_safe
 from jobquarry.sources.scratch import checkpoint
 
@@ -19,7 +21,8 @@ def number_rows(df: DataFrame, within: Sequence[str], order: SortOrder, name: st
     A ``row_number`` window would sort each group in one task. Here all rows are range-partitioned
     into sorted slices and numbered inside their slice; a group's run in a slice is then shifted
     by the sizes of its runs in earlier slices. The slices are checkpointed because their borders
-    come from sampling and would differ if they were computed twice.
+    come from sampling and would differ if they were computed twice. The sample is gathered in one
+    place, so ``order`` must not hold long texts.
     """
     slices = checkpoint(
         # The source partition breaks ties, so that a mass of equal rows is split as well.
@@ -42,6 +45,16 @@ def number_rows(df: DataFrame, within: Sequence[str], order: SortOrder, name: st
     )
 
 
+def running_total(df: DataFrame, order: SortOrder, value: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of ``value`` up to each row in an ``order`` without ties."""
+    slices = checkpoint(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    totals = dict(slices.groupBy("_slice").sum(value).collect())
+    earlier = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    shift = constant(list(earlier), "array<bigint>")[F.col("_slice")]
+    own = F.sum(value).over(Window.partitionBy("_slice").orderBy(*order))
+    return slices.select(*df.columns, (shift + own).alias(name))
+
+
 def top_rows(
     df: DataFrame, within: Sequence[str], order: SortOrder, n: int | None, name: str = "rank"
 ) -> DataFrame:

@@ -5,19 +5,21 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobquarry.functions.dates import parse_day
 from jobquarry.functions.places import region_of, split_location
 from jobquarry.functions.titles import is_relevant
-from jobquarry.operators.ordering import number_rows
+from jobquarry.operators.joins import shuffle_partitions
+from jobquarry.operators.ordering import running_total
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.settings import DEFAULTS, REGIONS, TITLE_RULES, Regions, Settings, TitleRules
 
 CONTENT = ("link", "text")
 
-_ID_ORDER = ("date", "title", "company", "location", "link", "text")
+# More equal rows than this are dealt out again before they are unfolded.
+MAX_COPIES_IN_PLACE = 16
 
 
 def _parsed_fields() -> dict[str, Column]:
@@ -123,16 +125,50 @@ def postings_then_and_now(sightings: DataFrame, day: dt.date) -> DataFrame:
     return folded.select(*POSTING_KEY, F.inline(F.array_compact(versions)))
 
 
+def _heading(date: str) -> Column:
+    """The short fields that order the sightings. The text only decides between equal headings."""
+    fields = (F.col(date).alias("date"), "title", "company", "location", "link")
+    return F.struct(*fields).alias("heading")
+
+
+def _last_ids(parsed: DataFrame) -> DataFrame:
+    """``heading, last_id``: the greatest id among the sightings with each heading."""
+    counts = parsed.groupBy(_heading("date")).count()
+    return running_total(counts, ["heading"], "count", "last_id").drop("count")
+
+
 def assign_job_ids(sightings: DataFrame) -> DataFrame:
-    """Number all sightings from 1 by date, then by their other fields, so that reruns agree."""
-    parsed = sightings.withColumns(_parsed_fields()).select(*_ID_ORDER)
-    return number_rows(parsed, [], _ID_ORDER, "job_id").select("job_id", *_ID_ORDER)
+    """Number all sightings from 1 by date, then by their other fields, so that reruns agree.
+
+    Only the headings are sorted globally. Each task folds its equal rows first, so a record that
+    is repeated without end burdens nobody, and they are unfolded again by many tasks.
+    """
+    parsed = sightings.withColumns(_parsed_fields())
+    records = (
+        parsed.select(_heading("date"), "text", F.spark_partition_id().alias("source"))
+        .groupBy("heading", "text", "source")
+        .agg(F.count("*").alias("copies"))
+    )
+    backwards = Window.partitionBy("heading").orderBy(F.desc("text"), "source")
+    first_id = F.col("last_id") - F.sum("copies").over(backwards) + 1
+    placed = records.join(_last_ids(parsed), "heading").withColumn("first_id", first_id)
+    is_mass = F.col("copies") > MAX_COPIES_IN_PLACE
+    masses = placed.where(is_mass).repartition(shuffle_partitions(sightings), "first_id")
+    ids = F.sequence("first_id", F.col("first_id") + F.col("copies") - 1)
+    return placed.where(~is_mass).union(masses).select(
+        F.explode(ids).alias("job_id"), "heading.*", "text"
+    )
 
 
 def project_postings(sightings: DataFrame) -> DataFrame:
-    """The eight-column postings table; ``job_id`` is that of the sighting that gave the content."""
-    postings = fold_sightings(with_place(assign_job_ids(sightings)), [*CONTENT, "job_id"])
-    return postings.select("job_id", "title", "company", "state", "city", "date", *CONTENT)
+    """The eight-column postings table; ``job_id`` is that of the sighting that gave the content.
+
+    That sighting has the greatest text of its heading, so no other needs to be numbered.
+    """
+    postings = dedup_postings(sightings, [*CONTENT, "location"]).select("*", _heading("last_seen"))
+    return postings.join(_last_ids(sightings.withColumns(_parsed_fields())), "heading").select(
+        F.col("last_id").alias("job_id"), "title", "company", "state", "city", "date", *CONTENT
+    )
 
 
 def filter_titles(postings: DataFrame, rules: TitleRules = TITLE_RULES) -> DataFrame:

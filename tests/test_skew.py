@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobquarry.operators import joins, ordering
+from jobquarry.operators.postings import assign_job_ids
 from tests.compare import assert_same_rows, rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -95,3 +96,15 @@ def test_numbering_splits_even_a_mass_of_equal_rows(skewed, monkeypatch):
     assert [row.n for row in numbered] == list(range(1, 8001))
     assert [row.key for row in numbered] == [row.key for row in skewed.orderBy("key").collect()]
     assert largest_share(slices[0]) < 0.25
+
+
+def test_job_ids_spread_a_mass_of_equal_rows_and_sort_no_text(spark, monkeypatch):
+    sampled, checkpoint = [], ordering.checkpoint
+    monkeypatch.setattr(ordering, "checkpoint", lambda df: sampled.append(df) or checkpoint(df))
+    fields = [F.lit("x").alias(name) for name in ("title", "company", "location", "link", "date")]
+    text = F.when(F.col("id") % 100 == 0, "rare").otherwise("common").alias("text")
+    numbered = assign_job_ids(spark.range(20_000, numPartitions=32).select(*fields, text))
+    spans = numbered.groupBy("text").agg(*(f("job_id") for f in (F.min, F.max, F.count_distinct)))
+    assert rows(spans) == [("common", 1, 19_800, 19_800), ("rare", 19_801, 20_000, 200)]
+    assert largest_share(numbered) < 0.35
+    assert sampled and not any("text" in df.schema.simpleString() for df in sampled)
