@@ -32,7 +32,7 @@ logger = logging.getLogger(__name__)
 
 # Words are hashed, so the size of a model does not grow with the vocabulary.
 WORD_FEATURES = 1 << 15
-MAX_ITERATIONS = 20
+MAX_ITERATIONS = 100
 
 
 def learn_title_class(
@@ -41,6 +41,7 @@ def learn_title_class(
     model_dir: str,
     stop_words: DataFrame | None = None,
     settings: Settings = DEFAULTS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Each posting's ``title_class`` by the rules, its ``split``, and the class its text suggests.
 
@@ -70,7 +71,7 @@ def learn_title_class(
 
     classes = F.lit(sorted(sizes))
     label = F.array_position(classes, F.col("title_class")) - 1
-    model = _fit(train.withColumn("label", label), sum(sizes.values()))
+    model = _fit(train.withColumn("label", label), sum(sizes.values()), max_iterations)
     predictions = model.transform(examples).select(
         *POSTING_KEY,
         "title_class",
@@ -97,6 +98,7 @@ def learn_relevance(
     test_from: dt.date,
     model_dir: str,
     stop_words: DataFrame | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Each posting's verdict ``liked``, its ``split``, and the ``probability`` of a like.
 
@@ -123,7 +125,7 @@ def learn_relevance(
     if len(sizes) < 2:
         return examples.drop("features").withColumn("probability", F.lit(None).cast("double"))
 
-    model = _fit(train, sum(sizes.values()))
+    model = _fit(train, sum(sizes.values()), max_iterations)
     chance_of_like = vector_to_array(F.col("probability"))[1]
     predictions = model.transform(labelled).withColumn("probability", chance_of_like)
     test = predictions.where(F.col("split") == "test")
@@ -147,12 +149,12 @@ def _examples(postings: DataFrame) -> DataFrame:
     return materialize(_hashing().transform(postings).drop("terms"), "examples")
 
 
-def _fit(train: DataFrame, n_rows: int) -> LogisticRegressionModel:
+def _fit(train: DataFrame, n_rows: int, max_iterations: int) -> LogisticRegressionModel:
     """Regress ``label`` on ``features``. The penalty eases as the evidence grows."""
     regression = LogisticRegression(
         regParam=2 / math.sqrt(n_rows),
         standardization=False,
-        maxIter=MAX_ITERATIONS,
+        maxIter=max_iterations,
         tol=1e-4,
         aggregationDepth=3,
     )
@@ -162,6 +164,10 @@ def _fit(train: DataFrame, n_rows: int) -> LogisticRegressionModel:
 def _save(
     spark: SparkSession, model: LogisticRegressionModel, metrics: dict, model_dir: str
 ) -> None:
+    iterations = model.summary.totalIterations
+    metrics = {**metrics, "iterations": iterations, "converged": iterations < model.getMaxIter()}
+    if not metrics["converged"]:
+        logger.warning("training ended after %d iterations without converging", iterations)
     commits = Commits(spark, model_dir)
     with commits.commit("model") as folder:
         PipelineModel([_hashing(), model]).save(f"{folder}/model")

@@ -83,6 +83,7 @@ def test_title_classes_are_predicted_for_later_postings(spark, medium_dir, tmp_p
     accuracy = np.mean([row.predicted == row.title_class for row in found if row.split == "test"])
     model, metrics = saved(spark, tmp_path / "title_class_model")
     assert metrics["test_accuracy"] == pytest.approx(accuracy) and accuracy >= 0.75
+    assert metrics["converged"] and metrics["iterations"] > 0
     assert model.stages[-1].numClasses == len(metrics["classes"]) == 7
     assert all(
         row.predicted in metrics["classes"] and 1 / 7 <= row.confidence <= 1 for row in found
