@@ -19,6 +19,7 @@ _NAMED = {
 _BARE = {name: text for name, text in html5.items() if not name.endswith(";")}
 _BARE_NAME = "^(?=[A-Za-z]{2})(?:" + "|".join(sorted(_BARE, key=len, reverse=True)) + ")"
 
+_NAME = r"^[A-Za-z][A-Za-z0-9]{1,31};"
 _NUMBER = r"^#(?:[0-9]+|[xX][0-9a-fA-F]+);?"
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
@@ -64,7 +65,7 @@ def escape_html(text: Column) -> Column:
 def _decode_name(piece: Column) -> Column:
     name = F.substring_index(piece, ";", 1)
     character = F.try_element_at(constant(_NAMED, "map<string, string>"), name)
-    return F.when(piece.contains(";"), F.concat(character, F.substr(piece, F.length(name) + 2)))
+    return F.when(piece.rlike(_NAME), F.concat(character, F.substr(piece, F.length(name) + 2)))
 
 
 def _decode_bare_name(piece: Column, pattern: str) -> Column:

@@ -97,6 +97,14 @@ def lookup(
     return join_null_safe(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_small(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup` that leaves ``rows`` in place if the table proves small."""
+    stored, is_small = measured(table)
+    if is_small:
+        return join_null_safe(rows, F.broadcast(stored), keys)
+    return lookup(rows, stored, keys, "inner")
+
+
 def _slot(rows: DataFrame, keys: Sequence[str]) -> Column:
     n_slots = SLOTS_PER_PARTITION * shuffle_partitions(rows)
     return F.pmod(F.xxhash64(*keys), F.lit(n_slots)).cast("int")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobquarry.functions.text import words
-from jobquarry.operators.joins import broadcast_if_small
+from jobquarry.operators.joins import lookup_small
 from jobquarry.operators.ordering import top_rows
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.sources.scratch import checkpoint
@@ -23,9 +23,9 @@ def search_postings(postings: DataFrame, queries: DataFrame, top_n: int = 20) ->
         .select("query", F.size(query_words).alias("n_words"), F.explode(query_words).alias("word"))
     )
     posting = (*POSTING_KEY, "date")
+    own_words = F.explode(words(F.concat_ws(" ", "title", "text")))
     matches = checkpoint(
-        postings.select(*posting, F.explode(words(F.concat_ws(" ", "title", "text"))).alias("word"))
-        .join(broadcast_if_small(terms), "word")
+        lookup_small(postings.select(*posting, own_words.alias("word")), terms, ["word"])
         .groupBy(*posting, "query", "n_words", "word")
         .count()
         .groupBy(*posting, "query", "n_words")
