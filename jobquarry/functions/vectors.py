@@ -21,14 +21,19 @@ def tfidf(hashed: Column, idf: Column) -> Column:
     )
 
 
+def length(vector: Column) -> Column:
+    """The Euclidean length."""
+    return F.sqrt(F.aggregate(vector["weights"], F.lit(0.0), lambda total, w: total + w * w))
+
+
 def unit(vector: Column) -> Column:
     """The vector scaled to length 1. A zero vector has no direction and gives null."""
 
     def scale(v: Column) -> Column:
         return let(
-            F.sqrt(F.aggregate(v["weights"], F.lit(0.0), lambda total, w: total + w * w)),
-            lambda length: F.when(
-                length > 0, sparse(v["buckets"], F.transform(v["weights"], lambda w: w / length))
+            length(v),
+            lambda norm: F.when(
+                norm > 0, sparse(v["buckets"], F.transform(v["weights"], lambda w: w / norm))
             ),
         )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from jobquarry.functions.dates import day_stamp
 from jobquarry.functions.entities import decode_entities
 from jobquarry.functions.markup import anchor_tags, html_to_text, raw_attribute
 from jobquarry.functions.strings import strip
-from jobquarry.operators.joins import broadcast_if_small, lookup
+from jobquarry.operators.joins import broadcast_if_small, lookup, measured
 from jobquarry.operators.postings import with_place
 from jobquarry.schemas import POSTING_KEY, SEARCH_KEY, SIGHTING_FIELDS
 from jobquarry.settings import DEFAULTS, Settings
@@ -23,7 +25,16 @@ OK = "ok"
 
 def pages_of_kind(pages: DataFrame, kind: str) -> DataFrame:
     """The ``search`` or ``detail`` pages, with the ``day`` of their fetch."""
-    return pages.where(F.col("kind") == kind).withColumn("day", F.col("fetched_at").cast("date"))
+    return pages.where(F.col("kind") == kind).withColumn("day", _fetch_day())
+
+
+def _fetch_day() -> Column:
+    return F.col("fetched_at").cast("date")
+
+
+def page_entries(pages: DataFrame) -> DataFrame:
+    """``page_id, kind, role, location, day``: what is noted about a page, without its content."""
+    return pages.select("page_id", "kind", *SEARCH_KEY, _fetch_day().alias("day"))
 
 
 def extract_anchors(pages: DataFrame) -> DataFrame:
@@ -107,6 +118,15 @@ def detail_texts(pages: DataFrame) -> DataFrame:
     return fetched.select("page_id", "url", "day", "fetched_at", text.alias("text"))
 
 
+def wanted_details(details: DataFrame, cards: DataFrame, base_url: str) -> DataFrame:
+    """Spare the text extraction of pages that no card links to, where that needs no shuffle.
+
+    It pays for a few late cards. A whole crawl has too many links, and wants nearly every page.
+    """
+    urls, are_few = measured(cards.select(absolute_url(F.col("href"), base_url).alias("url")))
+    return details.join(F.broadcast(urls), "url", "left_semi") if are_few else details
+
+
 def attach_details(
     cards: DataFrame, details: DataFrame, base_url: str = DEFAULTS.base_url
 ) -> DataFrame:
@@ -136,16 +156,20 @@ def card_outcomes(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return attach_details(cards, detail_texts(pages), settings.base_url)
 
 
-def assemble_sightings(outcomes: DataFrame, link_len: int = DEFAULTS.link_len) -> DataFrame:
-    """``page_id, pos`` and the six fields of each good card, dated by the day of its crawl."""
+def assemble_sightings(
+    outcomes: DataFrame, link_len: int = DEFAULTS.link_len, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``page_id, pos``, the six fields and ``keep`` of each good card, dated by its crawl."""
     fields = {"link": F.substring("href", 1, link_len), "date": day_stamp(F.col("day"))}
     good = outcomes.where(F.col("outcome") == OK)
-    return good.withColumns(fields).select("page_id", "pos", *SIGHTING_FIELDS)
+    return good.withColumns(fields).select("page_id", "pos", *SIGHTING_FIELDS, *keep)
 
 
-def ingest_pages(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """From raw pages to sightings."""
-    return assemble_sightings(card_outcomes(pages, settings), settings.link_len)
+def ingest_pages(
+    pages: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """From raw pages to sightings. ``keep`` names further columns of :func:`card_outcomes`."""
+    return assemble_sightings(card_outcomes(pages, settings), settings.link_len, keep)
 
 
 def rejected_cards(outcomes: DataFrame) -> DataFrame:
@@ -159,13 +183,12 @@ def count_rejects(outcomes: DataFrame) -> DataFrame:
     return rejected_cards(outcomes).groupBy("page_id", "reason").agg(F.count("*").alias("n"))
 
 
-def page_report(search_pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """``page_id, role, location, day, n_cards, n_failed`` of each search page, empty ones too."""
+def page_report(entries: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add ``n_cards`` and ``n_failed`` to :func:`page_entries`; both are 0 without cards."""
     counts = outcomes.groupBy("page_id").agg(
         F.count("*").alias("n_cards"), F.count_if(F.col("outcome") != OK).alias("n_failed")
     )
-    report = search_pages.select("page_id", *SEARCH_KEY, "day").join(counts, "page_id", "left")
-    return report.fillna(0, ["n_cards", "n_failed"])
+    return entries.join(counts, "page_id", "left").fillna(0, ["n_cards", "n_failed"])
 
 
 def crawl_health(searches: DataFrame, report: DataFrame) -> DataFrame:
