@@ -64,9 +64,9 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land the raw lines that have arrived in an inbox in an hourly log."""
+    """Land the raw lines that have arrived in an inbox in the log."""
     lines = read_inbox(spark, args.inbox, "log_lines", args.files_per_batch)
-    stream_sightings(lines, args.log, args.quarantine, args.checkpoint)
+    stream_sightings(lines, Folders.under(args.root))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,8 +92,6 @@ _PATH_OPTIONS = {
     "log": "folder of the JSON-lines log",
     "site": "folder of the site's releases",
     "inbox": "folder in which Parquet files of raw lines arrive",
-    "quarantine": "folder for corrupt lines",
-    "checkpoint": "folder for the stream's progress",
 }
 
 _COMMANDS = {
@@ -101,7 +99,7 @@ _COMMANDS = {
     "ingest": (_ingest, ("data", "root")),
     "refresh": (_refresh, ("data", "log", "site")),
     "recover": (_recover, ("root",)),
-    "land": (_land, ("inbox", "log", "quarantine", "checkpoint")),
+    "land": (_land, ("inbox", "root")),
     "query": (_query, ("data",)),
 }
 

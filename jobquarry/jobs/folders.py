@@ -11,12 +11,14 @@ class Folders:
 
     Attributes:
         archive: Every raw page.
-        log: The sightings, as JSON lines.
-        accepted: The cards that became sightings, without their text.
-        rejects: The cards that failed, with the reason.
-        report: The cards and failures of each search page that has been ingested.
-        journal: Appends to the four folders above while they are under way.
-        site: One release per analysis, with region pages, trends and the scoring model.
+        log: The sightings, as JSON lines, in one sub-folder per kind of writer.
+        accepted: The cards that became sightings, by day.
+        rejects: The cards that failed, with the reason, by day.
+        report: Each page that has been ingested, with its cards and failures, by day.
+        quarantine: The corrupt lines of the delivery stream.
+        journal: Appends to the five folders above while they are under way.
+        landing: How far the delivery stream has been read.
+        site: The pages to serve, and one release per analysis with trends and the scoring model.
     """
 
     archive: str
@@ -24,7 +26,9 @@ class Folders:
     accepted: str
     rejects: str
     report: str
+    quarantine: str
     journal: str
+    landing: str
     site: str
 
     @classmethod

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobquarry.operators.features import idf_weights, revise_idf, with_hashed_grams, with_vectors
@@ -14,56 +15,96 @@ from jobquarry.operators.ranking import rank_in_region
 from jobquarry.operators.scoring import ideal_vectors, mean_score, score_pairs
 from jobquarry.schemas import IDF, PICK_KEY
 from jobquarry.settings import DEFAULTS, Settings
-from jobquarry.sources.posting_store import PostingStore
+from jobquarry.sources.posting_store import Merge, PostingStore
+from jobquarry.sources.scratch import materialize, scratch_scope
 from jobquarry.sources.sighting_log import corrupt_lines, good_lines, parse_lines
+from jobquarry.sources.tables import empty_table
 
 
-def merge_deliveries(lines: DataFrame, store: PostingStore, days_per_batch: int = 1) -> list[str]:
+def merge_deliveries(
+    lines: DataFrame,
+    store: PostingStore,
+    days_per_batch: int | None = 1,
+    on_merge: Callable[[Merge], None] = lambda merge: None,
+) -> list[str]:
     """Merge delivered lines into the store in batches of whole delivery days, oldest first.
 
-    A batch is named after its days and its line ids. So a rerun resumes with the first batch that
-    is not yet merged, and a batch that has grown since is merged again, which changes nothing but
-    ``n_sightings`` for the lines it had before. Each batch's corrupt lines are committed with it
-    as the table ``quarantine``. Returns the names of the batches that this call merged.
+    A batch is named after its days and its line ids, so a rerun skips it unread. It is committed
+    with the tables ``line_ids`` and ``quarantine``, and whatever ``on_merge`` writes. Of days that
+    have grown or are cut differently since, only the lines that no commit lists are merged. Without
+    ``days_per_batch`` there is one batch. Returns the names of the batches that this call merged.
     """
     day = F.col("delivered_at").cast("date")
-    batches = lines.groupBy(F.floor(F.unix_date(day) / days_per_batch)).agg(
-        F.min(day), F.max(day), F.hex(F.bit_xor(F.xxhash64("line_id")))
-    )
+    period = F.floor(F.unix_date(day) / days_per_batch) if days_per_batch else F.lit("all")
+    batches = lines.groupBy(period).agg(F.min(day), F.max(day), _fingerprint("line_id"))
     merged = []
     for _, first_day, last_day, fingerprint in sorted(batches.collect()):
         name = f"{first_day}_{last_day}_{fingerprint}"
-        if not store.commits.has(name):
-            parsed = parse_lines(lines.where(day.between(first_day, last_day)))
+        if store.commits.has(name):
+            continue
+        applied = _applied_lines(store, first_day, last_day)
+        new = lines.where(day.between(first_day, last_day)).join(applied, "line_id", "left_anti")
+        with scratch_scope(lines.sparkSession):
+            parsed = materialize(parse_lines(new), "parsed")
             with store.merging(name, good_lines(parsed)) as merge:
+                parsed.select("line_id").write.parquet(f"{merge.folder}/line_ids")
                 corrupt_lines(parsed).write.parquet(f"{merge.folder}/quarantine")
-            merged.append(name)
+                on_merge(merge)
+        merged.append(name)
     return merged
 
 
+def _fingerprint(*columns: str) -> Column:
+    """An aggregate that tells one set of rows from another, whatever their order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(38)")).cast("string")
+
+
+def _applied_lines(store: PostingStore, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """The ids of the merged batches that overlap these days."""
+    spans = [(commit.path, commit.label.split("_")) for commit in store.commits.history()]
+    paths = [
+        f"{path}/line_ids"
+        for path, span in spans
+        if len(span) == 3 and span[0] <= str(last_day) and str(first_day) <= span[1]
+    ]
+    spark, schema = store.commits.spark, "line_id bigint"
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
+def revise_weights(
+    store: PostingStore, stop_words: DataFrame | None, settings: Settings, merge: Merge
+) -> None:
+    """Commit the bucket weights with a merge. Every merge into the store must do so.
+
+    Only the texts that come or go are fetched and tokenized.
+    """
+    changes = (
+        merge.after.select("address", F.lit(1).alias("sign"))
+        .union(merge.before.select("address", F.lit(-1)))
+        .groupBy("address.digest")
+        .agg(F.sum("sign").alias("sign"), F.max("address").alias("address"))
+        .where(F.col("sign") != 0)
+    )
+    hashed = with_hashed_grams(store.with_texts(changes), stop_words, settings)
+    revised = revise_idf(store.commits.read("idf", IDF), hashed, settings)
+    revised.write.parquet(f"{merge.folder}/idf")
+
+
 def update_idf(
     sightings: DataFrame,
     store: PostingStore,
     stop_words: DataFrame | None = None,
     settings: Settings = DEFAULTS,
+    batch: str | None = None,
 ) -> DataFrame:
     """Merge sightings into the store, bring its bucket weights up to date and return them.
 
-    The weights are committed together with the postings, so all merges into this store must go
-    through here. A text that a posting kept cancels out before it is tokenized, so only new and
-    replaced texts cost anything and applying the same sightings again changes nothing.
+    A batch is applied only once. Unless it is given a name, its rows identify it.
     """
-    model = store.commits.read("idf", IDF)
-    with store.merging("idf", sightings) as merge:
-        changes = (
-            merge.after.select("text", F.lit(1).alias("sign"))
-            .union(merge.before.select("text", F.lit(-1)))
-            .groupBy("text")
-            .agg(F.sum("sign").alias("sign"))
-            .where(F.col("sign") != 0)
-        )
-        revised = revise_idf(model, with_hashed_grams(changes, stop_words, settings), settings)
-        revised.write.parquet(f"{merge.folder}/idf")
+    batch = batch or f"rows{sightings.agg(_fingerprint(*sightings.columns)).first()[0]}"
+    if not store.commits.has(batch):
+        with store.merging(batch, sightings) as merge:
+            revise_weights(store, stop_words, settings, merge)
     return store.commits.read("idf", IDF)
 
 
@@ -77,12 +118,13 @@ def rank_stored(
     """The ranking of the postings in a store that :func:`update_idf` maintains.
 
     It equals the ranking from the whole log, but with the weights at hand only the listed and the
-    ideal postings are tokenized.
+    ideal postings are fetched and tokenized.
     """
-    postings = store.read()
+    postings = store.index()
     idf = idf_weights(store.commits.read("idf", IDF))
-    listed = listed_postings(postings, as_of, settings)
-    picked = postings.join(broadcast_if_small(ideals), list(PICK_KEY), "left_semi")
+    listed = store.with_texts(listed_postings(postings, as_of, settings))
+    matches = postings.join(broadcast_if_small(ideals), list(PICK_KEY), "left_semi")
+    picked = store.with_texts(matches)
     pairs = score_pairs(
         with_vectors(with_hashed_grams(listed, stop_words, settings), idf),
         ideal_vectors(with_hashed_grams(picked, stop_words, settings), ideals, idf),

@@ -1,69 +1,24 @@
-"""Getting crawled pages into the sighting log exactly once."""
+"""Getting crawled pages, and records from elsewhere, into the sighting log exactly once."""
 
 from __future__ import annotations
 
-import logging
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobquarry.jobs.folders import Folders
+from jobquarry.jobs.ledger import CrawlLedger, days_of
+from jobquarry.jobs.parallel import side_by_side
 from jobquarry.operators import crawl
 from jobquarry.operators.joins import broadcast_if_small
-from jobquarry.schemas import ACCEPTED_CARD, PAGE_REPORT, REJECTED_CARD, SEARCH_KEY
+from jobquarry.schemas import ACCEPTED_CARD, SEARCH_KEY
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.commits import Journal
 from jobquarry.sources.page_archive import archive_pages, scan_pages
-from jobquarry.sources.scratch import materialize
-from jobquarry.sources.sighting_log import claim_log, scan_sightings, write_sightings
-from jobquarry.sources.tables import read_or_empty, store
-
-logger = logging.getLogger(__name__)
-
-_TABLES = ("log", "accepted", "rejects", "report")
-
-
-class CrawlLedger:
-    """The log together with the account of which pages and cards went into it.
-
-    Opening the ledger finishes an append that an earlier run left half done.
-    """
-
-    def __init__(self, spark: SparkSession, folders: Folders) -> None:
-        self._spark = spark
-        self._folders = folders
-        targets = {name: getattr(folders, name) for name in _TABLES}
-        claim_log(spark, folders.log, for_stream=False)
-        self.journal = Journal(spark, folders.journal, targets)
-        self.journal.recover()
-
-    def accepted(self) -> DataFrame:
-        return read_or_empty(self._spark, self._folders.accepted, ACCEPTED_CARD)
-
-    def rejects(self) -> DataFrame:
-        return read_or_empty(self._spark, self._folders.rejects, REJECTED_CARD)
-
-    def report(self) -> DataFrame:
-        return read_or_empty(self._spark, self._folders.report, PAGE_REPORT)
-
-    def pending(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``page_id`` is not that of a search page already ingested."""
-        return rows.join(self.report().select("page_id"), "page_id", "left_anti")
-
-    def settle(
-        self, search_pages: DataFrame, cards: DataFrame, details: DataFrame, settings: Settings
-    ) -> DataFrame:
-        """Decide the pages' cards, record everything in one step and return the new sightings."""
-        outcomes = materialize(crawl.attach_details(cards, details, settings.base_url), "outcomes")
-        sightings = crawl.assemble_sightings(outcomes, settings.link_len)
-        with self.journal.append("ingest") as paths:
-            write_sightings(sightings, paths["log"])
-            sightings.drop("text").write.parquet(paths["accepted"])
-            crawl.rejected_cards(outcomes).write.parquet(paths["rejects"])
-            report = store(crawl.page_report(search_pages, outcomes), paths["report"])
-            totals = report.agg(F.count("*"), F.sum("n_cards"), F.sum("n_failed")).fillna(0).first()
-        logger.info("ingested %d search pages with %d cards, of which %d failed", *totals)
-        return sightings
+from jobquarry.sources.scratch import checkpoint, materialize
+from jobquarry.sources.sighting_log import scan_sightings, write_hourly_lines, write_sightings
+from jobquarry.sources.tables import empty_table, read_or_empty
 
 
 def ingest_crawl(
@@ -71,20 +26,38 @@ def ingest_crawl(
     folders: Folders,
     settings: Settings = DEFAULTS,
     searches: DataFrame | None = None,
+    day: dt.date | None = None,
 ) -> DataFrame:
-    """Archive the pages and log the sightings of the search pages that are not yet ingested.
+    """Archive the pages, log the sightings that the new ones give, and return these.
 
-    With ``searches``, only the search pages of these roles and locations count; their detail pages
-    may come from any search. Returns the sightings that this call appended.
+    Only the days that have new pages are worked on. Detail pages come from the archive, so a card
+    and its page may arrive in different runs, in either order; the card takes the last fetch that
+    is there when it is first accepted. With ``searches``, only the search pages of these roles and
+    locations count; their detail pages may come from any search. With ``day``, the pages of other
+    days are only archived.
     """
-    archive_pages(pages, folders.archive, settings)
-    ledger = CrawlLedger(pages.sparkSession, folders)
-    search_pages = ledger.pending(crawl.pages_of_kind(pages, "search"))
+    spark, ledger = pages.sparkSession, CrawlLedger(pages.sparkSession, folders)
+    entries, is_search = crawl.page_entries(pages), F.col("kind") == "search"
+    if day is not None:
+        entries = entries.where(F.col("day") == day)
     if searches is not None:
-        configured = broadcast_if_small(searches)
-        search_pages = search_pages.join(configured, list(SEARCH_KEY), "left_semi")
-    cards = materialize(crawl.linked_cards(search_pages, settings), "cards")
-    return ledger.settle(search_pages, cards, crawl.detail_texts(pages), settings)
+        configured = entries.join(broadcast_if_small(searches), list(SEARCH_KEY), "left_semi")
+        entries = entries.where(~is_search).unionByName(configured.where(is_search))
+
+    def parse_new_pages() -> tuple[DataFrame, list, DataFrame]:
+        new = checkpoint(ledger.pending(entries, days_of(entries)))
+        days = days_of(new)
+        search_pages = crawl.pages_of_kind(pages, "search").where(F.col("day").isin(days))
+        unread = search_pages.join(new.where(is_search), "page_id", "left_semi")
+        return new, days, materialize(crawl.linked_cards(unread, settings), "cards")
+
+    (new, days, cards), _ = side_by_side(
+        spark, parse_new_pages, lambda: archive_pages(pages, folders.archive, settings)
+    )
+    if not days:
+        return empty_table(spark, ACCEPTED_CARD)
+    details = crawl.detail_texts(scan_pages(spark, folders.archive, days))
+    return ledger.settle(new, days, cards, details, settings)
 
 
 def recover_log(spark: SparkSession, folders: Folders, settings: Settings = DEFAULTS) -> DataFrame:
@@ -94,7 +67,7 @@ def recover_log(spark: SparkSession, folders: Folders, settings: Settings = DEFA
     logged = scan_sightings(spark, folders.log)
     missing = materialize(crawl.missing_sightings(rebuilt, logged), "missing")
     with ledger.journal.append("recovery") as paths:
-        write_sightings(missing, paths["log"])
+        write_sightings(missing, paths["recovery"])
     return missing
 
 
@@ -103,4 +76,17 @@ def import_sightings(sightings: DataFrame, folders: Folders, name: str) -> None:
     journal = CrawlLedger(sightings.sparkSession, folders).journal
     if not journal.has(f"import-{name}"):
         with journal.append(f"import-{name}") as paths:
-            write_sightings(sightings, paths["log"])
+            write_sightings(sightings, paths["import"])
+
+
+def file_lines(lines: DataFrame, log_dir: str) -> None:
+    """Append raw lines unchanged to the hourly folders of a log, each ``line_id`` only once."""
+    spark, ids = lines.sparkSession, f"{log_dir}/_filed/ids"
+    journal = Journal(spark, f"{log_dir}/_filed/journal", {"lines": log_dir, "ids": ids})
+    with journal.append("lines") as paths:
+        new = lines.join(read_or_empty(spark, ids, "line_id bigint"), "line_id", "left_anti")
+        side_by_side(
+            spark,
+            lambda: write_hourly_lines(new, paths["lines"]),
+            lambda: new.select("line_id").write.parquet(paths["ids"]),
+        )

@@ -1,18 +1,24 @@
 """The nightly analysis and the site that it publishes.
 
-Each run commits a complete new release under the site's folder. The current release replaces all
-earlier ones at once, so readers never see a stale page or a mix of two runs.
+Each run commits a complete new release under the site's folder and then puts its pages at the one
+address ``<site>/pages``. The folder is exchanged as a whole, so it never holds a stale page or a
+mix of two runs. The pages that it held before are kept in the release as ``previous_pages``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobquarry.jobs.parallel import side_by_side
 from jobquarry.operators.features import featurize
+from jobquarry.operators.links import with_lasting_urls
 from jobquarry.operators.postings import dedup_postings, listed_postings
 from jobquarry.operators.ranking import rank_in_region
 from jobquarry.operators.trends import Breakdown, posting_trends
@@ -24,30 +30,35 @@ from jobquarry.sources.scoring_model import ScoringModel
 from jobquarry.sources.sighting_log import parse_lines, scan_lines
 from jobquarry.sources.tables import store
 
+_DRAFTS = "new_pages"
+
 
 @dataclass(frozen=True)
 class Release:
     """What one run published."""
 
     spark: SparkSession
+    site_dir: str
     folder: str
 
     @classmethod
     def current(cls, spark: SparkSession, site_dir: str) -> Release:
-        return cls(spark, Commits(spark, site_dir).current())
+        return cls(spark, site_dir, Commits(spark, site_dir).current())
 
     @property
     def pages(self) -> str:
-        """The folder to serve."""
-        return f"{self.folder}/pages"
+        """The folder to serve. It is the same for every release and holds the newest pages."""
+        return f"{self.site_dir}/pages"
 
     @property
     def model(self) -> str:
         """The folder of the run's ``ScoringModel``."""
         return f"{self.folder}/model"
 
-    def ranking(self) -> DataFrame:
-        return self.spark.read.schema(RANKING).parquet(f"{self.folder}/ranking")
+    def ranking(self, with_urls: bool = False) -> DataFrame:
+        """The listed postings; ``url`` is filled if the run was given redirects."""
+        schema = f"{RANKING}, url string" if with_urls else RANKING
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/ranking")
 
     def trends(self, by: Breakdown) -> DataFrame:
         return self.spark.read.schema(TREND).parquet(f"{self.folder}/{by}_trends")
@@ -58,13 +69,24 @@ class Release:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/quarantine")
 
 
+@contextmanager
+def _releasing(spark: SparkSession, site_dir: str, run_time: dt.datetime) -> Iterator[Release]:
+    """Commit the release that the block fills, and serve the pages that it wrote to ``_DRAFTS``."""
+    commits = Commits(spark, site_dir)
+    with commits.commit(f"{run_time:%Y-%m-%d}") as folder:
+        release = Release(spark, site_dir, folder)
+        yield release
+    if commits.files.exists(release.pages):
+        commits.files.move(release.pages, f"{folder}/previous_pages")
+    commits.files.move(f"{folder}/{_DRAFTS}", release.pages)
+
+
 def publish_pages(
     ranked: DataFrame, site_dir: str, run_time: dt.datetime, settings: Settings = DEFAULTS
 ) -> Release:
     """Publish a release that holds just the region pages of a ranking."""
-    with Commits(ranked.sparkSession, site_dir).commit(f"{run_time:%Y-%m-%d}") as folder:
-        release = Release(ranked.sparkSession, folder)
-        write_reports(ranked, release.pages, run_time, settings.base_url)
+    with _releasing(ranked.sparkSession, site_dir, run_time) as release:
+        write_reports(ranked, f"{release.folder}/{_DRAFTS}", run_time, settings.base_url)
     return release
 
 
@@ -76,11 +98,12 @@ def refresh_site(
     ideals: DataFrame,
     stop_words: DataFrame | None = None,
     settings: Settings = DEFAULTS,
+    redirects: DataFrame | None = None,
 ) -> Release:
     """Analyse the whole log and publish postings, weights, both trend tables and the region pages.
 
     The log is read once: its corrupt lines pass through the deduplication, keyed by their text,
-    and are set aside afterwards.
+    and are set aside afterwards. With ``redirects``, titles link to their final addresses.
     """
     is_corrupt = F.col("raw").isNotNull()
     lines = parse_lines(scan_lines(spark, log_dir))
@@ -90,13 +113,23 @@ def refresh_site(
     corrupt = folded.where(is_corrupt).select("file", "raw", F.col("n_sightings").alias("n_lines"))
     features = folded.where(~is_corrupt).select(*POSTING_KEY, "date", "link", "hashed")
 
-    with Commits(spark, site_dir).commit(f"{run_time:%Y-%m-%d}") as folder:
-        release = Release(spark, folder)
-        corrupt.write.parquet(f"{folder}/quarantine")
+    def write_trends(folder: str, by: Breakdown) -> None:
+        posting_trends(features, by, settings).write.parquet(f"{folder}/{by}_trends")
+
+    def write_ranking(release: Release) -> None:
         model = ScoringModel.fit(features, ideals, release.model, settings)
-        for by in ("region", "title_class"):
-            posting_trends(model.postings, by, settings).write.parquet(f"{folder}/{by}_trends")
-        scored = model.score(listed_postings(features, run_time.date(), settings))
-        ranked = store(rank_in_region(scored), f"{folder}/ranking")
-        write_reports(ranked, release.pages, run_time, settings.base_url)
+        ranked = rank_in_region(model.score(listed_postings(features, run_time.date(), settings)))
+        if redirects is not None:
+            ranked = with_lasting_urls(ranked, redirects, settings.base_url)
+        stored = store(ranked, f"{release.folder}/ranking")
+        write_reports(stored, f"{release.folder}/{_DRAFTS}", run_time, settings.base_url)
+
+    with _releasing(spark, site_dir, run_time) as release:
+        side_by_side(
+            spark,
+            partial(write_ranking, release),
+            partial(write_trends, release.folder, "region"),
+            partial(write_trends, release.folder, "title_class"),
+            partial(corrupt.write.parquet, f"{release.folder}/quarantine"),
+        )
     return release

@@ -1,99 +1,62 @@
-"""The description of the position on a detail page, without the page around it."""
+"""The description of the position on a detail page, without the page around it.
 
-from __future__ import annotations
+Menus, banners and footers are recognised by their markup. Notices that look like ordinary
+paragraphs are learned once from a whole archive. Given that table, a page's description depends on
+nothing but the page.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobquarry.functions.entities import decode_entities
-from jobquarry.functions.markup import HIDDEN, NAME_END, TAG, TAG_REST, VALUE
+from jobquarry.functions.blocks import text_blocks
 from jobquarry.operators.crawl import pages_of_kind
 from jobquarry.operators.features import remove_terms
-from jobquarry.sources.scratch import materialize
-
-# Elements that frame a page's content, and the class, id or role names that mark others as such.
-_FRAME_ELEMENTS = "title|nav|header|footer|aside|noscript|button|select|dialog|template|svg"
-_CONTAINERS = "div|section|p|span|ul"
-_FRAME_NAMES = (
-    "notice|alert|banner|cookies?|consent|menu|nav|navbar|navigation|breadcrumbs?|sidebar|"
-    "header|footer|contentinfo|share|social|related|advert|ads?"
-)
-
-# Elements that start a new block of text. Headings and list items give a description its outline.
-_OUTLINE_ELEMENTS = "h[1-6]|li|dt|dd"
-_BLOCK_ELEMENTS = (
-    f"{_OUTLINE_ELEMENTS}|p|div|section|article|main|ul|ol|dl|"
-    "table|tr|td|th|br|hr|pre|blockquote|body"
-)
 
 # What boards show in place of a job that is gone.
 _GONE = (
     r"(?i)\b(?:has been (?:filled|withdrawn|removed)|has expired|is no longer (?:available|open))\b"
 )
 
-_FRAME_NAME = rf"""(?:["'](?:[^"'<>]*\s)?)?(?:{_FRAME_NAMES})(?![a-z])"""
-_NAMING = rf"\s(?:class|id|role)\s*+=\s*+{_FRAME_NAME}"
-_NAMED_AS_FRAME = rf"(?=(?:(?!{_NAMING})(?:=\s*+{VALUE}|[^<>]))*+{_NAMING})"
-_FRAME_START = rf"<({_FRAME_ELEMENTS}|(?:{_CONTAINERS}){NAME_END}{_NAMED_AS_FRAME}){NAME_END}"
-_BLOCK_TAG = f"/?(?:{_BLOCK_ELEMENTS}){NAME_END}"
-_BLOCK = rf"(?is)(?:<{TAG})?+[^<]*+(?:<(?!{_BLOCK_TAG})(?:{TAG})?+[^<]*+)*+"
-
 
-def _rest_of_element(depth: int = 8) -> str:
-    """A pattern from the name in group 1 to its end tag, past ``depth`` levels of namesakes."""
-    nested = rf"<\1{NAME_END}{_rest_of_element(depth - 1)}|" if depth else ""
-    return rf"{TAG_REST}(?<!/)[^<]*+(?:(?:{nested}<(?!/\1{NAME_END}))[^<]*+)*+[^>]*+>?+"
-
-
-def text_blocks(html: Column) -> Column:
-    """``array<struct<text, in_outline>>``: the blocks of text outside a page's frame."""
-
-    def block(markup: Column) -> Column:
-        text = decode_entities(F.regexp_replace(markup, f"(?is)<{TAG}", ""))
-        return F.struct(
-            F.trim(F.regexp_replace(text, r"(?U)\s+", " ")).alias("text"),
-            markup.rlike(f"(?i)^<(?:{_OUTLINE_ELEMENTS}){NAME_END}").alias("in_outline"),
-        )
-
-    visible = F.regexp_replace(html, f"(?is)<{HIDDEN}", "")
-    content = F.regexp_replace(visible, f"(?is){_FRAME_START}{_rest_of_element()}", "<br>")
-    pieces = F.regexp_extract_all(content, F.lit(_BLOCK), 0)
-    return F.filter(F.transform(pieces, block), lambda piece: piece["text"] != "")
+def page_blocks(pages: DataFrame) -> DataFrame:
+    """``page_id, url, source, blocks`` of every detail page.
 
+    The source is the page's title, or the address of a page without one.
+    """
+    page_title = F.regexp_extract("html", r"(?i)<title[^<>]*+>\s*+([^<]++)", 1)
+    return pages_of_kind(pages, "detail").select(
+        "page_id",
+        "url",
+        F.when(page_title != "", page_title).otherwise(F.col("url")).alias("source"),
+        text_blocks(F.col("html")).alias("blocks"),
+    )
 
-def extract_descriptions(
-    pages: DataFrame, notice_share: float = 0.02, min_sources: int = 3
-) -> DataFrame:
-    """``page_id, url, description, n_notices`` of every detail page, one block of text per line.
 
-    Menus, banners and footers are recognised by their markup. Notices that look like ordinary
-    paragraphs are learned from the crawl itself: a paragraph is one if, digits aside, it occurs in
-    ``notice_share`` of all sources and in at least ``min_sources``. A source is a page title, or
-    the address of a page without one, so refetching or reposting a job cannot turn its own words
-    into a notice. Headings and list items always stay, since jobs do share perks and duties.
+def learn_notices(blocks: DataFrame, share: float = 0.02, min_sources: int = 3) -> DataFrame:
+    """``wording, n_sources`` of the paragraphs that are the board's own and not an employer's.
 
-    The description is '' if nothing is left and null if the fetch failed.
+    They occur, digits aside, in ``share`` of all sources and in at least ``min_sources``. Counting
+    sources keeps refetches and reposts from turning a job's own words into a notice. Headings and
+    list items are never notices, since jobs do share perks and duties.
     """
-    page_title = F.regexp_extract("html", r"(?i)<title[^<>]*+>\s*+([^<]++)", 1)
-    blocks = materialize(
-        pages_of_kind(pages, "detail").select(
-            "page_id",
-            "url",
-            F.when(page_title != "", page_title).otherwise(F.col("url")).alias("source"),
-            text_blocks(F.col("html")).alias("blocks"),
-        ),
-        "blocks",
-    )
-    needed = max(min_sources, math.ceil(notice_share * blocks.select("source").distinct().count()))
-    notices = (
+    n_sources = F.col("n_sources")
+    return (
         blocks.select("source", F.explode(F.transform("blocks", _wording)).alias("wording"))
         .where(F.col("wording") != "")
         .groupBy("wording")
         .agg(F.count_distinct("source").alias("n_sources"))
-        .where(F.col("n_sources") >= needed)
+        .where(n_sources >= min_sources)
+        .where(n_sources >= share * blocks.agg(F.count_distinct("source")).scalar())
     )
+
+
+def extract_descriptions(blocks: DataFrame, notices: DataFrame) -> DataFrame:
+    """``page_id, url, description, n_notices`` for :func:`page_blocks`, with a line per block.
+
+    The description is '' if nothing is left and null if the fetch failed.
+    """
     counted = blocks.withColumn("n_blocks", F.array_size("blocks"))
     kept = remove_terms(counted, "blocks", notices.select("wording"), _wording)
     says_gone = (F.size("blocks") == 1) & F.get("blocks", 0)["text"].rlike(_GONE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobquarry.functions.addresses import absolute_url
 from jobquarry.operators.graphs import connected_components, follow_chains
-from jobquarry.operators.joins import hot_keys, lookup
+from jobquarry.operators.joins import hot_keys, join_null_safe, lookup
 from jobquarry.operators.postings import clean_sightings
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.settings import DEFAULTS
@@ -42,6 +42,15 @@ def resolve_final_urls(
     )
 
 
+def with_lasting_urls(
+    postings: DataFrame, redirects: DataFrame, base_url: str = DEFAULTS.base_url
+) -> DataFrame:
+    """Add the ``url`` to link to: the final address, or the board's if the redirects loop."""
+    resolved = resolve_final_urls(postings, redirects, base_url)
+    url = F.coalesce("final_url", absolute_url(F.col("link"), base_url)).alias("url")
+    return join_null_safe(postings, resolved, POSTING_KEY).select(*postings.columns, url)
+
+
 def group_postings_by_link(sightings: DataFrame) -> DataFrame:
     """Each posting's ``group_link, n_postings, group_date``.
 

@@ -17,46 +17,45 @@ _HEAD = """<!DOCTYPE html>
 <meta charset="utf-8">
 <title>Fresh jobs: {region}</title>
 <style>
-body {{ font-family: sans-serif; margin: 2em; }}
-th, td {{ padding: 0.3em 0.8em; text-align: left; }}
-tr:nth-child(even) {{ background: whitesmoke; }}
+body { font-family: sans-serif; margin: 2em; }
+th, td { padding: 0.3em 0.8em; text-align: left; }
+tr:nth-child(even) { background: whitesmoke; }
 </style>
 </head>
 <body>
 <h1>Fresh jobs: {region}</h1>
 <table>
 <tr><th>Rank</th><th>Title</th><th>Company</th><th>Date</th>\
-<th>City</th><th>State</th><th>Score</th></tr>
-"""
+<th>City</th><th>State</th><th>Score</th></tr>"""
 
 _TAIL = """</table>
 <footer>postings last updated {updated_at:%Y-%m-%d %H:%M}</footer>
 </body>
-</html>
-"""
+</html>"""
 
 
-def page_head(region: str) -> str:
-    """Everything on a region's page before its first posting."""
-    return _HEAD.format(region=html.escape(region))
+def region_reports(
+    ranked: DataFrame, updated_at: dt.datetime, base_url: str = DEFAULTS.base_url
+) -> DataFrame:
+    """``region, rank, markup``: the pieces of each region's page. Crawled text is escaped.
 
-
-def page_tail(updated_at: dt.datetime) -> str:
-    """Everything on a page after its last posting."""
-    return _TAIL.format(updated_at=updated_at)
-
-
-def region_reports(ranked: DataFrame, base_url: str = DEFAULTS.base_url) -> DataFrame:
-    """``region, rank, markup``: each ranked posting as a table row. Crawled text is escaped."""
+    The head has rank 0, each posting is a table row, and the footer comes last. A title links to
+    the posting's ``url`` if there is such a column, and otherwise to its link on the board.
+    """
     title, company, city, state, link = (
         escape_html(F.col(name)) for name in ("title", "company", "city", "state", "link")
     )
     rank, date, score = (
         F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("rank", "date", "score")
     )
-    anchor = F.concat(
-        F.lit(f'<a href="{html.escape(base_url)}'), link, F.lit('">'), title, F.lit("</a>")
-    )
+    on_board = F.concat(F.lit(html.escape(base_url)), link)
+    address = escape_html(F.col("url")) if "url" in ranked.columns else on_board
+    anchor = F.concat(F.lit('<a href="'), address, F.lit('">'), title, F.lit("</a>"))
     cells = F.concat_ws("</td><td>", rank, anchor, company, date, city, state, score)
-    markup = F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>"))
-    return ranked.select("region", "rank", markup.alias("markup"))
+    row = F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>"))
+
+    head = F.replace(F.lit(_HEAD), F.lit("{region}"), escape_html(F.col("region")))
+    tail = F.lit(_TAIL.format(updated_at=updated_at))
+    ends = ranked.groupBy("region").agg((F.max("rank") + 1).alias("end"))
+    frames = ends.select("region", F.stack(F.lit(2), F.lit(0).cast("long"), head, "end", tail))
+    return ranked.select("region", "rank", row.alias("markup")).union(frames)

@@ -1,7 +1,5 @@
 """From search addresses and raw pages to sightings, step by step and as whole jobs."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +7,16 @@ from jobquarry.functions.addresses import search_url
 from jobquarry.functions.markup import html_to_text
 from jobquarry.jobs import ingest
 from jobquarry.jobs.folders import Folders
+from jobquarry.jobs.ledger import CrawlLedger
 from jobquarry.operators import crawl
-from jobquarry.operators.descriptions import extract_descriptions
+from jobquarry.operators.audit import audit_log
+from jobquarry.operators.descriptions import extract_descriptions, learn_notices, page_blocks
 from jobquarry.plans.inputs import Inputs
 from jobquarry.plans.run import DEFAULT_RUN, Run
 from jobquarry.sources import page_archive
 from jobquarry.sources.commits import Commits
 from jobquarry.sources.loose_pages import scan_loose_pages, write_loose_pages
+from jobquarry.sources.scratch import materialize
 from jobquarry.sources.tables import store
 from jobquarry.streaming.crawl import CrawlStream
 from jobquarry.streaming.inbox import replay_table
@@ -58,8 +59,16 @@ def detail_page_text(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 def extract_job_description(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """The description of the position on each detail page, without menus, notices and footers."""
-    return extract_descriptions(Inputs(spark, data_dir).pages)
+    """The description of the position on each detail page, without menus, notices and footers.
+
+    The first run learns the board's notices from all pages and stores them; later runs reuse them.
+    """
+    blocks = materialize(page_blocks(Inputs(spark, data_dir).pages), "blocks")
+    saved = Commits(spark, run.folder(spark, "notices"))
+    if not saved.history():
+        with saved.commit("notices") as folder:
+            learn_notices(blocks).write.parquet(f"{folder}/notices")
+    return extract_descriptions(blocks, saved.read("notices", "wording string"))
 
 
 def crawl_rejects(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -71,7 +80,7 @@ def crawl_health(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     """Pages, cards and failures per configured search and day, to spot outages and new markup."""
     data = Inputs(spark, data_dir)
     outcomes = crawl.card_outcomes(data.pages, run.settings)
-    report = crawl.page_report(crawl.pages_of_kind(data.pages, "search"), outcomes)
+    report = crawl.page_report(crawl.page_entries(data.pages).where("kind = 'search'"), outcomes)
     return crawl.crawl_health(data.searches, report)
 
 
@@ -83,18 +92,20 @@ def search_yield(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 
 
 def ingest_crawl(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Archive the pages, log their sightings, account for failed cards; gives the new sightings."""
+    """Archive the pages, log their sightings, account for failed cards; gives the sightings."""
     folders = Folders.under(run.folder(spark, "crawl"))
-    return ingest.ingest_crawl(Inputs(spark, data_dir).pages, folders, run.settings)
+    ingest.ingest_crawl(Inputs(spark, data_dir).pages, folders, run.settings)
+    return CrawlLedger(spark, folders).accepted()
 
 
 def stream_crawl_ingest(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Replay the pages through the streaming ingestion and give the sightings that it logged."""
     root = run.folder(spark, "crawl_stream")
     job = CrawlStream(spark, Folders.under(root), f"{root}/waiting", run.settings)
-    deliveries = replay_table(spark, data_dir, "crawl_pages", f"{root}/inbox", "fetched_at")
-    logged = [job.process(pages) for pages in deliveries]
-    return reduce(DataFrame.unionByName, logged, job.settle())
+    for pages in replay_table(spark, data_dir, "crawl_pages", f"{root}/inbox", "fetched_at"):
+        job.process(pages)
+    job.settle()
+    return CrawlLedger(spark, Folders.under(root)).accepted()
 
 
 def archive_pages(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -127,3 +138,12 @@ def recover_log_from_archive(
     ingest.import_sightings(data.sightings, folders, "sightings")
     page_archive.archive_pages(data.table("crawl_pages"), folders.archive, run.settings)
     return ingest.recover_log(spark, folders, run.settings)
+
+
+def audit_log_against_archive(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Check every logged record against the archived pages, and name the raw pages behind it."""
+    data, archive = Inputs(spark, data_dir), run.folder(spark, "archive")
+    page_archive.archive_pages(data.table("crawl_pages"), archive, run.settings)
+    return audit_log(data.sightings, page_archive.scan_pages(spark, archive), run.settings)

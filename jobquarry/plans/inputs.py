@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobquarry.jobs.increments import merge_deliveries, revise_weights, update_idf
 from jobquarry.operators.features import featurize
 from jobquarry.operators.postings import CONTENT, dedup_postings
 from jobquarry.settings import Settings
+from jobquarry.sources.posting_store import PostingStore
 from jobquarry.sources.tables import read_table, spread
 
 
@@ -58,3 +60,11 @@ class Inputs:
     def features(self, settings: Settings) -> DataFrame:
         """The postings with their hashed word pairs, computed once for several uses."""
         return featurize(self.texts(), self.stop_words, settings)
+
+    def weighted_store(self, folder: str, settings: Settings) -> PostingStore:
+        """Stored postings and weights of the sightings, brought up to date with the raw lines."""
+        store = PostingStore(self.spark, folder)
+        update_idf(self.sightings, store, self.stop_words, settings, "sightings")
+        revise = partial(revise_weights, store, self.stop_words, settings)
+        merge_deliveries(self.lines, store, None, revise)
+        return store

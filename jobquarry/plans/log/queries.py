@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobquarry.jobs.exports import compact_log
+from jobquarry.jobs.folders import Folders
 from jobquarry.operators import summaries
 from jobquarry.operators.postings import assign_job_ids
 from jobquarry.plans.inputs import Inputs
@@ -34,9 +35,10 @@ def append_sighting_log(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
 def land_sighting_stream(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Replay the raw lines through the landing job and give the records of the hourly log."""
     root = run.folder(spark, "landing")
+    folders = Folders.under(root)
     for lines in replay_table(spark, data_dir, "log_lines", f"{root}/inbox", "delivered_at"):
-        stream_sightings(lines, f"{root}/log", f"{root}/quarantine", f"{root}/checkpoint")
-    return scan_landed(spark, f"{root}/log")
+        stream_sightings(lines, folders)
+    return scan_landed(spark, folders.log)
 
 
 def compact_sighting_log(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -7,10 +7,11 @@ from jobquarry.functions.addresses import title_link
 from jobquarry.functions.titles import classify_title
 from jobquarry.jobs.daily import run_daily
 from jobquarry.jobs.folders import Folders
-from jobquarry.jobs.increments import rank_stored, update_idf
-from jobquarry.jobs.ingest import CrawlLedger, import_sightings
+from jobquarry.jobs.increments import rank_stored
+from jobquarry.jobs.ingest import file_lines, import_sightings, ingest_crawl, recover_log
+from jobquarry.jobs.ledger import CrawlLedger
 from jobquarry.jobs.site import publish_pages, refresh_site
-from jobquarry.operators import evaluation, ranking, scoring
+from jobquarry.operators import described_ranking, evaluation, explanations, ranking, scoring
 from jobquarry.operators.joins import broadcast_if_small, join_null_safe
 from jobquarry.operators.ordering import number_rows
 from jobquarry.operators.postings import listed_postings, with_place
@@ -18,15 +19,23 @@ from jobquarry.plans.inputs import Inputs
 from jobquarry.plans.run import DEFAULT_RUN, Run
 from jobquarry.schemas import POSTING_KEY
 from jobquarry.sources.commits import Commits
-from jobquarry.sources.posting_store import PostingStore
 from jobquarry.sources.region_pages import read_reports
 from jobquarry.sources.scoring_model import ScoringModel
-from jobquarry.sources.sighting_log import good_lines, parse_lines, write_hourly_lines
+from jobquarry.sources.sighting_log import scan_by_writer
 from jobquarry.streaming.inbox import replay_table
+from jobquarry.streaming.landing import stream_sightings
 from jobquarry.streaming.scoring import stream_scores
 
 _SHORT_LIST = 20
 
+# The column that counts the sightings of each writer of the shared log.
+_WRITER_COUNTS = {
+    "import": "n_initial",
+    "stream": "n_streamed",
+    "crawl": "n_crawled",
+    "recovery": "n_recovered",
+}
+
 
 def resolve_ideal_postings(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The posting that each ideal title, company and state stands for, or that there is none."""
@@ -56,10 +65,7 @@ def rank_from_stored_postings(
 ) -> DataFrame:
     """Merge newly delivered lines into stored postings and weights, and rank without a refit."""
     data = Inputs(spark, data_dir)
-    store = PostingStore(spark, run.folder(spark, "weights"))
-    if not store.commits.history():
-        update_idf(data.sightings, store, data.stop_words, run.settings)
-    update_idf(good_lines(parse_lines(data.lines)), store, data.stop_words, run.settings)
+    store = data.weighted_store(run.folder(spark, "weights"), run.settings)
     return rank_stored(store, data.ideals, run.day, data.stop_words, run.settings)
 
 
@@ -108,6 +114,25 @@ def rank_without_page_junk(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     )
 
 
+def rank_by_description(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The crawled postings ranked by their descriptions, beside their ranks by the whole pages."""
+    data = Inputs(spark, data_dir)
+    crawls = [data.pages, data.table("ideal_pages")]
+    described = described_ranking.described_postings(crawls, run.settings)
+    return described_ranking.rank_by_description(
+        described, data.ideals, run.day, data.stop_words, run.settings
+    )
+
+
+def explain_scores(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Which shared word pairs earn each score, and how much of it is due to hash collisions."""
+    data = Inputs(spark, data_dir)
+    explained = explanations.explain_scores(
+        data.texts(), data.ideals, run.day, data.stop_words, run.settings
+    )
+    return explained.withColumnRenamed("top_grams", "top_bigrams")
+
+
 def evaluate_score(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How well the score separates the postings that readers liked from those they did not."""
     data = Inputs(spark, data_dir)
@@ -121,8 +146,11 @@ def stream_score_new_postings(
     """Save the log's scoring model, replay the raw lines, and score each new relevant posting."""
     data = Inputs(spark, data_dir)
     root = run.folder(spark, "score_stream")
-    with Commits(spark, f"{root}/model").commit("model") as folder:
-        model = ScoringModel.fit(data.features(run.settings), data.ideals, folder, run.settings)
+    saved = Commits(spark, f"{root}/model")
+    if not saved.history():
+        with saved.commit("model") as folder:
+            ScoringModel.fit(data.features(run.settings), data.ideals, folder, run.settings)
+    model = ScoringModel(spark, saved.current())
     for lines in replay_table(spark, data_dir, "log_lines", f"{root}/inbox", "delivered_at"):
         scored = stream_scores(lines, model, root, data.stop_words, run.settings)
     return scored
@@ -142,7 +170,7 @@ def refresh_site_from_log(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     """
     data = Inputs(spark, data_dir)
     folders = Folders.under(run.folder(spark, "nightly"))
-    write_hourly_lines(data.lines, folders.log)
+    file_lines(data.lines, folders.log)
     release = refresh_site(
         spark, folders.log, folders.site, run.time, data.ideals, data.stop_words, run.settings
     )
@@ -173,3 +201,27 @@ def daily_crawl_and_refresh(
     crawled = accepted.select(*POSTING_KEY, F.lit(True).alias("crawled")).distinct()
     marked = join_null_safe(release.ranking(), crawled, POSTING_KEY, "left")
     return marked.fillna({"crawled": False})
+
+
+def refresh_from_shared_log(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Let the stream, the day's crawl and recovery fill one log, then publish the site from it.
+
+    Gives the published ranking with the lasting ``url`` that each title links to, and how many
+    sightings of the posting each writer has logged.
+    """
+    data, root = Inputs(spark, data_dir), run.folder(spark, "shared")
+    folders = Folders.under(root)
+    import_sightings(data.sightings, folders, "sightings")
+    for lines in replay_table(spark, data_dir, "log_lines", f"{root}/inbox", "delivered_at"):
+        stream_sightings(lines, folders)
+    ingest_crawl(data.pages, folders, run.settings, data.searches, run.day)
+    recover_log(spark, folders, run.settings)
+    inputs = (data.ideals, data.stop_words, run.settings, data.table("link_redirects"))
+    release = refresh_site(spark, folders.log, folders.site, run.time, *inputs)
+
+    counts = with_place(scan_by_writer(spark, folders.log)).groupBy(*POSTING_KEY).agg(
+        *(F.count_if(F.col("writer") == key).alias(name) for key, name in _WRITER_COUNTS.items())
+    )
+    return join_null_safe(release.ranking(with_urls=True), counts, POSTING_KEY)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobquarry.functions.text import ngrams
-from jobquarry.jobs import increments
 from jobquarry.learning import classifiers, clusters
 from jobquarry.operators import collisions, features, neighbours, phrases
 from jobquarry.operators.postings import listed_postings
@@ -14,9 +13,7 @@ from jobquarry.operators.scoring import find_picks
 from jobquarry.plans.inputs import Inputs
 from jobquarry.plans.run import DEFAULT_RUN, Run
 from jobquarry.schemas import IDF, PICK_KEY, POSTING_KEY
-from jobquarry.sources.posting_store import PostingStore
 from jobquarry.sources.scratch import checkpoint
-from jobquarry.sources.sighting_log import good_lines, parse_lines
 
 # A word pair that this share of all postings has is a candidate for page junk.
 _COMMON_SHARE = Fraction(2, 100)
@@ -46,14 +43,10 @@ def fit_idf(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataF
 
 def update_idf(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Store the log's bucket weights, then update them from the newly delivered lines alone."""
-    data = Inputs(spark, data_dir)
-    store = PostingStore(spark, run.folder(spark, "weights"))
-    if not store.commits.history():
-        increments.update_idf(data.sightings, store, data.stop_words, run.settings)
-    old = store.commits.read("idf", IDF).select("bucket", F.col("df").alias("old_df"))
-    delivered = good_lines(parse_lines(data.lines))
-    new = increments.update_idf(delivered, store, data.stop_words, run.settings)
-    return old.join(new, "bucket")
+    store = Inputs(spark, data_dir).weighted_store(run.folder(spark, "weights"), run.settings)
+    initial = spark.read.schema(IDF).parquet(f"{store.commits.history()[0].path}/idf")
+    old = initial.select("bucket", F.col("df").alias("old_df"))
+    return old.join(store.commits.read("idf", IDF), "bucket")
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

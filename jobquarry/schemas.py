@@ -27,24 +27,27 @@ RANKING = (
 
 _CARD = "page_id bigint, pos int, title string, company string, location string"
 LINKED_CARD = f"{_CARD}, day date, anchor_pos int, href string"
-ACCEPTED_CARD = f"{_CARD}, link string, date string"
+ACCEPTED_CARD = f"page_id bigint, pos int, {SIGHTING}"
 REJECTED_CARD = f"{LINKED_CARD}, reason string"
-SEARCH_PAGE = "page_id bigint, role string, location string, day date"
-PAGE_REPORT = f"{SEARCH_PAGE}, n_cards bigint, n_failed bigint"
+PAGE_ENTRY = "page_id bigint, kind string, role string, location string, day date"
+PAGE_REPORT = f"{PAGE_ENTRY}, n_cards bigint, n_failed bigint"
 DETAIL_TEXT = "page_id bigint, url string, day date, fetched_at timestamp_ntz, text string"
 
 IDF = "bucket int, df bigint, n_postings bigint, idf double"
 VECTOR = "struct<buckets: array<int>, weights: array<double>>"
 TREND = "date date, series string, n bigint, ewma double"
 
+_PAGE = (
+    "page_id bigint, kind string, url string, role string, location string, "
+    "fetched_at timestamp_ntz, html string"
+)
+
 # The input tables, by name.
 TABLES = {
     "sightings": f"{SIGHTING}, delivered_at timestamp_ntz",
     "log_lines": "line_id bigint, delivered_at timestamp_ntz, line string",
-    "crawl_pages": (
-        "page_id bigint, kind string, url string, role string, location string, "
-        "fetched_at timestamp_ntz, html string"
-    ),
+    "crawl_pages": _PAGE,
+    "ideal_pages": _PAGE,
     "link_redirects": "url string, target string, seen_at timestamp_ntz",
     "posting_ratings": f"rating_id bigint, {POSTING_NAME}, rated_at timestamp_ntz, liked boolean",
     "searches": "role string, location string",

@@ -89,8 +89,8 @@ class Journal:
     def recover(self) -> None:
         """Finish the last append. Call this before reading the targets to decide what is new."""
         for commit in self._commits.history()[-1:]:
-            for name, target in self._targets.items():
-                self._commits.files.move_table(f"{commit.path}/{name}", target)
+            for name in self._commits.files.names(commit.path):
+                self._commits.files.move_table(f"{commit.path}/{name}", self._targets[name])
 
     @contextmanager
     def append(self, label: str) -> Iterator[dict[str, str]]:

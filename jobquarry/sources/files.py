@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class Files:
     """The file system that holds ``root``."""
@@ -26,6 +25,10 @@ class Files:
         """The path with its scheme, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def arrow_uri(self, path: str) -> str:
+        """The address under which PyArrow, inside a task, knows a path that Spark was given."""
+        return re.sub("^s3a:", "s3:", self.uri(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, less those that Spark hides; none if it does not exist."""
         if not self.exists(folder):
@@ -84,22 +87,19 @@ class Files:
             elif "=" in name:
                 self.move_table(f"{source}/{name}", f"{target}/{name}")
 
-    def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Create a file from parts that were written for this purpose and may be used up.
+    def concatenate(self, parts: Sequence[str], target: str) -> bool:
+        """Make one file of the parts, using them up, if the store can do so without copying.
 
-        HDFS joins them without moving a byte. Other stores copy them through a small buffer.
+        Any store can for a single part, and HDFS for many. Returns whether it was done.
         """
         whole = self._path(target)
-        if self._fs.hasPathCapability(whole, "fs.capability.paths.concat"):
+        if len(parts) == 1:
+            self.move(parts[0], target)
+        elif self._fs.hasPathCapability(whole, "fs.capability.paths.concat"):
             siblings = self._gateway.new_array(self._path, len(parts))
             for number, part in enumerate(parts):
                 self.move(part, f"{target}.{number}")
                 siblings[number] = self._path(f"{target}.{number}")
             self.write_text(target, "")
             self._fs.concat(whole, siblings)
-            return
-        copy = getattr(self._gateway.jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-        with closing(self._fs.create(whole, False)) as output:
-            for part in parts:
-                with closing(self._fs.open(self._path(part))) as source:
-                    copy(source, output, _COPY_BUFFER_BYTES)
+        return self.exists(target)

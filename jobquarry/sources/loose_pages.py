@@ -7,7 +7,6 @@ here the tasks do the listing as well as the reading, through PyArrow's file sys
 
 import math
 import posixpath
-import re
 from collections.abc import Iterator
 from itertools import islice
 
@@ -43,7 +42,7 @@ def write_loose_pages(pages: DataFrame, root: str, settings: Settings = DEFAULTS
     bytes to the same paths.
     """
     Files(pages.sparkSession, root).make_folder(root)
-    uri = _arrow_uri(pages.sparkSession, root)
+    uri = Files(pages.sparkSession, root).arrow_uri(root)
 
     def write(batches: Batches) -> Batches:
         store, base = fs.FileSystem.from_uri(uri)
@@ -65,7 +64,7 @@ def write_loose_pages(pages: DataFrame, root: str, settings: Settings = DEFAULTS
 
 def scan_loose_pages(spark: SparkSession, root: str) -> DataFrame:
     """``archive_key, kind, role, location, link_folder, fetched_at, html`` of each page's file."""
-    uri = _arrow_uri(spark, root)
+    uri = Files(spark, root).arrow_uri(root)
 
     def read(batches: Batches) -> Batches:
         store, base = fs.FileSystem.from_uri(uri)
@@ -130,8 +129,3 @@ def _path_of(key: Column) -> Column:
 def _key_of(path: Column) -> Column:
     digits = replace(F.substr(path, F.lit(len(_ENCODED_FOLDER) + 1)), "/", "")
     return F.when(path.startswith(_ENCODED_FOLDER), F.unhex(digits).cast("string")).otherwise(path)
-
-
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    """The address under which PyArrow knows a path that Spark was given."""
-    return re.sub("^s3a:", "s3:", Files(spark, path).uri(path))

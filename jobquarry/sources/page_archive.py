@@ -1,5 +1,10 @@
 """The archive of raw pages: a Parquet table in hourly folders, for replaying crawls."""
 
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +40,9 @@ def archive_pages(pages: DataFrame, path: str, settings: Settings = DEFAULTS) ->
         partitioned_writer(filed, *HOUR_PARTS).parquet(paths["pages"])
 
 
-def scan_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The archived pages with their ``archive_key``, and ``year, month, day, hour`` to prune by."""
-    return read_or_empty(spark, path, _SCHEMA)
+def scan_pages(spark: SparkSession, path: str, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The archived pages with their ``archive_key``. With ``days``, only those folders are read."""
+    pages = read_or_empty(spark, path, _SCHEMA)
+    if days is None:
+        return pages
+    return pages.where(F.concat_ws("-", *HOUR_PARTS[:3]).isin([day.isoformat() for day in days]))

@@ -6,19 +6,20 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobquarry.operators.joins import join_null_safe
 from jobquarry.operators.postings import CONTENT, dedup_postings, merge_postings
 from jobquarry.schemas import POSTING_KEY, POSTING_NAME
 from jobquarry.sources.commits import Commits
-from jobquarry.sources.scratch import checkpoint, materialize
+from jobquarry.sources.scratch import checkpoint
 from jobquarry.sources.tables import empty_table, store
+from jobquarry.sources.text_files import TEXT_ADDRESS, fetch_texts, store_texts
 
 
 class Merge(NamedTuple):
-    """A merge under way: the postings it touches, as they were and as they will be."""
+    """A merge under way: the index entries it touches, as they were and as they will be."""
 
     before: DataFrame
     after: DataFrame
@@ -28,24 +29,40 @@ class Merge(NamedTuple):
 class PostingStore:
     """Postings as ``dedup_postings`` would give them for all sightings merged so far.
 
-    A merge writes only the postings that it inserts or updates, and readers lay these over the last
-    full copy. After ``max_changes`` merges a new full copy is written. Every merge is one commit,
-    so a stop leaves the previous table readable.
+    Texts stay in the files of the batch that brought them. Merges work on a narrow index with each
+    posting's dates, link and text ``address``, and read a stored text only to break a tie.
+
+    A merge writes just the entries that it changes, and readers lay these over the last full index.
+    After ``max_changes`` merges the changes are folded into one table, or into a new full index
+    once they are half its size. Every merge is one commit, so a stop leaves the previous table
+    readable. A store without content keeps only dates and counts.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, content: Sequence[str] = CONTENT, max_changes: int = 8
+        self, spark: SparkSession, root: str, with_content: bool = True, max_changes: int = 8
     ) -> None:
         self.commits = Commits(spark, root)
         self._spark = spark
-        self._content = content
+        self._root = root
+        self._with_content = with_content
         self._max_changes = max_changes
-        texts = "".join(f"{name} string, " for name in content)
-        self._schema = f"{POSTING_NAME}, date date, last_seen date, {texts}n_sightings bigint"
+        content = f"link string, address {TEXT_ADDRESS}, " if with_content else ""
+        self._schema = f"{POSTING_NAME}, date date, last_seen date, {content}n_sightings bigint"
+
+    def index(self) -> DataFrame:
+        """The current postings without their texts."""
+        return self._overlay(self._layers())
+
+    def with_texts(self, entries: DataFrame) -> DataFrame:
+        """Replace the ``address`` of some index entries by their ``text``."""
+        return fetch_texts(entries, self._root).drop("address")
 
     def read(self) -> DataFrame:
         """The current postings."""
-        return self._overlay(self._layers())
+        if not self._with_content:
+            return self.index()
+        postings = self.with_texts(self.index())
+        return postings.select(*POSTING_KEY, "date", "last_seen", *CONTENT, "n_sightings")
 
     def merge(self, batch: str, sightings: DataFrame) -> None:
         """Merge the sightings in, unless a batch of this name has been merged before."""
@@ -57,28 +74,53 @@ class PostingStore:
     def merging(self, batch: str, sightings: DataFrame) -> Iterator[Merge]:
         """Merge the sightings in. Tables written to the merge's folder are committed with it."""
         layers = self._layers()
-        arrived = dedup_postings(sightings, self._content)
         with self.commits.commit(batch) as folder:
+            arrived = self._entries(sightings, folder)
             if not layers:
-                yield Merge(self._overlay([]), store(arrived, f"{folder}/full"), folder)
+                yield Merge(self._scan([]), store(arrived, f"{folder}/full"), folder)
                 return
-            arrived = materialize(arrived, "arrived")
+            arrived = checkpoint(arrived)
             keys = arrived.select(*POSTING_KEY)
             touched = join_null_safe(self._scan(layers), keys, POSTING_KEY, "left_semi")
             before = checkpoint(_newest(touched))
-            merged = merge_postings(before.unionByName(arrived), self._content)
-            after = store(merged, f"{folder}/changes")
+            after = store(self._combine(before.unionByName(arrived)), f"{folder}/changes")
             if len(layers) > self._max_changes:
-                self._overlay([*layers, f"{folder}/changes"]).write.parquet(f"{folder}/full")
+                self._compact([*layers, f"{folder}/changes"], folder)
             yield Merge(before, after, folder)
 
+    def _entries(self, sightings: DataFrame, folder: str) -> DataFrame:
+        if not self._with_content:
+            return dedup_postings(sightings, [])
+        texts = f"{folder}/texts".removeprefix(f"{self._root}/")
+        return store_texts(dedup_postings(sightings), self._root, texts)
+
+    def _combine(self, versions: DataFrame) -> DataFrame:
+        """Fold the one or two versions of each posting."""
+        if not self._with_content:
+            return merge_postings(versions, [])
+        rivals, digest = Window.partitionBy(*POSTING_KEY, "last_seen", "link"), "address.digest"
+        is_tied = F.min(digest).over(rivals) != F.max(digest).over(rivals)
+        marked = versions.withColumn("is_tied", is_tied)
+        comparable = fetch_texts(marked.where("is_tied"), self._root).unionByName(
+            marked.where("NOT is_tied"), allowMissingColumns=True
+        )
+        return merge_postings(comparable, [*CONTENT, "address"]).drop("text")
+
+    def _compact(self, layers: Sequence[str], folder: str) -> None:
+        folded = store(_newest(self._scan(layers[1:])), f"{folder}/all_changes")
+        if 2 * folded.count() >= self._scan(layers[:1]).count():
+            self._overlay([layers[0], f"{folder}/all_changes"]).write.parquet(f"{folder}/full")
+
     def _layers(self) -> list[str]:
-        """The last full copy and the changes since, oldest first."""
-        changes: list[str] = []
+        """The last full index and the changes since, oldest first."""
+        changes, are_complete = [], False
         for commit in reversed(self.commits.history()):
-            if self.commits.files.exists(f"{commit.path}/full"):
+            tables = self.commits.files.names(commit.path)
+            if "full" in tables:
                 return [f"{commit.path}/full", *changes]
-            changes.insert(0, f"{commit.path}/changes")
+            if not are_complete:
+                are_complete = "all_changes" in tables
+                changes.insert(0, f"{commit.path}/{'all_changes' if are_complete else 'changes'}")
         return changes
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 from collections import defaultdict
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobquarry.operators.reports import page_head, page_tail, region_reports
+from jobquarry.operators.reports import region_reports
 from jobquarry.settings import DEFAULTS
 from jobquarry.sources.files import Files
+from jobquarry.sources.tables import literal_table
 
 ROWS_PER_PART = 20_000
 
@@ -22,20 +27,40 @@ def write_reports(
     """Write ``<region>.html`` into a new folder for every region that has postings.
 
     Tasks render and sort the rows in parts of a fixed length, so no task holds a whole region.
-    A page is then the bytes of its head, its parts in order and its tail.
+    The store joins a page's parts if it can; otherwise one task per page streams them together.
     """
-    files = Files(ranked.sparkSession, folder)
+    spark = ranked.sparkSession
+    files = Files(spark, folder)
     with files.working_folder(folder) as pieces:
-        _write_parts(region_reports(ranked, base_url), f"{pieces}/rows")
-        parts = defaultdict(list)
+        _write_parts(region_reports(ranked, updated_at, base_url), f"{pieces}/rows")
+        pages = defaultdict(list)
         for file in files.table_files(f"{pieces}/rows"):
             region = unquote(file.split("/")[0].removeprefix("region="))
-            parts[region].append(f"{pieces}/rows/{file}")
-        for number, (region, rows) in enumerate(parts.items()):
-            head, tail = f"{pieces}/head-{number}", f"{pieces}/tail-{number}"
-            files.write_text(head, page_head(region))
-            files.write_text(tail, page_tail(updated_at))
-            files.concatenate([head, *rows, tail], f"{folder}/{region}.html")
+            pages[f"{folder}/{region}.html"].append(f"{pieces}/rows/{file}")
+        unjoined = [
+            {"paths": [path.removeprefix(folder) for path in (page, *parts)]}
+            for page, parts in pages.items()
+            if not files.concatenate(parts, page)
+        ]
+        if unjoined:
+            orders = literal_table(spark, unjoined, "paths array<string>")
+            _join_in_tasks(orders.repartition(len(unjoined)), files.arrow_uri(folder))
+
+
+def _join_in_tasks(orders: DataFrame, folder_uri: str) -> None:
+    """Fill the first of each row's ``paths`` with the others. A repeated task does no harm."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(folder_uri)
+        for batch in batches:
+            for page, *parts in batch["paths"].to_pylist():
+                with store.open_output_stream(base + page) as output:
+                    for part in parts:
+                        with store.open_input_stream(base + part) as source:
+                            shutil.copyfileobj(source, output)
+            yield batch
+
+    orders.mapInArrow(join, orders.schema).count()
 
 
 def _write_parts(rows: DataFrame, path: str) -> None:

@@ -1,12 +1,11 @@
 """The sighting log: append-only JSON lines, one object of six strings per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobquarry.functions.arrays import fenced
 from jobquarry.functions.dates import HOUR_PARTS, hour_parts, parse_day
 from jobquarry.schemas import SIGHTING, SIGHTING_FIELDS
-from jobquarry.sources.files import Files
 from jobquarry.sources.tables import partitioned_writer
 
 _ENVELOPE = f"records array<struct<{SIGHTING}>>, error string"
@@ -15,6 +14,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_RESPELLED = r'^(?:0|-?[0-9]+\.[0-9E-]+|"?-?Infinity"?)\z'
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -24,24 +24,35 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     even those that could be read, and ``raw`` keeps its text.
 
     Spark's parser stops after the first value and would accept whatever follows it. So the line
-    is parsed as the first item of a list whose second item, a checksum, must come out intact.
+    is parsed as the middle item of a list, between two checksums that must come out intact.
     """
     line = F.col("line")
     checksum = F.xxhash64(line).cast("string")
-    envelope = F.concat(F.lit('{"records":['), line, F.lit(',{"title":"'), checksum, F.lit('"}]}'))
+    guard = F.concat(F.lit('{"title":"'), checksum, F.lit('"}'))
+    envelope = F.concat(F.lit('{"records":['), F.concat_ws(",", guard, line, guard), F.lit("]}"))
     parsed = lines.where(line.rlike(r"[^ \t]")).withColumn(
         "_parsed", fenced(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
     )
-    record, closing = (F.get("_parsed.records", position) for position in (0, 1))
-    is_ok = F.isnull("_parsed.error") & record.isNotNull() & closing["title"].eqNullSafe(checksum)
+    opening, record, closing = (F.get("_parsed.records", position) for position in range(3))
+    is_intact = opening["title"].eqNullSafe(checksum) & closing["title"].eqNullSafe(checksum)
+    is_ok = F.isnull("_parsed.error") & record.isNotNull() & is_intact
+    fields = {name: _as_written(record[name], name, line) for name in SIGHTING_FIELDS}
     return parsed.withColumn("_ok", fenced(is_ok)).select(
         *(name for name in lines.columns if name != "line"),
         F.when(F.col("_ok"), "ok").otherwise("corrupt").alias("status"),
-        *(F.when(F.col("_ok"), record[name]).alias(name) for name in SIGHTING_FIELDS),
+        *(F.when(F.col("_ok"), value).alias(name) for name, value in fields.items()),
         F.when(~F.col("_ok"), line).alias("raw"),
     )
 
 
+def _as_written(value: Column, name: str, line: Column) -> Column:
+    """Undo the parser's respelling of a number, which turns ``1.50`` into ``1.5``."""
+    number = F.btrim(value, F.lit('"')).try_cast("double")
+    spellings = F.regexp_extract_all(line, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
+    equal = F.filter(spellings, lambda spelling: spelling.try_cast("double") == number)
+    return F.coalesce(F.when(value.rlike(_RESPELLED), F.try_element_at(equal, F.lit(-1))), value)
+
+
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The sightings among :func:`parse_lines`."""
     return parsed.where(F.col("status") == "ok").drop("status", "raw")
@@ -63,16 +74,15 @@ def scan_sightings(spark: SparkSession, path: str) -> DataFrame:
     return good_lines(parse_lines(scan_lines(spark, path))).drop("file")
 
 
-def claim_log(spark: SparkSession, path: str, for_stream: bool) -> None:
-    """Make a log's folder, refusing one that the other kind of writer has used.
+def writer_folder(path: str, writer: str) -> str:
+    """The part of a shared log to which one kind of writer appends."""
+    return f"{path}/writer={writer}"
 
-    In a stream's folder, Spark reads only the stream's files and would silently skip all others.
-    """
-    files = Files(spark, path)
-    streamed = files.exists(f"{path}/_spark_metadata")
-    if streamed != for_stream and (streamed or files.names(path)):
-        raise ValueError(f"streams and batch jobs cannot share the log folder {path}")
-    files.make_folder(path)
+
+def scan_by_writer(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`scan_sightings` with the ``writer`` of each; '' outside any :func:`writer_folder`."""
+    writer = F.regexp_extract("file", r".*/writer=(\w+)/", 1)
+    return good_lines(parse_lines(scan_lines(spark, path).select(writer.alias("writer"), "line")))
 
 
 def write_sightings(sightings: DataFrame, path: str) -> None:
@@ -80,7 +90,6 @@ def write_sightings(sightings: DataFrame, path: str) -> None:
 
     Records without a valid date go to the folder of the null day.
     """
-    claim_log(sightings.sparkSession, path, for_stream=False)
     records = sightings.select(*SIGHTING_FIELDS, parse_day(F.col("date")).alias("day"))
     partitioned_writer(records, "day").json(path, mode="append", ignoreNullFields=False)
 
@@ -92,6 +101,5 @@ def scan_daily_log(spark: SparkSession, path: str) -> DataFrame:
 
 def write_hourly_lines(lines: DataFrame, path: str) -> None:
     """Append each ``line`` unchanged to the folder of the hour of its ``delivered_at``."""
-    claim_log(lines.sparkSession, path, for_stream=False)
     filed = lines.withColumns(hour_parts(F.col("delivered_at"))).select("line", *HOUR_PARTS)
     partitioned_writer(filed, *HOUR_PARTS).mode("append").text(path, lineSep="\n")

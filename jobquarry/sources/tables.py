@@ -29,10 +29,10 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return literal_table(spark, [], schema).limit(0)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str, kind: str = "parquet") -> DataFrame:
     """A stored table, or an empty one if nothing has been written yet."""
     if Files(spark, path).exists(path):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.load(path, kind, schema)
     return empty_table(spark, schema)
 
 

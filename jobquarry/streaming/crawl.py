@@ -8,21 +8,23 @@ when the stream, which comes in fetch order, has moved past it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobquarry.jobs.folders import Folders
-from jobquarry.jobs.ingest import CrawlLedger
-from jobquarry.operators.crawl import detail_texts, linked_cards, pages_of_kind
-from jobquarry.schemas import DETAIL_TEXT, LINKED_CARD, SEARCH_KEY, SEARCH_PAGE, SIGHTING
+from jobquarry.jobs.ledger import CrawlLedger, days_of
+from jobquarry.jobs.parallel import side_by_side
+from jobquarry.operators.crawl import detail_texts, linked_cards, page_entries
+from jobquarry.schemas import ACCEPTED_CARD, DETAIL_TEXT, LINKED_CARD, PAGE_ENTRY
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.commits import Journal
 from jobquarry.sources.scratch import checkpoint
 from jobquarry.sources.tables import empty_table, partitioned_writer, read_or_empty
 from jobquarry.streaming.inbox import process_available
 
-_WAITING = {"search_pages": SEARCH_PAGE, "cards": LINKED_CARD, "details": DETAIL_TEXT}
+_WAITING = {"entries": PAGE_ENTRY, "cards": LINKED_CARD, "details": DETAIL_TEXT}
 
 
 class CrawlStream:
@@ -42,9 +44,7 @@ class CrawlStream:
         """Take in the pages that have arrived, then :meth:`settle` the days that are over."""
         self._journal.recover()
         process_available(pages, f"{self._state_dir}/checkpoint", self._hold)
-        searches, details = self._waiting("search_pages"), self._waiting("details")
-        newest = searches.select("day").union(details.select("day")).agg(F.max("day")).first()[0]
-        return self.settle(before=newest)
+        return self.settle(before=self._waiting("entries").agg(F.max("day")).first()[0])
 
     def settle(self, before: dt.date | None = None) -> DataFrame:
         """Log the waiting cards of the days before the given one, and return their sightings.
@@ -54,26 +54,29 @@ class CrawlStream:
         self._journal.recover()
         ledger = CrawlLedger(self._spark, self._folders)
         due = F.col("day") < F.lit(before) if before else F.lit(True)
-        search_pages = checkpoint(ledger.pending(self._waiting("search_pages").where(due)))
-        first, last = search_pages.agg(F.min("day"), F.max("day")).first()
-        if first is None:
-            return empty_table(self._spark, f"page_id bigint, pos int, {SIGHTING}")
-        same_days = F.col("day").between(first, last)
-        cards = ledger.pending(self._waiting("cards").where(same_days))
+        entries = checkpoint(ledger.pending(self._waiting("entries").where(due)))
+        days = days_of(entries)
+        if not days:
+            return empty_table(self._spark, ACCEPTED_CARD)
+        same_days = F.col("day").isin(days)
+        cards = self._waiting("cards").where(same_days).join(entries, "page_id", "left_semi")
         details = self._waiting("details").where(same_days)
-        return ledger.settle(search_pages, cards, details, self._settings)
+        return ledger.settle(entries, days, cards, details, self._settings)
 
     def _hold(self, batch: str, pages: DataFrame) -> None:
         if self._journal.has(batch):
             return
         parsed = {
-            "search_pages": pages_of_kind(pages, "search").select("page_id", *SEARCH_KEY, "day"),
+            "entries": page_entries(pages),
             "cards": linked_cards(pages, self._settings),
             "details": detail_texts(pages),
         }
         with self._journal.append(batch) as paths:
-            for name, table in parsed.items():
-                partitioned_writer(table, "day").parquet(paths[name])
+            writes = (
+                partial(partitioned_writer(table, "day").parquet, paths[name])
+                for name, table in parsed.items()
+            )
+            side_by_side(self._spark, *writes)
 
     def _waiting(self, name: str) -> DataFrame:
         return read_or_empty(self._spark, f"{self._state_dir}/{name}", _WAITING[name])

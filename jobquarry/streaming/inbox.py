@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobquarry.functions.dates import hour_folder
 from jobquarry.schemas import TABLES
 from jobquarry.sources.files import Files
-from jobquarry.sources.tables import read_table, split_by_time, spread
+from jobquarry.sources.scratch import scratch_scope
+from jobquarry.sources.tables import read_table, spread
 
 
 def read_inbox(
@@ -31,8 +34,13 @@ def process_available(
     After a stop, Spark offers the unfinished batch again under the same name. A handler that
     commits its work under that name, and skips names it has committed, runs exactly once.
     """
+
+    def handle_in_scope(rows: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(f"batch-{number}", rows)
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(f"batch-{number}", rows))
+        stream.writeStream.foreachBatch(handle_in_scope)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -54,13 +62,38 @@ def replay_table(
     """Deliver a stored table to an inbox in time order, yielding the stream after each delivery.
 
     This backfills a streaming job from history through the code that will go on serving it. The
-    rows are not changed. A delivery appears all at once, and is skipped if it is already there.
+    rows are not changed, and a delivery appears all at once. The inbox itself is the record of
+    what has been delivered: only the hours of which it has fewer rows than the table are looked at
+    again. So a replay can be resumed on any cluster, or repeated after rows were appended.
     """
     files = Files(spark, inbox)
-    stretches = split_by_time(read_table(spark, data_dir, table), time_column, n_deliveries)
-    for number, rows in enumerate(stretches):
-        delivery, unfinished = f"{inbox}/replay-{number}", f"{inbox}/_{uuid.uuid4().hex}"
-        if not files.exists(delivery):
-            spread(rows, F.col(time_column).cast("date")).write.parquet(unfinished)
-            files.move(unfinished, delivery)
+    files.make_folder(inbox)
+    hour = hour_folder(F.col(time_column))
+    source = read_table(spark, data_dir, table)
+    delivered = spark.read.schema(TABLES[table]).parquet(inbox, recursiveFileLookup=True)
+    wanted, present = (
+        Counter(dict(rows.groupBy(hour).count().collect())) for rows in (source, delivered)
+    )
+
+    stretches = _stretches(wanted - present, n_deliveries)
+    for hours in stretches:
+        begun = hour.isin([name for name in hours if name in present])
+        untouched = hour.isin([name for name in hours if name not in present])
+        rest = source.where(begun).exceptAll(delivered.where(begun))
+        name = uuid.uuid4().hex
+        rows = spread(source.where(untouched), hour).union(rest)
+        rows.write.parquet(f"{inbox}/_{name}")
+        span = "-".join(edge.replace("/", "") for edge in (hours[0], hours[-1]))
+        files.move(f"{inbox}/_{name}", f"{inbox}/{span}-{name}")
         yield read_inbox(spark, inbox, table)
+    if not stretches:
+        yield read_inbox(spark, inbox, table)
+
+
+def _stretches(n_rows: Counter[str], n: int) -> list[list[str]]:
+    """The hours in at most ``n`` consecutive runs with about equally many rows."""
+    runs, done, total = defaultdict(list), 0, n_rows.total()
+    for hour in sorted(n_rows):
+        runs[done * n // total].append(hour)
+        done += n_rows[hour]
+    return list(runs.values())

@@ -1,42 +1,42 @@
-"""Landing the delivery stream in the hourly sighting log."""
+"""Landing the delivery stream in the sighting log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobquarry.functions.dates import HOUR_PARTS, hour_parts
+from jobquarry.jobs.folders import Folders
+from jobquarry.jobs.ledger import CrawlLedger
 from jobquarry.schemas import HOUR_FOLDERS, SIGHTING, SIGHTING_FIELDS
-from jobquarry.sources.sighting_log import claim_log, corrupt_lines, good_lines, parse_lines
+from jobquarry.sources.scratch import materialize
+from jobquarry.sources.sighting_log import corrupt_lines, good_lines, parse_lines, writer_folder
+from jobquarry.sources.tables import partitioned_writer, read_or_empty
+from jobquarry.streaming.inbox import process_available
 
 
-def stream_sightings(
-    lines: DataFrame, log_dir: str, quarantine_dir: str, checkpoint_dir: str
-) -> None:
-    """Append a stream's good lines to hourly JSON folders and its corrupt lines to a quarantine.
+def stream_sightings(lines: DataFrame, folders: Folders) -> None:
+    """Append a stream's good lines to hourly folders of the log, and quarantine the corrupt ones.
 
-    There is no state and no watermark, so no line is ever too late. Spark's file sink makes the
-    appends exactly-once.
+    There is no state and no watermark, so no line is ever too late. Each batch is parsed once and
+    goes through the log's journal, which makes it exactly-once and lets the crawl and recovery
+    write to the same log.
     """
-    claim_log(lines.sparkSession, log_dir, for_stream=True)
-    parsed = parse_lines(lines)
-    records = good_lines(parsed).withColumns(hour_parts(F.col("delivered_at"))).drop("delivered_at")
-    hourly = records.writeStream.partitionBy(*HOUR_PARTS).option("ignoreNullFields", False)
-    sinks = {
-        "log": (hourly.format("json"), log_dir),
-        "quarantine": (corrupt_lines(parsed).writeStream.format("parquet"), quarantine_dir),
-    }
-    queries = []
-    try:
-        for name, (writer, path) in sinks.items():
-            resumable = writer.option("checkpointLocation", f"{checkpoint_dir}/{name}")
-            queries.append(resumable.trigger(availableNow=True).start(path))
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    journal = CrawlLedger(lines.sparkSession, folders).journal
+
+    def land(batch: str, rows: DataFrame) -> None:
+        if journal.has(f"landing-{batch}"):
+            return
+        parsed = materialize(parse_lines(rows), "parsed")
+        records = good_lines(parsed).withColumns(hour_parts(F.col("delivered_at")))
+        with journal.append(f"landing-{batch}") as paths:
+            hourly = partitioned_writer(records.drop("delivered_at"), *HOUR_PARTS)
+            hourly.json(paths["stream"], ignoreNullFields=False)
+            corrupt_lines(parsed).write.parquet(paths["quarantine"])
+
+    process_available(lines, folders.landing, land)
 
 
 def scan_landed(spark: SparkSession, log_dir: str) -> DataFrame:
     """The landed records: ``line_id``, the hourly ``folder`` of each, and the six fields."""
-    landed = spark.read.schema(f"line_id bigint, {SIGHTING}, {HOUR_FOLDERS}").json(log_dir)
+    schema = f"line_id bigint, {SIGHTING}, {HOUR_FOLDERS}"
+    landed = read_or_empty(spark, writer_folder(log_dir, "stream"), schema, "json")
     return landed.select("line_id", F.concat_ws("/", *HOUR_PARTS).alias("folder"), *SIGHTING_FIELDS)

@@ -32,7 +32,7 @@ def stream_region_trends(
     new one, so late sightings correct the past without a recount. The trend table is committed
     together with the first dates that it reflects.
     """
-    store = PostingStore(sightings.sparkSession, f"{folder}/first_dates", content=())
+    store = PostingStore(sightings.sparkSession, f"{folder}/first_dates", with_content=False)
 
     def votes(postings: DataFrame, n: int) -> DataFrame:
         return relevant_postings(postings, settings).select("date", "region", F.lit(n))

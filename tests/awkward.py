@@ -199,6 +199,10 @@ def awkward_tables() -> dict[str, list]:
             log_line(i, line, rng.choice(DELIVERIES[1:])) for i, line in enumerate(contents)
         ],
         "crawl_pages": _pages(),
+        "ideal_pages": [
+            search_page(1, card("ML Lead", "/job/1", location="Arbor, WA"), "2024-01-02T06:00"),
+            detail_page(13, "/job/1", "<nav>Menu</nav>big data models", "2024-01-02T07:00"),
+        ],
         "link_redirects": _redirects() * 2,
         "posting_ratings": ratings + ratings[:30],
         "searches": [("data_science", "Vela,_WA")] * 2 + [

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from jobquarry.operators import crawl, features, joins
-from jobquarry.operators.descriptions import extract_descriptions
+from jobquarry.operators.descriptions import extract_descriptions, learn_notices, page_blocks
 from jobquarry.sources.tables import read_table
 from tests.builders import card, detail_page, search_page, table
 from tests.compare import rows
@@ -98,6 +98,10 @@ def test_a_sponsored_job_on_every_page_neither_multiplies_nor_loses_cards(
     ]
 
 
+def describe(pages, archive=None):
+    return extract_descriptions(page_blocks(pages), learn_notices(page_blocks(archive or pages)))
+
+
 def job_page(employer: str, intro: str, extra: str = "") -> str:
     return (
         f"<html><head><title>Careers at {employer}</title><script>'<p>no</p>'</script></head><body>"
@@ -126,13 +130,34 @@ def test_descriptions_lose_frames_and_learned_notices_but_keep_shared_perks(spar
     ]
     for limit in (features.MAX_INLINE_TERMS, 0):
         monkeypatch.setattr(features, "MAX_INLINE_TERMS", limit)
-        found = extract_descriptions(pages).orderBy("page_id").select("description", "n_notices")
+        found = describe(pages).orderBy("page_id").select("description", "n_notices")
         assert list(map(tuple, found.collect())) == expected
 
 
+def test_names_alone_never_erase_the_job_and_frames_may_nest_without_limit(spark):
+    job = "We build churn models for rail travel."
+    htmls = [
+        f'<div class="ad-description">{job}</div><div class="ad">Buy</div>',
+        f'<div class="content sidebar-right"><p>{job}</div>',
+        f'<p class="notice">Cookies<p>{job}',
+        f'<div id="topNav">Home</div>{job}<div class="site-footer">Terms</div>',
+        f'<div class="menu">{"<div>" * 20}Deep{"</div>" * 20}More</div><p>{job}',
+        f'<ul><li class="share">Mail<li>{job}</ul>',
+    ]
+    pages = table(spark, "crawl_pages", [detail_page(i, "/job", h) for i, h in enumerate(htmls)])
+    assert rows(describe(pages).select("description")) == [(job,)] * len(htmls)
+
+
+def test_a_page_is_described_alike_alone_and_in_a_large_batch(spark):
+    htmls = [job_page(f"firm {i}", "x" * i, "<p>Apply today!</p>") for i in range(200)]
+    pages = table(spark, "crawl_pages", [detail_page(i, "/job", h) for i, h in enumerate(htmls)])
+    alone = rows(describe(pages.where("page_id = 7"), archive=pages))
+    assert alone == rows(describe(pages).where("page_id = 7")) and "Apply" not in alone[0][2]
+
+
 def test_crawled_descriptions_keep_the_job_and_nothing_else(spark, medium_dir):
     pages = read_table(spark, medium_dir, "crawl_pages")
-    found = extract_descriptions(pages).join(pages.where("html IS NOT NULL"), "page_id").collect()
+    found = describe(pages).join(pages.where("html IS NOT NULL"), "page_id").collect()
     furniture = [
         "Careers at",
         "Sign in",

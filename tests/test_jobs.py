@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from jobquarry import cli
 from jobquarry.jobs import daily, exports, increments, ingest, site
 from jobquarry.jobs.folders import Folders
+from jobquarry.jobs.ledger import CrawlLedger
 from jobquarry.operators.features import fit_idf, with_hashed_grams
 from jobquarry.operators.postings import dedup_postings
 from jobquarry.plans.catalog import QUERIES
@@ -18,7 +19,7 @@ from jobquarry.sources.commits import Commits
 from jobquarry.sources.files import Files
 from jobquarry.sources.page_archive import archive_pages, scan_pages
 from jobquarry.sources.posting_store import PostingStore
-from jobquarry.sources.sighting_log import scan_sightings, write_hourly_lines
+from jobquarry.sources.sighting_log import scan_sightings
 from tests.awkward import awkward_tables
 from tests.builders import (
     NOON,
@@ -70,7 +71,7 @@ def test_a_run_that_keeps_being_stopped_ends_like_an_unbroken_one(spark, folders
     # First the archive and then the log are stopped with their files committed but not yet moved.
     with (
         stop_at(Files, "move", when=lambda files, source, target: folders.archive in target),
-        stop_at(Files, "move", when=lambda files, source, target: "day=2024-01-28" in target),
+        stop_at(Files, "move", when=lambda files, source, target: "crawl/day=2024-01-28" in target),
         pytest.raises(Stopped),
     ):
         run_daily(spark, folders)
@@ -78,7 +79,7 @@ def test_a_run_that_keeps_being_stopped_ends_like_an_unbroken_one(spark, folders
     assert Commits(spark, folders.site).history() == []
 
     release = run_daily(spark, folders)
-    ledger = ingest.CrawlLedger(spark, folders)
+    ledger = CrawlLedger(spark, folders)
     assert logged(spark, folders) == LOGGED
     assert scan_pages(spark, folders.archive).count() == 5
     assert rows(ledger.rejects().select("page_id", "pos", "reason")) == [(1, 2, "no_detail")]
@@ -92,10 +93,38 @@ def test_the_next_run_appends_nothing_twice_and_leaves_no_stale_page(spark, fold
         assert page_names(run_daily(spark, folders)) == ["NY.html", "WA.html"]
     with stop_at(Files, "concatenate"):
         run_daily(spark, folders, NOON + dt.timedelta(days=1))
-    assert page_names(site.Release.current(spark, folders.site)) == ["WA.html"]
+    release = site.Release.current(spark, folders.site)
+    assert release.pages == f"{folders.site}/pages" and page_names(release) == ["WA.html"]
     assert logged(spark, folders) == LOGGED
 
 
+def test_a_card_and_its_detail_page_may_come_in_different_runs(spark, folders):
+    runs = [
+        [detail_page(1, "/early", "before")],
+        [search_page(2, card("Early", "/early") + card("Late", "/late") + card("Never", "/no"))],
+        [detail_page(3, "/late", "after")],
+        [detail_page(3, "/late", "after"), detail_page(4, "/late", "fetched again")],
+    ]
+    added = [ingest.ingest_crawl(table(spark, "crawl_pages", pages), folders) for pages in runs]
+    assert [rows(new.select("text")) for new in added] == [[], [("before",)], [("after",)], []]
+    ledger = CrawlLedger(spark, folders)
+    assert logged(spark, folders) == [("Early", "2024-01-28"), ("Late", "2024-01-28")]
+    assert rows(ledger.rejects().select("title", "reason")) == [("Never", "no_detail")]
+    assert rows(ledger.report().select("page_id", "n_cards", "n_failed")) == [(2, 3, 1)]
+
+
+def test_settled_days_are_not_read_again(spark, folders):
+    ingest.ingest_crawl(table(spark, "crawl_pages", INPUTS["crawl_pages"]), folders)
+    for folder in (folders.archive, folders.accepted, folders.rejects, folders.report):
+        for file in Path(folder).rglob("*.parquet"):
+            file.write_text("made unreadable for this test")
+    pages = [
+        search_page(8, card("New", "/new"), "2024-01-29T06:00"),
+        detail_page(9, "/new", "text", "2024-01-29T07:00"),
+    ]
+    assert ingest.ingest_crawl(table(spark, "crawl_pages", pages), folders).count() == 1
+
+
 def test_a_stage_that_fails_twice_fails_the_run_before_the_analysis(spark, folders):
     with stop_at(daily, "ingest_crawl"), stop_at(daily, "ingest_crawl"), pytest.raises(Stopped):
         run_daily(spark, folders)
@@ -107,9 +136,9 @@ def test_the_nightly_analysis_sets_corrupt_lines_aside_and_writes_full_trends(sp
     contents = [
         sighting(), sighting("ML Lead", date="2023-05-01"), '{"title": "ML', '{"title": "ML', ""
     ]
-    write_hourly_lines(
-        table(spark, "log_lines", [log_line(*pair) for pair in enumerate(contents)]), folders.log
-    )
+    lines = [log_line(*pair) for pair in enumerate(contents)]
+    for available in (lines[1:], lines):
+        ingest.file_lines(table(spark, "log_lines", available), folders.log)
     ideals = table(spark, "ideal_postings", INPUTS["ideal_postings"])
     release = site.refresh_site(spark, folders.log, folders.site, NOON, ideals)
     assert rows(release.quarantine().drop("file")) == [('{"title": "ML', 2)]
@@ -142,7 +171,8 @@ def test_merging_deliveries_resumes_and_notices_a_day_that_has_grown(spark, tmp_
     for available, new_days in ((lines[:-1], days[1:3]), (lines, days[3:]), (lines, [])):
         merged = increments.merge_deliveries(table(spark, "log_lines", available), store)
         assert [name[:10] for name in merged] == new_days
-    assert store.read().count() == 4
+    increments.merge_deliveries(table(spark, "log_lines", lines), store, days_per_batch=None)
+    assert rows(store.read().select("n_sightings")) == [(1,)] * 4
 
 
 def test_updating_weights_twice_equals_fitting_them_once(spark, tmp_path):
@@ -160,6 +190,7 @@ def test_updating_weights_twice_equals_fitting_them_once(spark, tmp_path):
     expected = rows(fit_idf(with_hashed_grams(dedup_postings(old.union(new)))))
     for _ in range(2):
         assert_same_rows(increments.update_idf(new, store), expected)
+        assert_same_rows(store.read(), dedup_postings(old.union(new)))
 
 
 def test_a_compaction_that_loses_records_does_not_replace_the_table(spark, tmp_path, monkeypatch):

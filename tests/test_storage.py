@@ -7,10 +7,18 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobquarry.operators.postings import dedup_postings
 from jobquarry.schemas import RANKING, SIGHTING_FIELDS
-from jobquarry.sources import loose_pages, page_archive, region_pages, scratch, sighting_log
+from jobquarry.sources import (
+    loose_pages,
+    page_archive,
+    region_pages,
+    scratch,
+    sighting_log,
+    text_files,
+)
 from jobquarry.sources.commits import Commits, Journal
 from jobquarry.sources.files import Files
 from jobquarry.sources.posting_store import PostingStore
@@ -50,6 +58,15 @@ def test_damaged_lines_are_told_from_good_ones_like_a_strict_parser_would(spark)
     assert_same_rows(parsed.select("id", "status", "title", "raw"), expected)
 
 
+def test_numbers_keep_their_spelling_and_no_line_breaks_out_of_its_envelope(spark):
+    values = ["1.50", "1e3", "1E400", "-0", "20240115", "true"]
+    lines = [f'{{"n": {{"title": 2.0}}, "title" : {value}}}' for value in values]
+    # The last line is corrupted on purpose.
+    lines += ['{"title": "1.5"}', '{"title":"a"}],"records":[{"title":"b"},{"title":"c"}']
+    parsed = sighting_log.parse_lines(table(spark, "id int, line string", enumerate(lines)))
+    assert_same_rows(parsed.select("id", "title"), enumerate([*values, "1.5", None]))
+
+
 def test_the_log_holds_plain_utf8_records_in_day_folders(spark, tmp_path):
     first, second = sighting("Données \N{ROCKET}", None, text=""), sighting(date="someday")
     for record in (first, second):
@@ -185,6 +202,40 @@ def test_a_merge_writes_only_the_postings_it_touches(spark, tmp_path):
     assert store.read().count() == 51
 
 
+def test_a_merge_reads_a_stored_text_only_to_break_a_tie(spark, tmp_path):
+    store = PostingStore(spark, str(tmp_path))
+    store.merge("old", table(spark, "sightings", [sighting(text="old")]))
+    for file in tmp_path.glob("*/texts/*.parquet"):
+        file.write_text("made unreadable for this test")
+    for text in ("b", "c", "a"):
+        store.merge(text, table(spark, "sightings", [sighting(date="2024-01-26", text=text)]))
+    assert rows(store.read().select("text", "n_sightings")) == [("c", 4)]
+
+
+def test_small_changes_are_folded_without_rewriting_the_index(spark, tmp_path):
+    store = PostingStore(spark, str(tmp_path), with_content=False, max_changes=1)
+    batches = [[sighting(company=str(i)) for i in range(n)] for n in (20, 1, 2, 3)]
+    for number, batch in enumerate(batches):
+        store.merge(str(number), table(spark, "sightings", batch))
+    assert_same_rows(store.read(), dedup_postings(table(spark, "sightings", sum(batches, [])), []))
+    assert len(list(tmp_path.glob("*/full"))) == 1
+
+
+def test_texts_are_fetched_from_many_row_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "ROW_GROUP_BYTES", 1000)
+    texts = spark.range(2000, numPartitions=2).withColumn("text", F.sha2(F.hex("id"), 256))
+    wanted = text_files.store_texts(texts, str(tmp_path), "texts").where("id % 7 = 0")
+    fetched = text_files.fetch_texts(wanted, str(tmp_path)).drop("address")
+    assert_same_rows(fetched, texts.where("id % 7 = 0"))
+
+
+def test_a_scope_removes_only_the_tables_made_in_it(spark):
+    outside = scratch.materialize(spark.range(1), "outside")
+    with scratch.scratch_scope(spark):
+        (file,) = scratch.materialize(spark.range(1, numPartitions=1), "inside").inputFiles()
+    assert not Files(spark, file).exists(file) and outside.count() == 1
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(1, numPartitions=1), "test").inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in file

@@ -2,37 +2,44 @@
 
 import datetime as dt
 import itertools
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from jobquarry.jobs.folders import Folders
-from jobquarry.jobs.ingest import CrawlLedger
+from jobquarry.jobs.ingest import ingest_crawl, recover_log
+from jobquarry.jobs.ledger import CrawlLedger
 from jobquarry.operators.features import featurize
 from jobquarry.operators.postings import dedup_postings
+from jobquarry.plans.catalog import QUERIES
+from jobquarry.plans.run import Run
+from jobquarry.plans.sql import statement
+from jobquarry.schemas import TABLES
 from jobquarry.sources.files import Files
 from jobquarry.sources.scoring_model import ScoringModel
-from jobquarry.sources.sighting_log import scan_sightings, write_sightings
+from jobquarry.sources.sighting_log import scan_by_writer, scan_sightings
+from jobquarry.streaming import inbox
 from jobquarry.streaming.crawl import CrawlStream
 from jobquarry.streaming.inbox import read_inbox
 from jobquarry.streaming.landing import scan_landed, stream_sightings
 from jobquarry.streaming.postings import stream_postings, stream_region_trends
 from jobquarry.streaming.scoring import stream_scores
 from tests.builders import arrow_table, card, detail_page, log_line, search_page, sighting, table
-from tests.compare import rows
-from tests.faults import stop_at
+from tests.compare import assert_same_rows, rows, run_sql
+from tests.faults import Stopped, stop_at
 
 
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Puts rows of a table in the inbox and gives the inbox's stream."""
-    inbox, numbers = tmp_path / "inbox", itertools.count()
-    inbox.mkdir()
+    folder, numbers = tmp_path / "inbox", itertools.count()
+    folder.mkdir()
 
     def put(name: str, *records):
-        pq.write_table(arrow_table(name, records), inbox / f"{next(numbers)}.parquet")
-        return read_inbox(spark, str(inbox), name, max_files_per_batch=1)
+        pq.write_table(arrow_table(name, records), folder / f"{next(numbers)}.parquet")
+        return read_inbox(spark, str(folder), name, max_files_per_batch=1)
 
     return put
 
@@ -45,31 +52,82 @@ def forget_last_batch(checkpoint) -> None:
 
 
 def test_lines_land_once_in_their_hour_and_corrupt_ones_are_kept_aside(spark, deliver, tmp_path):
-    paths = [str(tmp_path / name) for name in ("log", "quarantine", "checkpoint")]
+    folders = Folders.under(str(tmp_path))
     lines = deliver(
         "log_lines", log_line(1, sighting()), log_line(2, "made-up garbage"), log_line(3, " ")
     )
-    stream_sightings(lines, *paths)
-    for query in ("log", "quarantine"):
-        forget_last_batch(tmp_path / "checkpoint" / query)
-    stream_sightings(deliver("log_lines", log_line(4, sighting(), "2023-03-12T02:30")), *paths)
+    with stop_at(Files, "move", call=2), pytest.raises(StreamingQueryException):
+        stream_sightings(lines, folders)
+    stream_sightings(lines, folders)
+    forget_last_batch(tmp_path / "landing")
+    stream_sightings(deliver("log_lines", log_line(4, sighting(), "2023-03-12T02:30")), folders)
 
-    assert rows(scan_landed(spark, paths[0]).select("line_id", "folder")) == [
+    assert rows(scan_landed(spark, folders.log).select("line_id", "folder")) == [
         (1, "2024/01/26/08"), (4, "2023/03/12/02")
     ]
-    assert rows(spark.read.parquet(paths[1]).select("line_id", "raw")) == [(2, "made-up garbage")]
-    assert scan_sightings(spark, paths[0]).count() == 2
-
-
-def test_streams_and_batch_jobs_cannot_hide_each_others_records(spark, deliver, tmp_path):
-    batch, lines = table(spark, "sightings", [sighting()]), deliver("log_lines")
-    others = [str(tmp_path / name) for name in ("quarantine", "checkpoint")]
-    write_sightings(batch, str(tmp_path / "batched"))
-    with pytest.raises(ValueError, match="cannot share"):
-        stream_sightings(lines, str(tmp_path / "batched"), *others)
-    stream_sightings(lines, str(tmp_path / "streamed"), *others)
-    with pytest.raises(ValueError, match="cannot share"):
-        write_sightings(batch, str(tmp_path / "streamed"))
+    set_aside = spark.read.parquet(folders.quarantine).select("line_id", "raw")
+    assert rows(set_aside) == [(2, "made-up garbage")]
+    assert scan_sightings(spark, folders.log).count() == 2
+
+
+def test_stream_crawl_and_recovery_share_one_log(spark, deliver, tmp_path):
+    folders = Folders.under(str(tmp_path))
+    lost = card("Streamed", "/s") + card("Lost", "/l")
+    pages = [search_page(1, card("Crawled", "/c")), search_page(2, lost, role="other")]
+    pages += [detail_page(3 + i, link, "text") for i, link in enumerate(["/c", "/s", "/l"])]
+    searches = table(spark, "searches", [("data_science", "Vela,_WA")])
+
+    ingest_crawl(table(spark, "crawl_pages", pages), folders, searches=searches)
+    lines = deliver("log_lines", log_line(1, sighting("Streamed", link="/s", date="2024-01-28")))
+    with stop_at(Files, "move"), pytest.raises(StreamingQueryException):
+        stream_sightings(lines, folders)
+    recover_log(spark, folders)
+    stream_sightings(deliver("log_lines", log_line(2, sighting("Later"))), folders)
+    assert rows(scan_by_writer(spark, folders.log).select("title", "writer")) == [
+        ("Crawled", "crawl"), ("Later", "stream"), ("Lost", "recovery"), ("Streamed", "stream")
+    ]
+
+
+# Each stream query with its statement, its table and the time by which that is replayed.
+REPLAYS = [
+    ("land_sighting_stream", "land_sighting_stream", "log_lines", "delivered_at"),
+    ("stream_postings", "stream_postings", "sightings", "delivered_at"),
+    ("stream_region_trends", "region_trends", "sightings", "delivered_at"),
+    ("stream_crawl_ingest", "ingest_crawl", "crawl_pages", "fetched_at"),
+    ("stream_score_new_postings", "stream_score_new_postings", "log_lines", "delivered_at"),
+]
+
+
+@pytest.mark.parametrize("query, sql, source, time", REPLAYS)
+def test_a_replay_resumes_on_a_table_that_has_grown_and_is_split_differently(
+    spark, small_dir, tmp_path, query, sql, source, time
+):
+    for name in TABLES.keys() - {source}:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+    whole, files = pq.read_table(f"{small_dir}/{source}.parquet"), tmp_path / f"{source}.parquet"
+    whole = whole.sort_by([(time, "ascending"), (whole.column_names[0], "ascending")])
+    files.mkdir()
+    pq.write_table(whole[: len(whole) // 2], files / "first.parquet")
+    run = partial(QUERIES[query], spark, str(tmp_path), Run(output_dir=str(tmp_path / "output")))
+
+    with stop_at(inbox, "read_inbox", call=2), pytest.raises(Stopped):
+        run()
+    for start in range(len(whole) // 2, len(whole), 17):
+        pq.write_table(whole[start : start + 17], files / f"{start}.parquet")
+    expected = run_sql(statement(sql), small_dir)[1]
+    assert_same_rows(run(), expected)
+    assert_same_rows(run(), expected)
+
+
+def test_rows_that_join_a_delivered_hour_are_delivered_once(spark, tmp_path):
+    source, delivered = tmp_path / "sightings.parquet", str(tmp_path / "inbox")
+    source.mkdir()
+    for number, records in enumerate([[sighting()] * 2, [sighting(), sighting("Late")], []]):
+        pq.write_table(arrow_table("sightings", records), source / f"{number}.parquet")
+        list(inbox.replay_table(spark, str(tmp_path), "sightings", delivered, "delivered_at"))
+    assert_same_rows(
+        spark.read.parquet(delivered, recursiveFileLookup=True), spark.read.parquet(str(source))
+    )
 
 
 def test_postings_take_late_sightings_and_count_each_once_across_crashes(deliver, tmp_path):
