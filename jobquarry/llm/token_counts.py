@@ -22,6 +22,9 @@ from jobquarry.llm.words import Words, distinct_spans, row_sums, slices, text_bu
 # The text behind one trie. More shares more prefixes and takes more memory.
 TRIE_BYTES = 4 << 20
 
+# A level with fewer pre-tokens than this does not repay NumPy's overhead.
+MIN_LEVEL_WIDTH = 8
+
 
 def count_tokens(
     docs: DataFrame,
@@ -41,12 +44,11 @@ def count_tokens(
     before, passed = " " if leading_space else "", ["doc_id", *keep]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = pd.Index(vocabulary.edges)
         for batch in slices(batches, n_bytes=TRIE_BYTES):
             data, text_starts = text_buffer(batch["text"], before)
             cuts = _pretoken_bounds(data, text_starts, vocabulary)
             index, distinct = distinct_spans(data, cuts)
-            costs = _terminal_costs(distinct, vocabulary, edges)[index]
+            costs = _terminal_costs(distinct, vocabulary)[index]
             totals = row_sums(costs, np.searchsorted(cuts, text_starts))
             totals[np.diff(text_starts) == len(before)] = 0
             counted = batch.select(passed).append_column("n_tokens", totals.imag.astype(np.int64))
@@ -69,7 +71,7 @@ def _pretoken_bounds(data: bytes, text_starts: np.ndarray, vocabulary: Vocabular
     return np.flatnonzero(is_cut)
 
 
-def _terminal_costs(pretokens: Words, vocabulary: Vocabulary, edges: pd.Index) -> np.ndarray:
+def _terminal_costs(pretokens: Words, vocabulary: Vocabulary) -> np.ndarray:
     """The least cost of each pre-token. The trie is built and scored one level at a time.
 
     A node keeps its unfinished pieces: ``states[j]`` is where the vocabulary stands after the
@@ -80,13 +82,12 @@ def _terminal_costs(pretokens: Words, vocabulary: Vocabulary, edges: pd.Index) -
     word, at = np.arange(len(terminal)), pretokens.starts
     node = np.zeros(len(word), np.int64)
     states, paid = np.full((1, 1), Vocabulary.ROOT), np.zeros((1, 1), complex)
-    while len(word):
+    while len(word) >= MIN_LEVEL_WIDTH:
         node, branches = pd.factorize(node << 8 | codes[at])
         parents, last_bytes = branches >> 8, branches & 255
         states, paid = states[:, parents], paid[:, parents]
         alive = states != Vocabulary.DEAD
-        found = edges.get_indexer((states << 8 | last_bytes)[alive])
-        states[alive] = np.where(found < 0, Vocabulary.DEAD, found + 2)
+        states[alive] = vocabulary.follow((states << 8 | last_bytes)[alive])
         forward = (paid + vocabulary.costs[states]).min(axis=0)
 
         unfinished = states.any(axis=1)
@@ -95,4 +96,18 @@ def _terminal_costs(pretokens: Words, vocabulary: Vocabulary, edges: pd.Index) -
         goes_on = at + 1 < pretokens.ends[word]
         terminal[word[~goes_on]] = forward[node[~goes_on]]
         word, at, node = word[goes_on], at[goes_on] + 1, node[goes_on]
+
+    for own, start, tip in zip(word, at, node):
+        walks = list(zip(states[:, tip].tolist(), paid[:, tip].tolist()))
+        rest = pretokens.data[start : pretokens.ends[own]]
+        terminal[own] = _finish(rest, walks, vocabulary)
     return terminal
+
+
+def _finish(rest: bytes, walks: list[tuple[int, complex]], vocabulary: Vocabulary) -> complex:
+    """The same recurrence along one of the trie's last branches, which may be very long."""
+    for byte in rest:
+        walks = [(to, paid) for at, paid in walks if (to := vocabulary.edges.get(at << 8 | byte))]
+        totals = (paid + vocabulary.costs.item(state) for state, paid in walks)
+        walks.insert(0, (Vocabulary.ROOT, min(totals, key=lambda cost: (cost.real, cost.imag))))
+    return walks[0][1]

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 
 DEFAULT_FILE = "piece_bpe_32k.model"
 
@@ -72,6 +73,12 @@ class Vocabulary:
                 state = edges.setdefault(state << 8 | byte, len(edges) + 2)
             costs[state] = round(-score / COST_UNIT) * COST_UNIT + 1j
             self.joinable[[a << 8 | b for a, b in zip(piece, piece[1:])]] = True
-        self.edges = np.fromiter(edges, np.int64)
+        self.edges = edges
+        self._edge_index = pd.Index(list(edges))
         self.costs = np.full(len(edges) + 2, np.inf, complex)
         self.costs[list(costs)] = list(costs.values())
+
+    def follow(self, edges: np.ndarray) -> np.ndarray:
+        """The state to which each ``state << 8 | byte`` leads, or ``DEAD``."""
+        found = self._edge_index.get_indexer(edges)
+        return np.where(found < 0, self.DEAD, found + 2)

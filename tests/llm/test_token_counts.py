@@ -50,6 +50,11 @@ def test_the_likeliest_split_wins_and_the_shorter_breaks_a_tie(spark):
     assert_same_rows(counted, [(1, 1, -2.0), (2, 2, -2.0), (3, 2, -30.0)])
 
 
+def test_a_text_that_is_one_huge_word(spark):
+    counted = count_tokens(documents(spark, [(1, "x" * 300_001)]), {b"xx": -1.0}, False)
+    assert_same_rows(counted, [(1, 150_001, -150_011.0)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_count(spark, rows):
     counted = count_tokens(documents(spark, rows), {}, leading_space=False)
