@@ -198,18 +198,7 @@ def _near_repeats(suspects: DataFrame, k: int) -> DataFrame:
         emit, "line bigint, variant bigint, gaps array<bigint>"
     )
     met = materialize(_with_shared(variants, "variant").join(suspects.drop("text"), "line"), "met")
-    earliest = met.groupBy("variant", F.col("gaps").alias("their_gaps")).agg(
-        F.min(F.struct("at", "line")).alias("partner")
-    )
-    # Words deleted at the same gap pair up as one replacement.
-    aligns = F.size(F.array_union("gaps", "their_gaps")) <= k
-    pairs = materialize(
-        lookup(met, earliest, ["variant"], "inner")
-        .where(aligns & (F.col("partner.at") < F.col("at")))
-        .select("line", F.col("partner.line").alias("partner"))
-        .distinct(),
-        "pairs",
-    )
+    pairs = materialize(_earlier_partners(met, k), "pairs")
     partners = suspects.toDF("partner", "source", "source_text")
     measured = lookup(pairs, partners, ["partner"], "inner").join(suspects, "line").select(
         "at", F.struct(distance("text", "source_text").alias("distance"), "source").alias("match")
@@ -218,6 +207,32 @@ def _near_repeats(suspects: DataFrame, k: int) -> DataFrame:
     return closest.select("at", "match.source", "match.distance").where(F.col("distance") <= k)
 
 
+def _earlier_partners(variants: DataFrame, k: int) -> DataFrame:
+    """``line, partner``: earlier lines whose deletions, with the line's own, make ``k`` edits.
+
+    Words deleted at a gap that both have pair up as one replacement. So the join is on each subset
+    of a variant's gaps, and it offers one partner for each number of deletions, however many lines
+    share the variant.
+    """
+    subsets = F.transform(
+        F.sequence(F.lit(0), F.expr("shiftleft(1, size(gaps)) - 1")),
+        lambda mask: F.filter("gaps", lambda gap, i: F.getbit(mask, i) == 1),
+    )
+    offers = variants.select(
+        "line", "at", "variant", F.size("gaps").alias("n_own"), F.explode(subsets).alias("common")
+    )
+    earliest = offers.groupBy("variant", "common", F.col("n_own").alias("n_theirs")).agg(
+        F.min(F.struct("at", "line")).alias("partner")
+    )
+    n_edits = F.col("n_own") + F.col("n_theirs") - F.size("common")
+    return (
+        lookup(offers, earliest, ["variant", "common"], "inner")
+        .where((n_edits <= k) & (F.col("partner.at") < F.col("at")))
+        .select("line", F.col("partner.line").alias("partner"))
+        .distinct()
+    )
+
+
 def _neighbourhoods(lines: pa.Array, k: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Row, hash and gaps of every way to delete up to ``k`` words, in batches of bounded size.
 

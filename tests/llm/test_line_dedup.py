@@ -57,6 +57,11 @@ def test_a_crowd_of_lines_that_differ_in_one_word_points_to_the_earliest(spark):
     assert_same_rows(found, [(i, 0, 1) for i in range(1, 3000)])
 
 
+def test_long_runs_of_one_word_are_not_paired_gap_by_gap(spark):
+    rows = [(1, "la " * 40_000), (2, "la " * 20_000 + "di " + "la " * 19_999)]
+    assert_same_rows(repeated_lines(documents(spark, rows)).select("doc_id", "distance"), [(2, 1)])
+
+
 def test_odd_rows(spark):
     rows = odd_rows() + [(1, " ".join(map(str, range(20_000)))), (3, "a  b\n\n\na b\r")]
     rows.append((2, rows[-2][1].replace(" 777 ", " ")))
