@@ -182,9 +182,9 @@ def _tile_links(light: pa.ListScalar, heavy: pa.ListScalar, threshold: Fraction)
     """The linked nodes of a tile, the least node that each reaches in it, and their link counts."""
     a = _Block.of(heavy)
     b = _Block.of(light) if light.is_valid else a
-    overlaps = _overlaps(a, b)
-    unions = a.sizes[:, None] + b.sizes - overlaps
-    linked = overlaps * threshold.denominator >= unions * threshold.numerator
+    # A similarity of t takes an overlap of t / (1 + t) of the two sizes together.
+    share = threshold / (1 + threshold)
+    linked = _overlaps(a, b) * share.denominator >= (a.sizes[:, None] + b.sizes) * share.numerator
     if a is b:
         np.fill_diagonal(linked, False)
         nodes, n_links, (left, right) = a.nodes, linked @ a.copies, np.nonzero(np.triu(linked))
