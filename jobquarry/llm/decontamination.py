@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobquarry.functions.arrays import let
-from jobquarry.llm.tables import DOC_KEY, DOC_KEY_FIELDS, keyed_texts, runs_in_steps
+from jobquarry.llm.tables import DOC_KEY, DOC_KEY_FIELDS, keyed_texts, runs_in_steps, text_or_empty
 from jobquarry.llm.words import RunHasher, Words, expand, run_bounds, slices, split_words
 from jobquarry.operators.joins import join_null_safe, lookup
 from jobquarry.sources.scratch import materialize
@@ -112,7 +112,7 @@ def _test_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
             found = _as_column(records(split_words(batch["text"], _SEPARATORS, True)), len(batch))
             yield batch.select(["item_id"]).append_column("fingerprints", found)
 
-    items = benchmark.select("item_id", F.col("text").cast("string"))
+    items = benchmark.select("item_id", text_or_empty().alias("text"))
     schema = f"item_id {items.dtypes[0][1]}, fingerprints array<struct<{_FINGERPRINT}>>"
     return items.mapInArrow(winnow, schema).select("item_id", F.inline("fingerprints"))
 

@@ -42,7 +42,7 @@ def render_pages(pages: DataFrame) -> DataFrame:
             texts = [html and render_html(html) for html in batch["html"].to_pylist()]
             yield batch.select(["page_id"]).append_column("text", pa.array(texts, pa.string()))
 
-    markup = pages.select(F.col("page_id").cast("long"), F.col("html").cast("string"))
+    markup = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("html").alias("html"))
     return markup.mapInArrow(render, "page_id bigint, text string")
 
 

@@ -43,6 +43,9 @@ _IMPLIED_ENDS = {
 
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
+# Far beyond the last code point, and possibly too long for Python to read as a number.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 class Element(NamedTuple):
     """``shows_text`` and ``keeps_space`` are inherited, like CSS visibility and white-space."""
@@ -58,7 +61,8 @@ class Element(NamedTuple):
 def parse_html(html: str) -> Element:
     """The root of the visible tree. Any string parses; a tag that is cut off is dropped."""
     builder = _TreeBuilder()
-    markup, bracket, rest = html.replace("\r\n", "\n").rpartition(">")
+    html = _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("\r\n", "\n")
+    markup, bracket, rest = html.rpartition(">")
     builder.feed(markup + bracket + re.split("<[A-Za-z/!?]", rest, maxsplit=1)[0])
     if not re.match("<[A-Za-z/!?]", builder.rawdata):
         builder.close()

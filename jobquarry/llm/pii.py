@@ -60,7 +60,7 @@ def find_pii(docs: DataFrame, tagger: Crf, redact: bool = False) -> DataFrame:
                 found["text"] = pa.array(masked, pa.string())
             yield pa.record_batch(found)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(find, f"doc_id bigint, spans array<{SPAN}>" + ", text string" * redact)
 
 

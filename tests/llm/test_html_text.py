@@ -71,6 +71,7 @@ def test_odd_rows_and_an_empty_table(spark):
     cases = [
         (1, None, None),
         (2, "", ""),
+        (2, f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
         (None, "<p>a", "a"),
         *[(3, "b", "b")] * 2,
         (4, "<div>" * 20_000 + "deep", "deep"),
