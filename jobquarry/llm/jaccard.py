@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobquarry.llm.incidence import incidence_rows
@@ -25,6 +25,7 @@ from jobquarry.llm.words import from_blobs
 from jobquarry.operators.graphs import connected_components
 from jobquarry.operators.joins import lookup
 from jobquarry.sources.scratch import materialize
+from jobquarry.sources.tables import empty_table
 
 # A row weighs its shingles plus ROW_WEIGHT, which keeps a block to about 4 MB and 1,000 rows.
 BLOCK_WEIGHT = 1 << 19
@@ -33,9 +34,14 @@ ROW_WEIGHT = 1 << 9
 # The cells of the dense panels in which the common columns of two blocks are multiplied.
 PANEL_CELLS = 1 << 21
 
+_FOLLOWER = ["node", "copies", "n_shared", "leader", "is_united"]
+_LINK = "node bigint, root bigint, n_links bigint"
+
 
 @runs_in_steps
-def jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, n: int = 5, threshold: float = 0.75, count_links: bool = True
+) -> DataFrame:
     """Link documents whose sets of ``n``-word shingles have a Jaccard similarity of ``threshold``.
 
     Words are separated by ASCII white space, and A-Z are lower-cased. A text of fewer than ``n``
@@ -43,6 +49,9 @@ def jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> DataFr
     ``n_shingles``, ``component_id`` (the least id that links reach), ``n_links`` (the rows linked
     directly) and ``is_first``, which marks the one document to keep of each component.
 
+    Counting the links of a crowd of different near copies takes work in the square of its size.
+    Without ``count_links``, that column is left out and the same components take linear work.
+
     Every input row gives one row. Texts without words, null ones too, link with nothing. Repeated
     rows link with each other and are all marked alike. A null id comes after all others, and equal
     ids are ordered by ``text_hash``.
@@ -61,19 +70,24 @@ def jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> DataFr
         "sets",
     )
     entries = _decisive_entries(candidates.join(sets, "node", "left_semi"))
-    places = materialize(_assign_blocks(entries, sets), "places")
-    members = rows.select("node", "n_shingles", "shared").join(places, "node")
-    links = materialize(_multiply(_tiles(entries, places), members, bound), "links")
+    followers = entries.groupBy("node").agg(F.min("leader").alias("leader")).join(sets, "node")
+    places = _assign_blocks(followers.withColumn("is_united", F.lit(False)))
+    early = empty_table(docs.sparkSession, _LINK)
+    if not count_links and not places.where(F.col("part") > 0).isEmpty():
+        early = _multiply(_tree_tiles(places), rows, places, bound)
+        places = _assign_blocks(_united(places, early))
+    links = _multiply(_tiles(entries, places), rows, places, bound).union(early)
 
     first = F.coalesce("first", rank)
     own = rows.select(*DOC_KEY, "n_shingles", "digest")
-    return lookup(own, _components(sets, links), ["digest"]).select(
+    joined = lookup(own, _components(sets, links), ["digest"]).select(
         *DOC_KEY,
         "n_shingles",
         first["doc_id"].alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (first == rank).alias("is_first"),
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def _decisive_entries(rows: DataFrame) -> DataFrame:
@@ -90,52 +104,82 @@ def _decisive_entries(rows: DataFrame) -> DataFrame:
     return materialize(lookup(entries, leaders.dropna(), ["shingle"], "inner"), "entries")
 
 
-def _assign_blocks(entries: DataFrame, sets: DataFrame) -> DataFrame:
-    """``node, copies, block, weight``: rows follow their least leader, and crowds are split."""
-    followers = entries.groupBy("node").agg(F.min("leader").alias("leader"))
-    weighed = materialize(followers.join(sets.drop("digest", "first"), "node"), "followers")
-    crowds = weighed.groupBy("leader").agg(F.sum(F.col("n_shared") + ROW_WEIGHT).alias("weight"))
+def _weight() -> Column:
+    return F.sum(F.col("n_shared") + ROW_WEIGHT).alias("weight")
+
+
+def _block(part: Column) -> Column:
+    return F.xxhash64("leader", "is_united", part)
+
+
+def _assign_blocks(followers: DataFrame) -> DataFrame:
+    """Add the ``weight`` of each leader's crowd, and the ``part`` and ``block`` of each row."""
+    stored = materialize(followers.select(_FOLLOWER), "followers")
+    crowd = ["leader", "is_united"]
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / BLOCK_WEIGHT))
-    return lookup(weighed, crowds, ["leader"]).select(
-        "node", "copies", F.xxhash64("leader", part).alias("block"), "weight"
-    )
+    weighed = lookup(stored, stored.groupBy(crowd).agg(_weight()), crowd)
+    return materialize(weighed.withColumns({"part": part, "block": _block(part)}), "places")
+
+
+def _tree_tiles(places: DataFrame) -> DataFrame:
+    """Just enough tiles to connect the blocks of each crowd: the edges of a binary tree."""
+    parent = _block(F.shiftright(F.col("part") - 1, 1)).alias("light")
+    return places.where(F.col("part") > 0).select(parent, F.col("block").alias("heavy")).distinct()
+
+
+def _united(places: DataFrame, links: DataFrame) -> DataFrame:
+    """Make a crowd of its own of every large group of rows that the links already connect."""
+    roots = connected_components(links.select("node", "root"))
+    rooted = places.select(_FOLLOWER).join(roots, "node", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")), "rooted")
+    is_large = F.col("weight") > BLOCK_WEIGHT
+    leader = F.when(is_large, F.col("root")).otherwise(F.col("leader"))
+    weighed = lookup(rooted, rooted.groupBy("root").agg(_weight()), ["root"])
+    return weighed.withColumns({"leader": leader, "is_united": is_large})
 
 
 def _tiles(entries: DataFrame, places: DataFrame) -> DataFrame:
     """The pairs of blocks ``light, heavy`` that share a decisive shingle, each pair once.
 
-    ``light`` is null for the product of a block with itself.
+    ``light`` is null for the product of a block with itself. The blocks of a united crowd form one
+    team, within which there are no tiles; every other block is a team of its own.
     """
-    reach = entries.join(places, "node").groupBy("shingle", "weight", "block").agg(
-        F.bool_or("is_core").alias("is_core")
+    team = F.when(F.col("is_united"), F.col("leader")).otherwise(F.col("block")).alias("team")
+    reach = (
+        entries.select("node", "shingle", "is_core")
+        .join(places, "node")
+        .groupBy("shingle", team, F.struct("weight", "block").alias("side"))
+        .agg(F.bool_or("is_core").alias("is_core"))
     )
-    is_lighter = F.struct("a.weight", "a.block") < F.struct("b.weight", "b.block")
+    ours = materialize(reach, "reach")
+    theirs = ours.toDF("shingle", "other_team", "other_side", "other_is_core")
     crossings = (
-        reach.alias("a")
-        .join(reach.alias("b"), "shingle")
-        .where(is_lighter & (F.col("a.is_core") | F.col("b.is_core")))
-        .select(F.col("a.block").alias("light"), F.col("b.block").alias("heavy"))
+        ours.join(theirs.select("shingle", "other_team").distinct(), "shingle")
+        .where(F.col("team") < F.col("other_team"))
+        .join(theirs, ["shingle", "other_team"])
+        .where("is_core OR other_is_core")
+        .select(F.least("side", "other_side")["block"], F.greatest("side", "other_side")["block"])
     )
-    return crossings.union(places.select(F.lit(None), "block")).distinct()
+    diagonal = places.where("NOT is_united").select(F.lit(None), "block")
+    return crossings.toDF("light", "heavy").union(diagonal).distinct()
 
 
-def _multiply(tiles: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+def _multiply(tiles: DataFrame, rows: DataFrame, places: DataFrame, bound: Fraction) -> DataFrame:
     """``node, root, n_links`` for every row that has a link within a tile."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_tile_links(light, heavy, threshold) for light, heavy in zip(*batch.columns)]
+            found = [_tile_links(light, heavy, bound) for light, heavy in zip(*batch.columns)]
             yield pa.record_batch(list(np.hstack(found)), names=["node", "root", "n_links"])
 
-    blocks = members.groupBy("block").agg(
-        F.collect_list(F.struct("node", "copies", "n_shingles", "shared"))
-    ).hint("merge")
+    members = F.collect_list(F.struct("node", "copies", "n_shingles", "shared"))
+    blocks = rows.join(places, "node").groupBy("block").agg(members).hint("merge")
     # Only the lighter block is shuffled once per tile; the heavier one meets its tiles in place.
     filled = tiles.join(blocks.toDF("light", "light_rows"), "light", "left").join(
         blocks.toDF("heavy", "heavy_rows"), "heavy"
     )
-    schema = "node bigint, root bigint, n_links bigint"
-    return filled.select("light_rows", "heavy_rows").mapInArrow(multiply, schema)
+    links = filled.select("light_rows", "heavy_rows").mapInArrow(multiply, _LINK)
+    return materialize(links, "links")
 
 
 class _Block(NamedTuple):

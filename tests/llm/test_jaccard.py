@@ -59,6 +59,23 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, n, threshold, tiny_b
     assert all(row.is_first == (row.doc_id == row.component_id) for row in joined.collect())
 
 
+def test_components_alone_take_few_tiles_even_if_most_rows_are_one_crowd(spark, monkeypatch):
+    n_tiles, multiply = [], jaccard._multiply
+
+    def count_tiles(tiles, *rest):
+        n_tiles.append(tiles.count())
+        return multiply(tiles, *rest)
+
+    monkeypatch.setattr(jaccard, "BLOCK_WEIGHT", 6_000)
+    monkeypatch.setattr(jaccard, "_multiply", count_tiles)
+    template = " ".join(some_words(random.Random(4), 40))
+    rows = near_copies() + [(1000 + i, f"{template} number {i}") for i in range(1200)]
+    joined = jaccard_join(documents(spark, rows), count_links=False).select(COLUMNS[:3])
+    assert_same_rows(joined, (row[:3] for row in compare_all(rows, 5, Fraction(3, 4))))
+    # The crowd alone fills 110 blocks, which have over 6,000 tiles.
+    assert sum(n_tiles) < 600
+
+
 def test_the_threshold_itself_links(spark):
     rows = [(1, "a b c d"), (2, "a b c"), (3, "p q r s t u v"), (4, "p q r s t")]
     joined = jaccard_join(documents(spark, rows), n=1).select(COLUMNS)
