@@ -53,7 +53,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows with the same id and text are kept once. Texts without words are in no group and stay.
     """
-    firsts = attach(docs, jaccard_join(docs)).where("result.is_first")
+    firsts = attach(docs, jaccard_join(docs, count_links=False)).where("result.is_first")
     return firsts.dropDuplicates(["key"]).select("doc.*")
 
 
