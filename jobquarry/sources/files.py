@@ -5,10 +5,14 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# On an object store a rename is a slow request, so several are under way at once.
+_PARALLEL_MOVES = 16
+
 
 class Files:
     """The file system that holds ``root``."""
@@ -81,11 +85,17 @@ class Files:
         It can be resumed: Spark's file names are unique, so one that the target has was moved.
         """
         self.make_folder(target)
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as threads:
+            moves = [threads.submit(self.move, *paths) for paths in self._unmoved(source, target)]
+        for move in moves:
+            move.result()
+
+    def _unmoved(self, source: str, target: str) -> Iterator[tuple[str, str]]:
         for name in self.names(source):
             if not self.exists(f"{target}/{name}"):
-                self.move(f"{source}/{name}", f"{target}/{name}")
+                yield f"{source}/{name}", f"{target}/{name}"
             elif "=" in name:
-                self.move_table(f"{source}/{name}", f"{target}/{name}")
+                yield from self._unmoved(f"{source}/{name}", f"{target}/{name}")
 
     def concatenate(self, parts: Sequence[str], target: str) -> bool:
         """Make one file of the parts, using them up, if the store can do so without copying.
