@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 from jobquarry.functions.text import hash_grams
 from jobquarry.operators.features import featurize, fit_weights, remove_terms, with_vectors
-from jobquarry.operators.joins import join_null_safe, lookup
+from jobquarry.operators.joins import join_null_safe, lookup_small
 from jobquarry.operators.ordering import SortOrder, top_rows
 from jobquarry.operators.phrases import common_grams, stored_grams
 from jobquarry.operators.postings import dedup_postings, listed_postings, postings_then_and_now
-from jobquarry.operators.scoring import compare_with_ideals, find_picks, mean_score, score_pairs
+from jobquarry.operators.scoring import (
+    IDEAL_KEY,
+    compare_with_ideals,
+    find_picks,
+    mean_score,
+    score_pairs,
+)
 from jobquarry.schemas import PICK_KEY, POSTING_KEY
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.scratch import materialize
@@ -69,23 +75,24 @@ def rank_for_seekers(
     """A short list per seeker and region, scored by the weighted mean over the seeker's picks.
 
     A null weight counts as 1, a repeated pick keeps its greatest weight, and picks that weigh
-    nothing or match no posting are ignored.
+    nothing or match no posting are ignored. A posting that many seekers pick is scored once.
     """
     weighted = (
         picks.groupBy("seeker_id", *PICK_KEY)
         .agg(F.max(F.coalesce("weight", F.lit(1))).alias("weight"))
         .where(F.col("weight") > 0)
+        .toDF("seeker_id", *IDEAL_KEY, "weight")
     )
     weights = fit_weights(features, settings)
     picked = with_vectors(find_picks(features, picks, ["hashed"]), weights)
-    tastes = lookup(weighted, picked, PICK_KEY, "inner").select("seeker_id", "weight", "vector")
+    ideals = picked.select(*PICK_KEY, "vector").toDF(*IDEAL_KEY, "vector")
 
     listing = ("region", *POSTING_KEY, "date")
     listed = listed_postings(features, as_of, settings).select(*listing, "hashed")
     candidates = with_vectors(_newest_days(listed, top_n), weights)
     scored = (
-        score_pairs(candidates, tastes)
-        .where(F.col("seeker_id").isNotNull())
+        lookup_small(score_pairs(candidates, ideals), weighted, IDEAL_KEY)
+        .where(F.col("score").isNotNull())
         .groupBy("seeker_id", *listing)
         .agg((F.sum(F.col("score") * F.col("weight")) / F.sum("weight")).alias("score"))
     )
