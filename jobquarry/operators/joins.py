@@ -48,8 +48,8 @@ def measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, computed once, and whether its rows and bytes are few enough to broadcast."""
     stored = checkpoint(table)
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    n_rows, n_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
-    return stored, n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+    sizes = stored.select(row_bytes).limit(MAX_BROADCAST_ROWS + 1).toArrow()[0].to_numpy()
+    return stored, len(sizes) <= MAX_BROADCAST_ROWS and int(sizes.sum()) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def _as_written(value: Column, name: str, line: Column) -> Column:
     number = F.btrim(value, F.lit('"')).try_cast("double")
     spellings = F.regexp_extract_all(line, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
     equal = F.filter(spellings, lambda spelling: spelling.try_cast("double") == number)
-    return F.coalesce(F.when(value.rlike(_RESPELLED), F.try_element_at(equal, F.lit(-1))), value)
+    is_respelled = (F.octet_length(value) < 32) & value.rlike(_RESPELLED)
+    return F.coalesce(F.when(is_respelled, F.try_element_at(equal, F.lit(-1))), value)
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
