@@ -78,12 +78,13 @@ def judge_quality(
     their words in repeated passages; they are never kept. The others are if ``p_good`` reaches
     ``min_probability``. ``objections`` names the rules that voted bad.
 
-    Every input row gives one row and one set of votes, whatever its id. A null text counts as
-    empty: all its measures are 0, all rules abstain, and it fails the base test.
+    Every input row gives one row, whatever its id. The model learns from each distinct text once,
+    so a mass of copies cannot sway it. A null text counts as empty: all its measures are 0, all
+    rules abstain, and it fails the base test.
     """
     measures = materialize(text_measures(docs), "measures")
     voted = measures.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
-    model = fit_label_model(voted, len(rules))
+    model = fit_label_model(voted.select("text_hash", "votes").distinct(), len(rules))
     if not model.converged:
         logging.getLogger(__name__).warning("the accuracies of the rules have not converged")
 

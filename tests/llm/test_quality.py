@@ -70,6 +70,14 @@ def test_junk_goes_and_one_objection_is_outvoted(spark, n_junk):
     assert judged[200].objections == ["finished_lines"]
 
 
+def test_a_mass_of_copies_does_not_sway_the_model(spark):
+    rng = random.Random(4)
+    rows = [(i, prose(rng)) for i in range(50)] + [(50, "\n".join([prose(rng, 1)[:-1]] * 2))]
+    copies = [(100 + i, rows[-1][1]) for i in range(500)]
+    alone, crowded = (judge_quality(documents(spark, given)) for given in (rows, rows + copies))
+    assert_same_rows(crowded.where("doc_id < 100"), alone)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     judged = judge_quality(documents(spark, odd_rows())).select("doc_id", "base_failed", "kept")
     is_short = [(doc_id, measure(text)[0] < 20) for doc_id, text in odd_rows()]
