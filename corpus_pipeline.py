@@ -17,7 +17,7 @@ from jobquarry.llm.line_dedup import drop_lines, per_document, repeated_lines
 from jobquarry.llm.quality import judge_quality
 from jobquarry.llm.queries import pack_documents
 from jobquarry.llm.tables import attach, read_corpus, without
-from jobquarry.sources.scratch import materialize
+from jobquarry.sources.scratch import keeps_only_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,7 +86,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet and reading it back."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return _apply(read_corpus(spark, sf_dir, "documents"), len(STAGES), sf_dir)
+
+
+@keeps_only_result
+def _apply(documents: DataFrame, n_stages: int, sf_dir: str) -> DataFrame:
+    """The result of the first stages. Each result is removed as soon as the next is written."""
+    docs = _apply(documents, n_stages - 1, sf_dir) if n_stages > 1 else documents
+    _, stage = STAGES[n_stages - 1]
+    return stage(documents.sparkSession, docs, sf_dir)
