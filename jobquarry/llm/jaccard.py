@@ -50,7 +50,7 @@ def jaccard_join(
     directly) and ``is_first``, which marks the one document to keep of each component.
 
     Counting the links of a crowd of different near copies takes work in the square of its size.
-    Without ``count_links``, that column is left out and the same components take linear work.
+    Without ``count_links``, that column is left out, and a crowd that links up takes linear work.
 
     Every input row gives one row. Texts without words, null ones too, link with nothing. Repeated
     rows link with each other and are all marked alike. A null id comes after all others, and equal

@@ -1,12 +1,13 @@
 """Each stage removes the cases planted for it and nothing else. All texts are made up."""
 
 import random
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
 from jobquarry.llm.tables import TABLES
-from jobquarry.sources.scratch import materialize
+from jobquarry.sources.scratch import checkpoint
 from tests.compare import assert_same_rows
 from tests.llm.corpus import odd_rows, prose, table
 
@@ -39,14 +40,15 @@ def test_each_stage_removes_its_own_cases(spark, data_dir, monkeypatch):
     }
     docs = full_rows(spark, list(texts.items()))
     docs.write.parquet(f"{data_dir}/documents.parquet")
-    results = []
+    inputs = []
 
-    def record(table, label):
-        results.append(materialize(table, label))
-        return results[-1]
+    def recorded(stage, spark, docs, sf_dir):
+        inputs.append(checkpoint(docs))
+        return stage(spark, docs, sf_dir)
 
-    monkeypatch.setattr(corpus_pipeline, "materialize", record)
-    packed = corpus_pipeline.run(spark, data_dir)
+    stages = [(name, partial(recorded, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    packed, results = corpus_pipeline.run(spark, data_dir), inputs[1:]
     for result, planted in zip(results, (31, 32, 33, 34)):
         del texts[planted]
         assert result.columns == docs.columns

@@ -2,8 +2,10 @@
 
 import os
 import random
+import struct
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from jobquarry.llm.token_counts import count_tokens
@@ -44,6 +46,23 @@ def test_counts_equal_those_of_a_unigram_tokenizer(spark):
     assert_same_rows(count_tokens(documents(spark, rows), pieces).drop("log_prob"), expected)
 
 
+def test_a_unigram_model_keeps_its_own_scores(spark, tmp_path):
+    # A made-up model, written out as protocol buffer entries of piece, score and type.
+    scores = {"<unk>": 0.0, "▁": -2.5, "a": -1.5, "b": -1.75, "ab": -4.25, "▁a": -1.125, "bb": -2.5}
+    entries = (
+        struct.pack(f"<B{len(piece.encode()) + 1}pBfBB", 10, piece.encode(), 21, score, 24, kind)
+        for piece, score in scores.items()
+        for kind in [2 if piece == "<unk>" else 1]
+    )
+    file = tmp_path / "tiny.model"
+    file.write_bytes(b"".join(bytes([10, len(entry)]) + entry for entry in entries))
+    pieces, model = load_pieces(str(file)), SentencePieceProcessor(model_file=str(file))
+    assert pieces[b" a"] == -1.125 and b"<unk>" not in pieces
+    rows = list(enumerate(["ab", "abb bab", "b a bbb abab"]))
+    expected = [(doc_id, len(model.encode(text))) for doc_id, text in rows]
+    assert_same_rows(count_tokens(documents(spark, rows), pieces).drop("log_prob"), expected)
+
+
 def test_the_likeliest_split_wins_and_the_shorter_breaks_a_tie(spark):
     pieces = {b"a": -1.0, b"b": -1.0, b"c": -1.0, b"ab": -2.0, b"bc": -5.0}
     counted = count_tokens(documents(spark, [(1, "ab"), (2, "bc"), (3, "é")]), pieces, False)
