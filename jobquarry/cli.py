@@ -10,7 +10,7 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from jobquarry.jobs.daily import run_daily
 from jobquarry.jobs.folders import Folders
@@ -37,6 +37,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
         data.stop_words,
         args.settings,
         dt.timedelta(minutes=args.retry_minutes),
+        _redirects(data, args),
     )
     print(release.pages)
 
@@ -51,10 +52,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Analyse a JSON-lines log, publish trends and region pages and print the folder to serve."""
     data = Inputs(spark, args.data)
-    release = refresh_site(
-        spark, args.log, args.site, args.now, data.ideals, data.stop_words, args.settings
-    )
-    print(release.pages)
+    inputs = (data.ideals, data.stop_words, args.settings, _redirects(data, args))
+    print(refresh_site(spark, args.log, args.site, args.now, *inputs).pages)
+
+
+def _redirects(data: Inputs, args: argparse.Namespace) -> DataFrame | None:
+    return data.table("link_redirects") if args.final_urls else None
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,6 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     commands["daily"].add_argument(
         "--retry-minutes", type=float, default=60, help="pause before a failed stage's one retry"
     )
+    for name in ("daily", "refresh"):
+        commands[name].add_argument(
+            "--final-urls", action="store_true", help="link to where the board's links redirect"
+        )
     commands["land"].add_argument("--files-per-batch", type=int, help="most files in one batch")
     query = commands["query"]
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")

@@ -85,7 +85,8 @@ class _Page(HTMLParser):
         self.pieces: list[tuple[int, bool, str]] = []
         self.frames: list[tuple[int, int, int]] = []
         self.block = self.chars = self.link_chars = 0
-        self.feed(html.replace("<![", "<!"))
+        # The tokenizer would raise on unknown marked sections and on endless character numbers.
+        self.feed(re.sub("&#[0-9]{100,}", "&#0", html.replace("<![", "<!")))
         if not self.rawdata.startswith("<"):
             self.close()
         while self.stack:

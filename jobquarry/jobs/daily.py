@@ -29,12 +29,14 @@ def run_daily(
     stop_words: DataFrame | None = None,
     settings: Settings = DEFAULTS,
     retry_after: dt.timedelta = dt.timedelta(0),
+    redirects: DataFrame | None = None,
 ) -> Release:
     """Ingest the pages of all configured searches, and only then analyse the whole log.
 
     All searches are ingested by one Spark job. A stage that fails is tried once more after
     ``retry_after``; its second failure is raised. Both stages can be repeated safely, so a run
-    that was stopped anywhere is completed by starting it again.
+    that was stopped anywhere is completed by starting it again. With ``redirects``, the pages link
+    to the postings' final addresses.
     """
 
     def with_one_retry(name: str, stage: Callable[[], Result]) -> Result:
@@ -46,9 +48,7 @@ def run_daily(
         return stage()
 
     with_one_retry("crawl", lambda: ingest_crawl(pages, folders, settings, searches))
+    inputs = (run_time, ideals, stop_words, settings, redirects)
     return with_one_retry(
-        "analysis",
-        lambda: refresh_site(
-            pages.sparkSession, folders.log, folders.site, run_time, ideals, stop_words, settings
-        ),
+        "analysis", lambda: refresh_site(pages.sparkSession, folders.log, folders.site, *inputs)
     )

@@ -5,9 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from jobquarry.operators import crawl, features, joins
+from jobquarry.operators.described_ranking import described_postings, rank_by_description
 from jobquarry.operators.descriptions import extract_descriptions, learn_notices, page_blocks
 from jobquarry.sources.tables import read_table
-from tests.builders import card, detail_page, search_page, table
+from tests.builders import TODAY, card, detail_page, search_page, table
 from tests.compare import rows
 
 BOTH_LAYOUTS = """
@@ -143,6 +144,7 @@ def test_names_alone_never_erase_the_job_and_frames_may_nest_without_limit(spark
         f'<div id="topNav">Home</div>{job}<div class="site-footer">Terms</div>',
         f'<div class="menu">{"<div>" * 20}Deep{"</div>" * 20}More</div><p>{job}',
         f'<ul><li class="share">Mail<li>{job}</ul>',
+        f'<![odd]><a title="&#{"9" * 5000};">{job}',
     ]
     pages = table(spark, "crawl_pages", [detail_page(i, "/job", h) for i, h in enumerate(htmls)])
     assert rows(describe(pages).select("description")) == [(job,)] * len(htmls)
@@ -174,3 +176,26 @@ def test_crawled_descriptions_keep_the_job_and_nothing_else(spark, medium_dir):
     for row in complete:
         n_blocks = 1 + row.html.count("<h2>") + row.html.count("<li>")
         assert len(row.description.split("\n")) == n_blocks
+
+
+def test_ranking_by_description_ignores_the_menu_that_pages_share(spark):
+    def crawled(*jobs):
+        cards = "".join(card(title, f"/{title}") for title, _, _ in jobs)
+        details = [
+            detail_page(i, f"/{title}", f"<nav>{menu} </nav><p>{job}</p>")
+            for i, (title, menu, job) in enumerate(jobs)
+        ]
+        return table(spark, "crawl_pages", [search_page(9, cards), *details])
+
+    duty = "build churn models"
+    crawls = [
+        crawled(("ML Twin", "sign up", duty), ("ML Van", "find jobs", "drive vans")),
+        crawled(("Ideal", "find jobs", duty)),
+    ]
+    ideals = table(spark, "ideal_postings", [("Ideal", "Acme", "WA")])
+    ranked = rank_by_description(described_postings(crawls), ideals, TODAY)
+    assert rows(ranked.select("title", "description", "rank", "score", "page_score")) == [
+        ("Ideal", duty, None, None, None),
+        ("ML Twin", duty, 1, 100.0, 24.0),
+        ("ML Van", "drive vans", 2, 0.0, 9.0),
+    ]

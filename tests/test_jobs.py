@@ -22,6 +22,7 @@ from jobquarry.sources.posting_store import PostingStore
 from jobquarry.sources.sighting_log import scan_sightings
 from tests.awkward import awkward_tables
 from tests.builders import (
+    BOARD,
     NOON,
     arrow_table,
     card,
@@ -230,14 +231,17 @@ def test_the_command_line_runs_jobs_and_queries(spark, tmp_path, capsys, monkeyp
     monkeypatch.setattr(cli, "get_session", lambda master: spark)
     for name, records in INPUTS.items():
         pq.write_table(arrow_table(name, records), tmp_path / f"{name}.parquet")
+    redirect = (f"{BOARD}/job/1", "https://acme.example.com/lead", NOON)
+    pq.write_table(arrow_table("link_redirects", [redirect]), tmp_path / "link_redirects.parquet")
     (tmp_path / "settings.json").write_text(json.dumps({"regions": {"Northwest": ["WA", "OR"]}}))
     options = [
         f"--data={tmp_path}", f"--settings={tmp_path}/settings.json", "--now=2024-01-30T06:15"
     ]
 
-    cli.main(["daily", f"--root={tmp_path}/lake", *options])
+    cli.main(["daily", f"--root={tmp_path}/lake", "--final-urls", *options])
     (page,) = Path(capsys.readouterr().out.strip()).glob("*.html")
     assert page.name == "Northwest.html" and "last updated 2024-01-30 06:15" in page.read_text()
+    assert '<a href="https://acme.example.com/lead">ML Lead</a>' in page.read_text()
 
     cli.main(["query", "crawl_rejects", f"--save={tmp_path}/result", *options])
     assert rows(spark.read.parquet(f"{tmp_path}/result")) == [(1, "no_detail", 1)]
