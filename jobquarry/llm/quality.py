@@ -51,7 +51,7 @@ class Rule(NamedTuple):
 
 RULES = (
     Rule("symbols", "try_divide(n_symbols, n_words)", (0, 0.02), (0, 0.1)),
-    Rule("letters", "1 - try_divide(n_non_letters, word_chars)", (0.92, 1), (0.88, 1)),
+    Rule("punctuation", "try_divide(n_punctuation, word_chars)", (0, 0.08), (0, 0.12)),
     Rule("capitals", "try_divide(n_capitals, word_chars)", (0, 0.1), (0, 0.3)),
     Rule("plain_words", "1 - try_divide(n_odd_words, n_words)", (0.9, 1), (0.75, 1)),
     Rule("punctuation_runs", "try_divide(n_punctuation_runs, n_words)", (0, 0.02), (0, 0.15)),
@@ -127,7 +127,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "n_doubled_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
         "n_function_words": F.size(F.filter(words, lambda word: word.isin(FUNCTION_WORDS))),
         "n_odd_words": F.size(F.filter(words, lambda word: ~word.rlike(plain))),
-        "n_non_letters": matches(r"[^\p{L}\s\p{M}]"),
+        "n_punctuation": matches(r"[^\p{L}\s\p{M}\p{N}]"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_punctuation_runs": matches(r"[!?#*$%&|<>=_~^]{2,}"),
     }

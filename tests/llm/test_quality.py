@@ -70,6 +70,11 @@ def test_junk_goes_and_one_objection_is_outvoted(spark, n_junk):
     assert judged[200].objections == ["finished_lines"]
 
 
+def test_a_long_number_is_no_reason_to_object(spark):
+    text = f"{prose(random.Random(5), 1, 25)} {'1234567890' * 3}."
+    assert judge_quality(documents(spark, [(1, text)])).first().objections == []
+
+
 def test_a_mass_of_copies_does_not_sway_the_model(spark):
     rng = random.Random(4)
     rows = [(i, prose(rng)) for i in range(50)] + [(50, "\n".join([prose(rng, 1)[:-1]] * 2))]
