@@ -19,11 +19,6 @@ def split_location(location: Column) -> tuple[Column, Column]:
     return city, state
 
 
-def normalize_location(location: Column) -> Column:
-    """The one spelling, ``city,state``, that all variants of a location share."""
-    return F.concat_ws(",", *split_location(location))
-
-
 def region_of(state: Column, regions: Regions = REGIONS) -> Column:
     """The region that covers a state, or null."""
     pairs = [

@@ -57,7 +57,8 @@ def dense(vector: Column) -> Column:
 def dot(vector: Column, dense_vector: Column) -> Column:
     """Dot product of a sparse and a :func:`dense` vector; null if either is null.
 
-    Pass plain columns: the second one is read once per bucket of the first.
+    Of two :func:`unit` vectors, this is their cosine. Pass plain columns: the second one is read
+    once per bucket of the first.
     """
     products = F.zip_with(
         vector["buckets"],
@@ -67,14 +68,6 @@ def dot(vector: Column, dense_vector: Column) -> Column:
     return F.when(dense_vector.isNotNull(), F.aggregate(products, F.lit(0.0), lambda a, b: a + b))
 
 
-def cosine(a: Column, b: Column) -> Column:
-    """Cosine of two sparse vectors; null if either has length 0.
-
-    To compare one vector with many, scale and expand it once and use :func:`dot`.
-    """
-    return let(unit(a), lambda left: let(dense(unit(b)), lambda right: dot(left, right)))
-
-
 def percent_score(similarity: Column) -> Column:
     """A cosine as a whole percentage, truncated; 0 for null.
 

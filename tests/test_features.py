@@ -116,7 +116,7 @@ def test_cosine_agrees_with_numpy(spark):
     values = [{"a": sparse(a), "b": sparse(b)} for a, b in pairs]
     found = evaluate(
         spark,
-        vectors.cosine(F.col("x.a"), F.col("x.b")),
+        vectors.dot(vectors.unit(F.col("x.a")), vectors.dense(vectors.unit(F.col("x.b")))),
         values,
         f"struct<a: {VECTOR}, b: {VECTOR}>",
     )

@@ -27,7 +27,7 @@ def test_locations_need_exactly_one_comma_and_lose_their_digits(spark):
         "Remote": "NA,NA",
         None: "NA,NA",
     }
-    check(spark, places.normalize_location, cases)
+    check(spark, lambda location: F.concat_ws(",", *places.split_location(location)), cases)
 
 
 def test_regions_match_states_exactly(spark):

@@ -77,6 +77,11 @@ def test_outcomes_alone_do_not_extract_the_text_of_detail_pages(plan):
     assert "regexp_replace" not in plan("card_outcomes")
 
 
+def test_stored_texts_are_neither_scanned_nor_shuffled_to_read_the_store(plan):
+    nodes = re.findall(r"(?m)^\(\d+\) (?:Exchange|Scan)\b.*\n(.*)", plan("upsert_postings"))
+    assert nodes and not any("text#" in columns for columns in nodes)
+
+
 def test_a_line_is_parsed_once_however_its_status_is_used(spark, small_dir, plan):
     good = QUERIES["read_sighting_log"](spark, small_dir).where("status = 'ok' AND title <> ''")
     assert plan(good).count("from_json(") == 1
