@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from jobquarry.llm.tables import DOC_KEY_FIELDS
@@ -32,11 +32,12 @@ from jobquarry.llm.words import (
     slices,
     split_words,
 )
+from jobquarry.operators.joins import shuffle_partitions
 
 ROW_BLOCK_BYTES = 4 << 20
 ROW_BLOCKS_PER_COLUMN_BLOCK = 2
 
-_TALLY = "row_block bigint, column_block bigint, keys binary, counts binary"
+_TALLY = "row_block int, column_block int, keys binary, counts binary"
 _ROW = (
     f"{DOC_KEY_FIELDS}, n_shingles bigint, digest binary, "
     "rarest array<bigint>, n_core bigint, n_shared bigint, shared binary"
@@ -63,7 +64,7 @@ def incidence_rows(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
         bounds = run_bounds(keys >> 32)
         return pa.table({
             "row_block": pa.repeat(block["row_block"][0], len(bounds) - 1),
-            "column_block": (keys[bounds[:-1]] >> 32).astype(np.int64),
+            "column_block": (keys[bounds[:-1]] >> 32).astype(np.int32),
             "keys": as_blobs(keys.astype(np.uint32), bounds),
             "counts": as_blobs(np.diff(runs).astype(np.uint32), bounds),
         })
@@ -74,13 +75,16 @@ def incidence_rows(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
         rows = _reduced_rows(hashes, bounds, levels, threshold)
         return pa.table({"doc_id": block["doc_id"], "text_hash": block["text_hash"], **rows})
 
-    row_block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_row_blocks))
-    blocks = texts.withColumn("row_block", row_block)
-    tallies = blocks.groupBy("row_block").applyInArrow(tally, _TALLY)
-    answers = tallies.groupBy("column_block").applyInArrow(_repeated_keys, _TALLY)
-    return blocks.groupBy("row_block").cogroup(answers.groupBy("row_block")).applyInArrow(
-        reduce, _ROW
-    )
+    row_block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_row_blocks)).cast("int")
+    blocks = _by_block(texts.withColumn("row_block", row_block), "row_block")
+    tallies = _by_block(blocks.applyInArrow(tally, _TALLY), "column_block")
+    answers = _by_block(tallies.applyInArrow(_repeated_keys, _TALLY), "row_block")
+    return blocks.cogroup(answers).applyInArrow(reduce, _ROW)
+
+
+def _by_block(table: DataFrame, block: str) -> GroupedData:
+    """Deal the blocks to the tasks in turn. Hashing so few keys would load them unevenly."""
+    return table.repartitionById(shuffle_partitions(table), block).groupBy(block)
 
 
 def _shingle_sets(block: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
