@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from jobquarry.functions.arrays import let
 from jobquarry.llm.tables import DOC_KEY, DOC_KEY_FIELDS, keyed_texts, runs_in_steps, text_or_empty
 from jobquarry.llm.words import RunHasher, Words, expand, run_bounds, slices, split_words
-from jobquarry.operators.joins import join_null_safe, lookup
+from jobquarry.operators.joins import lookup
 from jobquarry.sources.scratch import materialize
 
 # After A-Z are lower-cased, a word is a run of ASCII letters, digits and non-ASCII characters.
@@ -61,7 +61,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     spans = _merged(F.sort_array(F.coalesce("reaches", F.array())))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return (
-        join_null_safe(scanned.drop("fingerprints"), found, DOC_KEY, "left")
+        lookup(scanned.drop("fingerprints"), found, DOC_KEY)
         .select(*DOC_KEY, "n_words", item_ids.alias("item_ids"), spans.alias("spans"))
         .withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
     )

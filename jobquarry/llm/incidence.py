@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from jobquarry.llm.tables import DOC_KEY_FIELDS
+from jobquarry.llm.tables import DOC_KEY, DOC_KEY_FIELDS
 from jobquarry.llm.words import (
     RunHasher,
     as_blobs,
@@ -32,7 +32,7 @@ from jobquarry.llm.words import (
     slices,
     split_words,
 )
-from jobquarry.operators.joins import shuffle_partitions
+from jobquarry.operators.joins import lookup, shuffle_partitions
 
 ROW_BLOCK_BYTES = 4 << 20
 ROW_BLOCKS_PER_COLUMN_BLOCK = 2
@@ -52,7 +52,22 @@ def incidence_rows(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     from the set's size (Xiao et al., 2008). ``rarest`` leaves out shingles that no other text has.
     Where it is not empty, ``shared`` holds all ``n_shared`` hashes that others may have too.
     """
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + F.lit(64).cast("long"))).first()[0] or 0
+    size, repeats = F.col("size"), F.col("count")
+    # Repeated rows fall into one block, but two of them are enough to make their shingles shared.
+    needed = F.least(repeats, F.lit(2)).cast("int")
+    sized = texts.groupBy(*DOC_KEY, (F.octet_length("text").cast("long") + 64).alias("size"))
+    totals = F.sum(size * repeats), F.sum(size * needed), F.max(size * (repeats - needed))
+    all_bytes, needed_bytes, largest_surplus = sized.count().agg(*totals).first()
+    if (largest_surplus or 0) <= ROW_BLOCK_BYTES:
+        return _rows_by_block(texts, all_bytes or 0, n, threshold)
+
+    text = F.explode(F.array_repeat("text", needed)).alias("text")
+    folded = texts.groupBy(*DOC_KEY, "text").count().select(*DOC_KEY, text)
+    rows = _rows_by_block(folded, needed_bytes, n, threshold)
+    return lookup(texts.select(DOC_KEY), rows.dropDuplicates(DOC_KEY), DOC_KEY)
+
+
+def _rows_by_block(texts: DataFrame, n_bytes: int, n: int, threshold: Fraction) -> DataFrame:
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_row_blocks = max(cores, math.ceil(n_bytes / ROW_BLOCK_BYTES))
     n_column_blocks = math.ceil(n_row_blocks / ROW_BLOCKS_PER_COLUMN_BLOCK)

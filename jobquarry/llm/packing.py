@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobquarry.operators.joins import shuffle_partitions
 from jobquarry.sources.scratch import materialize
 
 # A lane wastes about one bin, so longer lanes gain next to nothing.
@@ -66,7 +67,10 @@ def pack_sequences(
 
 
 def _cut(items: DataFrame, capacity: int) -> DataFrame:
-    """The pieces of the items. ``copy`` numbers repeated rows, so that they part ways."""
+    """The pieces of the items. ``copy`` numbers repeated rows, so that they part ways.
+
+    A mass of repeated rows is numbered in runs, which are dealt out to all tasks.
+    """
     counted = items.groupBy(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("length"),
@@ -75,8 +79,12 @@ def _cut(items: DataFrame, capacity: int) -> DataFrame:
     ).count()
     last = F.greatest(F.col("length") - 1, F.lit(0))
     starts = F.sequence(F.lit(0).cast("long"), last, F.lit(capacity).cast("long"))
+    runs = F.sequence(F.lit(1).cast("long"), "count", F.lit(LANE_PIECES).cast("long"))
+    copies = F.sequence("run", F.least(F.col("run") + LANE_PIECES - 1, "count"))
     return (
-        counted.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "count")))
+        counted.withColumn("run", F.explode(runs))
+        .repartition(shuffle_partitions(items), *counted.columns, "run")
+        .withColumn("copy", F.explode(copies))
         .select("*", F.posexplode(starts).alias("piece", "start"))
         .withColumn("n_tokens", F.least(F.col("length") - F.col("start"), F.lit(capacity)))
         .select(*_PIECE, "copy")

@@ -8,6 +8,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobquarry.operators.joins import lookup
 from jobquarry.sources.scratch import keeps_only_result
 
 TABLES = {
@@ -46,13 +47,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """The structs ``key``, ``doc`` (a whole row of ``docs``) and ``result`` (null if it has none).
 
-    Both sides stay inside their structs, so their column names cannot clash.
+    Both sides stay inside their structs, so their column names cannot clash. A mass of repeated
+    rows shares one key and is salted; ``docs`` is read once more to find it.
     """
     whole = docs.select(F.struct(*doc_key()).alias("key"), F.struct("*").alias("doc"))
     found = results.dropDuplicates(DOC_KEY).select(
         F.struct(*DOC_KEY).alias("key"), F.struct("*").alias("result")
     )
-    return whole.join(found, "key", "left")
+    return lookup(whole, found, ["key"])
 
 
 def without(docs: DataFrame, results: DataFrame) -> DataFrame:

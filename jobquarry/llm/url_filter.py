@@ -93,13 +93,18 @@ def page_outcomes(
         return F.when(F.length(paragraph) >= min_chars, F.xxhash64(F.trim(paragraph))).alias("key")
 
     is_bad = (F.col("quality") == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
+    votes = labels.groupBy("doc_id").agg(
+        F.count(is_bad).alias("n"), F.count_if(is_bad).alias("bad")
+    )
+    n_votes, n_bad = (F.sum(F.col("count") * F.col(name)) for name in ("n", "bad"))
     verdicts = (
         docs.select("doc_id", fenced(longest(F.split("text", "\n"))).alias("paragraph"))
-        .select("doc_id", key("paragraph"))
-        .join(labels.select("doc_id", is_bad.cast("int").alias("is_bad")), "doc_id")
+        .groupBy("doc_id", key("paragraph"))
+        .count()
+        .join(votes.where("n > 0"), "doc_id")
         .dropna()
         .groupBy("key")
-        .agg((F.avg("is_bad") > 0.5).alias("is_bad"))
+        .agg((2 * n_bad > n_votes).alias("is_bad"))
     )
     shown = (
         pages.select("url", fenced(longest(F.split("html", "<[^<>]*>"))).alias("raw"))
