@@ -22,6 +22,9 @@ from jobquarry.sources.scratch import materialize
 
 REPEAT_WINDOW = 8
 
+# The places in a window whose words are hashed. Equal windows agree there, and few others do.
+_HASHED_PLACES = (0, 2, 5, 7)
+
 # The commonest function words of English, French, German and Spanish.
 FUNCTION_WORDS = (
     "the of and to a in is that it for with as was on be "
@@ -109,8 +112,11 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
 
+    # No pattern counts small letters or white space, so one pass takes these out for all of them.
+    marks = F.regexp_replace(text, r"[a-z\s\p{Ll}]+", " ")
+
     def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count("marks", F.lit(pattern))
 
     plain = r"""^["'(]?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+["')]?[.,;:!?]?["')]?\z"""
     counts = {
@@ -135,6 +141,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         keyed_texts(docs)
         .withColumn("words", fenced(F.regexp_extract_all(text, F.lit(r"\S+"), 0)))
         .withColumn("lines", fenced(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))))
+        .withColumn("marks", fenced(marks))
         .select(*DOC_KEY, *(count.cast("long").alias(name) for name, count in counts.items()))
     )
 
@@ -142,9 +149,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
 def _repeat_words(words: Column) -> Column:
     """Hashes find the windows that may be repeated, and only those are compared as text."""
 
-    def windows(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(hashes) - REPEAT_WINDOW)
-        return F.transform(starts, lambda i: F.hash(F.slice(hashes, i + 1, REPEAT_WINDOW)))
+    def window_hash(start: Column) -> Column:
+        return F.hash(*(words[start + place] for place in _HASHED_PLACES))
 
     def count(hashes: Column) -> Column:
         numbered = F.transform(hashes, lambda value, i: F.shiftleft(value.cast("long"), 32) + i)
@@ -163,7 +169,7 @@ def _repeat_words(words: Column) -> Column:
         gaps = F.transform(starts, lambda start, i: start - F.get(starts, i - 1))
         return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(REPEAT_WINDOW)))
 
-    hashed = let(F.transform(words, lambda word: F.hash(word)), windows)
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_hash)
     return F.when(F.size(words) > REPEAT_WINDOW, let(hashed, count)).otherwise(0)
 
 
