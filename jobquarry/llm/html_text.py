@@ -30,8 +30,8 @@ def render_pages(pages: DataFrame) -> DataFrame:
 
     Blocks start a line and paragraphs are set off by a blank one. List items get indented bullets
     or numbers, table cells are aligned in columns, and ``pre`` keeps its spacing. The head,
-    scripts, comments and whatever attributes or inline styles hide are left out; style sheets are
-    not read. Menus and footers are visible, so they stay.
+    scripts, comments and whatever attributes or the page's own styles hide are left out; linked
+    style sheets are not fetched. Menus and footers are visible, so they stay.
 
     Every input row gives one row, whatever its id. Null HTML gives null, and a page that shows
     nothing gives the empty string. Broken markup and any depth of nesting are accepted.

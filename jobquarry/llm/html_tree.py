@@ -7,6 +7,8 @@ from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from jobquarry.llm.html_styles import Styles
+
 # Element categories of the HTML standard.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_SHOWN = set(
@@ -41,8 +43,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS, (_TABLE_PARTS, {"table"})),
 }
 
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
-
 # Far beyond the last code point, and possibly too long for Python to read as a number.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -60,7 +60,7 @@ class Element(NamedTuple):
 
 def parse_html(html: str) -> Element:
     """The root of the visible tree. Any string parses; a tag that is cut off is dropped."""
-    builder = _TreeBuilder()
+    builder = _TreeBuilder(Styles(html))
     html = _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("\r\n", "\n")
     markup, bracket, rest = html.rpartition(">")
     builder.feed(markup + bracket + re.split("<[A-Za-z/!?]", rest, maxsplit=1)[0])
@@ -70,16 +70,25 @@ def parse_html(html: str) -> Element:
 
 
 class _TreeBuilder(HTMLParser):
-    """``depths`` says where on the stack each tag, and any "block", is open."""
+    """``depths`` says where on the stack each tag, any "block" and each selector step is open.
+
+    ``html`` and ``body`` never close and are never hidden: pages hide them only while they load.
+    """
 
     CDATA_CONTENT_ELEMENTS = ("script", "style", "iframe", "noembed", "noframes")
 
-    def __init__(self) -> None:
+    def __init__(self, styles: Styles) -> None:
         super().__init__()
+        self.styles = styles
         self.stack = [Element("body", {}, [])]
-        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.names: list[list[str | int]] = [[]]
+        self.depths: dict[str | int, list[int]] = defaultdict(list)
+        for tag in ("html", "body"):
+            self._open_root(tag, {})
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag in ("html", "body"):
+            self._open_root(tag, dict(reversed(attrs)))
         if tag in ("html", "head", "body") or (tag in _TABLE_PARTS and not self.depths["table"]):
             return
         if tag in BLOCKS:
@@ -120,9 +129,17 @@ class _TreeBuilder(HTMLParser):
         """Browsers read ``<![`` as the start of a comment; the base class would raise."""
         return self.parse_bogus_comment(i, report)
 
+    def _open_root(self, tag: str, attributes: dict[str, str | None]) -> None:
+        for step in self.styles.of(tag, attributes, self._is_open)[1]:
+            self.depths[step].insert(0, 0)
+
+    def _is_open(self, step: int, in_parent: bool) -> bool:
+        depths = self.depths[step]
+        return bool(depths) and (not in_parent or depths[-1] == len(self.stack) - 1)
+
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self.stack[-1]
-        style = dict(_DECLARATION.findall((attributes.get("style") or "").lower()))
+        style, steps = self.styles.of(tag, attributes, self._is_open)
         display, visibility = style.get("display"), style.get("visibility", "inherit")
         space = style.get("white-space", "pre" if tag in ("pre", "textarea") else "inherit")
         element = Element(
@@ -143,7 +160,8 @@ class _TreeBuilder(HTMLParser):
         if not (is_hidden or is_folded or is_closed):
             parent.children.append(element)
         if tag not in VOID:
-            for name in _names(tag):
+            self.names.append([*_names(tag), *steps])
+            for name in self.names[-1]:
                 self.depths[name].append(len(self.stack))
             self.stack.append(element)
 
@@ -160,7 +178,8 @@ class _TreeBuilder(HTMLParser):
 
     def _pop_to(self, depth: int) -> None:
         while len(self.stack) > depth:
-            for name in _names(self.stack.pop().tag):
+            self.stack.pop()
+            for name in self.names.pop():
                 self.depths[name].pop()
 
 

@@ -30,6 +30,8 @@ LAYOUTS = {
     "<td>a</td><i style='display:block'>b</i><div style='display: inline'>c</div>d": "a\nb\ncd",
     "<b><p>a</b>b</p>c": "ab\n\nc",
     "<select><option>a<option>b</select>": "a\nb",
+    "<style>i{display:block}.c{white-space:pre}</style>a<i class=c>b  c</i>d": "a\nb  c\nd",
+    "<style>a:hover, a::after{display:block}</style>a <a>b</a> c": "a b c",
 }
 
 HIDDEN = [
@@ -43,6 +45,18 @@ HIDDEN = [
     "<svg><title>no</title><path/></svg><![if no]><![no]>yes",
     "<a title='no>no'>yes</a><a href='no",
     "yes<!-- no <p>no</p>",
+    "<style>.a, #b, DIV.c.d{display:none}</style><p class='x a'>no<p id=b>no<div class=c>yes",
+    "<p class=a>no</p>yes<style media=all>@import 'x'; /* } */ .a {display: none}</style>",
+    "<style>.a > i, .b i{display:none}</style><p class=a><i>no</i><b><i>yes</i><p class=b><b><i>no",
+    "<style>.js body > p{visibility:hidden}</style><html class=js><body><p>no</p><div><p>yes",
+    "<style>#a{display:block}.b{display:none}</style><p id=a class=b>yes<p class=b>no",
+    "<style>p{display:none}</style><p style='display:block'>yes<p>no",
+    "<style>p{display:none !important}</style><p style='display:block'>no</p>yes",
+    "<style>body{display:none}@media print{p{display:none}}p:empty{display:none}</style><p>yes",
+    "<style media='screen and (max-width:9px)'>p{display:none}</style><p>yes",
+    "<style>p{display:none}@media (min-width:9px){.a{display:flex}}</style><p class=a>yes<p>no",
+    "<style>.m{display:none}nav:hover .m{display:block}</style><p class=m>no<nav><p class=m>yes",
+    "<!-- <style>p{display:none}</style> --><script>'<style>p{display:none}'</script><p>yes",
 ]
 
 
@@ -67,6 +81,12 @@ def test_no_visible_word_is_lost_in_tag_soup(parts):
     assert sorted(re.findall(r"w\d+", render_html(html))) == sorted(re.findall(r"w\d+", html))
 
 
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from([*"{}()[],;:.#>+*@'\\ ", "/*", "*/", "p", "{display:none}"])))
+def test_no_style_sheet_breaks_the_page_or_hides_its_body(parts):
+    assert render_html(f"<style>{''.join(parts)}</style>yes<p>maybe").startswith("yes")
+
+
 def test_odd_rows_and_an_empty_table(spark):
     cases = [
         (1, None, None),
@@ -75,6 +95,7 @@ def test_odd_rows_and_an_empty_table(spark):
         (None, "<p>a", "a"),
         *[(3, "b", "b")] * 2,
         (4, "<div>" * 20_000 + "deep", "deep"),
+        (4, "<style>.a div div{display:none}</style>" + "<div>" * 20_000 + "deep", "deep"),
         (5, "<table><td>" * 3_000 + "deep", "deep"),
         (6, "<p>word" * 50_000, "\n\n".join(["word"] * 50_000)),
     ]
