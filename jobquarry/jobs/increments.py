@@ -61,12 +61,13 @@ def _fingerprint(*columns: str) -> Column:
 
 def _applied_lines(store: PostingStore, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """The ids of the merged batches that overlap these days."""
-    spans = [(commit.path, commit.label.split("_")) for commit in store.commits.history()]
-    paths = [
-        f"{path}/line_ids"
-        for path, span in spans
+    spans = {label: label.split("_") for label in store.commits.labels()}
+    overlapping = (
+        store.commits.find(label)
+        for label, span in spans.items()
         if len(span) == 3 and span[0] <= str(last_day) and str(first_day) <= span[1]
-    ]
+    )
+    paths = [f"{commit.path}/line_ids" for commit in overlapping if commit]
     spark, schema = store.commits.spark, "line_id bigint"
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 

@@ -65,7 +65,7 @@ def extract_job_description(
     """
     blocks = materialize(page_blocks(Inputs(spark, data_dir).pages), "blocks")
     saved = Commits(spark, run.folder(spark, "notices"))
-    if not saved.history():
+    if not saved.newest():
         with saved.commit("notices") as folder:
             learn_notices(blocks).write.parquet(f"{folder}/notices")
     return extract_descriptions(blocks, saved.read("notices", "wording string"))

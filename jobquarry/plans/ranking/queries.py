@@ -147,7 +147,7 @@ def stream_score_new_postings(
     data = Inputs(spark, data_dir)
     root = run.folder(spark, "score_stream")
     saved = Commits(spark, f"{root}/model")
-    if not saved.history():
+    if not saved.newest():
         with saved.commit("model") as folder:
             ScoringModel.fit(data.features(run.settings), data.ideals, folder, run.settings)
     model = ScoringModel(spark, saved.current())

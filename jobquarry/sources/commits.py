@@ -7,6 +7,7 @@ committing a newer one, and removing the superseded ones is left to whoever owns
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -27,8 +28,12 @@ class Commit(NamedTuple):
 class Commits:
     """Numbered sub-folders of ``root`` that count only once they are complete.
 
-    An empty marker file, ``_commits/<sub-folder>.<label>``, is created after everything else has
-    been written. That needs no atomic rename, so it also holds on object stores.
+    An empty marker file, ``_commits/<number>/<sub-folder>.<label>``, is created after everything
+    else has been written. That needs no atomic rename, so it also holds on object stores.
+
+    The numbers have no gaps, so the newest is found by bisection, and ``_labels`` notes under which
+    numbers each label was tried. Neither takes a listing of all commits. Superseded sub-folders
+    may be removed, but ``_commits`` and ``_labels`` must stay.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -36,39 +41,73 @@ class Commits:
         self.files = Files(spark, root)
         self._root = root
 
+    def newest_first(self) -> Iterator[Commit]:
+        """The complete commits, each looked up only when it is asked for."""
+        return map(self._commit, range(self._count(), 0, -1))
+
+    def newest(self) -> Commit | None:
+        return next(self.newest_first(), None)
+
     def history(self) -> list[Commit]:
-        """The complete commits, oldest first."""
-        markers = (name.split(".", 1) for name in self.files.names(f"{self._root}/_commits"))
-        return [
-            Commit(int(folder.split("-")[0]), unquote(label), f"{self._root}/{folder}")
-            for folder, label in markers
-        ]
+        """All complete commits, oldest first."""
+        return list(self.newest_first())[::-1]
+
+    def labels(self) -> list[str]:
+        """The labels of all commits, and perhaps of some that were stopped at the last moment."""
+        names = self.files.names(f"{self._root}/_labels")
+        return [unquote(name.removeprefix("label=")) for name in names]
+
+    def find(self, label: str) -> Commit | None:
+        """The newest commit with this label."""
+        tried = (self._commit(int(n)) for n in reversed(self.files.names(self._attempts(label))))
+        return next((commit for commit in tried if commit and commit.label == label), None)
 
     def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.history())
+        return self.find(label) is not None
 
     def current(self) -> str:
         """The folder of the newest commit."""
-        history = self.history()
-        if not history:
+        newest = self.newest()
+        if not newest:
             raise FileNotFoundError(f"nothing has been committed to {self._root}")
-        return history[-1].path
+        return newest.path
 
     def read(self, table: str, schema: str) -> DataFrame:
         """A Parquet table of the newest commit; empty before the first one."""
-        history = self.history()
-        if not history:
+        newest = self.newest()
+        if not newest:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{history[-1].path}/{table}")
+        return self.spark.read.schema(schema).parquet(f"{newest.path}/{table}")
 
     @contextmanager
     def commit(self, label: str) -> Iterator[str]:
         """Yield a new folder to fill. It becomes the current one unless the block raises."""
-        number = max((commit.number for commit in self.history()), default=0) + 1
+        number = self._count() + 1
         folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         self.files.make_folder(f"{self._root}/{folder}")
         yield f"{self._root}/{folder}"
-        self.files.write_text(f"{self._root}/_commits/{folder}.{quote(label, safe='')}", "")
+        self.files.make_folder(f"{self._attempts(label)}/{number:08d}")
+        self.files.write_text(f"{self._markers(number)}/{folder}.{quote(label, safe='')}", "")
+
+    def _markers(self, number: int) -> str:
+        return f"{self._root}/_commits/{number:08d}"
+
+    def _attempts(self, label: str) -> str:
+        return f"{self._root}/_labels/label={quote(label, safe='')}"
+
+    def _commit(self, number: int) -> Commit | None:
+        for marker in self.files.names(self._markers(number)):
+            folder, label = marker.split(".", 1)
+            return Commit(number, unquote(label), f"{self._root}/{folder}")
+        return None
+
+    def _count(self) -> int:
+        free = 1
+        while self._commit(free):
+            free *= 2
+        if free == 1 and any("." in name for name in self.files.names(f"{self._root}/_commits")):
+            raise OSError(f"{self._root}/_commits has markers that lie in no numbered folder")
+        return bisect_left(range(free), True, free // 2 + 1, key=lambda n: not self._commit(n)) - 1
 
 
 class Journal:
@@ -88,7 +127,7 @@ class Journal:
 
     def recover(self) -> None:
         """Finish the last append. Call this before reading the targets to decide what is new."""
-        for commit in self._commits.history()[-1:]:
+        if commit := self._commits.newest():
             for name in self._commits.files.names(commit.path):
                 self._commits.files.move_table(f"{commit.path}/{name}", self._targets[name])
 

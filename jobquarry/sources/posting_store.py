@@ -114,7 +114,7 @@ class PostingStore:
     def _layers(self) -> list[str]:
         """The last full index and the changes since, oldest first."""
         changes, are_complete = [], False
-        for commit in reversed(self.commits.history()):
+        for commit in self.commits.newest_first():
             tables = self.commits.files.names(commit.path)
             if "full" in tables:
                 return [f"{commit.path}/full", *changes]

@@ -165,6 +165,36 @@ def test_a_commit_that_fails_is_never_seen(spark, tmp_path):
     assert rows(commits.read("table", "id bigint")) == [(0,)]
 
 
+def test_a_label_stopped_before_its_marker_does_not_claim_the_next_commit(spark, tmp_path):
+    commits = Commits(spark, str(tmp_path))
+    with stop_at(Files, "write_text"), pytest.raises(Stopped), commits.commit("stopped"):
+        pass
+    assert commits.newest() is None
+    with commits.commit("..") as folder:
+        pass
+    assert commits.find("..") == (1, "..", folder) and not commits.has("stopped")
+
+
+def test_an_append_does_not_list_the_earlier_ones(spark, tmp_path, monkeypatch):
+    commits, journal = Commits(spark, str(tmp_path)), Journal(spark, str(tmp_path), {})
+    for number in range(1, 101):
+        with commits.commit(f"batch {number}") as folder:
+            pass
+        assert commits.newest() == (number, f"batch {number}", folder)
+    listed, names = [], Files.names
+    monkeypatch.setattr(Files, "names", lambda *args: listed.extend(names(*args)) or names(*args))
+    assert journal.has("batch 7") and not journal.has("new")
+    with journal.append("new"):
+        pass
+    assert len(listed) < 50
+
+
+def test_markers_in_another_layout_are_not_mistaken_for_an_empty_folder(spark, tmp_path):
+    Files(spark, str(tmp_path)).write_text(f"{tmp_path}/_commits/00000001-abc.batch", "")
+    with pytest.raises(OSError, match="no numbered folder"):
+        Commits(spark, str(tmp_path)).newest()
+
+
 def test_an_append_stopped_halfway_is_finished_and_not_repeated(spark, tmp_path):
     targets = {name: str(tmp_path / name) for name in ("left", "right")}
     journal = Journal(spark, str(tmp_path / "journal"), targets)
