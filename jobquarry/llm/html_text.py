@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -24,14 +26,22 @@ COLUMN_GAP = 2
 _TO_SPACES = re.compile(r"[\t\n\r\f]")
 _SPACES = re.compile("  +")
 
+# The values of the CSS property white-space that keep runs of blanks.
+_VERBATIM = ("pre", "pre-wrap", "break-spaces")
+
+_ROMAN_NUMERALS = {
+    1000: "m", 900: "cm", 500: "d", 400: "cd", 100: "c", 90: "xc",
+    50: "l", 40: "xl", 10: "x", 9: "ix", 5: "v", 4: "iv", 1: "i",
+}
+
 
 def render_pages(pages: DataFrame) -> DataFrame:
     """``page_id, text``: all visible text of each page's ``html``, without a shuffle.
 
-    Blocks start a line and paragraphs are set off by a blank one. List items get indented bullets
-    or numbers, table cells are aligned in columns, and ``pre`` keeps its spacing. The head,
-    scripts, comments and whatever attributes or the page's own styles hide are left out; linked
-    style sheets are not fetched. Menus and footers are visible, so they stay.
+    Blocks start a line and paragraphs are set off by a blank one. List items get indented bullets,
+    numbers or letters, table cells are aligned in columns, and ``pre`` keeps its spacing. The head,
+    scripts, comments, soft hyphens and whatever attributes or the page's own styles hide are left
+    out; linked style sheets are not fetched. Menus and footers are visible, so they stay.
 
     Every input row gives one row, whatever its id. Null HTML gives null, and a page that shows
     nothing gives the empty string. Broken markup and any depth of nesting are accepted.
@@ -63,6 +73,16 @@ class _Cell(NamedTuple):
     lines: list[str]
     n_columns: int
     n_rows: int
+    align: str
+
+
+@dataclass
+class _Numbering:
+    """The state of an ordered list. ``kind`` is its ``type``: 1, a, A, i or I."""
+
+    number: int
+    step: int
+    kind: str
 
 
 class _Flow:
@@ -74,19 +94,20 @@ class _Flow:
         self.wants_blank = False
         self.indent = 0
         self.marker = ""
-        self.numbers: list[int | None] = []
+        self.numbers: list[_Numbering | None] = []
         self.tables: list[list[list[_Cell]]] = []
 
     def write(self, text: str) -> None:
         text = _SPACES.sub(" ", _TO_SPACES.sub(" ", text))
         self.put(text.lstrip(" ") if not self.line or self.line[-1].endswith(" ") else text)
 
-    def write_verbatim(self, text: str) -> None:
+    def write_lines(self, text: str, keeps_blanks: bool = True) -> None:
+        write = self.put if keeps_blanks else self.write
         *whole, last = text.split("\n")
         for line in whole:
-            self.put(line)
+            write(line)
             self.end_line()
-        self.put(last)
+        write(last)
 
     def put(self, text: str) -> None:
         if not text:
@@ -125,7 +146,7 @@ def _lay_out(element: Element, flow: _Flow) -> Iterator[tuple[Element, _Flow]]:
     if tag == "br":
         flow.end_line()
     elif tag in LISTS:
-        flow.numbers.append(_number(element, "start", 1) if tag == "ol" else None)
+        flow.numbers.append(_numbering(element) if tag == "ol" else None)
     elif tag == "li":
         marker = _next_marker(element, flow.numbers)
         flow.marker, indent = flow.marker + marker, len(marker)
@@ -133,6 +154,7 @@ def _lay_out(element: Element, flow: _Flow) -> Iterator[tuple[Element, _Flow]]:
         indent = 2
     elif tag == "table":
         flow.tables.append([])
+        element.children.sort(key=lambda child: _has_tag(child, "tfoot"))
     elif tag == "tr":
         flow.tables[-1].append([])
     elif tag in CELLS:
@@ -142,10 +164,14 @@ def _lay_out(element: Element, flow: _Flow) -> Iterator[tuple[Element, _Flow]]:
     for index, child in enumerate(element.children):
         if not isinstance(child, str):
             yield child, inner
-        elif element.keeps_space:
-            inner.write_verbatim(child.removeprefix("\n") if (tag, index) == ("pre", 0) else child)
+            continue
+        text = child.replace("\N{SOFT HYPHEN}", "")
+        if index == 0 and tag in ("pre", "textarea"):
+            text = text.removeprefix("\n")
+        if element.white_space in _VERBATIM or element.white_space == "pre-line":
+            inner.write_lines(text, element.white_space in _VERBATIM)
         else:
-            inner.write(child)
+            inner.write(text)
     flow.indent -= indent
 
     if tag in LISTS:
@@ -154,10 +180,11 @@ def _lay_out(element: Element, flow: _Flow) -> Iterator[tuple[Element, _Flow]]:
         flow.marker = flow.marker[:-indent]
     elif tag in CELLS:
         spans = (max(_number(element, name, 1), 1) for name in ("colspan", "rowspan"))
-        flow.tables[-1][-1].append(_Cell(inner.finish(), *spans))
+        align = (element.attributes.get("align") or "").lower()
+        flow.tables[-1][-1].append(_Cell(inner.finish(), *spans, align))
     elif tag == "table":
         flow.end_block(False)
-        flow.write_verbatim("\n".join(_aligned(flow.tables.pop())))
+        flow.write_lines("\n".join(_aligned(flow.tables.pop())))
     if element.is_block or tag == "option":
         flow.end_block(spaced)
 
@@ -167,16 +194,43 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(match[1]) if match else default
 
 
-def _next_marker(item: Element, numbers: list[int | None]) -> str:
+def _has_tag(child: Element | str, tag: str) -> bool:
+    return not isinstance(child, str) and child.tag == tag
+
+
+def _numbering(ordered: Element) -> _Numbering:
+    is_reversed = "reversed" in ordered.attributes
+    first = sum(_has_tag(child, "li") for child in ordered.children) if is_reversed else 1
+    kind = ordered.attributes.get("type") or "1"
+    return _Numbering(_number(ordered, "start", first), -1 if is_reversed else 1, kind)
+
+
+def _next_marker(item: Element, numbers: list[_Numbering | None]) -> str:
     if not numbers or numbers[-1] is None:
         return "- "
-    number = _number(item, "value", numbers[-1])
-    numbers[-1] = number + 1
-    return f"{number}. "
+    numbering = numbers[-1]
+    number = _number(item, "value", numbering.number)
+    numbering.number = number + numbering.step
+    spelled = _spelled(number, numbering.kind.lower())
+    return f"{spelled.upper() if numbering.kind.isupper() else spelled}. "
+
+
+def _spelled(number: int, kind: str) -> str:
+    """A number in letters or Roman numerals; in digits where these cannot express it."""
+    spelled = ""
+    if kind == "a":
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            spelled = string.ascii_lowercase[letter] + spelled
+    elif kind == "i" and 0 < number < 4000:
+        for value, numeral in _ROMAN_NUMERALS.items():
+            times, number = divmod(number, value)
+            spelled += numeral * times
+    return spelled or str(number)
 
 
 def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
-    """The lines of a table, in which every cell starts at the left edge of its column."""
+    """The lines of a table. A cell stands at the left of its columns unless it asks otherwise."""
     placed = list(_in_columns(rows))
     cells = sorted((entry for row in placed for entry in row), key=lambda e: e[1].n_columns)
     widths = [0] * max((column + cell.n_columns for column, cell in cells), default=0)
@@ -190,8 +244,11 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
         height = max((len(cell.lines) for _, cell in row), default=0)
         lines, used = [[] for _ in range(height)], [0] * height
         for column, cell in row:
+            room = edges[column + cell.n_columns] - edges[column] - COLUMN_GAP
             for i, text in enumerate(cell.lines):
-                padding = max(edges[column] - used[i], COLUMN_GAP if used[i] else 0)
+                spare = max(room - _width(text), 0)
+                start = edges[column] + {"right": spare, "center": spare // 2}.get(cell.align, 0)
+                padding = max(start - used[i], COLUMN_GAP if used[i] else 0)
                 lines[i] += [" " * padding, text]
                 used[i] += padding + _width(text)
         yield from map("".join, lines)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -19,12 +20,17 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LISTS = {"ul", "ol", "menu"}
 CELLS = {"td", "th"}
 ROW_GROUPS = {"thead", "tbody", "tfoot"}
-PARAGRAPHS = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
+PARAGRAPHS = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table", "xmp"}
 BLOCKS = PARAGRAPHS | set(
     "address article aside caption center dd details dialog div dt fieldset figcaption footer form "
     "header hgroup legend li main nav section summary".split()
 )
 
+# Elements whose content is not markup; in the second kind, character references still count.
+_RAW_TEXT = ("script", "style", "iframe", "noembed", "noframes", "xmp")
+_ESCAPABLE_TEXT = ("textarea", "title")
+
+_PREFORMATTED = {"pre", "textarea", "xmp"}
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"tr", "caption", "colgroup"}
 _SCOPES = {"table", "td", "th", "caption", "template", "button", "object"}
 
@@ -48,14 +54,14 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Element(NamedTuple):
-    """``shows_text`` and ``keeps_space`` are inherited, like CSS visibility and white-space."""
+    """``shows_text`` and ``white_space`` are inherited, like CSS visibility and white-space."""
 
     tag: str
     attributes: dict[str, str | None]
     children: list[Element | str]
     is_block: bool = False
     shows_text: bool = True
-    keeps_space: bool = False
+    white_space: str = "normal"
 
 
 def parse_html(html: str) -> Element:
@@ -64,7 +70,9 @@ def parse_html(html: str) -> Element:
     html = _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("\r\n", "\n")
     markup, bracket, rest = html.rpartition(">")
     builder.feed(markup + bracket + re.split("<[A-Za-z/!?]", rest, maxsplit=1)[0])
-    if not re.match("<[A-Za-z/!?]", builder.rawdata):
+    if builder.cdata_elem:
+        builder.handle_data(builder.rawdata)
+    elif not re.match("<[A-Za-z/!?]", builder.rawdata):
         builder.close()
     return builder.stack[0]
 
@@ -75,7 +83,8 @@ class _TreeBuilder(HTMLParser):
     ``html`` and ``body`` never close and are never hidden: pages hide them only while they load.
     """
 
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "iframe", "noembed", "noframes")
+    CDATA_CONTENT_ELEMENTS = _RAW_TEXT
+    RCDATA_CONTENT_ELEMENTS = ()
 
     def __init__(self, styles: Styles) -> None:
         super().__init__()
@@ -86,6 +95,12 @@ class _TreeBuilder(HTMLParser):
         for tag in ("html", "body"):
             self._open_root(tag, {})
 
+    def feed(self, data: str) -> None:
+        """A title or text area that is never closed is read as markup, or it would eat the page."""
+        closed = (tag for tag in _ESCAPABLE_TEXT if _is_closed(tag, data))
+        self.CDATA_CONTENT_ELEMENTS = (*_RAW_TEXT, *closed)
+        super().feed(data)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body"):
             self._open_root(tag, dict(reversed(attrs)))
@@ -123,7 +138,8 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.stack[-1].shows_text:
-            self.stack[-1].children.append(data)
+            is_escaped = self.cdata_elem in _ESCAPABLE_TEXT
+            self.stack[-1].children.append(unescape(data) if is_escaped else data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![`` as the start of a comment; the base class would raise."""
@@ -141,14 +157,14 @@ class _TreeBuilder(HTMLParser):
         parent = self.stack[-1]
         style, steps = self.styles.of(tag, attributes, self._is_open)
         display, visibility = style.get("display"), style.get("visibility", "inherit")
-        space = style.get("white-space", "pre" if tag in ("pre", "textarea") else "inherit")
+        space = style.get("white-space", "pre" if tag in _PREFORMATTED else "inherit")
         element = Element(
             tag,
             attributes,
             [],
             not display.startswith(("inline", "contents")) if display else tag in BLOCKS,
             parent.shows_text if visibility == "inherit" else visibility == "visible",
-            parent.keeps_space if space == "inherit" else space.startswith("pre"),
+            parent.white_space if space == "inherit" else space,
         )
         is_folded = parent.tag == "details" and "open" not in parent.attributes and tag != "summary"
         is_closed = tag == "dialog" and "open" not in attributes
@@ -183,5 +199,9 @@ class _TreeBuilder(HTMLParser):
                 self.depths[name].pop()
 
 
+def _is_closed(tag: str, html: str) -> bool:
+    return re.findall(rf"<(/(?={tag}\s*>)|){tag}[\s/>]", html, re.IGNORECASE)[-1:] == ["/"]
+
+
 def _names(tag: str) -> tuple[str, ...]:
     return (tag, "block") if tag in BLOCKS or tag in CELLS else (tag,)

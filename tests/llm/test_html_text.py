@@ -32,12 +32,29 @@ LAYOUTS = {
     "<select><option>a<option>b</select>": "a\nb",
     "<style>i{display:block}.c{white-space:pre}</style>a<i class=c>b  c</i>d": "a\nb  c\nd",
     "<style>a:hover, a::after{display:block}</style>a <a>b</a> c": "a b c",
+    "<ol type=a start=26><li>x<li>y<li value=0>z</ol>": "z. x\naa. y\n0. z",
+    "<ol type=I start=1994><li>x<li value=4000>y</ol>": "MCMXCIV. x\n4000. y",
+    "<ol reversed><li>x<ol><li>y</ol><li>z</ol>": "2. x\n   1. y\n1. z",
+    "<table><tfoot><tr><td>sum<tbody><tr><td>a<tr><td>b</table>": "a\nb\nsum",
+    "<table><td align=center>a<td align=RIGHT>1<tr><td>bcdef<td>1000</table>": (
+        "  a       1\nbcdef  1000"
+    ),
+    "<textarea>\n<b>a</b>  &amp;lt;</textarea><xmp><i>b</i> &lt;</xmp>": (
+        "<b>a</b>  &lt;\n\n<i>b</i> &lt;"
+    ),
+    "a<xmp><i>never closed": "a\n\n<i>never closed",
+    "<textarea>a &amp;lt;<p>never closed": "a &lt;\n\nnever closed",
+    "<p style='white-space:pre-line'>a    b\n  co&shy;operate</p>": "a b\ncooperate",
 }
 
 HIDDEN = [
     "<head><title>no</title><meta charset=x><style>no</style>yes",
     "<script>var a = '</p>no';</script><!-- <p>no -->yes",
     "<p hidden>no<p>yes",
+    "<title>no <!-- no</title>yes",
+    "<TITLE>The <script> tag</TITLE >yes",
+    "<svg><title>no</svg>yes",
+    "<title>no</title><svg><title/></svg>yes",
     "<div style='color: red; DISPLAY : none'>no<div>no</div>no</div>yes",
     "<div style='visibility:hidden'>no<i style='visibility: visible'>yes</i></div>",
     "<template><p>no</template><noscript><div>no</noscript>yes",
