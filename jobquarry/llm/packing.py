@@ -1,16 +1,19 @@
 """Packs documents into training sequences by best fit, under conflict constraints.
 
-Pieces are dealt at random into lanes of bounded size, so that a hot source or a crowd of copies is
-spread over all of them, and each lane is packed on its own, longest piece first. Open bins are
-ordered by the room that they have left and carry bitmaps of their sources and duplicate clusters.
-The search starts at the tightest bin with enough room and moves on until one is compatible.
+Pieces are dealt into lanes of about equal size, and each lane is packed on its own, longest piece
+first. A hot source is spread over many lanes, while a small one stays together so that its pieces
+can share bins. Open bins are ordered by the room that they have left and carry bitmaps of their
+sources and duplicate clusters. The search starts at the tightest bin with enough room and moves on
+until one is compatible.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobquarry.operators.joins import shuffle_partitions
+from jobquarry.operators.joins import hot_keys, lookup, shuffle_partitions
 from jobquarry.sources.scratch import materialize
 
 # A lane wastes about one bin, so longer lanes gain next to nothing.
 LANE_PIECES = 20_000
 
+# A source is dealt in hands so small that a lane takes at least this many, which evens the lanes.
+HANDS_PER_LANE = 40
+
 _PIECE = ["doc_id", "piece", "start", "n_tokens", "source", "cluster"]
 _PACKED = (
     "doc_id bigint, piece int, start bigint, n_tokens bigint, source string, cluster bigint, "
@@ -52,7 +58,8 @@ def pack_sequences(
         raise ValueError("capacity and max_sources must be at least 1")
     pieces = materialize(_cut(items, capacity), "pieces")
     filled = pieces.where(F.col("n_tokens") > 0)
-    n_lanes = max(1, math.ceil(filled.count() / LANE_PIECES))
+    n_pieces = filled.count()
+    n_lanes = max(1, math.ceil(n_pieces / LANE_PIECES))
 
     def pack(lane: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("cluster", "source", "doc_id", "piece")]
@@ -61,7 +68,7 @@ def pack_sequences(
         placed = lane.select(_PIECE).append_column("bin_id", [bins * n_lanes + lane["lane"]])
         return placed.append_column("bin_offset", [offsets])
 
-    lanes = filled.withColumn("lane", F.pmod(F.xxhash64(*_PIECE, "copy"), F.lit(n_lanes)))
+    lanes = _deal(filled, n_pieces, n_lanes)
     empty = pieces.where(F.col("n_tokens") == 0).select(*_PIECE, F.lit(None), F.lit(None))
     return lanes.groupBy("lane").applyInArrow(pack, _PACKED).union(empty)
 
@@ -91,6 +98,16 @@ def _cut(items: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def _deal(pieces: DataFrame, n_pieces: int, n_lanes: int) -> DataFrame:
+    """Add the ``lane``. The hands of a source go to the lanes in turn, from a random one on."""
+    n_hands = F.ceil(F.count("*") * HANDS_PER_LANE / LANE_PIECES).alias("n_hands")
+    hot = hot_keys(pieces, ["source"], n_pieces)
+    counted = lookup(pieces, pieces.groupBy("source").agg(n_hands), ["source"], "inner", hot)
+    first = F.pmod(F.xxhash64("source"), F.lit(n_lanes))
+    hand = F.pmod(F.xxhash64(*_PIECE, "copy"), F.col("n_hands"))
+    return counted.select(*_PIECE, ((first + hand) % n_lanes).alias("lane"))
+
+
 def _describe(lane: pa.Table, apart: Sequence[tuple[str, str]]) -> list[tuple[int, int, int, int]]:
     """Each piece's size, source bit, bitmap of barred sources and cluster bit.
 
@@ -112,29 +129,68 @@ def _describe(lane: pa.Table, apart: Sequence[tuple[str, str]]) -> list[tuple[in
     ]
 
 
+class _Bin(NamedTuple):
+    """Sorts tightest first, then oldest first."""
+
+    room: int
+    number: int
+    sources: int = 0
+    clusters: int = 0
+
+
+class _OpenBins:
+    """The bins that have room left, on sorted shelves.
+
+    Shelf 0 has those that can take another source. The others stand on the shelf of each source
+    that they hold, so no search has to pass the bins that are closed to its own.
+    """
+
+    def __init__(self, max_sources: int) -> None:
+        self._max_sources = max_sources
+        self._shelves: dict[int, list[_Bin]] = defaultdict(list)
+
+    def add(self, held: _Bin) -> None:
+        for shelf in self._shelves_of(held.sources):
+            insort(shelf, held)
+
+    def take(self, least: _Bin, source: int, barred: int, cluster: int) -> _Bin | None:
+        """Remove and return the first compatible bin from ``least`` on."""
+        best = None
+        for shelf in (self._shelves[source.bit_length()], self._shelves[0]):
+            end = bisect_left(shelf, best) if best else len(shelf)
+            for index in range(bisect_left(shelf, least), end):
+                if not (shelf[index].clusters & cluster or shelf[index].sources & barred):
+                    best = shelf[index]
+                    break
+        if best:
+            for shelf in self._shelves_of(best.sources):
+                del shelf[bisect_left(shelf, best)]
+        return best
+
+    def _shelves_of(self, sources: int) -> Iterator[list[_Bin]]:
+        if sources.bit_count() < self._max_sources:
+            yield self._shelves[0]
+            return
+        while sources:
+            yield self._shelves[sources.bit_length()]
+            sources ^= 1 << sources.bit_length() - 1
+
+
 def _best_fit(
     pieces: list[tuple[int, int, int, int]], capacity: int, max_sources: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the offset of each piece."""
-    by_room: list[tuple[int, int, int, int]] = []
-    placed, n_bins = [], 0
-    previous, resume = None, (0,)
+    open_bins, placed, n_bins = _OpenBins(max_sources), [], 0
+    previous = chosen = None
     for piece in pieces:
         size, source, barred, cluster = piece
         # Bins that refused a piece refuse its copies too, so these search on from where it went.
-        first = bisect_left(by_room, resume if cluster and piece == previous else (size,))
-        for index in range(first, len(by_room)):
-            room, number, sources, clusters = by_room[index]
-            conflicts = clusters & cluster or sources & barred
-            if not conflicts and (sources | source).bit_count() <= max_sources:
-                del by_room[index]
-                break
-        else:
-            room, number, sources, clusters = capacity, n_bins, 0, 0
-            n_bins += 1
+        least = chosen if cluster and piece == previous else _Bin(size, 0)
+        chosen = open_bins.take(least, source, barred, cluster) or _Bin(capacity, n_bins)
+        room, number, sources, clusters = chosen
+        previous, n_bins = piece, max(n_bins, number + 1)
         placed.append((number, capacity - room))
-        previous, resume = piece, (room, number)
         if room > size:
-            insort(by_room, (room - size, number, sources | source, clusters | cluster))
+            open_bins.add(_Bin(room - size, number, sources | source, clusters | cluster))
     bins, offsets = np.array(placed, np.int64).T
     return bins, offsets

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobquarry.llm import packing
 from jobquarry.llm.packing import pack_sequences
@@ -31,15 +32,17 @@ def try_every_bin(pieces: list[tuple], capacity: int, max_sources: int) -> list[
     return chosen
 
 
+@pytest.mark.parametrize("max_sources", [1, 2, 3, 9])
 @pytest.mark.parametrize("seed", range(10))
-def test_the_search_finds_the_tightest_compatible_bin(seed):
+def test_the_search_finds_the_tightest_compatible_bin(seed, max_sources):
     rng, barred = random.Random(seed), {1: 2, 2: 1, 4: 0, 8: 0}
     pieces = [
         (rng.randint(1, 9), source, barred[source], rng.choice([0, 0, 1, 1, 2, 4]))
         for source in rng.choices(list(barred), k=300)
     ]
     pieces.sort(reverse=True)
-    assert packing._best_fit(pieces, 12, 2)[0].tolist() == try_every_bin(pieces, 12, 2)
+    bins, _ = packing._best_fit(pieces, 12, max_sources)
+    assert bins.tolist() == try_every_bin(pieces, 12, max_sources)
 
 
 def test_bins_are_valid_and_nearly_full(spark, monkeypatch):
@@ -66,6 +69,23 @@ def test_bins_are_valid_and_nearly_full(spark, monkeypatch):
     assert_same_rows(pack_sequences(items.repartition(5), 100, 2, [("a", "b")]), packed)
 
 
+def test_small_sources_fill_their_bins_and_a_hot_one_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LANE_PIECES", 2000)
+    doc_id = F.col("id")
+    items = spark.range(24_000).select(
+        doc_id.alias("doc_id"),
+        (F.pmod(F.hash(doc_id), F.lit(300)) + 20).alias("n_tokens"),
+        F.when(doc_id % 3 > 0, doc_id % 400).alias("source"),
+        doc_id.alias("cluster"),
+    )
+    packed = pack_sequences(items, 2048, max_sources=2).collect()
+    assert sorted(piece.doc_id for piece in packed) == list(range(24_000))
+    n_bins = len({piece.bin_id for piece in packed})
+    assert sum(piece.n_tokens for piece in packed) > 0.85 * 2048 * n_bins
+    lanes = Counter(piece.bin_id % 12 for piece in packed)
+    assert len(lanes) == 12 and max(lanes.values()) < 1.5 * 2000
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, None, None, None), (2, 0, "a", 1), (None, 25, "a", 2), *[(3, 2, None, 7)] * 2]
     packed = pack_sequences(table(spark, rows, ITEMS), 10).drop("source", "cluster")
