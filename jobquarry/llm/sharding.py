@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobquarry.operators.ordering import number_rows
-from jobquarry.sources.tables import partitioned_writer
+from jobquarry.sources.commits import Commits
+from jobquarry.sources.tables import literal_table, partitioned_writer
 
 # The multiplier of the algorithm's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -66,3 +67,68 @@ def moved_rows(rows: DataFrame, n_shards: int, n_grown: int, key: str = "doc_id"
 def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id") -> None:
     """Write the rows as Parquet to a new ``path``, with a folder ``shard=<n>`` for each shard."""
     partitioned_writer(rows.withColumn("shard", shard_of(key, n_shards)), "shard").parquet(path)
+
+
+class ShardStore:
+    """Parquet shards under ``root``, to which both rows and shards can be appended.
+
+    Growing writes only the rows that move, and only to the new shards. No file is rewritten: a row
+    that has moved stays in its old file, where :meth:`read` passes over it because its key no
+    longer leads there. Every change is one commit, so a stop leaves the store as it was.
+
+    Rows with equal or null keys are all kept, and a column named ``shard`` is replaced.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
+        self._commits = Commits(spark, root)
+
+    @classmethod
+    def create(cls, rows: DataFrame, root: str, n_shards: int, key: str = "doc_id") -> ShardStore:
+        """Start a store with these rows, which may be none but fix its columns."""
+        store = cls(rows.sparkSession, root)
+        if store._commits.newest():
+            raise FileExistsError(f"{root} already holds shards")
+        store._write("created", rows.drop("shard"), n_shards, key)
+        return store
+
+    def layout(self) -> tuple[int, str]:
+        """The number of shards and the name of the key."""
+        return tuple(self._spark.read.parquet(f"{self._commits.current()}/layout").first())
+
+    def add(self, batch: str, rows: DataFrame) -> None:
+        """Put more rows in their shards, unless a batch of this name has been added before."""
+        if not self._commits.has(f"added {batch}"):
+            # A key's hash depends on its type, so the rows first take the types of the store.
+            self._write(f"added {batch}", rows.to(self._columns().schema), *self.layout())
+
+    def grow(self, n_grown: int) -> None:
+        """Append shards until there are ``n_grown``."""
+        n_shards, key = self.layout()
+        if n_grown < n_shards:
+            raise ValueError(f"there are already {n_shards} shards")
+        if n_grown > n_shards:
+            moved = moved_rows(self.read().drop("shard"), n_shards, n_grown, key)
+            self._write(f"grown to {n_grown}", moved, n_grown, key)
+
+    def read(self, shard: int | None = None) -> DataFrame:
+        """All rows with their ``shard``, or those of one shard from its own files alone."""
+        part = "rows" if shard is None else f"rows/shard={shard}"
+        paths = (f"{commit.path}/{part}" for commit in self._commits.history())
+        reader = self._spark.read.schema(self._columns().schema).option("recursiveFileLookup", True)
+        stored = reader.parquet(*filter(self._commits.files.exists, paths))
+        folder = F.substring_index(stored.metadataColumn("_metadata")["file_path"], "/shard=", -1)
+        n_shards, key = self.layout()
+        own = shard_of(key, n_shards)
+        is_current = own == F.substring_index(folder, "/", 1).cast("int")
+        return stored.where(is_current).select("*", own.alias("shard"))
+
+    def _columns(self) -> DataFrame:
+        return self._spark.read.parquet(f"{self._commits.current()}/columns")
+
+    def _write(self, label: str, rows: DataFrame, n_shards: int, key: str) -> None:
+        layout = literal_table(self._spark, [{"n": n_shards, "key": key}], "n int, key string")
+        with self._commits.commit(label) as folder:
+            write_shards(rows, f"{folder}/rows", n_shards, key)
+            rows.limit(0).write.parquet(f"{folder}/columns")
+            layout.write.parquet(f"{folder}/layout")

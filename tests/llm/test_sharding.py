@@ -4,8 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobquarry.llm.sharding import assign_shards, jump_hash, moved_rows, shard_of, write_shards
+from jobquarry.llm.sharding import (
+    ShardStore,
+    assign_shards,
+    jump_hash,
+    moved_rows,
+    shard_of,
+    write_shards,
+)
+from jobquarry.sources.files import Files
 from tests.compare import assert_same_rows
+from tests.faults import Stopped, stop_at
 from tests.llm.corpus import documents, odd_rows
 
 KEYS = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 40_000)
@@ -50,5 +59,40 @@ def test_written_shards_read_back_whole(spark, tmp_path):
     assert_same_rows(stored, docs.select("doc_id", "text", shard_of("doc_id", 3)))
 
 
+def test_a_store_grows_by_writing_only_the_rows_that_move(spark, tmp_path):
+    docs = documents(spark, [*((i, "text") for i in range(300)), *odd_rows()])
+    store = ShardStore.create(docs, str(tmp_path), 3)
+
+    def placed(n_shards):
+        return docs.drop("shard").withColumn("shard", shard_of("doc_id", n_shards))
+
+    with stop_at(Files, "write_text"), pytest.raises(Stopped):
+        store.grow(9)
+    assert_same_rows(store.read(), placed(3))
+
+    store.grow(4)
+    old_files = set(tmp_path.glob("*/rows/*/*.parquet"))
+    store.grow(6)
+    new_files = set(tmp_path.glob("*/rows/*/*.parquet")) - old_files
+    assert {file.parent.name for file in new_files} == {"shard=4", "shard=5"}
+    assert spark.read.parquet(*map(str, new_files)).count() == moved_rows(docs, 4, 6).count()
+    assert_same_rows(ShardStore(spark, str(tmp_path)).read(), placed(6))
+    assert_same_rows(store.read(3), placed(6).where("shard = 3"))
+    with pytest.raises(ValueError):
+        store.grow(5)
+
+
+def test_a_store_may_start_empty_and_takes_each_batch_once(spark, tmp_path):
+    nothing = documents(spark, []).select("doc_id", "text")
+    store = ShardStore.create(nothing, str(tmp_path), 5)
+    assert store.read().collect() == store.read(2).collect() == []
+    narrow = spark.range(20).selectExpr("int(id) AS doc_id", "'a' AS text")
+    store.add("first", narrow)
+    store.add("first", narrow)
+    assert_same_rows(store.read(), spark.range(20).select("id", F.lit("a"), shard_of("id", 5)))
+    with pytest.raises(FileExistsError):
+        ShardStore.create(nothing, str(tmp_path), 5)
+
+
 def test_an_empty_table(spark):
     assert assign_shards(documents(spark, []), 40).collect() == []
