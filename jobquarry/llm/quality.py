@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobquarry.functions.arrays import fenced, let
-from jobquarry.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
+from jobquarry.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from jobquarry.llm.tables import DOC_KEY, keyed_texts
 from jobquarry.sources.scratch import materialize
 
@@ -68,33 +68,41 @@ RULES = (
 )
 
 
+def fit_quality_model(docs: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
+    """The accuracies of the rules, in their order, as :func:`judge_quality` would learn them."""
+    return _fit(text_measures(docs), rules)
+
+
 def judge_quality(
     docs: DataFrame,
     rules: Sequence[Rule] = RULES,
     min_probability: float = 0.5,
     min_words: int = 20,
     max_repeat_percent: int = 30,
+    model: LabelModel | None = None,
 ) -> DataFrame:
     """The :func:`text_measures` of each document with ``base_failed, kept, p_good, objections``.
 
     ``base_failed`` marks texts under ``min_words`` or with more than ``max_repeat_percent`` of
     their words in repeated passages; they are never kept. The others are if ``p_good`` reaches
-    ``min_probability``. ``objections`` names the rules that voted bad.
+    ``min_probability``. ``objections`` names the rules that voted bad. Given a ``model`` from
+    :func:`fit_quality_model`, nothing is learned, stored or shuffled, so ``docs`` may be a stream.
 
     Every input row gives one row, whatever its id. The model learns from each distinct text once,
     so a mass of copies cannot sway it. A null text counts as empty: all its measures are 0, all
     rules abstain, and it fails the base test.
     """
-    measures = materialize(text_measures(docs), "measures")
-    voted = measures.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
-    model = fit_label_model(voted.select("text_hash", "votes").distinct(), len(rules))
-    if not model.converged:
-        logging.getLogger(__name__).warning("the accuracies of the rules have not converged")
+    measures = text_measures(docs)
+    if model is None:
+        measures = materialize(measures, "measures")
+        model = _fit(measures, rules)
+    if len(model.on_good) != len(rules):
+        raise ValueError("the model was fitted to other rules")
 
     n_words, votes = F.col("n_words"), F.col("votes")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     against = (F.when(votes[i] == BAD, rule.name) for i, rule in enumerate(rules))
-    return voted.withColumn("p_good", model.posterior(votes)).select(
+    return _voted(measures, rules).withColumn("p_good", model.posterior(votes)).select(
         *measures.columns,
         failed.alias("base_failed"),
         (~failed & (F.col("p_good") >= min_probability)).alias("kept"),
@@ -103,6 +111,18 @@ def judge_quality(
     )
 
 
+def _voted(measures: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    return measures.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
+
+
+def _fit(measures: DataFrame, rules: Sequence[Rule]) -> LabelModel:
+    distinct = _voted(measures, rules).select("text_hash", "votes").distinct()
+    model = fit_label_model(distinct, len(rules))
+    if not model.converged:
+        logging.getLogger(__name__).warning("the accuracies of the rules have not converged")
+    return model
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """Counts over each whole text. Words lie between ASCII white space; lines have a word.
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from jobquarry.llm.label_model import ABSTAIN, BAD, GOOD, fit_counts
-from jobquarry.llm.quality import judge_quality, text_measures
+from jobquarry.llm.quality import RULES, fit_quality_model, judge_quality, text_measures
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -83,6 +83,20 @@ def test_a_mass_of_copies_does_not_sway_the_model(spark):
     assert_same_rows(crowded.where("doc_id < 100"), alone)
 
 
+def test_a_fitted_model_judges_a_stream_like_the_batch(spark, tmp_path):
+    rng = random.Random(6)
+    texts = [*(prose(rng) for _ in range(40)), *(spoil(prose(rng)) for spoil in CORRUPTIONS), None]
+    docs = documents(spark, list(enumerate(texts)))
+    docs.write.parquet(str(tmp_path / "in"))
+    model = fit_quality_model(docs)
+    arriving = spark.readStream.schema(docs.schema).parquet(str(tmp_path / "in"))
+    writer = judge_quality(arriving, model=model).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "at")).awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), judge_quality(docs))
+    with pytest.raises(ValueError):
+        judge_quality(docs, RULES[:3], model=model)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     judged = judge_quality(documents(spark, odd_rows())).select("doc_id", "base_failed", "kept")
     is_short = [(doc_id, measure(text)[0] < 20) for doc_id, text in odd_rows()]
