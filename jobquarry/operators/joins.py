@@ -27,6 +27,9 @@ MAX_BROADCAST_BYTES = 32 << 20
 MAX_INLINE_ROWS = 256
 MAX_INLINE_BYTES = 8 << 20
 
+# A Bloom filter has at most this many words of 64 bits, which bounds its broadcast.
+BLOOM_WORDS = 1 << 20
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -105,6 +108,24 @@ def lookup_small(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, stored, keys, "inner")
 
 
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in ``wanted``, which is read twice. Null matches null.
+
+    A Bloom filter drops the others at the scan, so they are not shuffled even if ``wanted`` is too
+    large to broadcast. With ten million keys it lets about one in twenty through; an exact join
+    follows. The keys must have the same types on both sides.
+    """
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    word, bits = F.pmod(F.shiftright(hashed, 18), F.lit(BLOOM_WORDS)), F.lit(0)
+    for shift in (0, 6, 12):
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    likely = rows.join(F.broadcast(bloom), is_marked, "left_semi")
+    return join_null_safe(likely, wanted.select(*keys), keys, "left_semi")
+
+
 def _slot(rows: DataFrame, keys: Sequence[str]) -> Column:
     n_slots = SLOTS_PER_PARTITION * shuffle_partitions(rows)
     return F.pmod(F.xxhash64(*keys), F.lit(n_slots)).cast("int")

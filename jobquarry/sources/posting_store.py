@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobquarry.operators.joins import join_null_safe
+from jobquarry.operators.joins import join_null_safe, matching
 from jobquarry.operators.postings import CONTENT, dedup_postings, merge_postings
 from jobquarry.schemas import POSTING_KEY, POSTING_NAME
 from jobquarry.sources.commits import Commits
@@ -30,7 +30,8 @@ class PostingStore:
     """Postings as ``dedup_postings`` would give them for all sightings merged so far.
 
     Texts stay in the files of the batch that brought them. Merges work on a narrow index with each
-    posting's dates, link and text ``address``, and read a stored text only to break a tie.
+    posting's dates, link and text ``address``. They shuffle little more than the entries that they
+    touch, and read a stored text only to break a tie.
 
     A merge writes just the entries that it changes, and readers lay these over the last full index.
     After ``max_changes`` merges the changes are folded into one table, or into a new full index
@@ -80,9 +81,7 @@ class PostingStore:
                 yield Merge(self._scan([]), store(arrived, f"{folder}/full"), folder)
                 return
             arrived = checkpoint(arrived)
-            keys = arrived.select(*POSTING_KEY)
-            touched = join_null_safe(self._scan(layers), keys, POSTING_KEY, "left_semi")
-            before = checkpoint(_newest(touched))
+            before = checkpoint(_newest(matching(self._scan(layers), arrived, POSTING_KEY)))
             after = store(self._combine(before.unionByName(arrived)), f"{folder}/changes")
             if len(layers) > self._max_changes:
                 self._compact([*layers, f"{folder}/changes"], folder)

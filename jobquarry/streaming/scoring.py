@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobquarry.operators.features import with_hashed_grams
-from jobquarry.operators.joins import join_null_safe
+from jobquarry.operators.joins import join_null_safe, matching
 from jobquarry.operators.postings import clean_sightings, relevant_postings
 from jobquarry.schemas import POSTING_KEY, POSTING_NAME
 from jobquarry.settings import DEFAULTS, Settings
@@ -47,8 +47,8 @@ def stream_scores(
         parsed = parse_lines(rows)
         arrived = materialize(_first_lines(good_lines(parsed), settings), "arrived")
         known = model.postings.select(*POSTING_KEY).union(scored_so_far().select(*POSTING_KEY))
-        # Narrowing the known postings to this batch first lets Spark broadcast the small side.
-        seen = join_null_safe(known, arrived.select(*POSTING_KEY), POSTING_KEY, "left_semi")
+        # Narrowing the known postings to this batch first keeps all others out of the shuffle.
+        seen = matching(known, arrived, POSTING_KEY)
         new = join_null_safe(arrived, seen, POSTING_KEY, "left_anti")
         with journal.append(batch) as paths:
             model.score(with_hashed_grams(new, stop_words, settings)).write.parquet(paths["scored"])

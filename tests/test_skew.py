@@ -1,5 +1,7 @@
 """Joins and numbering stay right, and stay spread over tasks, when one key dominates."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,3 +110,17 @@ def test_job_ids_spread_a_mass_of_equal_rows_and_sort_no_text(spark, monkeypatch
     assert rows(spans) == [("common", 1, 19_800, 19_800), ("rare", 19_801, 20_000, 200)]
     assert largest_share(numbered) < 0.35
     assert sampled and not any("text" in df.schema.simpleString() for df in sampled)
+
+
+@pytest.mark.parametrize("n_words", [1, joins.BLOOM_WORDS])
+def test_matching_is_exact_and_thins_the_rows_before_their_shuffle(
+    spark, monkeypatch, capsys, n_words
+):
+    monkeypatch.setattr(joins, "BLOOM_WORDS", n_words)
+    stored = spark.range(5000).selectExpr("nullif(id % 7, 0) AS a", "string(id DIV 2) AS b", "id")
+    wanted = stored.where("id % 10 = 0")
+    found = joins.matching(stored, wanted.union(wanted), ["a", "b"])
+    found.explain()
+    nodes = re.findall(r"SortMergeJoin|Exchange hash|BroadcastHashJoin", capsys.readouterr().out)
+    assert nodes[:3] == ["SortMergeJoin", "Exchange hash", "BroadcastHashJoin"]
+    assert_same_rows(found, wanted)
