@@ -8,7 +8,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobquarry.operators.joins import lookup
+from jobquarry.operators.joins import hot_keys, lookup
 from jobquarry.sources.scratch import keeps_only_result
 
 TABLES = {
@@ -48,13 +48,15 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """The structs ``key``, ``doc`` (a whole row of ``docs``) and ``result`` (null if it has none).
 
     Both sides stay inside their structs, so their column names cannot clash. A mass of repeated
-    rows shares one key and is salted; ``docs`` is read once more to find it.
+    rows shares one key and is salted. Its id is then hot as well, so the texts are read to find
+    it only if a scan of the ids gives reason to.
     """
     whole = docs.select(F.struct(*doc_key()).alias("key"), F.struct("*").alias("doc"))
     found = results.dropDuplicates(DOC_KEY).select(
         F.struct(*DOC_KEY).alias("key"), F.struct("*").alias("result")
     )
-    return lookup(whole, found, ["key"])
+    hot = hot_keys(docs, ["doc_id"]) and hot_keys(whole, ["key"])
+    return lookup(whole, found, ["key"], hot=hot)
 
 
 def without(docs: DataFrame, results: DataFrame) -> DataFrame:
