@@ -16,7 +16,7 @@ from jobquarry.llm.jaccard import jaccard_join
 from jobquarry.llm.line_dedup import drop_lines, per_document, repeated_lines
 from jobquarry.llm.quality import judge_quality
 from jobquarry.llm.queries import pack_documents
-from jobquarry.llm.tables import attach, read_corpus, without
+from jobquarry.llm.tables import DOC_KEY, attach, read_corpus, without
 from jobquarry.sources.scratch import keeps_only_result
 
 
@@ -53,8 +53,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows with the same id and text are kept once. Texts without words are in no group and stay.
     """
-    firsts = attach(docs, jaccard_join(docs, count_links=False)).where("result.is_first")
-    return firsts.dropDuplicates(["key"]).select("doc.*")
+    groups = jaccard_join(docs, count_links=False)
+    firsts = attach(docs, groups.where("NOT is_first").select(DOC_KEY)).where("result IS NULL")
+    # Folding repeated rows takes one more shuffle of all texts, so it is done only if any exist.
+    repeated = groups.where("is_first").groupBy(DOC_KEY).count().where("count > 1")
+    return (firsts if repeated.isEmpty() else firsts.dropDuplicates(["key"])).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
