@@ -1,6 +1,7 @@
 """Each stage removes the cases planted for it and nothing else. All texts are made up."""
 
 import random
+import re
 from functools import partial
 
 import pytest
@@ -58,6 +59,15 @@ def test_each_stage_removes_its_own_cases(spark, data_dir, monkeypatch):
     assert sorted(row.doc_id for row in packed.where("bin_id >= 0").collect()) == list(texts)
 
 
+def test_near_copies_go_with_one_shuffle_of_the_texts(spark, data_dir, like_a_cluster, capsys):
+    docs = full_rows(spark, [(1, ORIGINAL), (2, f"{ORIGINAL} And more."), (3, FOOTER)])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, data_dir)
+    kept.explain("formatted")
+    shuffled = re.findall(r"(?m)^\(\d+\) Exchange.*\n(.*)", capsys.readouterr().out)
+    assert sum("[key#" in columns for columns in shuffled) == 1
+    assert_same_rows(kept, docs.where("doc_id <> 2"))
+
+
 # How many of the odd rows each stage keeps, by the rules in its docstring.
 KEPT = {
     "quality_rules": 8,
