@@ -27,6 +27,8 @@ from jobquarry.sources.scratch import checkpoint, materialize
 
 OTHER_KEY = tuple(f"other_{name}" for name in POSTING_KEY)
 
+_PAIR = ["probe_id", "text_id"]
+
 
 def similar_postings(
     features: DataFrame,
@@ -43,16 +45,21 @@ def similar_postings(
     neighbour's key under ``OTHER_KEY`` and ``cosine``.
 
     A probe meets ``k`` vectors to either side in each tree. Their sketches pick the likeliest
-    ``k * checks_per_match``, and only the texts of those are fetched and compared.
+    ``k * checks_per_match``, whose texts are compared first. A probe that is left with fewer than
+    ``k`` neighbours is compared with all its other candidates, at most ``2 * k * n_trees`` in all.
     """
     if not 0 <= min_cosine < 1:
         raise ValueError("min_cosine must be at least 0 and below 1")
     index = _index(features, probes, idf, n_trees)
     flip = math.acos(min_cosine) / math.pi
     max_bits = SKETCH_BITS * flip + 3 * math.sqrt(SKETCH_BITS * flip * (1 - flip))
-    met = _meetings(index, k, max_bits if min_cosine else SKETCH_BITS)
-    likeliest = top_rows(met, ["probe_id"], ["bits", "text_id"], k * checks_per_match)
-    close = _with_cosines(likeliest, index, idf).where(F.col("cosine") >= min_cosine)
+    met = checkpoint(_meetings(index, k, max_bits if min_cosine else SKETCH_BITS))
+    likeliest = checkpoint(top_rows(met, ["probe_id"], ["bits", "text_id"], k * checks_per_match))
+    close = checkpoint(_close_among(likeliest, index, idf, min_cosine))
+    served = close.groupBy("probe_id").count().where(F.col("count") >= k)
+    rest = checkpoint(met.join(served, "probe_id", "left_anti").join(likeliest, _PAIR, "left_anti"))
+    if not rest.isEmpty():
+        close = close.union(_close_among(rest, index, idf, min_cosine))
     copies = index.where("is_probe").select("text_id", "text_id", F.lit(1.0))
     return _name_neighbours(close.union(copies), features, probes, k)
 
@@ -100,16 +107,33 @@ def _meetings(index: DataFrame, reach: int, max_bits: float) -> DataFrame:
     )
 
 
+def _close_among(
+    candidates: DataFrame, index: DataFrame, idf: Sequence[float], min_cosine: float
+) -> DataFrame:
+    """``probe_id, text_id, cosine`` of the candidates that reach ``min_cosine``.
+
+    Two probes that are each other's candidates are compared only once.
+    """
+    ends = F.least(*_PAIR).alias("probe_id"), F.greatest(*_PAIR).alias("text_id")
+    pairs = (
+        candidates.select(*ends, F.struct(*_PAIR).alias("asked"))
+        .groupBy(_PAIR)
+        .agg(F.collect_list("asked").alias("asked"))
+    )
+    close = _with_cosines(pairs, index, idf).where(F.col("cosine") >= min_cosine)
+    return close.select(F.inline("asked"), "cosine")
+
+
 def _with_cosines(candidates: DataFrame, index: DataFrame, idf: Sequence[float]) -> DataFrame:
-    """``probe_id, text_id, cosine``. Either side can be hot, so both lookups are salted."""
-    pairs = checkpoint(candidates.select("probe_id", "text_id"))
+    """Add each pair's ``cosine``. Either side can be hot, so both lookups are salted."""
+    pairs = checkpoint(candidates)
     n_pairs = pairs.count()
     with_texts = pairs
     for key, text in (("text_id", "text"), ("probe_id", "probe")):
         texts = index.select("text_id", "hashed").toDF(key, text)
         with_texts = lookup(with_texts, texts, [key], "inner", hot_keys(pairs, [key], n_pairs))
     cosine = text_cosine(F.col("probe"), F.col("text"), idf)
-    return with_texts.select("probe_id", "text_id", fenced(cosine).alias("cosine"))
+    return with_texts.select(*pairs.columns, fenced(cosine).alias("cosine"))
 
 
 def _name_neighbours(found: DataFrame, features: DataFrame, probes: DataFrame, k: int) -> DataFrame:

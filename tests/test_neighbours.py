@@ -81,6 +81,18 @@ def test_a_crowd_just_below_the_threshold_costs_linear_work(spark, work):
     assert work["met"] <= 320 * len(texts) and work["compared"] <= 15 * len(texts)
 
 
+def test_neighbours_are_found_within_a_crowd_just_below_the_threshold(spark):
+    rng = random.Random(4)
+    texts = [[*range(30), *rng.sample(range(30, 350), 11)] for _ in range(1000)]
+    postings = hashed_postings(spark, texts)
+    found = neighbours.similar_postings(postings, postings, FLAT_WEIGHTS).collect()
+
+    true, pairs = cosines(texts), [(int(row.title), int(row.other_title)) for row in found]
+    assert [row.cosine for row in found] == pytest.approx([true[pair] for pair in pairs])
+    assert all(true[pair] >= 0.8 for pair in pairs) and len(set(pairs)) == len(pairs)
+    assert len(found) >= 0.9 * np.minimum((true >= 0.8).sum(axis=1), 5).sum()
+
+
 def test_crowds_of_copies_are_served_without_comparing_them_all(spark, work):
     rng = random.Random(9)
     original, other = (rng.choices(range(350), k=100) for _ in range(2))
