@@ -40,8 +40,11 @@ from jobquarry.sources.scratch import materialize
 
 VARIANTS_PER_BATCH = 1 << 18
 
+# In a shorter line, one edit changes a third of the words or more, so unrelated lines would match.
+MIN_WORDS = 4
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, n_lines, n_exact, n_near, text``: each text less its :func:`repeated_lines`.
 
     Every input row gives one row. A null text stays null and has no lines; a text that loses all
@@ -77,7 +80,7 @@ def drop_lines(text: Column, line_nos: Column) -> Column:
 
 
 @runs_in_steps
-def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = MIN_WORDS) -> DataFrame:
     """The lines that have an earlier line of any document within ``max_edits`` word edits.
 
     Lines end at line feeds and are compared as sequences of words between ASCII white space. An

@@ -38,7 +38,7 @@ def compare_all(texts: list[str], max_edits: int, min_words: int) -> list[tuple]
     return results
 
 
-@pytest.mark.parametrize("max_edits, min_words", [(1, 8), (2, 3)])
+@pytest.mark.parametrize("max_edits, min_words", [(1, 8), (1, 4), (2, 3)])
 def test_removals_equal_those_of_all_pairs(spark, monkeypatch, max_edits, min_words):
     monkeypatch.setattr(line_dedup, "VARIANTS_PER_BATCH", 50)
     rng = random.Random(max_edits)
@@ -51,6 +51,19 @@ def test_removals_equal_those_of_all_pairs(spark, monkeypatch, max_edits, min_wo
     assert_same_rows(found, compare_all(texts, max_edits, min_words))
 
 
+def test_short_near_repeats_go_but_lines_of_up_to_three_words_stay(spark):
+    # These lines are made up for the test.
+    first = "sign up for our free weekly letter\nshare this with a friend\nback to the top"
+    second = "sign up for our free daily letter\nshare with a friend\nback to the start"
+    rows = [(1, f"{first}\nsalt and pepper\nyes"), (2, f"{second}\nsalt and light\nno")]
+    assert_same_rows(
+        dedup_lines(documents(spark, rows)),
+        [(1, 5, 0, 0, rows[0][1]), (2, 5, 0, 3, "salt and light\nno")],
+    )
+    repeats = repeated_lines(documents(spark, rows)).select("doc_id", "line_no")
+    assert_same_rows(repeats, [(2, 0), (2, 1), (2, 2)])
+
+
 def test_a_crowd_of_lines_that_differ_in_one_word_points_to_the_earliest(spark):
     rows = [(i, f"this is page {i} of our very long list") for i in range(3000)]
     found = repeated_lines(documents(spark, rows)).select("doc_id", "source_doc_id", "distance")
