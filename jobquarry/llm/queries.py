@@ -23,6 +23,7 @@ from jobquarry.llm.tables import read_corpus, text_or_empty
 from jobquarry.llm.token_counts import count_tokens
 from jobquarry.llm.url_filter import ALLOW, BLOCK, filter_urls, page_outcomes
 from jobquarry.llm.vocabulary import load_pieces
+from jobquarry.operators.joins import lookup
 from jobquarry.sources.scratch import materialize
 from jobquarry.sources.tables import spread
 
@@ -101,16 +102,37 @@ def personal_data(spark: SparkSession, data_dir: str, labelled: DataFrame) -> Da
     )
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Training sequences that mix at most two sources and never hold the same text twice."""
+def _near_copy_groups(docs: DataFrame) -> DataFrame:
+    """``text_hash, group`` of each text whose group of near copies is named after another's hash.
+
+    Hashes stand in for the ids, which may be null or shared and so cannot name a group.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    followers = jaccard_join(texts, count_links=False).where("NOT is_first")
+    return followers.select("text_hash", F.col("component_id").alias("group")).distinct()
+
+
+def pack_documents(
+    docs: DataFrame, vocabulary: str | None = None, groups: DataFrame | None = None
+) -> DataFrame:
+    """Training sequences that mix at most two sources and never hold the same text twice.
+
+    Nor do they hold two texts of one of the ``groups`` (``text_hash, group``), which are not
+    needed once near copies have been removed.
+    """
     clustered = docs.select("doc_id", "text", "source", F.xxhash64("text").alias("cluster"))
     items = count_tokens(clustered, load_pieces(vocabulary), keep=["source", "cluster"])
+    if groups is not None:
+        by_cluster = groups.select(F.col("text_hash").alias("cluster"), "group")
+        grouped = lookup(materialize(items, "items"), by_cluster, ["cluster"])
+        items = grouped.withColumn("cluster", F.coalesce("group", "cluster"))
     return pack_sequences(items, SEQUENCE_TOKENS, SOURCES_PER_SEQUENCE)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return pack_documents(spread(_documents(spark, data_dir), "doc_id"))
+    """The place of every piece of every document in sequences that keep near copies apart."""
+    docs = _documents(spark, data_dir)
+    return pack_documents(spread(docs, "doc_id"), groups=_near_copy_groups(docs))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

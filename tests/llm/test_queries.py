@@ -1,5 +1,6 @@
 """The corpus queries agree with their SQL statements and with the labels."""
 
+import random
 import zlib
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from jobquarry.llm import queries
 from jobquarry.llm.tables import read_corpus
 from tests.compare import assert_same_rows
-from tests.llm.corpus import run_sql
+from tests.llm.corpus import prose, run_sql, table
 
 STATEMENTS = {
     "benchmark_overlap": queries.benchmark_overlap,
@@ -41,3 +42,16 @@ def test_the_manifest_describes_every_text(spark, small_dir):
 def test_every_token_is_packed(spark, small_dir):
     packed = queries.packed_sequences(spark, small_dir).groupBy("doc_id").sum("n_tokens")
     assert_same_rows(packed, queries.token_counts(spark, small_dir).drop("log_prob"))
+
+
+def test_near_copies_never_share_a_sequence_whatever_their_ids(spark, tmp_path):
+    rng = random.Random(1)
+    a, b, c = (prose(rng) for _ in range(3))
+    texts = [(1, a), (2, a), (3, f"{a} end"), (None, b), (None, f"{b} end"), (1, c)]
+    rows = [(doc_id, text, "web") for doc_id, text in texts]
+    docs = table(spark, rows, "doc_id bigint, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    packed = queries.packed_sequences(spark, str(tmp_path))
+    bins = [row[1] for row in packed.groupBy("cluster").agg(F.collect_list("bin_id")).collect()]
+    assert sorted(map(len, bins)) == sorted(len(set(used)) for used in bins) == [1, 2, 3]
+    assert len(set().union(*bins)) == 3
