@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobquarry.functions.arrays import constant, fenced
+from jobquarry.functions.arrays import constant, fenced, let
 from jobquarry.functions.entities import decode_entities
 from jobquarry.llm.reputation import SUFFIXES, host_reputation
 from jobquarry.operators.joins import lookup
@@ -18,6 +18,11 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
+_TAG = "<[^<>]*>"
+_UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|title)[\s>].*?(?:</\1\s*>|\z)"
+_ARTICLE = r"(?is)<article(?:\s[^<>]*)?>(.*?)(?:</article\s*>|\z)"
+_HEADLINE = r"(?is)\A(?:\s|<(?!h1[\s>])[^<>]*>)*+<h1[\s>].*?</h1\s*>"
+
 
 def filter_urls(
     pages: DataFrame,
@@ -81,8 +86,12 @@ def page_outcomes(
     """``url, is_bad`` for the pages that show a labelled document.
 
     Pages and documents have no common id, so they are matched by their longest paragraph, if it
-    has ``min_chars`` characters. A document is bad if its ``quality`` is 0 or it is ``toxic``. A
-    page is bad if most of the documents that it matches are. Null texts and labels match nothing.
+    has ``min_chars`` characters. Where it is shorter or finds no document, the whole text of the
+    page's article is matched, with its headline or else without, ignoring white space. A page
+    that has no article is taken whole.
+
+    A document is bad if its ``quality`` is 0 or it is ``toxic``. A page is bad if most of the
+    documents that it matches are. Null labels and null or blank texts match nothing.
     """
 
     def longest(paragraphs: Column) -> Column:
@@ -90,7 +99,7 @@ def page_outcomes(
         return F.array_max(sized)["it"]
 
     def key(paragraph: str) -> Column:
-        return F.when(F.length(paragraph) >= min_chars, F.xxhash64(F.trim(paragraph))).alias("key")
+        return F.when(F.length(paragraph) >= min_chars, F.xxhash64(F.trim(paragraph)))
 
     is_bad = (F.col("quality") == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
     votes = labels.groupBy("doc_id").agg(
@@ -98,8 +107,9 @@ def page_outcomes(
     )
     n_votes, n_bad = (F.sum(F.col("count") * F.col(name)) for name in ("n", "bad"))
     verdicts = (
-        docs.select("doc_id", fenced(longest(F.split("text", "\n"))).alias("paragraph"))
-        .groupBy("doc_id", key("paragraph"))
+        docs.select("doc_id", "text", fenced(longest(F.split("text", "\n"))).alias("paragraph"))
+        .withColumn("key", F.explode(F.array(key("paragraph"), _whole_key(F.col("text")))))
+        .groupBy("doc_id", "key")
         .count()
         .join(votes.where("n > 0"), "doc_id")
         .dropna()
@@ -107,8 +117,32 @@ def page_outcomes(
         .agg((2 * n_bad > n_votes).alias("is_bad"))
     )
     shown = (
-        pages.select("url", fenced(longest(F.split("html", "<[^<>]*>"))).alias("raw"))
-        .select("url", fenced(decode_entities(F.col("raw"))).alias("paragraph"))
-        .select("url", key("paragraph"))
+        pages.select("url", "html", fenced(longest(F.split("html", _TAG))).alias("raw"))
+        .select("url", "html", fenced(decode_entities(F.col("raw"))).alias("paragraph"))
+        .select("url", F.array_prepend(_article_keys("html"), key("paragraph")).alias("keys"))
     )
-    return lookup(materialize(shown, "paragraphs"), verdicts, ["key"], "inner").drop("key")
+    known = materialize(verdicts, "verdicts").toDF("key", "found")
+    matched = materialize(shown, "keys").withColumn("is_bad", F.lit(None).cast("boolean"))
+    for choice in range(3):
+        tried = lookup(matched.withColumn("key", F.col("keys")[choice]), known, ["key"])
+        matched = tried.select("url", "keys", F.coalesce("is_bad", "found").alias("is_bad"))
+    return matched.where(F.isnotnull("is_bad")).drop("keys")
+
+
+def _article_keys(html: str) -> Column:
+    """The :func:`_whole_key` of a page's article with its headline, and without."""
+
+    def article(page: Column) -> Column:
+        return F.when(page.rlike(_ARTICLE), F.regexp_extract(page, _ARTICLE, 1)).otherwise(page)
+
+    def key(markup: Column) -> Column:
+        return _whole_key(decode_entities(F.regexp_replace(markup, _TAG, "")))
+
+    whole = let(F.regexp_replace(html, _UNSEEN, ""), article)
+    return F.transform(let(whole, lambda it: F.array(it, F.regexp_replace(it, _HEADLINE, ""))), key)
+
+
+def _whole_key(text: Column) -> Column:
+    """A hash of the text less its white space, apart from those of paragraphs; null if blank."""
+    squeezed = F.regexp_replace(text, r"\s+", "")
+    return let(squeezed, lambda it: F.when(it != "", F.xxhash64(F.lit("whole"), it)))

@@ -76,6 +76,26 @@ def test_pages_inherit_the_labels_of_the_documents_that_they_show(spark):
     assert_same_rows(outcomes, [("a", True), ("b", False)])
 
 
+def test_pages_are_matched_whole_where_no_paragraph_finds_a_document(spark):
+    # These texts and pages are made up for the test.
+    texts = [(1, "win & win\nclick  here"), (2, "News\na fine text"), (3, " \n")]
+    labels = table(spark, [(1, 0, 0), (2, 1, 0), (3, 0, 1)], TABLES["labels"])
+    spam = "<article><header><h1>Win</h1></header><p>win &amp; <b>w</b>in<br>click here</article>"
+    shown = [
+        ("short", f"<script>'<article>'</script><nav>home</nav>{spam}<footer>us</footer>"),
+        ("long advert", f"<div>{'buy ' * 40}</div>{spam}"),
+        ("headline", "<ARTICLE id=a><h1>News</h1><!-- a > b --><p>a fine text"),
+        ("no article", "<title>Daily</title><p>News<p>a fine text"),
+        ("one line", "<article><p>win &amp; win</article>"),
+        ("blank", "<article> </article>"),
+    ]
+    pages = table(spark, shown, "url string, html string")
+    assert_same_rows(
+        page_outcomes(pages, documents(spark, texts), labels),
+        [("short", True), ("long advert", True), ("headline", False), ("no article", False)],
+    )
+
+
 def test_an_empty_table(spark):
     outcomes = table(spark, labelled("a.com", 1, 1), OUTCOMES)
     assert filter_urls(table(spark, [], PAGES), outcomes).collect() == []
