@@ -67,7 +67,7 @@ def recover_log(spark: SparkSession, folders: Folders, settings: Settings = DEFA
     logged = scan_sightings(spark, folders.log)
     missing = materialize(crawl.missing_sightings(rebuilt, logged), "missing")
     with ledger.journal.append("recovery") as paths:
-        write_sightings(missing, paths["recovery"])
+        write_sightings(missing, paths["recovery"], compress=True)
     return missing
 
 
@@ -76,7 +76,7 @@ def import_sightings(sightings: DataFrame, folders: Folders, name: str) -> None:
     journal = CrawlLedger(sightings.sparkSession, folders).journal
     if not journal.has(f"import-{name}"):
         with journal.append(f"import-{name}") as paths:
-            write_sightings(sightings, paths["import"])
+            write_sightings(sightings, paths["import"], compress=True)
 
 
 def file_lines(lines: DataFrame, log_dir: str) -> None:

@@ -102,7 +102,7 @@ class CrawlLedger:
             tally, *_ = side_by_side(
                 self._spark,
                 outcomes.groupBy("outcome").count().collect,
-                partial(write_sightings, sightings, paths["crawl"]),
+                partial(write_sightings, sightings, paths["crawl"], compress=True),
                 *(
                     partial(partitioned_writer(table, "day").parquet, paths[name])
                     for name, table in tables.items()

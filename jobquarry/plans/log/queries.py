@@ -28,7 +28,7 @@ def append_sighting_log(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     """Append the sightings to a JSON-lines log, earlier deliveries first, and read it back."""
     log = run.folder(spark, "log")
     for delivered in split_by_time(Inputs(spark, data_dir).sightings, "delivered_at", 2):
-        sighting_log.write_sightings(delivered, log)
+        sighting_log.write_sightings(delivered, log, compress=True)
     return sighting_log.scan_daily_log(spark, log)
 
 

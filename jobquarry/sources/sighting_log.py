@@ -1,4 +1,7 @@
-"""The sighting log: append-only JSON lines, one object of six strings per line."""
+"""The sighting log: append-only JSON lines, one object of six strings per line.
+
+Its files may be plain or gzipped, side by side. Every reader takes both.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +9,11 @@ from pyspark.sql import functions as F
 from jobquarry.functions.arrays import fenced
 from jobquarry.functions.dates import HOUR_PARTS, hour_parts, parse_day
 from jobquarry.schemas import SIGHTING, SIGHTING_FIELDS
-from jobquarry.sources.tables import partitioned_writer
+from jobquarry.sources.tables import partitioned_writer, refiling_writer
+
+# Options for writing gzipped lines. Such a file cannot be split, so a new one is begun before it
+# gets too long for one task to read. The higher levels cost much more time than they save space.
+GZIPPED = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 20_000}
 
 _ENVELOPE = f"records array<struct<{SIGHTING}>>, error string"
 _STRICT_JSON = {
@@ -86,13 +93,15 @@ def scan_by_writer(spark: SparkSession, path: str) -> DataFrame:
     return good_lines(parse_lines(scan_lines(spark, path).select(writer.alias("writer"), "line")))
 
 
-def write_sightings(sightings: DataFrame, path: str) -> None:
+def write_sightings(sightings: DataFrame, path: str, compress: bool = False) -> None:
     """Append the six fields as UTF-8 JSON lines, in one ``day=`` folder per crawl day.
 
-    Records without a valid date go to the folder of the null day.
+    Records without a valid date go to the folder of the null day. The dates are read twice, so
+    ``sightings`` should be stored or cheap to compute. ``compress`` gzips the files.
     """
     records = sightings.select(*SIGHTING_FIELDS, parse_day(F.col("date")).alias("day"))
-    partitioned_writer(records, "day").json(path, mode="append", ignoreNullFields=False)
+    writer = refiling_writer(records, "day").options(**(GZIPPED if compress else {}))
+    writer.json(path, mode="append", ignoreNullFields=False)
 
 
 def scan_daily_log(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,9 @@ from jobquarry.functions.arrays import constant
 from jobquarry.schemas import TABLES
 from jobquarry.sources.files import Files
 
+# Files with this many rows on average are not worth a shuffle to merge them.
+ENOUGH_ROWS_PER_FILE = 10_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
@@ -69,3 +72,15 @@ def partitioned_writer(df: DataFrame, *folders: str) -> DataFrameWriter:
     Rebalancing gathers the rows of a small folder in one task and splits a large folder over many.
     """
     return df.hint("rebalance", *folders).write.partitionBy(*folders)
+
+
+def refiling_writer(scan: DataFrame, *folders: str) -> DataFrameWriter:
+    """A :func:`partitioned_writer` for stored rows, which shuffles them only if they are scattered.
+
+    A first pass over the folder columns counts the files that the tasks would make on their own.
+    Two per folder, and one more per ``ENOUGH_ROWS_PER_FILE`` rows, are accepted.
+    """
+    files = scan.groupBy(F.spark_partition_id(), F.struct(*folders).alias("folder")).count()
+    accepted = 2 * F.count_distinct("folder") + F.sum("count") / ENOUGH_ROWS_PER_FILE
+    (is_scattered,) = files.agg(F.count("*") > accepted).first()
+    return partitioned_writer(scan, *folders) if is_scattered else scan.write.partitionBy(*folders)

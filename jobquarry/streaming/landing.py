@@ -8,8 +8,14 @@ from jobquarry.jobs.folders import Folders
 from jobquarry.jobs.ledger import CrawlLedger
 from jobquarry.schemas import HOUR_FOLDERS, SIGHTING, SIGHTING_FIELDS
 from jobquarry.sources.scratch import materialize
-from jobquarry.sources.sighting_log import corrupt_lines, good_lines, parse_lines, writer_folder
-from jobquarry.sources.tables import partitioned_writer, read_or_empty
+from jobquarry.sources.sighting_log import (
+    GZIPPED,
+    corrupt_lines,
+    good_lines,
+    parse_lines,
+    writer_folder,
+)
+from jobquarry.sources.tables import read_or_empty, refiling_writer
 from jobquarry.streaming.inbox import process_available
 
 
@@ -28,7 +34,7 @@ def stream_sightings(lines: DataFrame, folders: Folders) -> None:
         parsed = materialize(parse_lines(rows), "parsed")
         records = good_lines(parsed).withColumns(hour_parts(F.col("delivered_at")))
         with journal.append(f"landing-{batch}") as paths:
-            hourly = partitioned_writer(records.drop("delivered_at"), *HOUR_PARTS)
+            hourly = refiling_writer(records.drop("delivered_at"), *HOUR_PARTS).options(**GZIPPED)
             hourly.json(paths["stream"], ignoreNullFields=False)
             corrupt_lines(parsed).write.parquet(paths["quarantine"])
 

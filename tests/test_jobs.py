@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from jobquarry import cli
 from jobquarry.jobs import daily, exports, increments, ingest, site
 from jobquarry.jobs.folders import Folders
-from jobquarry.jobs.ledger import CrawlLedger
+from jobquarry.jobs.ledger import WRITERS, CrawlLedger
 from jobquarry.operators.features import fit_idf, with_hashed_grams
 from jobquarry.operators.postings import dedup_postings
 from jobquarry.plans.catalog import QUERIES
+from jobquarry.plans.run import Run
 from jobquarry.sources.commits import Commits
 from jobquarry.sources.files import Files
 from jobquarry.sources.page_archive import archive_pages, scan_pages
@@ -158,6 +159,26 @@ def test_recovery_adds_only_what_is_missing_even_after_a_stop(spark, folders):
     assert logged(spark, folders) == [("Logged", "2024-01-16"), ("Programmer", "2024-01-28")]
 
 
+def test_every_writer_of_the_shared_log_compresses_it(spark, tmp_path):
+    inputs = {
+        **INPUTS,
+        "crawl_pages": [
+            *INPUTS["crawl_pages"],
+            search_page(6, card("ML Lead", "/job/1"), "2024-01-30T06:00"),
+            detail_page(7, "/job/1", "build churn models", "2024-01-30T07:00"),
+        ],
+        "sightings": [sighting()],
+        "log_lines": [log_line(1, sighting())],
+        "link_redirects": [],
+    }
+    for name, records in inputs.items():
+        pq.write_table(arrow_table(name, records), tmp_path / f"{name}.parquet")
+    QUERIES["refresh_from_shared_log"](spark, str(tmp_path), Run(output_dir=str(tmp_path)))
+    for writer in WRITERS:
+        files = (tmp_path / f"shared/log/writer={writer}").rglob("part-*")
+        assert {file.suffix for file in files} == {".gz"}, writer
+
+
 def test_merging_deliveries_resumes_and_notices_a_day_that_has_grown(spark, tmp_path):
     days = ["2024-01-26", "2024-01-27", "2024-01-28", "2024-01-28"]
     lines = [log_line(i, sighting(company=str(i)), f"{day}T08:00") for i, day in enumerate(days)]

@@ -1,10 +1,12 @@
 """The log, the archives, the pages and the stored tables: round trips, stops and reruns."""
 
 import datetime as dt
+import gzip
 import json
 import random
 import re
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from jobquarry.sources import (
     region_pages,
     scratch,
     sighting_log,
+    tables,
     text_files,
 )
 from jobquarry.sources.commits import Commits, Journal
@@ -78,6 +81,38 @@ def test_the_log_holds_plain_utf8_records_in_day_folders(spark, tmp_path):
     assert_same_rows(sighting_log.scan_sightings(spark, str(tmp_path)), expected)
 
 
+def numbered_sightings(spark, n: int, date: str, n_tasks: int):
+    fields = {name: F.col("id").cast("string") for name in SIGHTING_FIELDS}
+    return spark.range(n, numPartitions=n_tasks).withColumns({**fields, "date": F.expr(date)})
+
+
+def test_gzipped_records_equal_plain_ones_and_are_read_beside_them(spark, tmp_path):
+    record = table(spark, "sightings", [sighting("Données \N{ROCKET}", None, text="")])
+    for compress in (False, True):
+        sighting_log.write_sightings(record, str(tmp_path), compress)
+    (plain,), (packed,) = tmp_path.glob("*/*.json"), tmp_path.glob("*/*.json.gz")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    expected = rows(record.select(*SIGHTING_FIELDS)) * 2
+    assert_same_rows(sighting_log.scan_sightings(spark, str(tmp_path)), expected)
+    assert_same_rows(sighting_log.scan_daily_log(spark, str(tmp_path)).drop("day"), expected)
+
+
+def test_a_busy_day_is_gzipped_in_several_files(spark, tmp_path):
+    records = numbered_sightings(spark, 45_000, "'2024-01-25'", n_tasks=1)
+    sighting_log.write_sightings(records, str(tmp_path), compress=True)
+    lengths = [gzip.decompress(file.read_bytes()).count(b"\n") for file in tmp_path.glob("*/*.gz")]
+    assert sorted(lengths) == [5_000, 20_000, 20_000]
+
+
+@pytest.mark.parametrize("day, n_shuffles", [("id div 10", 0), ("id % 8", 1)])
+def test_sightings_are_shuffled_only_if_their_days_are_scattered(spark, tmp_path, day, n_shuffles):
+    records = numbered_sightings(spark, 80, f"concat('2024-01-0', {day})", n_tasks=8)
+    with mock.patch.object(tables, "partitioned_writer", wraps=tables.partitioned_writer) as spy:
+        sighting_log.write_sightings(records, str(tmp_path))
+    assert spy.call_count == n_shuffles and len(list(tmp_path.glob("*/*.json"))) == 8
+    assert_same_rows(sighting_log.scan_sightings(spark, str(tmp_path)), records.drop("id"))
+
+
 def test_hourly_logs_are_read_with_or_without_names_in_their_folders(spark, tmp_path):
     line = log_line(1, sighting(), "2024-01-26T08:30")
     sighting_log.write_hourly_lines(
