@@ -19,7 +19,7 @@ from jobquarry.sources.commits import Journal
 from jobquarry.sources.files import Files
 from jobquarry.sources.scratch import materialize
 from jobquarry.sources.sighting_log import write_sightings, writer_folder
-from jobquarry.sources.tables import partitioned_writer, read_or_empty
+from jobquarry.sources.tables import partitioned_writer, read_or_empty, refiling_writer
 
 logger = logging.getLogger(__name__)
 
@@ -90,13 +90,15 @@ class CrawlLedger:
         waiting = self.rejects(days).where(F.col("reason") == "no_detail").drop("detail_page_id")
         cards = cards.unionByName(waiting, allowMissingColumns=True)
         details = crawl.wanted_details(details, cards, settings.base_url)
-        outcomes = materialize(crawl.attach_details(cards, details, settings.base_url), "outcomes")
+        attached = crawl.attach_details(cards, details, settings.base_url)
+        # Gathered by day once, the texts need no further shuffle for the log or the accepted cards.
+        outcomes = materialize(attached.hint("rebalance", "day"), "outcomes")
         first_tries = outcomes.where(F.isnull("reason")).drop("reason")
         sightings = crawl.assemble_sightings(outcomes, settings.link_len, keep=["day"])
-        tables = {
-            "accepted": sightings,
-            "rejects": crawl.rejected_cards(first_tries),
-            "report": crawl.page_report(entries, first_tries),
+        writers = {
+            "accepted": refiling_writer(sightings, "day"),
+            "rejects": partitioned_writer(crawl.rejected_cards(first_tries), "day"),
+            "report": partitioned_writer(crawl.page_report(entries, first_tries), "day"),
         }
         with self.journal.append("ingest") as paths:
             tally, *_ = side_by_side(
@@ -104,8 +106,8 @@ class CrawlLedger:
                 outcomes.groupBy("outcome").count().collect,
                 partial(write_sightings, sightings, paths["crawl"], compress=True),
                 *(
-                    partial(partitioned_writer(table, "day").parquet, paths[name])
-                    for name, table in tables.items()
+                    partial(writer.parquet, paths[name], compression="zstd")
+                    for name, writer in writers.items()
                 ),
             )
         logger.info("outcomes of the cards: %s", dict(tally))

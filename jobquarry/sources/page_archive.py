@@ -13,7 +13,7 @@ from jobquarry.functions.dates import HOUR_PARTS, hour_folder, hour_parts
 from jobquarry.schemas import HOUR_FOLDERS, TABLES
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.commits import Journal
-from jobquarry.sources.tables import partitioned_writer, read_or_empty
+from jobquarry.sources.tables import partitioned_writer, read_or_empty, refiling_writer
 
 _SCHEMA = f"{TABLES['crawl_pages']}, archive_key string, {HOUR_FOLDERS}"
 
@@ -27,7 +27,8 @@ def with_archive_keys(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 def archive_pages(pages: DataFrame, path: str, settings: Settings = DEFAULTS) -> None:
     """Append the pages whose ``page_id`` the archive lacks, so that a second try adds nothing.
 
-    Only the ids of the hours that the new pages span are read.
+    Only the ids of the hours that the new pages span are read. If there are none, as on a first
+    try, pages that already lie together by hour are not shuffled.
     """
     fetched = F.col("fetched_at")
     first, last = pages.agg(hour_folder(F.min(fetched)), hour_folder(F.max(fetched))).first()
@@ -35,9 +36,12 @@ def archive_pages(pages: DataFrame, path: str, settings: Settings = DEFAULTS) ->
     journal = Journal(pages.sparkSession, f"{path}/_journal", {"pages": path})
     with journal.append("pages") as paths:
         known = scan_pages(pages.sparkSession, path).where(same_hours).select("page_id")
-        new = with_archive_keys(pages.join(known, "page_id", "left_anti"), settings)
-        filed = new.withColumns(hour_parts(fetched))
-        partitioned_writer(filed, *HOUR_PARTS).parquet(paths["pages"])
+        filed = with_archive_keys(pages, settings).withColumns(hour_parts(fetched))
+        if known.isEmpty():
+            writer = refiling_writer(filed, *HOUR_PARTS)
+        else:
+            writer = partitioned_writer(filed.join(known, "page_id", "left_anti"), *HOUR_PARTS)
+        writer.parquet(paths["pages"], compression="zstd")
 
 
 def scan_pages(spark: SparkSession, path: str, days: Sequence[dt.date] | None = None) -> DataFrame:

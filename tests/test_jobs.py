@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -115,6 +116,18 @@ def test_a_card_and_its_detail_page_may_come_in_different_runs(spark, folders):
     assert rows(ledger.report().select("page_id", "n_cards", "n_failed")) == [(2, 3, 1)]
 
 
+def test_a_crawl_gathers_its_texts_once_and_stores_them_compactly(spark, folders):
+    pages = table(spark, "crawl_pages", INPUTS["crawl_pages"])
+    with mock.patch.object(type(pages), "hint", autospec=True, side_effect=type(pages).hint) as spy:
+        ingest.ingest_crawl(pages, folders)
+    gathered = [call.args[0].columns for call in spy.call_args_list if call.args[1] == "rebalance"]
+    assert [name for names in gathered for name in names if name in ("html", "text")] == ["text"]
+    for folder in (folders.archive, folders.accepted):
+        files = map(pq.read_metadata, Path(folder).rglob("*.parquet"))
+        assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    assert_same_rows(scan_pages(spark, folders.archive).select(pages.columns), pages)
+
+
 def test_settled_days_are_not_read_again(spark, folders):
     ingest.ingest_crawl(table(spark, "crawl_pages", INPUTS["crawl_pages"]), folders)
     for folder in (folders.archive, folders.accepted, folders.rejects, folders.report):
