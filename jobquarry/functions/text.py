@@ -51,9 +51,14 @@ def ngrams(tokens: Column, n: int = 2) -> Column:
     return let(tokens, join_neighbours)
 
 
+def hash_of(gram: Column) -> Column:
+    """The number whose non-negative remainder by a width is the n-gram's bucket."""
+    return F.hash(gram)
+
+
 def bucket_of(gram: Column, width: int | Column) -> Column:
     """The hash bucket of an n-gram, from 0 to ``width - 1``. Hashing needs no vocabulary."""
-    return F.pmod(F.hash(gram), F.lit(width))
+    return F.pmod(hash_of(gram), F.lit(width))
 
 
 def hash_grams(grams: Column, width: int | Column) -> Column:

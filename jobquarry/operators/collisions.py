@@ -1,24 +1,26 @@
 """How much hashing n-grams into a fixed number of buckets distorts the similarity.
 
 A *term* is a bucket or, for the yardstick, the n-gram itself. The yardstick's vocabulary grows with
-the data, so all weights stay in tables and are joined by term.
+the data, so all weights stay in tables and are joined by term. The widths bound the number of
+buckets, so their weights can usually be broadcast, and only the n-grams are shuffled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobquarry.functions.arrays import digest, let, tally
-from jobquarry.functions.text import bucket_of, hash_grams
+from jobquarry.functions.text import bucket_of, hash_of
 from jobquarry.operators.features import inverse_frequency
-from jobquarry.operators.joins import broadcast_if_small, lookup
+from jobquarry.operators.joins import broadcast_if_small, hot_keys, lookup, measured
 from jobquarry.operators.postings import listed_postings
 from jobquarry.operators.scoring import find_picks
-from jobquarry.schemas import POSTING_KEY
+from jobquarry.schemas import PICK_KEY
 from jobquarry.settings import DEFAULTS, Settings
 from jobquarry.sources.scratch import checkpoint, materialize
 from jobquarry.sources.tables import literal_table
@@ -28,7 +30,14 @@ WIDTHS = (350, 4096, 262144)
 # The width that stands for the yardstick.
 _EXACT = 0
 
-_TERM = ["width", "term"]
+# The number of the ideal that stands for the listed posting itself.
+_ITSELF = -1
+
+# The term comes first, since sorting is quickest when the first key tells the rows apart.
+_TERM = ["term", "width"]
+
+# Hash slots in the sieve for ideal postings. They bound its size, however many there are.
+_PICK_SLOTS = 4096
 
 
 def hash_width_error(
@@ -41,12 +50,13 @@ def hash_width_error(
     """Per width, how full the buckets get and how far the listing's cosines are off."""
     idf = inverse_frequency(F.col("count"), F.lit(grams.count()), settings.min_doc_freq)
     terms = materialize(_postings_per_term(grams, widths).select(*_TERM, idf.alias("idf")), "terms")
-    ideal = _unit_weights(_term_counts(find_picks(grams, ideals, ["grams"]), widths), terms)
-    listed = _term_counts(listed_postings(grams, as_of, settings), widths)
+    picked = _numbered(_picked(grams, ideals))
+    ideal = _unit_weights(_term_counts(picked, [_EXACT, *widths]), terms)
+    errors = _errors(_numbered(listed_postings(grams, as_of, settings)), ideal, terms, widths)
     n_ideals = ideal.groupBy("width").agg(F.count_distinct("ideal").alias("n_ideals"))
 
     report = literal_table(grams.sparkSession, [{"width": width} for width in widths], "width int")
-    for per_width in (_bucket_loads(terms, widths), n_ideals, _errors(listed, ideal, terms)):
+    for per_width in (_bucket_loads(terms, widths), n_ideals, errors):
         report = report.join(F.broadcast(per_width), "width", "left")
     n_pairs = F.col("n_listed") * F.col("n_ideals")
     return report.fillna(0).select(
@@ -64,20 +74,40 @@ def _each_width(widths: Sequence[int]) -> Column:
     return F.explode(F.lit(list(widths))).alias("width")
 
 
+def _tally_terms(
+    postings: DataFrame, widths: Sequence[int], columns: Callable[..., dict], schema: str
+) -> DataFrame:
+    """Count each posting's terms at every width, forming and hashing its n-grams only once.
+
+    ``columns(batch, terms, rows, codes, tf)`` gives the result for a batch of postings at one
+    width, where the posting at ``rows[i]`` has the term ``terms[codes[i]]`` ``tf[i]`` times.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners = batch["grams"].value_parent_indices().to_numpy().astype(np.int64)
+            hashes = batch["hashes"].flatten().to_numpy()
+            for width in widths:
+                items = batch["grams"].flatten() if width == _EXACT else pa.array(hashes % width)
+                coded = items.dictionary_encode(null_encoding="encode")
+                uses, tf = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
+                rows, codes = uses >> 32, uses & 0xFFFFFFFF
+                result = pa.record_batch(columns(batch, coded.dictionary, rows, codes, tf))
+                yield result.append_column("width", pa.array(np.full(len(result), width, np.int32)))
+
+    hashed = postings.withColumn("hashes", F.transform("grams", hash_of))
+    return hashed.mapInArrow(tally, f"{schema}, width int")
+
+
 def _postings_per_term(grams: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Buckets are counted apart from n-grams, as numbers are much cheaper to group than text."""
-
-    def count(some_widths: Sequence[int], terms: Column) -> DataFrame:
-        return (
-            grams.select("grams", _each_width(some_widths))
-            .select("width", F.explode(F.array_distinct(terms)).alias("term"))
-            .groupBy(*_TERM)
-            .count()
-            .withColumn("term", F.col("term").cast("string"))
-        )
+    """``term, width, count``, for the yardstick too."""
+
+    def per_term(batch, terms, rows, codes, tf) -> dict:
+        return {"term": terms.cast("string"), "count": np.bincount(codes)}
 
-    buckets = hash_grams(F.col("grams"), F.col("width"))
-    return count([_EXACT], F.col("grams")).union(count(widths, buckets))
+    schema = "term string, count bigint"
+    counts = _tally_terms(grams.select("grams"), [_EXACT, *widths], per_term, schema)
+    return counts.groupBy(*_TERM).agg(F.sum("count").alias("count"))
 
 
 def _bucket_loads(terms: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -95,15 +125,28 @@ def _bucket_loads(terms: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
-def _term_counts(postings: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """``posting, width, term, tf``."""
-    grams, width = F.col("grams"), F.col("width")
-    terms = F.when(width == _EXACT, grams).otherwise(hash_grams(grams, width).cast("array<string>"))
-    entries = let(tally(terms), lambda tf: F.arrays_zip(tf["values"], tf["counts"]))
-    posting = digest(F.array(*POSTING_KEY)).alias("posting")
-    return postings.select(posting, grams, _each_width([_EXACT, *widths])).select(
-        "posting", width, F.inline(entries).alias("term", "tf")
-    )
+def _picked(grams: DataFrame, ideals: DataFrame) -> DataFrame:
+    """The ideal postings. Unlike a join, a filter drops the others before they get n-grams."""
+    slot = F.pmod(F.hash(*PICK_KEY), F.lit(_PICK_SLOTS))
+    slots = [row[0] for row in ideals.select(slot).distinct().collect()]
+    return find_picks(grams.where(slot.isin(slots)), ideals, ["grams"])
+
+
+def _numbered(postings: DataFrame) -> DataFrame:
+    """``posting, grams``, stored, so that every pass sees the same number for a posting."""
+    posting = F.monotonically_increasing_id().alias("posting")
+    return materialize(postings.select(posting, "grams"), "numbered")
+
+
+def _term_counts(numbered: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """``posting, term, tf, width``. Without the yardstick, terms stay numbers and join faster."""
+    arrow_type, spark_type = ("string", "string") if _EXACT in widths else ("int32", "int")
+
+    def per_use(batch, terms, rows, codes, tf) -> dict:
+        term = terms.cast(arrow_type).take(codes)
+        return {"posting": batch["posting"].take(rows), "term": term, "tf": tf}
+
+    return _tally_terms(numbered, widths, per_use, f"posting bigint, term {spark_type}, tf bigint")
 
 
 def _unit_weights(counts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -116,20 +159,40 @@ def _unit_weights(counts: DataFrame, terms: DataFrame) -> DataFrame:
     return checkpoint(scaled.dropna())
 
 
-def _errors(listed: DataFrame, ideal: DataFrame, terms: DataFrame) -> DataFrame:
+def _join_grams(listed: DataFrame, partners: DataFrame) -> DataFrame:
+    uses = listed.select(F.lit(_EXACT).alias("width"), F.explode("grams").alias("term"))
+    # Spark would size the listed terms by the small files they come from, and broadcast them.
+    vocabulary = partners.where(F.col("width") == _EXACT).hint("merge")
+    return lookup(_term_counts(listed, [_EXACT]), vocabulary, _TERM, "inner", hot_keys(uses, _TERM))
+
+
+def _join_buckets(listed: DataFrame, partners: DataFrame, widths: Sequence[int]) -> DataFrame:
+    counts, bucket = _term_counts(listed, widths), F.col("term").cast("int")
+    buckets, are_few = measured(partners.where(F.col("width") != _EXACT).withColumn("term", bucket))
+    if are_few:
+        return counts.join(F.broadcast(buckets), _TERM)
+    return lookup(counts, buckets.hint("merge"), _TERM, "inner")
+
+
+def _errors(
+    listed: DataFrame, ideal: DataFrame, terms: DataFrame, widths: Sequence[int]
+) -> DataFrame:
     """``width, n_listed, total_error, max_error`` over the listed vectors that are not zero.
 
-    One join gives a posting's dot products with the ideal postings and, under a null ideal, with
+    The joins give a posting's dot products with the ideal postings and, under ``_ITSELF``, with
     itself. Pairs that share no bucket never meet; both their cosines are 0, and so is the error.
     """
-    partners = ideal.unionByName(terms, allowMissingColumns=True)
+    own = terms.withColumn("ideal", F.lit(_ITSELF))
+    partners = ideal.unionByName(own, allowMissingColumns=True)
+    by_gram = _join_grams(listed, partners).drop("term")
+    by_bucket = _join_buckets(listed, partners, widths).drop("term")
     own_weight = F.col("tf") * F.col("idf")
     dots = (
-        lookup(listed, partners, _TERM, "inner")
+        by_gram.unionByName(by_bucket)
         .groupBy("posting", "ideal", "width")
         .agg(F.sum(own_weight * F.coalesce("weight", own_weight)).alias("dot"))
     )
-    dot, cosine, with_itself = F.col("dot"), F.col("cosine"), F.col("ideal").isNull()
+    dot, cosine, with_itself = F.col("dot"), F.col("cosine"), F.col("ideal") == _ITSELF
     square = F.max(F.when(with_itself, dot)).over(Window.partitionBy("posting", "width"))
     exact = F.max(F.when(F.col("width") == _EXACT, cosine).otherwise(0.0))
     return (
